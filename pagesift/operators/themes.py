@@ -39,9 +39,11 @@ def _hashed_vectors(pages: DataFrame, min_pages: int) -> DataFrame:
     cells = terms.groupBy("path", F.expr(f"pmod(hash(word), {_DIMENSIONS}) AS index"))
     cells = cells.agg(F.expr("sum(if(xxhash64(word) < 0, -weight, weight)) AS value"))
     rows = cells.groupBy("path").agg(F.expr("sort_array(collect_list(struct(index, value))) AS cells"))
-    sparse = F.expr(f"struct(0Y, {_DIMENSIONS}, coalesce(cells.index, array()), coalesce(cells.value, array()))")
-    stored = pages.select("path").join(rows, "path", "left")
-    stored = stored.select("path", F.isnotnull("cells").alias("has_terms"), sparse.cast(VectorUDT.sqlType()).alias("vector"))
+    sparse = (
+        f"struct(0Y AS type, {_DIMENSIONS} AS size, "
+        "coalesce(cells.index, array()) AS indices, coalesce(cells.value, array()) AS values) AS vector"
+    )
+    stored = pages.select("path").join(rows, "path", "left").selectExpr("path", "cells IS NOT NULL has_terms", sparse)
     folder = scratch_folder(pages.sparkSession, "vectors")
     stored.write.parquet(folder)
     schema = StructType().add("path", "string").add("has_terms", "boolean").add("vector", VectorUDT())

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pagesift.functions.pairs import format_pair, parse_pair
 from pagesift.functions.text import BOM, BOM_BYTES
 from pagesift.sources.filesystem import Location, escape_glob
+from pagesift.sources.splits import record_position
 from pagesift.sources.tables import COMPLETE_MARKER, replacing
-from pagesift.sources.text_files import record_position
 from pagesift.workspace import checkpoint
 
 

@@ -5,15 +5,13 @@ UTF-8 becomes U+FFFD. ``path`` is relative to the input folder. A missing input
 visible file fails the job, whatever the session says about ignoring corrupt files.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagesift.operators.joins import lookup_join
 from pagesift.session import overridden, unset
 from pagesift.sources.filesystem import Location, escape_glob
+from pagesift.sources.splits import enforce_limit, place_in_split, record_position, smallest_split
 from pagesift.workspace import checkpoint
 
 _TREE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
@@ -46,7 +44,7 @@ def read_lines(
     tree = _Tree(spark, folder)
     records = tree.load("text", {"lineSep": delimiter, _LINE_LIMIT_OPTION: max_line_bytes})
     if max_line_bytes is not None:
-        records = records.where(_least_record_size(delimiter) < max_line_bytes)
+        records = enforce_limit(records, max_line_bytes, delimiter)
     return tree.checked(records.select(tree.path(), record_position(), _decoded("line")))
 
 
@@ -57,12 +55,12 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     be split are read a second time, to learn how many lines come before each of their splits.
     """
     tree = _Tree(spark, folder)
-    records = tree.load("text").select(tree.path(), "_metadata.file_size", "_metadata.file_block_start", "value")
-    split = ["path", "file_block_start"]
-    sizes = records.where(F.col("file_size") > _smallest_split(spark)).groupBy(*split).count()
+    records, split = tree.load("text"), ["path", "file_block_start"]
+    large = records.where(F.col("_metadata.file_size") > smallest_split(spark))
+    sizes = large.groupBy(tree.path(), "_metadata.file_block_start").count()
     earlier = F.sum("count").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("count")
     offsets = checkpoint(sizes.select(*split, earlier.alias("lines_before")).where("file_block_start > 0"))
-    numbered = records.withColumn("in_split", _place_in_run(F.xxhash64(*split)))
+    numbered = records.select(tree.path(), "_metadata.file_block_start", place_in_split().alias("in_split"), "value")
     line_no = F.expr(
         "in_split + if(file_block_start = 0, 0, coalesce(lines_before, raise_error('uncounted split of ' || path)))"
     )
@@ -82,11 +80,6 @@ def stream_lines(spark: SparkSession, folder: str, *, max_files_per_batch: int |
     return tree.checked(tree.load("text").select(tree.path(), _decoded("line")))
 
 
-def record_position() -> Column:
-    """Orders the records of a file, however it is split. Valid only directly on a file scan."""
-    return F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS seq) AS pos")
-
-
 def listing_settings(spark: SparkSession, root: Location) -> dict[str, object]:
     """Spark lists wide folders with a job each. On a local disk that is ten times slower than listing."""
     return unset(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 100_000}) if root.is_local else {}
@@ -140,35 +133,3 @@ def _is_framed_bzip2() -> Column:
     tail = "CAST(conv(hex(substr(content, -11, 7)), 16, 10) AS bigint)"
     marks = ", ".join(f"shiftright({tail}, {padding}) & {2**48 - 1}" for padding in range(8))
     return F.expr(f"substr(content, 1, 3) = X'{_BZIP2_SIGNATURE.hex()}' AND {_BZIP2_END_MARK} IN ({marks})")
-
-
-def _least_record_size(delimiter: str | None) -> Column:
-    """A lower bound of a record's size, terminator included.
-
-    The line reader hands over the record that crosses the end of a split even if it is too long. A record
-    shorter than what is left of the file after its split is not the last, so it has a terminator.
-    """
-    size = F.octet_length("value")
-    left = F.expr("_metadata.file_size - _metadata.file_block_start - _metadata.file_block_length")
-    terminated = (left > size) & ~F.endswith("_metadata.file_name", F.lit(".bz2"))
-    return size + F.when(terminated, len((delimiter or "\n").encode())).otherwise(0)
-
-
-def _smallest_split(spark: SparkSession) -> int:
-    """The size up to which Spark reads a file in one piece."""
-    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    return min(to_bytes(spark.conf.get(f"spark.sql.files.{name}")) for name in ("maxPartitionBytes", "openCostInBytes"))
-
-
-def _place_in_run(key: Column) -> Column:
-    """Each row's place from 1 among the consecutive rows of its task that share ``key``."""
-
-    @F.pandas_udf("long")
-    def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        open_key, open_rows = None, 0
-        for keys in batches:
-            places = keys.groupby(keys).cumcount() + 1 + (keys == open_key) * open_rows
-            open_key, open_rows = keys.iloc[-1], places.iloc[-1]
-            yield places
-
-    return place.asNondeterministic()(key)

@@ -25,6 +25,12 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def saved_lines(folder: Path | str) -> list[str]:
+    """The lines of a complete text output, read without Spark in the order of its files' names."""
+    assert Path(folder, "_SUCCESS").exists()
+    return b"".join(path.read_bytes() for path in sorted(Path(folder).glob("part-*"))).decode().split("\n")[:-1]
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
     found, wanted = sorted(rows_of(result), key=_exact_part), sorted(expected, key=_exact_part)
     for found_row, wanted_row in zip(found, wanted):
