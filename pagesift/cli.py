@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from pagesift.jobs.ingest import compact_pages, ingest_lines
 from pagesift.jobs.search import search_directory
 from pagesift.jobs.word_count import count_directory
+from pagesift.operators.file_health import check_files
 from pagesift.operators.search import report_lines
 from pagesift.plans.catalog import QUERIES, Query
 from pagesift.session import build_session
 from pagesift.sources.filesystem import require_separate
+from pagesift.sources.packed_files import pack_files
 from pagesift.sources.tables import write_table
 from pagesift.streaming.files import LiveWordCount
 
@@ -39,12 +41,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _search(spark: SparkSession, **options) -> None:
     results = search_directory(spark, **options)
     if not options["report_folder"]:
-        for row in report_lines(results).orderBy("position").toLocalIterator():
+        for row in report_lines(results).toLocalIterator():
             print(row.line)
 
 
+def _check(spark: SparkSession, input_folder: str, report_folder: str) -> None:
+    require_separate(spark, input_folder, report_folder)
+    report = write_table(check_files(pack_files(spark, input_folder)), report_folder)
+    report.groupBy("hidden", "status").count().orderBy("hidden", "status").show()
+
+
 def _watch(spark: SparkSession, input_folder: str, state_folder: str, every: str | None) -> None:
-    LiveWordCount(spark, state_folder).watch(input_folder, every=every).awaitTermination()
+    LiveWordCount(spark, state_folder).watch(input_folder, every=every)
 
 
 def _query(spark: SparkSession, query: Query, tables_dir: str, output: str | None, **options) -> None:
@@ -73,11 +81,12 @@ def _parser() -> argparse.ArgumentParser:
     add("count", count_directory, "save every word's frequency", "input_folder", "output_folder")
     add("ingest", ingest_lines, "load files into a table of numbered lines", "input_folder", "table_folder")
     add("compact", compact_pages, "pack files into a table of pages", "input_folder", "table_folder")
+    add("check", _check, "find hidden, damaged and linkless files", "input_folder", "report_folder")
     watch = add("watch", _watch, "add newly landed files to running word counts", "input_folder", "state_folder")
     watch.add_argument("--every", help='keep running at this interval, such as "1 minute"')
     queries = add("query", _query, "run a named query on Parquet tables").add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        _add_query(queries.add_parser(name, help=query.__doc__, description=query.__doc__), query)
+        _add_query(queries.add_parser(name, help=query.__doc__.splitlines()[0], description=query.__doc__), query)
     return parser
 
 

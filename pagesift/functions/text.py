@@ -8,6 +8,8 @@ separators; case and punctuation count. A keyword matches a line that contains i
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pagesift.functions.arrays import map_runs
+
 Text = Column | str
 
 BOM = "\ufeff"
@@ -60,6 +62,28 @@ def page_words(content: Text) -> Column:
     return words(strip_bom(content))
 
 
+def page_word_counts(content: Text) -> Column:
+    """An array of ``(word, n)`` for the page's distinct words. Counting inside the row saves a shuffle."""
+    return map_runs(
+        page_words(content),
+        key=lambda word: word,
+        summarize=lambda ordered, start, size: F.struct(F.get(ordered, start).alias("word"), size.cast("long").alias("n")),
+    )
+
+
+def page_postings(content: Text) -> Column:
+    """An array of ``(word, n, line_nos)`` for the page's distinct words, with their lines in ascending order."""
+
+    def placed(line: Column, index: Column) -> Column:
+        return F.transform(words(line), lambda word: F.struct(word.alias("word"), (index + 1).cast("long").alias("at")))
+
+    def posting(ordered: Column, start: Column, size: Column) -> Column:
+        line_nos = F.array_distinct(F.slice(ordered, start + 1, size)["at"]).alias("line_nos")
+        return F.struct(F.get(ordered, start)["word"].alias("word"), size.cast("long").alias("n"), line_nos)
+
+    return map_runs(F.flatten(F.transform(split_lines(content), placed)), key=lambda use: use["word"], summarize=posting)
+
+
 def count_words(text: Text) -> Column:
     return _count_matches(text, WORD)
 

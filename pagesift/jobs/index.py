@@ -5,11 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import is_word, words
+from pagesift.functions.text import is_word, page_postings, words
 from pagesift.operators.joins import lookup_join
 from pagesift.operators.matching import match_keywords
-from pagesift.operators.search import page_lines
-from pagesift.operators.words import tokenize
 from pagesift.session import shuffle_partitions
 from pagesift.sources.filesystem import escape_glob
 from pagesift.sources.tables import write_table
@@ -26,10 +24,9 @@ class PageIndex:
     folder: str
 
     def build(self, pages: DataFrame) -> "PageIndex":
-        """Replace the index. A page is a single row of the input, which bounds its lists of lines."""
-        uses = tokenize(page_lines(pages)).groupBy("word", "path")
-        postings = uses.agg(F.count("*").alias("n"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
-        _write_by_word(postings, self.folder)
+        """Replace the index. Each page's postings are made within its row and shuffled once, to their bucket."""
+        postings = pages.select("path", F.inline(page_postings("content")))
+        _write_by_word(postings.select("word", "path", "n", "line_nos"), self.folder)
         return self
 
     def postings(self) -> DataFrame:

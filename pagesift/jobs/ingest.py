@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesift.operators.crawl import normalized_pages
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.tables import write_table
-from pagesift.sources.text_files import read_numbered_lines, read_pages
+from pagesift.sources.text_files import read_numbered_lines, read_pages, tuned_for_crawl
 
 
 def ingest_lines(spark: SparkSession, input_folder: str, table_folder: str) -> DataFrame:
     """Replace the table by the files' ``(path, line_no, line)`` and return it."""
     require_separate(spark, input_folder, table_folder)
-    return write_table(read_numbered_lines(spark, input_folder), table_folder)
+    with tuned_for_crawl(spark, input_folder):
+        return write_table(read_numbered_lines(spark, input_folder), table_folder)
 
 
 def compact_pages(spark: SparkSession, input_folder: str, table_folder: str) -> DataFrame:
@@ -20,4 +21,5 @@ def compact_pages(spark: SparkSession, input_folder: str, table_folder: str) ->
     A rebalancing shuffle sizes the table's files by their bytes, however small the input files were.
     """
     require_separate(spark, input_folder, table_folder)
-    return write_table(normalized_pages(read_pages(spark, input_folder)).hint("rebalance"), table_folder)
+    with tuned_for_crawl(spark, input_folder):
+        return write_table(normalized_pages(read_pages(spark, input_folder)).hint("rebalance"), table_folder)

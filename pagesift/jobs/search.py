@@ -11,7 +11,7 @@ from pagesift.operators.standing import search_all
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.saved_text import require_well_formed, write_lines, write_pairs
 from pagesift.sources.tables import write_table
-from pagesift.sources.text_files import read_lines
+from pagesift.sources.text_files import read_lines, tuned_for_crawl
 from pagesift.workspace import checkpoint
 
 
@@ -39,7 +39,8 @@ def search_directory(
         files = hits.withColumn("n_lines", F.col("n_records"))
     else:
         files = with_links(hits.drop("link"), file_links(read_lines(spark, input_folder)))
-    files = checkpoint(files)
+    with tuned_for_crawl(spark, input_folder):
+        files = checkpoint(files)
     write_pairs(files.select("path", "hits"), output_folder, HITS_SEPARATOR)
     results = winners(with_score(files, keyword).select("link", "path", "score", "n_records", "n_lines"))
     if report_folder:
@@ -50,7 +51,7 @@ def search_directory(
 def write_report(results: DataFrame, folder: str) -> DataFrame:
     """Write the listing of ``(link, score)`` as text, and return it as ``(position, line)``."""
     lines = report_lines(results)
-    write_lines(lines, "line", "position", folder)
+    write_lines(lines.select("line"), folder)
     return lines
 
 

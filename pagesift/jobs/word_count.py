@@ -8,7 +8,7 @@ from pagesift.operators.words import tokenize, word_counts
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.saved_text import write_pairs
 from pagesift.sources.tables import write_table
-from pagesift.sources.text_files import read_lines
+from pagesift.sources.text_files import read_lines, tuned_for_crawl
 from pagesift.workspace import checkpoint
 
 
@@ -19,7 +19,8 @@ def count_directory(spark: SparkSession, input_folder: str, output_folder: str)
     has been read. It may not overlap the input.
     """
     require_separate(spark, input_folder, output_folder)
-    counts = checkpoint(word_counts(tokenize(read_lines(spark, input_folder))))
+    with tuned_for_crawl(spark, input_folder):
+        counts = checkpoint(word_counts(tokenize(read_lines(spark, input_folder))))
     write_pairs(counts, output_folder, COUNTS_SEPARATOR)
     return counts
 

@@ -23,10 +23,7 @@ _KEY_HASH = "_key_hash"
 
 def size_in_bytes(rows: DataFrame) -> int:
     """About how much memory the rows of a flat DataFrame take. Evaluates them."""
-    types = rows.dtypes
-    variable = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in types if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{16 + 8 * len(types)}L", *variable])
-    return rows.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return rows.agg(_total_bytes(rows)).first()[0] or 0
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -69,7 +66,6 @@ class SaltedRows:
         partitions = shuffle_partitions(self.rows.sparkSession)
         rows = self.rows.repartition(partitions, *self.on).sortWithinPartitions(*self.on).persist()
         try:
-            rows.count()
             yield replace(self, rows=rows)
         finally:
             rows.unpersist()
@@ -86,6 +82,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return SaltedRows.of(rows, on).join(lookup, how)
 
 
+def vocabulary_join(rows: DataFrame, vocabulary: DataFrame, on: Sequence[str], frequency: str) -> DataFrame:
+    """An inner join to a side with one row per key, whose ``frequency`` tells how many rows have the key.
+
+    As many of the most frequent keys as fit the limit are broadcast. In natural text they account for
+    nearly all rows, which then stay where they are. Only rows of rare keys are shuffled, and none is hot.
+    """
+    magnitude = F.floor(F.log2(frequency))
+    room, rare_up_to = BROADCAST_BYTES.of(rows.sparkSession), None
+    for level, size in sorted(vocabulary.groupBy(magnitude).agg(_total_bytes(vocabulary)).collect(), reverse=True):
+        room -= size
+        if room < 0 and rare_up_to is None:
+            rare_up_to = level
+    if rare_up_to is None:
+        return rows.join(F.broadcast(vocabulary), list(on))
+    common, rare = F.broadcast(vocabulary.where(magnitude > rare_up_to)), vocabulary.where(magnitude <= rare_up_to)
+    return rows.join(common, list(on)).union(rows.join(common, list(on), "left_anti").join(rare, list(on)))
+
+
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Without shuffling them, part the rows that may have one of ``keys`` from those that cannot.
 
@@ -101,3 +115,9 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop, at the scan, rows that a later join with ``keys`` would shuffle only to discard."""
     return split_by_keys(rows, keys)[0]
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    types = rows.dtypes
+    variable = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in types if kind in ("string", "binary")]
+    return F.expr(f"sum({' + '.join([f'{16 + 8 * len(types)}L', *variable])})")

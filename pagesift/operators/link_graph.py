@@ -6,17 +6,21 @@ edges are shuffled once per algorithm; each step then moves only one value per n
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import first_line, has_match
 from pagesift.operators.joins import SaltedRows, lookup_join
+from pagesift.session import overridden, shuffle_partitions
 from pagesift.workspace import checkpoint
 
 _HREF = 'href="([^"]*)"'
 _STEPS_PER_CHECKPOINT = 8
+_EDGES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,23 +57,10 @@ def pagerank(graph: LinkGraph, damping: float = 0.85, tolerance: float = 1e-9) -
     ends = graph.edges.selectExpr("posexplode(array(source, target)) AS (incoming, id)")
     degrees = checkpoint(ends.groupBy("id").agg(F.expr("sum(incoming) AS n_in"), F.expr("sum(1 - incoming) AS n_out")))
     shares = degrees.where("n_out > 0").select(F.col("id").alias("source"), (damping / F.col("n_out")).alias("share"))
-    weighted = checkpoint(lookup_join(graph.edges, shares, ["source"]))
-    passed_on = F.expr("sum(share * (1 + coalesce(inflow, 0))) AS inflow")
-    with SaltedRows.of(weighted, ["source"]).pinned() as edges:
-        inflows = checkpoint(weighted.groupBy(_next_source()).agg(F.sum("share").alias("inflow")))
-        error, change = math.inf, None
-        while error > tolerance:
-            previous = inflows
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                inflows = edges.join(inflows, "left").groupBy(_next_source()).agg(passed_on)
-            compared = checkpoint(inflows.join(previous.withColumnRenamed("inflow", "earlier").hint("merge"), "source"))
-            inflows = compared.drop("earlier")
-            last_change, change = change, compared.selectExpr("max((inflow - earlier) / (1 + inflow))").first()[0] or 0
-            decay = min(change / last_change, 0.5) if last_change else 0.5
-            error = change * decay / (1 - decay)
-    nodes = graph.nodes.join(degrees, "id", "left").join(inflows.withColumnRenamed("source", "id"), "id", "left")
+    inflows = _settled_inflows(checkpoint(lookup_join(graph.edges, shares, ["source"])), damping, tolerance)
+    nodes = graph.nodes.join(degrees, "id", "left").join(inflows.toDF("id", "inflow"), "id", "left").fillna(0)
     total = graph.nodes.count() + (inflows.agg(F.sum("inflow")).first()[0] or 0)
-    return nodes.fillna(0).select("link", "n_in", "n_out", ((1 + F.col("inflow")) / total).alias("pagerank"))
+    return nodes.select("link", "n_in", "n_out", ((1 + F.col("inflow")) / total).alias("pagerank"))
 
 
 def hubs_and_authorities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
@@ -78,10 +69,7 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
         raise ValueError("at least one iteration is needed")
     reverse = graph.edges.selectExpr("target AS source", "source AS target")
     hubs = graph.nodes.selectExpr("id AS source", "1D AS value")
-    with (
-        SaltedRows.of(graph.edges, ["source"]).pinned() as forward,
-        SaltedRows.of(reverse, ["source"]).pinned() as backward,
-    ):
+    with _iterating(graph.edges) as forward, _iterating(reverse) as backward:
         for done in range(1, iterations + 1):
             authorities = _sum_along(forward, hubs)
             if done == iterations or 2 * done % _STEPS_PER_CHECKPOINT == 0:
@@ -99,18 +87,60 @@ def click_depths(graph: LinkGraph, start: str) -> DataFrame:
     """
     frontier = checkpoint(graph.nodes.where(F.col("link") == start).selectExpr("id AS source", "0 AS depth"))
     reached, depth = frontier, 0
-    with SaltedRows.of(graph.edges, ["source"]).pinned() as edges:
+    with _iterating(graph.edges) as edges:
         while not frontier.isEmpty():
             depth += 1
             neighbours = edges.join(frontier, "left_semi").select(_next_source()).distinct()
-            frontier = checkpoint(neighbours.join(reached, "source", "left_anti").withColumn("depth", F.lit(depth)))
+            unseen = neighbours.join(reached.hint("merge"), "source", "left_anti")
+            frontier = checkpoint(unseen.withColumn("depth", F.lit(depth)))
             reached = reached.union(frontier)
             if depth % _STEPS_PER_CHECKPOINT == 0:
-                reached = checkpoint(reached.hint("rebalance"))
+                reached = checkpoint(reached.repartition("source"))
     return graph.nodes.join(reached.withColumnRenamed("source", "id"), "id", "left").drop("id")
 
 
-def _next_source():
+@contextmanager
+def _iterating(edges: DataFrame) -> Iterator[SaltedRows]:
+    """The edges, salted and pinned by source, under settings that make each step cheap.
+
+    Every step has the same partitions, as many as the edges can fill, so adaptive execution has nothing to
+    decide. Without it several steps run as one job, and checkpoints keep their partitioning.
+    """
+    spark = edges.sparkSession
+    partitions = min(shuffle_partitions(spark), 1 + edges.count() // _EDGES_PER_TASK)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}):
+        with SaltedRows.of(edges, ["source"]).pinned() as pinned:
+            yield pinned
+
+
+def _settled_inflows(weighted: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """``(source, inflow)`` of the nodes with incoming edges.
+
+    At each checkpoint the values jump ahead along their last gain, as far as best cancels the change that
+    remains (Anderson acceleration). That about halves the steps on a graph with closed loops. The jump is
+    bounded so that the error shrinks in any case.
+    """
+    decay = damping**_STEPS_PER_CHECKPOINT
+    remaining_per_change = decay / (1 - decay)
+    longest_jump = min(remaining_per_change, 0.25 / remaining_per_change)
+    passed_on = F.expr("sum(share * (1 + coalesce(inflow, 0))) AS inflow")
+    with _iterating(weighted) as edges:
+        state = edges.rows.groupBy(_next_source()).agg(F.sum("share").alias("inflow"))
+        state, jump, change = state.selectExpr("*", "0D AS gain", "0D AS change"), 0.0, math.inf
+        while change * remaining_per_change > tolerance:
+            start = state.selectExpr("source", f"inflow + {jump}D * gain AS start", "inflow AS last", "change AS last_change")
+            inflows = start.selectExpr("source", "start AS inflow")
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                inflows = edges.join(inflows, "left").groupBy(_next_source()).agg(passed_on)
+            progress = "inflow - last AS gain", "(inflow - start) / (1 + inflow) AS change", "last_change"
+            state = checkpoint(inflows.join(start.hint("merge"), "source").selectExpr("source", "inflow", *progress))
+            best_jump = "try_divide(sum(change * (last_change - change)), sum(pow(last_change - change, 2)))"
+            change, jump = state.selectExpr("zeroifnull(max(abs(change)))", f"greatest({best_jump}, 0D)").first()
+            jump = min(jump, longest_jump)
+    return state.select("source", "inflow")
+
+
+def _next_source() -> Column:
     return F.expr("target AS source")
 
 

@@ -1,16 +1,15 @@
 """Find many keywords in many texts without comparing every keyword with every text."""
 
-from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import starmap
 
-import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from pagesift.functions.text import first_line, split_lines, words
+from pagesift.operators.automaton import KeywordAutomaton
 from pagesift.operators.joins import lookup_join, size_in_bytes
 from pagesift.operators.ordering import first_row
 from pagesift.session import KEYWORD_BYTES
@@ -29,14 +28,12 @@ def match_keywords(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     Keywords that measure small enough go to every task, and the texts are read once, unshuffled. A
     longer list is joined to the texts through their words.
     """
-    keywords = keywords.where("keyword IS NOT NULL")
-    if size_in_bytes(keywords) <= KEYWORD_BYTES.of(texts.sparkSession):
-        return _match_by_automaton(texts, keywords)
-    if "scope" in keywords.columns:
-        return _match_by_join(texts, keywords)
-    everywhere = F.lit("")
-    scoped = texts.withColumn("scopes", F.array(everywhere)), keywords.withColumn("scope", everywhere)
-    return _match_by_join(*scoped).drop("scope")
+    if "scope" not in keywords.columns:
+        everywhere = texts.withColumn("scopes", F.expr("array('')"))
+        return match_keywords(everywhere, keywords.withColumn("scope", F.lit(""))).drop("scope")
+    keywords = keywords.dropna(subset=["keyword", "scope"])
+    fits = size_in_bytes(keywords) <= KEYWORD_BYTES.of(texts.sparkSession)
+    return _match_by_automaton(texts, keywords) if fits else _match_by_join(texts, keywords)
 
 
 def match_pages(pages: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -52,43 +49,14 @@ def match_lines(lines: DataFrame, keywords: DataFrame) -> DataFrame:
 
 
 def _match_by_automaton(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """One Aho-Corasick pass over each line, whose cost does not depend on the number of keywords."""
-    scoped = "scope" in keywords.columns
-    table = keywords.toArrow()
-    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    """Only the lines and scopes go to Python; the texts' other columns stay in the JVM."""
+    table = keywords.toArrow().combine_chunks()
 
     @F.arrow_udf(ArrayType(keywords.withColumn("hits", F.expr("0L")).schema.toNullable()))
     def matches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        rows_by_keyword = defaultdict(lambda: defaultdict(list))
-        for row, keyword in enumerate(columns["keyword"].to_pylist()):
-            rows_by_keyword[keyword][columns["scope"][row].as_py() if scoped else None].append(row)
-        automaton = ahocorasick.Automaton()
-        for keyword in rows_by_keyword.keys() - {""}:
-            automaton.add_word(keyword, keyword)
-        automaton.make_automaton()
-        search = automaton.iter if len(automaton) else lambda line: ()
-
-        def hits_by_keyword(lines: list[str]) -> dict[str, int]:
-            hits = Counter(chain.from_iterable({keyword for _, keyword in search(line)} for line in lines))
-            if lines and "" in rows_by_keyword:
-                hits[""] = len(lines)
-            return hits
-
-        for batch_lines, batch_scopes in batches:
-            ends, rows, counts = [0], [], []
-            for lines, scopes in zip(batch_lines.to_pylist(), batch_scopes.to_pylist()):
-                for keyword, hits in hits_by_keyword(lines or []).items():
-                    for scope in scopes or [None]:
-                        for row in rows_by_keyword[keyword].get(scope, ()):
-                            rows.append(row)
-                            counts.append(hits)
-                ends.append(len(rows))
-            chosen = pa.array(rows, pa.int64())
-            fields = [*(column.take(chosen) for column in columns.values()), pa.array(counts, pa.int64())]
-            yield pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(fields, [*columns, "hits"]))
-
-    scopes = F.col("scopes") if scoped else F.lit(None).cast("array<string>")
-    return texts.select(*_passed_on(texts), F.inline(matches("lines", scopes)))
+        return starmap(KeywordAutomaton(table).match, batches)
+
+    return texts.select(*_passed_on(texts), F.inline(matches("lines", "scopes")))
 
 
 def _match_by_join(texts: DataFrame, keywords: DataFrame) -> DataFrame:

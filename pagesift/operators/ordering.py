@@ -46,7 +46,7 @@ def with_rank(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``position``, each row's place from 1 in a total order.
+    """Sort the rows by a total order and add ``position``, each row's place from 1.
 
     A range sort numbers the rows within each partition. Only one offset per partition is then added up
     and broadcast.

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import lookup_join, vocabulary_join
 from pagesift.operators.ordering import top_rows
 from pagesift.workspace import checkpoint
 
@@ -51,7 +51,7 @@ def context_vectors(pages: DataFrame, window: int = 3, min_count: int = 2) -> Da
     totals = checkpoint(both_ways.groupBy("term").agg(F.sum("count").alias("total")))
     weighed = both_ways.where(F.col("count") >= min_count)
     for side in ("term", "context"):
-        weighed = lookup_join(weighed, totals.toDF(side, f"{side}_total"), [side])
+        weighed = vocabulary_join(weighed, totals.toDF(side, f"{side}_total"), [side], f"{side}_total")
     lift = F.expr("count / term_total / context_total") * totals.agg(F.sum("total")).scalar()
     weight = (F.log(lift) - math.log(_MIN_LIFT)).alias("weight")
     return checkpoint(weighed.select("term", "context", weight).where("weight > 0"))

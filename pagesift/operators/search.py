@@ -127,10 +127,11 @@ def result_line() -> Column:
 
 
 def report_lines(results: DataFrame) -> DataFrame:
-    """``(position, line)``: every result as ``link / score``, best first, then the number of links."""
-    listed = with_position(results.select("link", "score"), best_first())
-    footer = count_links(listed).select(F.col("n_links") + 1, F.concat_ws("", F.lit(REPORT_FOOTER), "n_links"))
-    return listed.select("position", result_line()).union(footer)
+    """``(position, line)`` in that order: every result as ``link / score``, best first, then their number."""
+    footer = results.sparkSession.sql("SELECT string(NULL) AS link, bigint(NULL) AS score")
+    listed = with_position(results.select("link", "score").union(footer), [F.isnull("link"), *best_first()])
+    link_count = F.concat_ws("", F.lit(REPORT_FOOTER), F.col("position") - 1)
+    return listed.select("position", F.when(F.isnull("link"), link_count).otherwise(result_line()).alias("line"))
 
 
 def _first_record() -> Column:

@@ -55,8 +55,11 @@ def heavy_words(tokens: DataFrame, one_in: int = 1000) -> DataFrame:
     merged = tokens.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS))).agg(
         F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n")
     )
-    whole = merged.agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total"))
-    top = whole.where("n_total > 0").selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_total")
+    # With a constant key no words give no row. Without a key, Spark fails to combine zero sketches.
+    whole = merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n_total")
+    )
+    top = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {2 * one_in}))", "n_total")
     return top.where(f"count > n_total / {one_in}").selectExpr("item AS word", "count AS approx_n", "n_total")
 
 

@@ -3,10 +3,11 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pagesift.functions.arrays import map_runs
 from pagesift.operators.term_weights import tf_idf
 from pagesift.sources.filesystem import escape_glob
 from pagesift.workspace import scratch_folder
@@ -35,10 +36,9 @@ def _hashed_vectors(pages: DataFrame, min_pages: int) -> DataFrame:
     holds, stay the same size however large the vocabulary. The vectors are written in the stored form of
     a sparse vector and read back as such, which keeps them out of Python.
     """
-    terms = tf_idf(pages, min_pages).where("weight > 0")
-    cells = terms.groupBy("path", F.expr(f"pmod(hash(word), {_DIMENSIONS}) AS index"))
-    cells = cells.agg(F.expr("sum(if(xxhash64(word) < 0, -weight, weight)) AS value"))
-    rows = cells.groupBy("path").agg(F.expr("sort_array(collect_list(struct(index, value))) AS cells"))
+    cell = f"struct(pmod(hash(word), {_DIMENSIONS}) AS index, if(xxhash64(word) < 0, -weight, weight) AS value)"
+    rows = tf_idf(pages, min_pages).where("weight > 0").groupBy("path").agg(F.expr(f"collect_list({cell}) AS cells"))
+    rows = rows.withColumn("cells", map_runs(F.col("cells"), key=lambda each: each["index"], summarize=_summed_cell))
     sparse = (
         f"struct(0Y AS type, {_DIMENSIONS} AS size, "
         "coalesce(cells.index, array()) AS indices, coalesce(cells.value, array()) AS values) AS vector"
@@ -48,3 +48,8 @@ def _hashed_vectors(pages: DataFrame, min_pages: int) -> DataFrame:
     stored.write.parquet(folder)
     schema = StructType().add("path", "string").add("has_terms", "boolean").add("vector", VectorUDT())
     return pages.sparkSession.read.schema(schema).parquet(escape_glob(folder))
+
+
+def _summed_cell(cells: Column, start: Column, size: Column) -> Column:
+    total = F.aggregate(F.slice(cells, start + 1, size), F.lit(0.0), lambda so_far, cell: so_far + cell["value"])
+    return F.struct(F.get(cells, start)["index"].alias("index"), total.alias("value"))

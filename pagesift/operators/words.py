@@ -88,10 +88,9 @@ def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: in
     split = checkpoint(lines.select("path", words("line").alias("words")))
     sized = split.withColumn("n_words", F.explode(F.sequence(F.lit(2), F.lit(max_words))))
     starts = sized.where("n_words <= size(words)").selectExpr("*", "explode(sequence(1, size(words) - n_words + 1))")
-    phrases = starts.selectExpr("array_join(slice(words, col, n_words), ' ') AS phrase", "n_words", "path")
-    phrases = phrases.withColumn("hash", F.xxhash64("phrase"))
-    likely = checkpoint(phrases.groupBy("hash").count().where(F.col("count") >= min_count).select("hash"))
-    per_page = prefilter(phrases, likely).groupBy("phrase", "n_words", "path").count()
+    runs = starts.selectExpr("slice(words, col, n_words) AS run", "n_words", "path").selectExpr("*", "xxhash64(run) hash")
+    likely = checkpoint(runs.groupBy("hash").count().where(F.col("count") >= min_count).select("hash"))
+    per_page = prefilter(runs, likely).groupBy(F.array_join("run", " ").alias("phrase"), "n_words", "path").count()
     counts = per_page.groupBy("phrase", "n_words").agg(F.sum("count").alias("n"), F.count("*").alias("n_pages"))
     return counts.where(F.col("n") >= min_count)
 

@@ -27,7 +27,7 @@ def stream_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     files, landing = read_table(spark, tables_dir, "crawl_files"), scratch_folder(spark, "crawl")
     job = LiveWordCount(spark, scratch_folder(spark, "live-counts"))
     for stretch in arrival_stretches(files, by="modified_at"):
-        job.watch(unpack_files(files.where(stretch), landing)).awaitTermination()
+        job.watch(unpack_files(files.where(stretch), landing))
     return job.results()
 
 

@@ -55,14 +55,21 @@ class Location:
         return name.rstrip("/") + "/"
 
 
+def input_root(spark: SparkSession, name: str) -> Location:
+    """The input itself, or for a pattern such as ``crawl/seg-*`` the folder above its first wildcard."""
+    literal = Location(spark, name)
+    wildcard = re.search(r"/[^/]*[*?\[{]", literal.name)
+    return literal if literal.exists() or not wildcard else Location(spark, literal.name[: wildcard.start() + 1])
+
+
 def escape_glob(name: str) -> str:
     """Keep Spark's readers from taking characters of a literal path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
 
 
-def require_separate(spark: SparkSession, *folders: str) -> None:
+def require_separate(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse folders of which one lies in another: replacing an output must never destroy an input."""
-    locations = [Location(spark, folder) for folder in folders]
+    locations = [input_root(spark, source), *(Location(spark, output) for output in outputs)]
     for index, first in enumerate(locations):
         for second in locations[index + 1 :]:
             if first.holds(second) or second.holds(first):

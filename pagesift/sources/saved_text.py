@@ -15,14 +15,15 @@ from pagesift.sources.tables import COMPLETE_MARKER, replacing
 from pagesift.workspace import checkpoint
 
 
-def write_lines(rows: DataFrame, line: Column | str, order: str, folder: str) -> None:
-    replacing(rows.orderBy(order).select(line)).option("maxRecordsPerFile", 0).text(folder, compression="none")
+def write_lines(lines: DataFrame, folder: str) -> None:
+    """Save a sorted DataFrame of one column. One file per partition keeps the files' names in order."""
+    replacing(lines).option("maxRecordsPerFile", 0).text(folder, compression="none")
 
 
 def write_pairs(pairs: DataFrame, folder: str, separator: str) -> None:
     """Save a DataFrame of a key and a count as unquoted lines, in the order of the keys' bytes."""
     key, count = pairs.columns
-    write_lines(pairs, format_pair(key, count, separator), key, folder)
+    write_lines(pairs.orderBy(key).select(format_pair(key, count, separator)), folder)
 
 
 def read_saved_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,16 +1,19 @@
 """Read a crawl directory: text files at any depth, plain or compressed.
 
 Files and folders named ``_*`` or ``.*`` are skipped. The codec follows from the file name. Invalid
-UTF-8 becomes U+FFFD. ``path`` is relative to the input folder. A missing input or an unreadable
-visible file fails the job, whatever the session says about ignoring corrupt files.
+UTF-8 becomes U+FFFD. The input is a folder, a file or a pattern such as ``crawl/seg-*``, and ``path`` is
+relative to its fixed folder. A missing input or an unreadable visible file fails the job, whatever the
+session says about ignoring corrupt files.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagesift.operators.joins import lookup_join
 from pagesift.session import overridden, unset
-from pagesift.sources.filesystem import Location, escape_glob
+from pagesift.sources.filesystem import Location, escape_glob, input_root
 from pagesift.sources.splits import enforce_limit, place_in_split, record_position, smallest_split
 from pagesift.workspace import checkpoint
 
@@ -80,18 +83,27 @@ def stream_lines(spark: SparkSession, folder: str, *, max_files_per_batch: int |
     return tree.checked(tree.load("text").select(tree.path(), _decoded("line")))
 
 
-def listing_settings(spark: SparkSession, root: Location) -> dict[str, object]:
-    """Spark lists wide folders with a job each. On a local disk that is ten times slower than listing."""
-    return unset(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 100_000}) if root.is_local else {}
+def tuned_for_crawl(spark: SparkSession, folder: str) -> AbstractContextManager:
+    """Settings under which to list and read many small files, unless the session has chosen its own.
+
+    By default Spark gives a task at most 32 files. It also lists each wide folder with a job of its own,
+    which on a local disk takes ten times as long as the listing.
+    """
+    settings = {"spark.sql.files.openCostInBytes": 2**18}
+    if Location(spark, folder).is_local:
+        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 100_000
+    return overridden(spark, unset(spark, settings))
 
 
 class _Tree:
     """The visible files under one input, read as a batch or, given ``stream_options``, as a stream."""
 
     def __init__(self, spark: SparkSession, folder: str, stream_options: dict | None = None):
-        self._spark, self._root, self._stream_options = spark, Location(spark, folder), stream_options
+        self._spark, self._root, self._stream_options = spark, input_root(spark, folder), stream_options
         if not self._root.exists():
             raise FileNotFoundError(f"input {self._root.name} does not exist")
+        given = Location(spark, folder).name
+        self._pattern = escape_glob(given) if given == self._root.name else given
         uri = self._root.uri
         base = uri.rpartition("/")[0] if self._root.is_file() else uri.rstrip("/")
         self._below_root = F.expr(f"substr(_metadata.file_path, {len(base) + 1})")
@@ -101,10 +113,10 @@ class _Tree:
         local = _LOCAL_OPTIONS if self._root.is_local else {}
         given = {**_TREE_OPTIONS, **local, **(self._stream_options or {}), **(options or {})}
         reader = reader.options(**{name: value for name, value in given.items() if value is not None})
-        with overridden(self._spark, listing_settings(self._spark, self._root)):
-            files = reader.load(escape_glob(self._root.name), file_format, _SCHEMAS[file_format])
-        # Spark's own listing hides such names too, except for the likes of "_k=1" and "_metadata".
-        return files.where(~self._below_root.contains("/_"))
+        with tuned_for_crawl(self._spark, self._root.name):
+            files = reader.load(self._pattern, file_format, _SCHEMAS[file_format])
+        # Spark's own listing lets through the likes of "_k=1" and "_metadata", and whatever a pattern matches.
+        return files.where(~(self._below_root.contains("/_") | self._below_root.contains("/.")))
 
     def path(self) -> Column:
         """The relative path. Spark reports a URI, in which "+" stands for itself."""

@@ -1,13 +1,11 @@
 """Word counts over a directory in which files keep landing."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.operators.words import tokenize, word_counts
-from pagesift.session import overridden
 from pagesift.sources.batch_table import BatchTable
-from pagesift.sources.filesystem import Location, require_separate
-from pagesift.sources.text_files import listing_settings, stream_lines
+from pagesift.sources.filesystem import require_separate
+from pagesift.sources.text_files import stream_lines, tuned_for_crawl
 from pagesift.streaming.job import StreamJob, commit_updates
 
 
@@ -18,11 +16,12 @@ class LiveWordCount(StreamJob):
         super().__init__(spark, folder)
         self._counts = BatchTable(spark, f"{folder}/counts", "word string, n bigint", ["word"])
 
-    def watch(self, input_folder: str, *, every: str | None = None, max_files_per_batch: int | None = None) -> StreamingQuery:
-        """Count each file under ``input_folder`` that the job has not seen yet."""
+    def watch(self, input_folder: str, *, every: str | None = None, max_files_per_batch: int | None = None) -> None:
+        """Count the files under ``input_folder`` that the job has not seen: once, or at each interval for ever."""
         require_separate(self.spark, input_folder, self.folder)
-        with overridden(self.spark, listing_settings(self.spark, Location(self.spark, input_folder))):
-            return self.start(stream_lines(self.spark, input_folder, max_files_per_batch=max_files_per_batch), every=every)
+        with tuned_for_crawl(self.spark, input_folder):
+            lines = stream_lines(self.spark, input_folder, max_files_per_batch=max_files_per_batch)
+            self.start(lines, every=every).awaitTermination()
 
     def results(self) -> DataFrame:
         return self._counts.read().select("word", "n")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.session import overridden, unset
 from pagesift.sources.batch_table import BatchTable
+from pagesift.sources.filesystem import Location
 
 # State that must last for any lateness grows with the feed, so it belongs on disk and not on the heap.
 _STATE_ON_DISK = {
@@ -15,6 +16,12 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a local disk, Spark's default way to write a checkpoint file starts several shell processes.
+_ON_LOCAL_DISK = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 class StreamJob(ABC):
@@ -32,7 +39,8 @@ class StreamJob(ABC):
         """Run a batch at each interval, such as ``"1 minute"``, or else process what is there and stop."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._updates(*sources).writeStream.outputMode("update").trigger(**trigger)
-        with overridden(self.spark, unset(self.spark, _STATE_ON_DISK)):
+        settings = _STATE_ON_DISK | (_ON_LOCAL_DISK if Location(self.spark, self.folder).is_local else {})
+        with overridden(self.spark, unset(self.spark, settings)):
             return writer.foreachBatch(self._store).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, *sources: DataFrame) -> None:

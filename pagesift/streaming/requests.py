@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.times import period_number
+from pagesift.functions.times import shifted
 from pagesift.operators.ordering import first_row, top_rows
 from pagesift.operators.requests import first_fresh_pages
 from pagesift.sources.batch_table import BATCH_ID, BatchTable
@@ -40,12 +40,12 @@ class FreshResults(StreamJob):
 
     Its two sources are the requests and the changes. Either side may arrive first, so both are
     stored. Spark's own stream-to-stream join would hold them in state for ever, with every request for a
-    popular folder in one task. Here a batch revisits only the stretches of time that its rows touch.
+    popular folder in one task. Here a batch revisits only the stretch of time that its rows touch.
     """
 
     _EVENTS = (
         "request_id bigint, input_dir string, keyword string, requested_at timestamp, "
-        "change_id bigint, path string, deleted boolean, content string, changed_at timestamp, period bigint"
+        "change_id bigint, path string, deleted boolean, content string, changed_at timestamp"
     )
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
@@ -64,15 +64,15 @@ class FreshResults(StreamJob):
         return self._answers.read().drop(BATCH_ID)
 
     def _updates(self, requests: DataFrame, changes: DataFrame) -> DataFrame:
-        events = requests.unionByName(changes.where("NOT deleted"), allowMissingColumns=True)
-        return events.withColumn("period", period_number(F.coalesce("requested_at", "changed_at"), self._within))
+        return requests.unionByName(changes.where("NOT deleted"), allowMissingColumns=True)
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
-        self._events.commit(batch_id, updates.sortWithinPartitions("period"))
-        # A change answers requests of its own period and the one before it.
-        touched = F.explode(F.expr("if(change_id IS NULL, array(period), array(period - 1, period))"))
-        periods = {row[0] for row in self._events.batch(batch_id).select(touched).distinct().collect()}
-        stored, period = self._events.read(through=batch_id), F.col("period")
-        requests = stored.where(F.isnotnull("request_id") & period.isin(periods))
-        changes = stored.where(F.isnotnull("change_id") & period.isin(periods | {number + 1 for number in periods}))
-        self._answers.commit(batch_id, first_fresh_pages(requests, changes, self._within))
+        self._events.commit(batch_id, updates)
+        ends = [pick(F.unix_micros(time)) for time in ("requested_at", "changed_at") for pick in (F.min, F.max)]
+        span = self._events.batch(batch_id).agg(*ends).first()
+        first_request, last_request, first_change, last_change = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+        stored, is_new = self._events.read(through=batch_id), F.col(BATCH_ID) == batch_id
+        requests = stored.where(is_new | F.col("requested_at").between(shifted(first_change, -self._within), last_change))
+        changes = stored.where(is_new | F.col("changed_at").between(first_request, shifted(last_request, self._within)))
+        answers = first_fresh_pages(requests.dropna(subset="request_id"), changes.dropna(subset="change_id"), self._within)
+        self._answers.commit(batch_id, answers)

@@ -103,6 +103,13 @@ def test_command_line_fails_and_keeps_the_old_output(spark, crawl, output, make_
     assert "cut.gz" in capsys.readouterr().err
 
 
+def test_command_line_checks_hidden_and_damaged_files(spark, make_tree, output):
+    crawl = make_tree({"a": b"http://a.example/", "_work/cut.gz": b"\x1f\x8b\x08"})
+    assert main(["check", crawl, output]) == 0
+    expected = [("a", False, "none", "ok", 17, False), ("_work/cut.gz", True, "gzip", "damaged", None, None)]
+    assert_rows(spark.read.parquet(output), expected)
+
+
 def test_command_line_passes_options_to_a_named_query(spark, awkward_dir, output):
     assert main(["query", "filter_contains", awkward_dir, "--keyword", "fish", "--output", output]) == 0
     lines = [row.line for row in spark.read.parquet(output).collect()]

@@ -69,7 +69,7 @@ def test_results_are_current_after_each_batch_of_a_running_job(spark, tmp_path):
 def test_each_landed_file_counts_once(spark, tmp_path, make_tree, stops):
     def land(files: dict[str, bytes]):
         job = LiveWordCount(spark, str(tmp_path / "job"))
-        job.watch(make_tree(files)).awaitTermination()
+        job.watch(make_tree(files))
         return job.results()
 
     assert_rows(land({"a": b"cat cat", "_hidden": b"cat"}), [("cat", 2)])

@@ -9,7 +9,7 @@ import pytest
 
 from pagesift.operators.search import file_links, hits_per_path
 from pagesift.session import overridden
-from pagesift.sources.packed_files import unpack_files
+from pagesift.sources.packed_files import pack_files, unpack_files
 from pagesift.sources.text_files import read_lines, read_numbered_lines, read_pages
 from tests.brute_force import records
 from tests.comparison import assert_rows
@@ -61,6 +61,11 @@ def test_input_may_be_a_single_file(spark, make_tree):
     assert_rows(read_lines(spark, f"{folder}/a b.txt").drop("pos"), [("a b.txt", "x")])
 
 
+def test_input_may_be_a_pattern(spark, make_tree):
+    folder = make_tree({"seg-1/a": b"x", "seg-2/deep/b": b"y", "other/c": b"z", ".g-3/d": b"z", "_g-4/e": b"z", ".g-5": b"z"})
+    assert_rows(read_lines(spark, f"{folder}/*g-?").drop("pos"), [("seg-1/a", "x"), ("seg-2/deep/b", "y")])
+
+
 def test_line_numbers_and_links_do_not_depend_on_splits_or_codecs(spark, make_tree, each_plan):
     text = random_text(6000, 80)
     packed = {"a": BOM + text, "b.bz2": bz2.compress(text, 1), "c.gz": gzip.compress(text), "d": b"x"}
@@ -108,11 +113,13 @@ def test_bad_arguments(spark, tmp_path):
             read_lines(spark, str(tmp_path), **options)
 
 
-def test_unpacking_restores_the_bytes(spark, tmp_path):
+def test_unpacking_and_packing_keep_the_bytes(spark, tmp_path):
     files = {"a/b c/é.gz": b"left as it is", ".hidden": b"", "%20": b"\xff"}
     folder = tmp_path / "é %20"
     unpack_files(spark.createDataFrame(files.items(), "path string, content binary"), str(folder))
     assert {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()} == files
+    (folder / "empty/too").mkdir(parents=True)
+    assert_rows(pack_files(spark, str(folder)).dropna().drop("modified_at"), files.items())
 
 
 @pytest.mark.parametrize("path", ["../outside", "/outside", "a/../../outside"])
