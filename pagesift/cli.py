@@ -97,6 +97,6 @@ def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
     parser.add_argument("--output", help="save the whole result here as Parquet, instead of showing its first rows")
     for name, parameter in inspect.signature(query).parameters.items():
         if parameter.default is not parameter.empty:
-            is_list = typing.get_origin(parameter.annotation) is Sequence
-            kind = {"nargs": "*"} if is_list else {"type": parameter.annotation}
+            items = typing.get_args(parameter.annotation)
+            kind = {"type": items[0], "nargs": "*"} if items else {"type": parameter.annotation}
             parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help="%(default)r", **kind)

@@ -27,3 +27,16 @@ def map_runs(
         return let(F.filter(F.sequence(F.lit(0), F.array_size(ordered)), is_end), summaries)
 
     return let(F.sort_array(values), runs)
+
+
+def value_counts(values: Column, name: str) -> Column:
+    """An array of ``(name, n)``: each distinct value, and how often it occurs."""
+
+    def counted(ordered: Column, start: Column, size: Column) -> Column:
+        return F.struct(F.get(ordered, start).alias(name), size.cast("long").alias("n"))
+
+    return map_runs(values, key=lambda value: value, summarize=counted)
+
+
+def array_sum(values: Column, kind: str) -> Column:
+    return F.aggregate(values, F.lit(0).cast(kind), lambda so_far, value: so_far + value)

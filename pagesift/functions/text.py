@@ -8,7 +8,7 @@ separators; case and punctuation count. A keyword matches a line that contains i
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagesift.functions.arrays import map_runs
+from pagesift.functions.arrays import map_runs, value_counts
 
 Text = Column | str
 
@@ -48,6 +48,11 @@ def split_lines(content: Text, *, keep_ends: bool = False) -> Column:
     return F.regexp_extract_all(strip_bom(content), F.lit(_LINE), 0 if keep_ends else 1)
 
 
+def line_sizes(content: Text) -> Column:
+    """The UTF-8 bytes of each line, terminator included, as an array."""
+    return F.transform(split_lines(content, keep_ends=True), lambda line: F.octet_length(line).cast("long"))
+
+
 def first_line(content: Text) -> Column:
     """A page's link. Reads no further than the first line end."""
     return strip_bom(F.substring_index(F.substring_index(content, "\n", 1), "\r", 1))
@@ -64,11 +69,7 @@ def page_words(content: Text) -> Column:
 
 def page_word_counts(content: Text) -> Column:
     """An array of ``(word, n)`` for the page's distinct words. Counting inside the row saves a shuffle."""
-    return map_runs(
-        page_words(content),
-        key=lambda word: word,
-        summarize=lambda ordered, start, size: F.struct(F.get(ordered, start).alias("word"), size.cast("long").alias("n")),
-    )
+    return value_counts(page_words(content), "word")
 
 
 def page_postings(content: Text) -> Column:

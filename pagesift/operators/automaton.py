@@ -1,8 +1,8 @@
-"""The part of matching a short keyword list that runs inside a task, on whole Arrow batches."""
+"""The part of matching keywords that runs inside a task, on whole Arrow batches."""
 
 import sys
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
@@ -58,6 +58,22 @@ class KeywordAutomaton:
         yield np.add.outer(np.arange(len(lines)) * len(self._sizes), np.flatnonzero(self._sizes == 0)).ravel()
 
 
+def match_tiles(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """Match rows ``(tile, keyword, lines, scopes)`` in which each tile's keywords come before its texts."""
+    open_tile, gathered, automaton = None, [], None
+    for tiles, keywords, lines, scopes in batches:
+        runs = tiles.to_numpy() * 2 + keywords.is_null().to_numpy(zero_copy_only=False)
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(runs)) + 1), len(runs)]):
+            if tiles[start] != open_tile:
+                open_tile, gathered, automaton = tiles[start], [keywords[:0]], None
+            if keywords[start].is_valid:
+                gathered.append(keywords[start:end])
+                yield pa.nulls(end - start, pa.list_(pa.struct([*keywords.type, ("hits", pa.int64())])))
+            else:
+                automaton = automaton or KeywordAutomaton(pa.Table.from_struct_array(pa.concat_arrays(gathered)))
+                yield automaton.match(lines[start:end], scopes[start:end])
+
+
 def _numbered(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """Each value's place among the known ones, or -1."""
     return pc.index_in(values, known).fill_null(-1).to_numpy()

@@ -4,13 +4,16 @@ Rows may repeat and arrive in any order. A path's changes take effect by ``chang
 ``change_id``, and all of them come after its snapshot row.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import count_hits
+from pagesift.functions.text import count_hits, first_line, has_match
 from pagesift.operators.joins import prefilter
 from pagesift.operators.ordering import last_row
 from pagesift.operators.running import along_order, max_before, min_after, sum_before
+from pagesift.operators.search import winners, with_score
 from pagesift.workspace import checkpoint
 
 CHANGE_ORDER = ["changed_at", "change_id"]
@@ -29,6 +32,18 @@ def changed_pages(pages: DataFrame, changes: DataFrame) -> tuple[DataFrame, Data
     return replaced.select("path", "content"), remaining.select("path", "content")
 
 
+def results_as_of(pages: DataFrame, changes: DataFrame, keyword: str, instant: datetime) -> DataFrame:
+    """``(link, path, score)`` as a search would have found them with the changes up to ``instant`` applied.
+
+    Every version is searched where it lies, so choosing each path's last one shuffles no text.
+    """
+    found = first_line("content").alias("link"), count_hits("content", keyword).alias("hits")
+    so_far = changes.where(F.col("changed_at") <= instant).withColumn("content", F.expr("if(deleted, NULL, content)"))
+    snapshot = pages.where(has_match("content", keyword)).select("path", *found)
+    versions = so_far.select("path", *found, *CHANGE_ORDER).unionByName(snapshot, allowMissingColumns=True)
+    return winners(with_score(deciding_changes(versions).where("hits > 0"), keyword).select("link", "path", "score"))
+
+
 def hit_history(pages: DataFrame, changes: DataFrame, keyword: str) -> DataFrame:
     """``(path, version, hits, valid_from, valid_to)``: a version for each stretch of equal hits.
 

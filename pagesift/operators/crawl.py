@@ -1,9 +1,12 @@
 """What a crawl holds, apart from any keyword: its links, line sizes and gaps."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import BOM_BYTES, first_line, has_bom, has_lines, split_lines
+from pagesift.functions.arrays import array_sum, let
+from pagesift.functions.text import BOM_BYTES, first_line, has_bom, has_lines, line_sizes, split_lines
 
 
 def catalog_links(pages: DataFrame) -> DataFrame:
@@ -29,20 +32,45 @@ def normalized_pages(pages: DataFrame) -> DataFrame:
     return split.select("path", F.expr("lines[0] AS link"), F.size("lines").cast("long").alias("n_lines"), content)
 
 
-def line_sizes(pages: DataFrame) -> DataFrame:
-    """One row per line, with its ``line_no`` and its ``n_bytes``, terminator included, for the ``content``."""
-    lines = pages.select("*", F.posexplode(split_lines("content", keep_ends=True)))
-    sizes = {"line_no": F.expr("pos + 1L"), "n_bytes": F.octet_length("col").cast("long")}
-    return lines.withColumns(sizes).drop("content", "pos", "col")
-
-
 def long_lines(pages: DataFrame, max_line_bytes: int) -> DataFrame:
     """``(path, line_no, byte_offset, n_bytes)`` of the lines that a reader with this limit would skip.
 
-    Only sizes are shuffled. A page is a single row of the input, which bounds its window.
+    Within its row, each long line learns how far it ends from the one before it. So only the long lines
+    are shuffled to add that up, and a page's window is bounded by the page being a single row.
     """
+
+    def long_ones(sizes: Column) -> Column:
+        def described(numbers: Column, line_no: Column, index: Column) -> Column:
+            previous = F.zeroifnull(F.get(numbers, index - 1))
+            advance = array_sum(F.slice(sizes, previous + 1, line_no - previous), "long")
+            return F.struct(line_no.cast("long"), F.get(sizes, line_no - 1), advance)
+
+        marked = F.transform(sizes, lambda size, index: F.when(size >= max_line_bytes, index + 1))
+        return let(F.array_compact(marked), lambda found: F.transform(found, lambda no, at: described(found, no, at)))
+
     lead = F.when(has_bom("content"), BOM_BYTES).otherwise(0).alias("lead")
-    sizes = line_sizes(pages.where(F.octet_length("content") >= max_line_bytes).select("path", "content", lead))
-    offset = F.sum("n_bytes").over(Window.partitionBy("path").orderBy("line_no")) + F.expr("lead - n_bytes")
-    placed = sizes.select("path", "line_no", offset.alias("byte_offset"), "n_bytes")
-    return placed.where(F.col("n_bytes") >= max_line_bytes)
+    lines = F.inline(let(line_sizes("content"), long_ones)).alias("line_no", "n_bytes", "advance")
+    offset = F.sum("advance").over(Window.partitionBy("path").orderBy("line_no")) + F.expr("lead - n_bytes")
+    found = pages.select("path", lead, "content").select("path", "lead", lines)
+    return found.select("path", "line_no", offset.alias("byte_offset"), "n_bytes")
+
+
+def line_limit_costs(pages: DataFrame, keyword: str, limits: Sequence[int]) -> DataFrame:
+    """``(max_line_bytes, lines_skipped, bytes_skipped, hits_lost, pages_lost)`` for each limit, in one pass.
+
+    A page is lost if it has hits and the limit skips all of them.
+    """
+    matching = F.filter(split_lines("content", keep_ends=True), lambda line: F.rtrim(line, F.lit("\r\n")).contains(keyword))
+    sized = pages.select(line_sizes("content").alias("sizes"), F.transform(matching, F.octet_length).alias("hit_sizes"))
+    costs = [
+        f"struct({limit:d}, filter(sizes, n -> n >= {limit:d}), filter(hit_sizes, n -> n >= {limit:d}), "
+        f"array_min(hit_sizes) >= {limit:d})"
+        for limit in sorted(set(limits))
+    ]
+    tried = sized.selectExpr(f"inline(array({', '.join(costs)})) AS (max_line_bytes, skipped, lost, all_lost)")
+    return tried.groupBy("max_line_bytes").agg(
+        F.zeroifnull(F.sum(F.array_size("skipped"))).alias("lines_skipped"),
+        F.zeroifnull(F.sum(array_sum(F.col("skipped"), "long"))).alias("bytes_skipped"),
+        F.zeroifnull(F.sum(F.array_size("lost"))).alias("hits_lost"),
+        F.count_if("all_lost").alias("pages_lost"),
+    )

@@ -11,6 +11,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagesift.functions.arrays import value_counts
 from pagesift.functions.text import count_words, words
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.running import along_lines, max_before, min_after, sum_before
@@ -83,11 +84,10 @@ def phrase_occurrences(feed: DataFrame, keywords: DataFrame) -> DataFrame:
     """
     phrases = keywords.select("keyword_id", "keyword", count_words("keyword").alias("length")).where("length >= 2")
     phrase_words = phrases.select("keyword_id", "length", F.posexplode(words("keyword")).alias("offset", "word"))
-    tokens = feed.select(*_LINE_KEY, F.posexplode(words("line")).alias("in_line", "word"))
-    tokens = checkpoint(prefilter(tokens, phrase_words.select("word")))
-    sizes = feed.select(*_LINE_KEY, count_words("line").alias("n_words")).distinct()
-    starts = along_lines(sizes, words_before=sum_before("n_words"))
-    votes = lookup_join(tokens.join(starts, _LINE_KEY).distinct(), phrase_words, ["word"])
+    lines = distinct_lines(feed).withColumn("n_words", count_words("line"))
+    placed = along_lines(lines, words_before=sum_before("n_words"))
+    tokens = placed.select(*_LINE_KEY, "words_before", F.posexplode(words("line")).alias("in_line", "word"))
+    votes = lookup_join(tokens, phrase_words, ["word"])
     candidates = votes.groupBy("keyword_id", "path", "length", F.expr("words_before + in_line - offset")).agg(
         F.count("*").alias("votes"), F.min("line_no").alias("line_no")
     )
@@ -97,9 +97,9 @@ def phrase_occurrences(feed: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def pattern_matches(feed: DataFrame, pattern: str) -> DataFrame:
     """``(matched, n, n_lines, n_pages)`` for each distinct text that a Java regular expression matches."""
-    matches = F.posexplode(F.regexp_extract_all("line", F.lit(pattern), 0)).alias("nth", "matched")
-    lines = feed.select(*_LINE_KEY, matches).repartition(*_LINE_KEY).distinct().groupBy("matched", *_LINE_KEY).count()
-    pages = lines.groupBy("matched", "path").agg(F.sum("count").alias("n"), F.count("*").alias("n_lines"))
+    matches = value_counts(F.regexp_extract_all("line", F.lit(pattern), 0), "matched")
+    lines = feed.select(*_LINE_KEY, F.inline(matches)).distinct()
+    pages = lines.groupBy("matched", "path").agg(F.sum("n").alias("n"), F.count("*").alias("n_lines"))
     return pages.groupBy("matched").agg(
         F.sum("n").alias("n"), F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_pages")
     )

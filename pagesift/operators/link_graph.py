@@ -20,6 +20,7 @@ from pagesift.workspace import checkpoint
 
 _HREF = 'href="([^"]*)"'
 _STEPS_PER_CHECKPOINT = 8
+_LEVELS_PER_PRUNING = 12
 _EDGES_PER_TASK = 10_000
 
 
@@ -83,20 +84,32 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
 def click_depths(graph: LinkGraph, start: str) -> DataFrame:
     """``(link, matches, depth)``: the fewest edges from ``start`` to each node; null if there is no way.
 
-    A breadth-first search, in which each level expands only the nodes that the level before it found.
+    A breadth-first search, in which each level expands only the nodes that the level before it found. Every
+    few levels the edges into reached nodes are dropped, so a crawl's long thin chains cost little per level.
     """
     frontier = checkpoint(graph.nodes.where(F.col("link") == start).selectExpr("id AS source", "0 AS depth"))
-    reached, depth = frontier, 0
-    with _iterating(graph.edges) as edges:
-        while not frontier.isEmpty():
-            depth += 1
-            neighbours = edges.join(frontier, "left_semi").select(_next_source()).distinct()
-            unseen = neighbours.join(reached.hint("merge"), "source", "left_anti")
-            frontier = checkpoint(unseen.withColumn("depth", F.lit(depth)))
-            reached = reached.union(frontier)
-            if depth % _STEPS_PER_CHECKPOINT == 0:
-                reached = checkpoint(reached.repartition("source"))
-    return graph.nodes.join(reached.withColumnRenamed("source", "id"), "id", "left").drop("id")
+    edges, depths = graph.edges, frontier
+    while frontier is not None:
+        known = frontier
+        found, frontier = _next_levels(edges, known)
+        depths = depths.union(found)
+        if frontier is not None:
+            settled = known.union(found).selectExpr("source AS target")
+            edges = checkpoint(lookup_join(edges, settled, ["target"], "left_anti"))
+    return graph.nodes.join(depths.withColumnRenamed("source", "id"), "id", "left").drop("id")
+
+
+def _next_levels(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """``(source, depth)`` of the next few levels, and of the last of them unless the search has ended."""
+    known, found = frontier, frontier.limit(0)
+    with _iterating(edges) as pinned:
+        for _ in range(_LEVELS_PER_PRUNING):
+            neighbours = pinned.join(frontier).groupBy(_next_source()).agg(F.expr("min(depth) + 1 AS depth"))
+            frontier = checkpoint(neighbours.join(known.union(found).hint("merge"), "source", "left_anti"))
+            if not frontier.count():
+                return found, None
+            found = found.union(frontier)
+    return checkpoint(found.hint("rebalance")), frontier
 
 
 @contextmanager

@@ -4,36 +4,37 @@ from collections.abc import Iterator
 from itertools import starmap
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from pagesift.functions.text import first_line, split_lines, words
-from pagesift.operators.automaton import KeywordAutomaton
-from pagesift.operators.joins import lookup_join, size_in_bytes
-from pagesift.operators.ordering import first_row
-from pagesift.session import KEYWORD_BYTES
+from pagesift.functions.text import first_line, split_lines
+from pagesift.operators.automaton import KeywordAutomaton, match_tiles
+from pagesift.operators.joins import lookup_join
+from pagesift.session import AUTOMATON_BYTES
 from pagesift.workspace import checkpoint
 
-_GRAM_LENGTH = 5
+# An automaton takes up to this much memory: a node for each byte of each keyword.
+_AUTOMATON_SIZE = "sum(64 * (octet_length(keyword) + 1L) + octet_length(scope))"
 
 
 def match_keywords(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Join each text to the keywords that one of its lines contains, and count those lines as ``hits``.
 
     ``texts`` has an array ``lines`` and ``keywords`` a string ``keyword``. All their other columns are
-    passed on. If the keywords have a ``scope``, each is sought only in the texts whose array ``scopes``
-    holds it. An empty keyword matches every line, a null one none.
+    passed on. If the keywords have a ``scope``, each is sought only in the texts whose array ``scopes``,
+    widest first, holds it. An empty keyword matches every line, a null one none.
 
-    Keywords that measure small enough go to every task, and the texts are read once, unshuffled. A
-    longer list is joined to the texts through their words.
+    Keywords that measure small enough go to every task, and the texts are read once, unshuffled.
+    Otherwise both sides are shuffled, and each task gets only the keywords that concern its texts.
     """
     if "scope" not in keywords.columns:
         everywhere = texts.withColumn("scopes", F.expr("array('')"))
         return match_keywords(everywhere, keywords.withColumn("scope", F.lit(""))).drop("scope")
-    keywords = keywords.dropna(subset=["keyword", "scope"])
-    fits = size_in_bytes(keywords) <= KEYWORD_BYTES.of(texts.sparkSession)
-    return _match_by_automaton(texts, keywords) if fits else _match_by_join(texts, keywords)
+    keywords, limit = keywords.dropna(subset=["keyword", "scope"]), AUTOMATON_BYTES.of(texts.sparkSession)
+    if (keywords.selectExpr(_AUTOMATON_SIZE).first()[0] or 0) <= limit:
+        return _match_in_place(texts, keywords)
+    return _match_in_tiles(texts, keywords, limit)
 
 
 def match_pages(pages: DataFrame, keywords: DataFrame) -> DataFrame:
@@ -48,67 +49,45 @@ def match_lines(lines: DataFrame, keywords: DataFrame) -> DataFrame:
     return match_keywords(texts.drop("line"), keywords).drop("hits")
 
 
-def _match_by_automaton(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+def _match_in_place(texts: DataFrame, keywords: DataFrame) -> DataFrame:
     """Only the lines and scopes go to Python; the texts' other columns stay in the JVM."""
     table = keywords.toArrow().combine_chunks()
 
-    @F.arrow_udf(ArrayType(keywords.withColumn("hits", F.expr("0L")).schema.toNullable()))
+    @F.arrow_udf(_matches_type(keywords))
     def matches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         return starmap(KeywordAutomaton(table).match, batches)
 
     return texts.select(*_passed_on(texts), F.inline(matches("lines", "scopes")))
 
 
-def _match_by_join(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Equality joins only, for keyword lists of any length.
+def _match_in_tiles(texts: DataFrame, keywords: DataFrame, limit: int) -> DataFrame:
+    """For keyword lists of any length.
 
-    A line can contain a keyword only if one of its words contains the keyword's rarest word, its
-    *anchor*. Which words contain which anchors is worked out once, on the vocabulary. Lines then meet
-    just the keywords whose anchor they hold, and those few pairs are checked. The empty word stands in
-    every line, as the anchor of keywords that have no word.
+    A range shuffle cuts the texts into even shards that keep a folder together, so the keywords of a narrow
+    scope go to one or two shards. A shard whose keywords exceed one automaton is searched once for each
+    share of them. A tile is such a share followed by the shard's texts, which stream past it.
     """
-    keywords = checkpoint(keywords)
-    texts = checkpoint(texts.withColumn("_text", F.monotonically_increasing_id()))
-    lines = texts.select("_text", "scopes", F.posexplode("lines").alias("_line_no", "_line"))
-    place = ["_text", "_line_no"]
-    line_words = lines.select(*place, "scopes", F.explode(_words_and_empty("_line")).alias("_word"))
-    anchors, carriers = _anchors(keywords, checkpoint(line_words.groupBy("_word").count()))
-    held = lookup_join(line_words, carriers, ["_word"]).select(*place, "_anchor", F.explode("scopes").alias("scope"))
-    anchored = checkpoint(lookup_join(keywords, anchors, ["keyword"]))
-    candidates = checkpoint(lookup_join(checkpoint(held.distinct()), anchored, ["scope", "_anchor"]))
-    checked = lookup_join(candidates, lines.drop("scopes"), place).where(F.contains("_line", "keyword"))
-    hits = checkpoint(checked.groupBy("_text", *keywords.columns).agg(F.count("*").alias("hits")))
-    found = lookup_join(hits, texts.drop("lines", "scopes"), ["_text"])
-    return found.select(*_passed_on(texts.drop("_text")), *keywords.columns, "hits")
-
-
-def _anchors(keywords: DataFrame, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(keyword, _anchor)`` and ``(_word, _anchor)``. Anchors meet words on their rarest substring."""
-    word_grams = vocabulary.select("*", F.explode(F.sequence(F.lit(0), F.lit(_GRAM_LENGTH))).alias("_length"))
-    word_grams = word_grams.where("_length <= length(_word)").select(
-        "_word", "count", F.explode(_grams("_word", F.col("_length"))).alias("_gram")
-    )
-    frequency = checkpoint(word_grams.groupBy("_gram").agg(F.sum("count").alias("_frequency")))
-    pieces = keywords.select("keyword").distinct().withColumn("_anchor", F.explode(_words_and_empty("keyword")))
-    choices = pieces.withColumn("_gram", F.explode(_grams("_anchor", F.lit(_GRAM_LENGTH))))
-    choices = lookup_join(choices, frequency, ["_gram"], "left")
-    rarest_first = [F.col("_anchor") == "", F.zeroifnull("_frequency"), "_anchor", "_gram"]
-    anchors = checkpoint(first_row(choices, ["keyword"], rarest_first))
-    sharing = lookup_join(word_grams, anchors.select("_anchor", "_gram").distinct(), ["_gram"])
-    carriers = sharing.where(F.contains("_word", "_anchor")).select("_word", "_anchor")
-    return anchors.select("keyword", "_anchor"), checkpoint(carriers)
-
-
-def _words_and_empty(text: str) -> Column:
-    return F.array_append(F.array_distinct(words(text)), "")
-
-
-def _grams(word: str, length: Column) -> Column:
-    """The word's distinct substrings of the given length; the word itself if it is no longer."""
-    pattern = F.concat(F.lit("(?s)(?<![\\x{d800}-\\x{dbff}])(?=(.{"), length.cast("string"), F.lit("}))"))
-    return F.when(F.length(word) <= length, F.array(word)).otherwise(
-        F.array_distinct(F.regexp_extract_all(word, pattern, 1))
+    together = texts.repartitionByRange("scopes", F.xxhash64(*texts.columns))
+    sharded = checkpoint(together.withColumn("_shard", F.spark_partition_id()))
+    held = checkpoint(sharded.select("_shard", F.explode("scopes").alias("scope")).distinct())
+    wanted = checkpoint(lookup_join(keywords, held, ["scope"]))
+    per_shard = F.broadcast(wanted.groupBy("_shard").agg(F.expr(f"ceil({_AUTOMATON_SIZE} / {limit}) AS _shares")))
+    keyword_rows = wanted.join(per_shard, "_shard").select(
+        "_shard",
+        F.pmod(F.xxhash64(*keywords.columns), "_shares").alias("_share"),
+        F.struct(*keywords.columns).alias("_keyword"),
     )
+    text_rows = sharded.join(per_shard, "_shard").withColumn("_share", F.expr("explode(sequence(0, _shares - 1))"))
+    rows = keyword_rows.unionByName(text_rows, allowMissingColumns=True)
+    rows = rows.withColumn("_tile", F.expr("shiftleft(bigint(_shard), 32) + _share"))
+    tiles = rows.repartition("_tile").sortWithinPartitions("_tile", F.isnull("_keyword"))
+    matches = F.arrow_udf(match_tiles, _matches_type(keywords)).asNondeterministic()
+    found = tiles.withColumn("_matches", matches("_tile", "_keyword", "lines", "scopes"))
+    return found.select(*_passed_on(texts), F.inline("_matches"))
+
+
+def _matches_type(keywords: DataFrame) -> ArrayType:
+    return ArrayType(keywords.schema.toNullable().add("hits", "long"))
 
 
 def _passed_on(texts: DataFrame) -> list[str]:

@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 from pagesift.functions.text import count_hits, count_hits_per_row, count_words, first_line, split_lines
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.ordering import top_rows
+from pagesift.session import shuffle_partitions
 from pagesift.workspace import checkpoint
 
 RELEVANT_GRADE = 2
 
 _PAIR = ["keyword_id", "path"]
+_FEATURES = {
+    "hits": "n_hits",
+    "length": "n_words",
+    "in_link": "link_matches",
+    "in_heading": "heading_matches",
+    "per_word": "try_divide(n_occurrences, n_words)",
+    "per_hit": "try_divide(n_occurrences, n_hits)",
+    "line_share": "try_divide(n_hits, n_lines)",
+}
 
 
 def ranking_ndcg(labels: DataFrame, keywords: DataFrame, pages: DataFrame, depth: int = 10) -> DataFrame:
@@ -51,28 +61,19 @@ def with_features(pairs: DataFrame) -> DataFrame:
         count_words("content").alias("n_words"),
         _occurrences().alias("n_occurrences"),
         F.contains(first_line("content"), "keyword").alias("link_matches"),
-        F.contains(F.get(split_lines("content"), 1), "keyword").alias("heading_matches"),
+        F.contains(_heading(), "keyword").alias("heading_matches"),
     )
     return measured.selectExpr(*kept, *(f"coalesce(double({sql}), 0) AS {name}" for name, sql in _FEATURES.items()))
 
 
-_FEATURES = {
-    "hits": "n_hits",
-    "length": "n_words",
-    "in_link": "link_matches",
-    "in_heading": "heading_matches",
-    "per_word": "try_divide(n_occurrences, n_words)",
-    "per_hit": "try_divide(n_occurrences, n_hits)",
-    "line_share": "try_divide(n_hits, n_lines)",
-}
-
-
 def train_relevance_model(examples: DataFrame, model_folder: str) -> None:
     """Fit and save a random forest. Its leaves hold shares of relevant labels, so it predicts a chance."""
     forest = RandomForestRegressor(
         numTrees=30, maxDepth=6, minInstancesPerNode=8, featureSubsetStrategy="sqrt", predictionCol="probability", seed=1
     )
-    model = forest.fit(examples.select(_feature_vector(), F.expr("double(relevant) AS label")))
+    # A fixed layout makes the forest's random choices the same on every run.
+    ordered = examples.repartition(shuffle_partitions(examples.sparkSession), "label_id").sortWithinPartitions("label_id")
+    model = forest.fit(ordered.select(_feature_vector(), F.expr("double(relevant) AS label")))
     model.write().save(model_folder)
 
 
@@ -89,6 +90,12 @@ def _with_texts(pairs: DataFrame, keywords: DataFrame, pages: DataFrame) -> Data
     return lookup_join(pairs, keywords, ["keyword_id"]).join(judged, "path")
 
 
+def _heading() -> Column:
+    """The page's title, or for plain text the line after its link."""
+    title = F.regexp_substr("content", F.lit("(?<=<title>)[^<]+"))
+    return F.coalesce(title, F.get(split_lines("content"), 1))
+
+
 def _occurrences() -> Column:
     return F.expr("try_divide(octet_length(content) - octet_length(replace(content, keyword)), octet_length(keyword))")
 

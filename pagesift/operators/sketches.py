@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import is_word
+from pagesift.functions.text import is_word, line_sizes
 from pagesift.functions.times import utc_day
-from pagesift.operators.crawl import line_sizes
 from pagesift.operators.matching import match_pages
 from pagesift.operators.words import tokenize_pages
 
@@ -78,7 +77,7 @@ def estimate_counts(cells: DataFrame, keywords: DataFrame) -> DataFrame:
 def line_size_quantiles(pages: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """``(host, percent, approx_bytes, n_lines, max_bytes)``. Each estimate is the size of a real line."""
     quantiles = F.percentile_approx("n_bytes", [percent / 100 for percent in percents], int(1 / _RANK_ERROR))
-    hosts = line_sizes(pages.select("host", "content").fillna({"host": ""})).groupBy("host")
+    hosts = pages.fillna({"host": ""}).withColumn("n_bytes", F.explode(line_sizes("content"))).groupBy("host")
     hosts = hosts.agg(quantiles.alias("sizes"), F.count("*").alias("n_lines"), F.max("n_bytes").alias("max_bytes"))
     estimates = F.explode(F.map_from_arrays(F.lit(list(percents)), "sizes")).alias("percent", "approx_bytes")
     return hosts.select("host", estimates, "n_lines", "max_bytes")

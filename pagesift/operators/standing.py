@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import snippet
+from pagesift.functions.text import first_line, snippet
 from pagesift.functions.times import utc_day
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.matching import match_lines, match_pages
@@ -16,6 +16,8 @@ from pagesift.operators.ordering import top_rows
 from pagesift.operators.search import best_first, distinct_lines, feed_links, winners, with_score
 from pagesift.workspace import checkpoint
 
+ANCHOR = 'href="([^"]+)"[^<>]*>([^<]+)'
+
 _KEYWORDS_PER_TILE = 512
 
 
@@ -56,6 +58,18 @@ def first_result_page(feed: DataFrame, keywords: DataFrame, size: int = 10, marg
     )
 
 
+def anchor_results(pages: DataFrame, keywords: DataFrame) -> DataFrame:
+    """``(keyword_id, target, score)``: how many other links point to a target with the keyword as link text.
+
+    A page cannot raise this score by repeating a keyword, and the target need not have been crawled.
+    """
+    anchors = pages.select(first_line("content").alias("link"), "content")
+    anchors = anchors.select("link", F.explode(F.regexp_extract_all("content", F.lit(ANCHOR), 0)).alias("anchor"))
+    target, text = F.regexp_extract("anchor", ANCHOR, 1), F.regexp_extract("anchor", ANCHOR, 2)
+    cited = anchors.select("link", target.alias("target"), text.alias("line")).where("target != link")
+    return match_lines(cited, keywords).groupBy("keyword_id", "target").agg(F.count_distinct("link").alias("score"))
+
+
 def daily_trend(pages: DataFrame, keywords: DataFrame, days: int = 7) -> DataFrame:
     """``(keyword_id, day, n_matching, hits, week_share)`` for each keyword and each day with pages.
 

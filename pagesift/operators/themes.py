@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pagesift.functions.arrays import map_runs
+from pagesift.functions.arrays import array_sum, map_runs
 from pagesift.operators.term_weights import tf_idf
 from pagesift.sources.filesystem import escape_glob
 from pagesift.workspace import scratch_folder
@@ -51,5 +51,5 @@ def _hashed_vectors(pages: DataFrame, min_pages: int) -> DataFrame:
 
 
 def _summed_cell(cells: Column, start: Column, size: Column) -> Column:
-    total = F.aggregate(F.slice(cells, start + 1, size), F.lit(0.0), lambda so_far, cell: so_far + cell["value"])
+    total = array_sum(F.slice(cells, start + 1, size)["value"], "double")
     return F.struct(F.get(cells, start)["index"].alias("index"), total.alias("value"))

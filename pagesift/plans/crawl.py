@@ -1,18 +1,24 @@
 """The state of the crawl, and keeping what is stored about it up to date after a recrawl."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.jobs.recrawl import PageStore, SearchResultStore, WordCountStore
-from pagesift.operators.changes import changed_pages, hit_history
-from pagesift.operators.crawl import catalog_links, long_lines
+from pagesift.operators.changes import changed_pages, hit_history, results_as_of
+from pagesift.operators.crawl import catalog_links, line_limit_costs, long_lines
+from pagesift.operators.ordering import with_rank
 from pagesift.operators.standing import scored_pages
 from pagesift.plans import sql
 from pagesift.sources.tables import read_table, write_table
 from pagesift.streaming.replay import arrival_stretches
 from pagesift.workspace import scratch_folder
 
+_LINE_LIMITS = (100, 200, 500, 1000, 10_000, 100_000)
+_PAST_INSTANT = "2024-04-05T00:00:00Z"
+
 
 def link_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often, in how many versions and when each link was stored."""
@@ -37,6 +43,26 @@ SKIPPED_LONG_LINES_SQL = f"""
     FROM {sql.lines_of("marked")} QUALIFY n_bytes >= 200"""
 
 
+def line_limit_impact(
+    spark: SparkSession, tables_dir: str, keyword: str = "cat", limits: Sequence[int] = _LINE_LIMITS
+) -> DataFrame:
+    """How much text each of several line limits would skip, and what a search would lose by it."""
+    return line_limit_costs(read_table(spark, tables_dir, "crawl_pages", spread=True), keyword, limits)
+
+
+LINE_LIMIT_IMPACT_SQL = f"""
+    WITH limits AS (SELECT unnest({list(_LINE_LIMITS)}) AS max_line_bytes),
+    per_page AS (
+        SELECT max_line_bytes, count(*) FILTER (n_bytes >= max_line_bytes) AS n_lines,
+               sum(if(n_bytes >= max_line_bytes, n_bytes, 0)) AS total_bytes,
+               count(*) FILTER (contains(line, 'cat')) AS hits,
+               count(*) FILTER (contains(line, 'cat') AND n_bytes >= max_line_bytes) AS lost
+        FROM limits, crawl_pages LEFT JOIN {sql.PAGE_LINES} USING (path) GROUP BY max_line_bytes, path)
+    SELECT max_line_bytes, sum(n_lines)::bigint AS lines_skipped, sum(total_bytes)::bigint AS bytes_skipped,
+           sum(lost)::bigint AS hits_lost, count(*) FILTER (hits > 0 AND lost = hits) AS pages_lost
+    FROM per_page GROUP BY max_line_bytes"""
+
+
 def recrawl_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot as a page table and merge the changes into it, in batches as they arrived."""
     pages, changes = read_table(spark, tables_dir, "crawl_pages"), read_table(spark, tables_dir, "crawl_changes")
@@ -86,6 +112,17 @@ REFRESH_WORD_COUNTS_SQL = f"""
     FROM {sql.PAGE_WORD_COUNTS} earlier FULL JOIN recounted USING (word)"""
 
 
+def search_as_of(spark: SparkSession, tables_dir: str, keyword: str = "cat", instant: str = _PAST_INSTANT) -> DataFrame:
+    """A search's ranked results as they stood at a past instant, given in ISO 8601 with its offset."""
+    pages, changes = read_table(spark, tables_dir, "crawl_pages"), read_table(spark, tables_dir, "crawl_changes")
+    return with_rank(results_as_of(pages, changes, keyword, datetime.fromisoformat(instant)))
+
+
+SEARCH_AS_OF_SQL = f"""
+    WITH so_far AS (SELECT * FROM crawl_changes WHERE changed_at <= '{_PAST_INSTANT}'::timestamptz)
+    SELECT link, path, score, rank FROM {sql.results(sql.lines_of(sql.pages_after("so_far")), sql.one_keyword("cat"))}"""
+
+
 def page_hit_history(spark: SparkSession, tables_dir: str, keyword: str = "cat") -> DataFrame:
     """Store each page's hits over time, so that a search can be answered for any past instant."""
     pages, changes = read_table(spark, tables_dir, "crawl_pages"), read_table(spark, tables_dir, "crawl_changes")

@@ -56,6 +56,16 @@ def results(lines: str, keywords: str) -> str:
             QUALIFY path = max(path) OVER (PARTITION BY keyword_id, link)))"""
 
 
+def pages_after(changes: str) -> str:
+    """The snapshot with the given changes applied."""
+    return f"""(
+        SELECT path, host, fetched_at, content FROM crawl_pages ANTI JOIN {changes} USING (path)
+        UNION ALL
+        SELECT path, host, changed_at, content
+        FROM (SELECT DISTINCT ON (path) * FROM {changes} ORDER BY path, changed_at DESC, change_id DESC)
+        WHERE NOT deleted)"""
+
+
 PAGE_LINES = lines_of("crawl_pages")
 
 PAGE_WORDS = f"""(
@@ -72,9 +82,4 @@ FEED_WORDS = f"(SELECT path, line_no, line, unnest({words_of('line')}) AS word F
 
 REQUESTS = "(SELECT DISTINCT *, nullif(rtrim(input_dir, '/'), '') AS folder FROM search_requests)"
 
-RECRAWLED_PAGES = """(
-    SELECT path, host, fetched_at, content FROM crawl_pages ANTI JOIN crawl_changes USING (path)
-    UNION ALL
-    SELECT path, host, changed_at, content
-    FROM (SELECT DISTINCT ON (path) * FROM crawl_changes ORDER BY path, changed_at DESC, change_id DESC)
-    WHERE NOT deleted)"""
+RECRAWLED_PAGES = pages_after("crawl_changes")

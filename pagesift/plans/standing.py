@@ -6,6 +6,7 @@ from pagesift.jobs.index import LineIndex
 from pagesift.jobs.search import store_standing_results
 from pagesift.operators import standing
 from pagesift.operators.line_search import phrase_occurrences
+from pagesift.operators.ordering import with_rank
 from pagesift.operators.term_weights import bm25_results
 from pagesift.plans import sql
 from pagesift.sources.tables import read_table
@@ -95,6 +96,21 @@ INDEXED_KEYWORD_SEARCH_SQL = f"""
     WHERE {sql.words_of("keyword")} = [keyword]"""
 
 
+def anchor_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every keyword's link targets, ranked by how many pages link to them under that keyword."""
+    return with_rank(standing.anchor_results(*_with_keywords(spark, tables_dir, "crawl_pages")), ["keyword_id"])
+
+
+ANCHOR_TEXT_SEARCH_SQL = f"""
+    WITH anchors AS (
+        SELECT {sql.link_of("content")} AS link, unnest(regexp_extract_all(content, '{standing.ANCHOR}', 1)) AS target,
+               unnest(regexp_extract_all(content, '{standing.ANCHOR}', 2)) AS text
+        FROM crawl_pages)
+    SELECT keyword_id, target, count(DISTINCT link) AS score,
+           rank() OVER (PARTITION BY keyword_id ORDER BY score DESC) AS rank
+    FROM anchors JOIN watch_keywords ON contains(text, keyword) WHERE target != link GROUP BY keyword_id, target"""
+
+
 def keyword_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each keyword appears in newly fetched pages, per day and over a moving week."""
     return standing.daily_trend(*_with_keywords(spark, tables_dir, "crawl_pages"))

@@ -10,6 +10,7 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,7 +28,7 @@ class Limit:
 
 
 BROADCAST_BYTES = Limit("spark.pagesift.broadcastBytes", 64 * 2**20)
-KEYWORD_BYTES = Limit("spark.pagesift.keywordBytes", 8 * 2**20)
+AUTOMATON_BYTES = Limit("spark.pagesift.automatonBytes", 256 * 2**20)
 HOT_KEY_ROWS = Limit("spark.pagesift.hotKeyRows", 200_000)
 SLICE_LINES = Limit("spark.pagesift.sliceLines", 2**16)
 

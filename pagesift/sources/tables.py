@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from pagesift.sources.filesystem import Location, escape_glob
@@ -35,7 +36,8 @@ _ROW_KEYS = {
     "pages": ["page_id"],
     "documents": ["doc_id"],
 }
-_FILE_SIZES_WORTH_SPREADING = range(2**19, 2**27)
+_BYTES_WORTH_SPREADING = 2**19
+_BYTES_PER_SPLIT = 2**22
 
 COMPLETE_MARKER = "_SUCCESS"
 
@@ -43,15 +45,13 @@ COMPLETE_MARKER = "_SUCCESS"
 def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
 
-    A table that is one small file has too few row groups to occupy the cores. Queries that work hard
-    on each row ask to ``spread`` such a table first. Larger tables are never shuffled for this.
+    A table that is a single local file may have too few row groups to occupy the cores. Queries that work
+    hard on each row ask to ``spread`` such a table first. Other tables are never shuffled for this.
     """
-    path = f"{tables_dir}/{name}.parquet"
+    path, cores = f"{tables_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
     rows = spark.read.schema(SCHEMAS[name]).parquet(escape_glob(path))
-    if spread:
-        location = Location(spark, path)
-        if location.is_file() and location.size() in _FILE_SIZES_WORTH_SPREADING:
-            return rows.repartition(spark.sparkContext.defaultParallelism, *_ROW_KEYS[name])
+    if spread and _leaves_cores_idle(Location(spark, path), cores):
+        return rows.repartition(cores, *_ROW_KEYS[name])
     return rows
 
 
@@ -68,3 +68,11 @@ def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ())
     """Save the rows as a Parquet table in place of any old one, and return the stored rows."""
     replacing(rows).parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)).select(*rows.columns)
+
+
+def _leaves_cores_idle(table: Location, cores: int) -> bool:
+    if not (table.is_local and table.is_file()) or table.size() < _BYTES_WORTH_SPREADING:
+        return False
+    filesystem, path = table.for_arrow()
+    row_groups = pq.read_metadata(path, filesystem=filesystem).num_row_groups
+    return min(row_groups, table.size() / _BYTES_PER_SPLIT) < cores / 2

@@ -17,7 +17,6 @@ from pagesift.operators.search import feed_hits, winners, with_score
 from pagesift.sources.batch_table import BATCH_ID, BatchTable
 from pagesift.sources.tables import SCHEMAS
 from pagesift.streaming.job import StreamJob, commit_updates
-from pagesift.workspace import checkpoint
 
 _LINE_KEY = ["path", "line_no"]
 
@@ -103,9 +102,9 @@ class HourlyHits(StreamJob):
         return lines.select("line", hour.alias("hour_start"), late.alias("late"))
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
-        hours = match_lines(checkpoint(updates), self._keywords).groupBy(*self._KEY)
+        hours = match_lines(updates, self._keywords).groupBy(*self._KEY)
         counts = hours.agg(F.expr("count_if(NOT late) AS on_time_hits"), F.expr("count_if(late) AS late_hits"))
-        self._hours.commit(batch_id, counts)
+        commit_updates(self._hours, batch_id, counts)
 
 
 def _fold(rows: DataFrame, key: Sequence[str], summed: Sequence[str], greatest: Sequence[str]) -> DataFrame:

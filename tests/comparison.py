@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pagesift.sources.tables import SCHEMAS
 
@@ -45,8 +46,8 @@ def assert_matches_sql(result: DataFrame, tables_dir: str, query: str) -> None:
     assert_rows(found, rows_of(wanted))
 
 
-def _columns(table: pa.Table) -> list[tuple[str, int]]:
-    return [(field.name, field.type.id) for field in table.schema]
+def _columns(table: pa.Table) -> str:
+    return from_arrow_schema(table.schema).simpleString()
 
 
 def _exact_part(row: tuple) -> list:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from pagesift.session import BROADCAST_BYTES, HOT_KEY_ROWS, KEYWORD_BYTES, SLICE_LINES, build_session, overridden
+from pagesift.session import AUTOMATON_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, SLICE_LINES, build_session, overridden
 from tests.awkward_tables import AwkwardCrawl, write_tables
 
 TEST_SETTINGS = {
@@ -17,7 +17,7 @@ TEST_SETTINGS = {
 # Under these limits, a few rows take the plans that are meant for very large and skewed data.
 LARGE_DATA_LIMITS = {
     BROADCAST_BYTES.name: -1,
-    KEYWORD_BYTES.name: -1,
+    AUTOMATON_BYTES.name: 500,
     HOT_KEY_ROWS.name: 3,
     SLICE_LINES.name: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
