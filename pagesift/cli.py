@@ -19,7 +19,7 @@ from pagesift.plans.catalog import QUERIES, Query
 from pagesift.session import build_session
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.packed_files import pack_files
-from pagesift.sources.tables import write_table
+from pagesift.sources.tables import write_parquet, write_table
 from pagesift.streaming.files import LiveWordCount
 
 
@@ -58,7 +58,7 @@ def _watch(spark: SparkSession, input_folder: str, state_folder: str, every: str
 def _query(spark: SparkSession, query: Query, tables_dir: str, output: str | None, **options) -> None:
     if output:
         require_separate(spark, tables_dir, output)
-        write_table(query(spark, tables_dir, **options), output)
+        write_parquet(query(spark, tables_dir, **options), output)
     else:
         query(spark, tables_dir, **options).show(truncate=60)
 

@@ -82,7 +82,8 @@ def page_postings(content: Text) -> Column:
         line_nos = F.array_distinct(F.slice(ordered, start + 1, size)["at"]).alias("line_nos")
         return F.struct(F.get(ordered, start)["word"].alias("word"), size.cast("long").alias("n"), line_nos)
 
-    return map_runs(F.flatten(F.transform(split_lines(content), placed)), key=lambda use: use["word"], summarize=posting)
+    uses = F.flatten(F.transform(split_lines(content), placed))
+    return map_runs(uses, key=lambda use: use["word"], summarize=posting)
 
 
 def count_words(text: Text) -> Column:

@@ -9,8 +9,8 @@ from pagesift.functions.text import is_word, page_postings, words
 from pagesift.operators.joins import lookup_join
 from pagesift.operators.matching import match_keywords
 from pagesift.session import shuffle_partitions
-from pagesift.sources.filesystem import escape_glob
-from pagesift.sources.tables import write_table
+from pagesift.sources.filesystem import replacing
+from pagesift.sources.tables import read_parquet, write_parquet, write_table
 from pagesift.workspace import checkpoint
 
 _LAYOUT = ["buckets", "bucket"]
@@ -55,13 +55,14 @@ class LineIndex:
     def build(self, feed: DataFrame) -> "LineIndex":
         """Replace the index. Postings are flat rows, so no word or page is too large for it."""
         postings = feed.select(F.explode(F.array_distinct(words("line"))).alias("word"), "path", "line_no")
-        stored = _write_by_word(postings, f"{self.folder}/postings")
-        write_table(stored.select("word", "bucket").distinct(), f"{self.folder}/vocabulary")
+        with replacing(self.spark, self.folder) as target:
+            stored = _write_by_word(postings, f"{target}/postings")
+            write_parquet(stored.select("word", "bucket").distinct(), f"{target}/vocabulary")
         return self
 
     def search(self, keywords: DataFrame) -> DataFrame:
         """``(keyword_id, path, hits)`` for the keywords that are a single word or part of one."""
-        vocabulary = self.spark.read.schema("word string, bucket int").parquet(escape_glob(f"{self.folder}/vocabulary"))
+        vocabulary = read_parquet(self.spark, "word string, bucket int", f"{self.folder}/vocabulary")
         carriers = match_keywords(vocabulary.withColumn("lines", F.array("word")), keywords.where(is_word("keyword")))
         carriers = checkpoint(carriers.select("word", "bucket", "keyword_id"))
         buckets = carriers.agg(F.collect_set("bucket")).first()[0]
@@ -85,4 +86,4 @@ def _write_by_word(postings: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_by_word(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, buckets int, bucket int").parquet(escape_glob(folder))
+    return read_parquet(spark, f"{schema}, buckets int, bucket int", folder)

@@ -76,7 +76,8 @@ class WordCountStore:
     def refresh(self, batch_id: int, old_pages: DataFrame, new_pages: DataFrame) -> None:
         """Take out the words of the pages that went, and add those of the pages that came."""
         signed = old_pages.selectExpr("content", "-1L AS sign").union(new_pages.selectExpr("content", "1L"))
-        self._table.commit(batch_id, tokenize_pages(signed).groupBy("word").agg(F.sum("sign").alias("n")).where("n != 0"))
+        differences = tokenize_pages(signed).groupBy("word").agg(F.sum("sign").alias("n"))
+        self._table.commit(batch_id, differences.where("n != 0"))
 
     def compact(self) -> None:
         """Fold the differences into the stored totals, which drops the words that have vanished."""

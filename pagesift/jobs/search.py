@@ -27,9 +27,9 @@ def search_directory(
 ) -> DataFrame:
     """Search a crawl directory, save each file's hits, and return the winning file of each link.
 
-    The output folder is replaced by ``path:::///hits`` lines in path order, but only after the whole input
-    has been read. It may not overlap the input. ``delimiter`` and ``max_line_bytes`` decide which records
-    are searched; a file's link is its first line regardless.
+    The output folder, which may not overlap the input, is replaced by ``path:::///hits`` lines in path
+    order. ``delimiter`` and ``max_line_bytes`` decide which records are searched; a file's link is its
+    first line regardless. With a ``report_folder``, the ranked listing is written there.
 
     Returns ``(link, path, score, n_records, n_lines)``, where ``n_records`` counts the searched records.
     """

@@ -7,22 +7,19 @@ from pagesift.operators.saved_runs import bad_count_lines, total_counts
 from pagesift.operators.words import tokenize, word_counts
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.saved_text import write_pairs
-from pagesift.sources.tables import write_table
+from pagesift.sources.tables import write_parquet
 from pagesift.sources.text_files import read_lines, tuned_for_crawl
 from pagesift.workspace import checkpoint
 
 
-def count_directory(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    """Count the words of all files under a folder, and return ``(word, n)``.
+def count_directory(spark: SparkSession, input_folder: str, output_folder: str) -> None:
+    """Count the words of all files under a folder.
 
-    The output folder is replaced by ``word<TAB>count`` lines in word order, but only after the whole input
-    has been read. It may not overlap the input.
+    The output folder, which may not overlap the input, is replaced by ``word<TAB>count`` lines in word order.
     """
     require_separate(spark, input_folder, output_folder)
     with tuned_for_crawl(spark, input_folder):
-        counts = checkpoint(word_counts(tokenize(read_lines(spark, input_folder))))
-    write_pairs(counts, output_folder, COUNTS_SEPARATOR)
-    return counts
+        write_pairs(word_counts(tokenize(read_lines(spark, input_folder))), output_folder, COUNTS_SEPARATOR)
 
 
 def merge_counts(saved_counts: DataFrame, output_folder: str, quarantine_folder: str) -> DataFrame:
@@ -32,6 +29,6 @@ def merge_counts(saved_counts: DataFrame, output_folder: str, quarantine_folder:
     """
     require_separate(saved_counts.sparkSession, output_folder, quarantine_folder)
     totals = checkpoint(total_counts(saved_counts))
-    write_table(bad_count_lines(saved_counts), quarantine_folder)
+    write_parquet(bad_count_lines(saved_counts), quarantine_folder)
     write_pairs(totals.select("word", "n"), output_folder, COUNTS_SEPARATOR)
     return totals

@@ -24,13 +24,14 @@ class KeywordAutomaton:
     """
 
     def __init__(self, keywords: pa.Table):
-        self._keywords, self._scopes, patterns = keywords, keywords["scope"].unique(), keywords["keyword"].unique()
-        numbers = {"pattern": _numbered(keywords["keyword"], patterns), "scope": _numbered(keywords["scope"], self._scopes)}
-        self._rows = pd.DataFrame(numbers).reset_index(names="row")
+        patterns = keywords["keyword"].unique()
+        self._keywords, self._scopes = keywords, keywords["scope"].unique()
+        pattern, scope = _numbered(keywords["keyword"], patterns), _numbered(keywords["scope"], self._scopes)
+        self._rows = pd.DataFrame({"row": range(len(keywords)), "pattern": pattern, "scope": scope})
         self._sizes = pc.binary_length(patterns).to_numpy()
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, pattern in enumerate(patterns.to_pylist()):
-            self._automaton.add_word(pattern.encode().decode("latin-1"), number)
+        for number, keyword in enumerate(patterns.to_pylist()):
+            self._automaton.add_word(keyword.encode().decode("latin-1"), number)
         self._automaton.make_automaton()
 
     def match(self, lines: pa.ListArray, scopes: pa.ListArray) -> pa.ListArray:
@@ -42,7 +43,8 @@ class KeywordAutomaton:
         found = hits.merge(held[held.scope >= 0]).merge(self._rows).sort_values("text", kind="stable")
         rows = self._keywords.take(found.row.to_numpy()).append_column("hits", pa.array(found["size"], pa.int64()))
         structs = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
-        return pa.ListArray.from_arrays(np.searchsorted(found.text, np.arange(len(lines) + 1)).astype(np.int32), structs)
+        offsets = np.searchsorted(found.text, np.arange(len(lines) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, structs)
 
     def _occurrences(self, lines: pa.Array) -> Iterator[np.ndarray]:
         """Arrays of ``line * number of patterns + pattern``. The lines are searched end to end."""

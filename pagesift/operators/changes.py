@@ -63,4 +63,6 @@ def hit_history(pages: DataFrame, changes: DataFrame, keyword: str) -> DataFrame
     states = along_order(states, ["path"], order, previous=max_before(F.struct(*order, "hits")))
     starts = states.where("previous IS NULL OR hits IS DISTINCT FROM previous.hits").drop("previous")
     versions = along_order(starts, ["path"], order, earlier=sum_before(F.lit(1)), following=min_after(F.struct(*order)))
-    return versions.selectExpr("path", "earlier + 1 AS version", "hits", "valid_from", "following.valid_from AS valid_to")
+    return versions.selectExpr(
+        "path", "earlier + 1 AS version", "hits", "valid_from", "following.valid_from AS valid_to"
+    )

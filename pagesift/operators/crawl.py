@@ -60,7 +60,8 @@ def line_limit_costs(pages: DataFrame, keyword: str, limits: Sequence[int]) -> D
 
     A page is lost if it has hits and the limit skips all of them.
     """
-    matching = F.filter(split_lines("content", keep_ends=True), lambda line: F.rtrim(line, F.lit("\r\n")).contains(keyword))
+    lines = split_lines("content", keep_ends=True)
+    matching = F.filter(lines, lambda line: F.rtrim(line, F.lit("\r\n")).contains(keyword))
     sized = pages.select(line_sizes("content").alias("sizes"), F.transform(matching, F.octet_length).alias("hit_sizes"))
     costs = [
         f"struct({limit:d}, filter(sizes, n -> n >= {limit:d}), filter(hit_sizes, n -> n >= {limit:d}), "

@@ -77,8 +77,8 @@ def hubs_and_authorities(graph: LinkGraph, iterations: int = 10) -> DataFrame:
                 authorities = _as_shares(authorities)
             hubs = _sum_along(backward, authorities)
         hubs = _as_shares(hubs)
-    scored = graph.nodes.join(authorities.toDF("id", "authority"), "id", "left").join(hubs.toDF("id", "hub"), "id", "left")
-    return scored.fillna(0).select("link", "authority", "hub")
+    scored = graph.nodes.join(authorities.toDF("id", "authority"), "id", "left")
+    return scored.join(hubs.toDF("id", "hub"), "id", "left").fillna(0).select("link", "authority", "hub")
 
 
 def click_depths(graph: LinkGraph, start: str) -> DataFrame:
@@ -141,7 +141,9 @@ def _settled_inflows(weighted: DataFrame, damping: float, tolerance: float) -> D
         state = edges.rows.groupBy(_next_source()).agg(F.sum("share").alias("inflow"))
         state, jump, change = state.selectExpr("*", "0D AS gain", "0D AS change"), 0.0, math.inf
         while change * remaining_per_change > tolerance:
-            start = state.selectExpr("source", f"inflow + {jump}D * gain AS start", "inflow AS last", "change AS last_change")
+            start = state.selectExpr(
+                "source", f"inflow + {jump}D * gain AS start", "inflow AS last", "change AS last_change"
+            )
             inflows = start.selectExpr("source", "start AS inflow")
             for _ in range(_STEPS_PER_CHECKPOINT):
                 inflows = edges.join(inflows, "left").groupBy(_next_source()).agg(passed_on)

@@ -9,6 +9,7 @@ from pagesift.functions.text import count_hits, count_hits_per_row, count_words,
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.ordering import top_rows
 from pagesift.session import shuffle_partitions
+from pagesift.sources.filesystem import replacing
 from pagesift.workspace import checkpoint
 
 RELEVANT_GRADE = 2
@@ -68,13 +69,13 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 def train_relevance_model(examples: DataFrame, model_folder: str) -> None:
     """Fit and save a random forest. Its leaves hold shares of relevant labels, so it predicts a chance."""
-    forest = RandomForestRegressor(
-        numTrees=30, maxDepth=6, minInstancesPerNode=8, featureSubsetStrategy="sqrt", predictionCol="probability", seed=1
-    )
+    spark = examples.sparkSession
+    forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=8, featureSubsetStrategy="sqrt", seed=1)
     # A fixed layout makes the forest's random choices the same on every run.
-    ordered = examples.repartition(shuffle_partitions(examples.sparkSession), "label_id").sortWithinPartitions("label_id")
+    ordered = examples.repartition(shuffle_partitions(spark), "label_id").sortWithinPartitions("label_id")
     model = forest.fit(ordered.select(_feature_vector(), F.expr("double(relevant) AS label")))
-    model.write().save(model_folder)
+    with replacing(spark, model_folder) as target:
+        model.setPredictionCol("probability").save(target)
 
 
 def predict_relevance(described: DataFrame, model_folder: str) -> DataFrame:

@@ -27,7 +27,8 @@ def resolve_hits(saved_hits: DataFrame, pages: DataFrame) -> DataFrame:
     """Parse saved hits and add each page's ``link``. A page that is gone or empty is an ``error`` too."""
     parsed = parse_hits(saved_hits)
     named = prefilter(pages, parsed.select("path")).where("content != ''")
-    linked = lookup_join(parsed, checkpoint(named.select("path", first_line("content").alias("link"))), ["path"], "left")
+    links = checkpoint(named.select("path", first_line("content").alias("link")))
+    linked = lookup_join(parsed, links, ["path"], "left")
     return linked.withColumn("error", F.coalesce("error", F.when(F.isnull("link"), MISSING_PAGE)))
 
 
@@ -60,9 +61,8 @@ def run_differences(saved_hits: DataFrame, requests: DataFrame) -> DataFrame:
         F.expr("max_by(hits, if(request_id = run, line_no, NULL)) AS new_hits"),
     )
     change = F.when(F.isnull("old_hits"), "added").when(F.isnull("new_hits"), "removed").otherwise("changed")
-    return compared.where("old_hits IS DISTINCT FROM new_hits").withColumnRenamed("run", "request_id").withColumn(
-        "change", change
-    )
+    different = compared.where("old_hits IS DISTINCT FROM new_hits")
+    return different.withColumnRenamed("run", "request_id").withColumn("change", change)
 
 
 def bad_count_lines(saved_counts: DataFrame) -> DataFrame:
@@ -72,6 +72,6 @@ def bad_count_lines(saved_counts: DataFrame) -> DataFrame:
 def total_counts(saved_counts: DataFrame) -> DataFrame:
     """``(word, n, n_outputs)`` over the well-formed lines of all outputs."""
     word, count, _ = parse_pair("line", COUNTS_SEPARATOR)
-    good = saved_counts.where(is_word_count("line")).select("output_dir", "line_no", word.alias("word"), count.alias("n"))
-    outputs = good.distinct().groupBy("word", "output_dir").agg(F.sum("n").alias("n"))
+    good = saved_counts.where(is_word_count("line")).distinct()
+    outputs = good.groupBy(word.alias("word"), "output_dir").agg(F.sum(count).alias("n"))
     return outputs.groupBy("word").agg(F.sum("n").alias("n"), F.count("*").alias("n_outputs"))

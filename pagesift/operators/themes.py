@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from pagesift.functions.arrays import array_sum, map_runs
 from pagesift.operators.term_weights import tf_idf
-from pagesift.sources.filesystem import escape_glob
+from pagesift.sources.tables import read_parquet, write_parquet
 from pagesift.workspace import scratch_folder
 
 _DIMENSIONS = 2**15
@@ -45,9 +45,9 @@ def _hashed_vectors(pages: DataFrame, min_pages: int) -> DataFrame:
     )
     stored = pages.select("path").join(rows, "path", "left").selectExpr("path", "cells IS NOT NULL has_terms", sparse)
     folder = scratch_folder(pages.sparkSession, "vectors")
-    stored.write.parquet(folder)
+    write_parquet(stored, folder)
     schema = StructType().add("path", "string").add("has_terms", "boolean").add("vector", VectorUDT())
-    return pages.sparkSession.read.schema(schema).parquet(escape_glob(folder))
+    return read_parquet(pages.sparkSession, schema, folder)
 
 
 def _summed_cell(cells: Column, start: Column, size: Column) -> Column:

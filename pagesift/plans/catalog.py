@@ -5,7 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pagesift.plans import crawl, directory, estimates, ranking, requests, saved, scans, search, standing, steps, streams, words
+from pagesift.plans import (
+    crawl,
+    directory,
+    estimates,
+    ranking,
+    requests,
+    saved,
+    scans,
+    search,
+    standing,
+    steps,
+    streams,
+    words,
+)
 
 Query = Callable[..., DataFrame]
 

@@ -119,8 +119,9 @@ def search_as_of(spark: SparkSession, tables_dir: str, keyword: str = "cat", ins
 
 
 SEARCH_AS_OF_SQL = f"""
-    WITH so_far AS (SELECT * FROM crawl_changes WHERE changed_at <= '{_PAST_INSTANT}'::timestamptz)
-    SELECT link, path, score, rank FROM {sql.results(sql.lines_of(sql.pages_after("so_far")), sql.one_keyword("cat"))}"""
+    WITH so_far AS (SELECT * FROM crawl_changes WHERE changed_at <= '{_PAST_INSTANT}'::timestamptz),
+    past_pages AS {sql.pages_after("so_far")}
+    SELECT link, path, score, rank FROM {sql.results(sql.lines_of("past_pages"), sql.one_keyword("cat"))}"""
 
 
 def page_hit_history(spark: SparkSession, tables_dir: str, keyword: str = "cat") -> DataFrame:

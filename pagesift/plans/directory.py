@@ -26,13 +26,17 @@ def keyword_search_job(spark: SparkSession, tables_dir: str, keyword: str = "cat
     return with_rank(results.select("link", "score"))
 
 
-def delimited_search_job(spark: SparkSession, tables_dir: str, keyword: str = "cat", delimiter: str = "</p>") -> DataFrame:
+def delimited_search_job(
+    spark: SparkSession, tables_dir: str, keyword: str = "cat", delimiter: str = "</p>"
+) -> DataFrame:
     """Search the files with scores that count matching paragraphs instead of lines."""
     crawl, hits = restore_crawl(spark, tables_dir), scratch_folder(spark, "hits")
     return search_directory(spark, crawl, hits, keyword, delimiter=delimiter).drop("n_lines")
 
 
-def line_limit_search_job(spark: SparkSession, tables_dir: str, keyword: str = "cat", max_line_bytes: int = 100) -> DataFrame:
+def line_limit_search_job(
+    spark: SparkSession, tables_dir: str, keyword: str = "cat", max_line_bytes: int = 100
+) -> DataFrame:
     """Search the files but skip long lines, such as minified pages and embedded data."""
     crawl, hits = restore_crawl(spark, tables_dir), scratch_folder(spark, "hits")
     results = search_directory(spark, crawl, hits, keyword, max_line_bytes=max_line_bytes)

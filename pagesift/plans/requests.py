@@ -11,7 +11,8 @@ from pagesift.sources.tables import read_table
 
 def validate_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check each request's arguments, above all that replacing its output cannot destroy its input."""
-    return check_requests(read_table(spark, tables_dir, "search_requests"), read_table(spark, tables_dir, "crawl_pages"))
+    pages = read_table(spark, tables_dir, "crawl_pages")
+    return check_requests(read_table(spark, tables_dir, "search_requests"), pages)
 
 
 VALIDATE_SEARCH_REQUESTS_SQL = f"""

@@ -42,7 +42,8 @@ RANK_SAVED_HITS_JOB_SQL = f"""
 
 def saved_hits_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pages that came, went or changed their hits since the previous run of the same search."""
-    return run_differences(read_table(spark, tables_dir, "saved_hits"), read_table(spark, tables_dir, "search_requests"))
+    requests = read_table(spark, tables_dir, "search_requests")
+    return run_differences(read_table(spark, tables_dir, "saved_hits"), requests)
 
 
 SAVED_HITS_DIFF_SQL = f"""

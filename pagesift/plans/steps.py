@@ -32,8 +32,8 @@ KEYWORD_HITS_SQL = f"SELECT path, hits FROM {_SCORES}"
 
 def path_bonus(spark: SparkSession, tables_dir: str, keyword: str = "saved as crawl/index.txt") -> DataFrame:
     """Hits and scores of the snapshot's pages for a keyword that names a path, and so earns it a bonus."""
-    hits = search.page_hits(read_table(spark, tables_dir, "crawl_pages"), keyword)
-    return search.with_score(hits, keyword).select("path", "hits", "score")
+    lines = search.page_lines(read_table(spark, tables_dir, "crawl_pages"))
+    return search.with_score(search.hits_per_path(lines, keyword), keyword)
 
 
 PATH_BONUS_SQL = f"""

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pagesift.operators.joins import prefilter, split_by_keys
 from pagesift.operators.ordering import last_row
-from pagesift.sources.filesystem import Location, escape_glob
-from pagesift.sources.tables import COMPLETE_MARKER, replacing
+from pagesift.sources.filesystem import COMPLETE_MARKER, Location
+from pagesift.sources.tables import read_parquet, write_parquet
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -41,9 +41,6 @@ class BatchTable:
     def has(self, batch_id: int) -> bool:
         return any(number == batch_id for number, _ in self._parts())
 
-    def last_batch(self) -> int | None:
-        return max((number for number, _ in self._parts()), default=None)
-
     def load(self, rows: DataFrame) -> None:
         """Store the table's first contents, as batch 0."""
         self._add("snapshot", 0, rows)
@@ -58,7 +55,7 @@ class BatchTable:
         """Save the merged table, so that reading it takes no merge until the next batch."""
         parts = self._parts()
         if parts and parts[-1][1] != "snapshot":
-            replacing(self.read()).parquet(self._path("snapshot", parts[-1][0]))
+            write_parquet(self.read(), self._path("snapshot", parts[-1][0]))
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
@@ -84,7 +81,7 @@ class BatchTable:
             return
         if committed and batch_id < committed[-1]:
             raise ValueError(f"batch {batch_id} cannot follow batch {committed[-1]} of {self.folder}")
-        replacing(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))).parquet(self._path(kind, batch_id))
+        write_parquet(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._path(kind, batch_id))
 
     def _layers(self, through: int | None) -> tuple[DataFrame | None, DataFrame | None]:
         """The latest snapshot and the batches after it, each None if there is none."""
@@ -103,8 +100,8 @@ class BatchTable:
         return self.merge(rows, self.key) if self.key and batches is not None else rows
 
     def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        folders = [escape_glob(self._path(kind, number)) for number in numbers]
-        return self.spark.read.schema(f"{self.schema}, {BATCH_ID} bigint").parquet(*folders)
+        folders = (self._path(kind, number) for number in numbers)
+        return read_parquet(self.spark, f"{self.schema}, {BATCH_ID} bigint", *folders)
 
     def _parts(self) -> list[tuple[int, str]]:
         names = Location(self.spark, self.folder).subfolders_with(COMPLETE_MARKER)

@@ -1,18 +1,26 @@
-"""Read-only questions to the file system that Spark itself uses for a path."""
+"""Paths on the file system that Spark itself uses for them. Nothing here deletes anything."""
 
 import os
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import combinations
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+COMPLETE_MARKER = "_SUCCESS"
+# A writer option, since a cluster may have turned the marker off.
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class Location:
     """A file or folder, resolved against the session's default file system."""
 
-    def __init__(self, spark: SparkSession, name: str | os.PathLike):
-        if not os.fspath(name):
+    def __init__(self, spark: SparkSession, name: str):
+        if not name:
             raise ValueError("a path must not be empty")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(os.fspath(name))
@@ -42,10 +50,14 @@ class Location:
         return self._filesystem.getFileStatus(self._path).getLen()
 
     def subfolders_with(self, marker: str) -> list[str]:
-        """The names of the direct subfolders that hold a file called ``marker``."""
-        found = self._filesystem.globStatus(self._hadoop_path(f"{escape_glob(self.name)}/*/{marker}"))
+        """The names of the direct, visible subfolders that hold a file called ``marker``."""
+        found = self._filesystem.globStatus(self._hadoop_path(f"{escape_glob(self.name)}/[!.]*/{marker}"))
         return [status.getPath().toString().split("/")[-2] for status in found or ()]
 
+    def rename(self, name: str) -> None:
+        if not self._filesystem.rename(self._path, self._hadoop_path(name)):
+            raise OSError(f"cannot rename {self.name} to {name}")
+
     def holds(self, other: "Location") -> bool:
         """Whether ``other`` is this location or lies inside it."""
         return other._resolved().startswith(self._resolved())
@@ -55,6 +67,11 @@ class Location:
         return name.rstrip("/") + "/"
 
 
+def escape_glob(name: str) -> str:
+    """Keep Spark's readers from taking characters of a literal path for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(name))
+
+
 def input_root(spark: SparkSession, name: str) -> Location:
     """The input itself, or for a pattern such as ``crawl/seg-*`` the folder above its first wildcard."""
     literal = Location(spark, name)
@@ -62,15 +79,27 @@ def input_root(spark: SparkSession, name: str) -> Location:
     return literal if literal.exists() or not wildcard else Location(spark, literal.name[: wildcard.start() + 1])
 
 
-def escape_glob(name: str) -> str:
-    """Keep Spark's readers from taking characters of a literal path for a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
-
-
 def require_separate(spark: SparkSession, source: str, *outputs: str) -> None:
-    """Refuse folders of which one lies in another: replacing an output must never destroy an input."""
+    """Refuse folders of which one lies in another: replacing an output must never disturb an input."""
     locations = [input_root(spark, source), *(Location(spark, output) for output in outputs)]
-    for index, first in enumerate(locations):
-        for second in locations[index + 1 :]:
-            if first.holds(second) or second.holds(first):
-                raise ValueError(f"{second.name} overlaps {first.name}")
+    for first, second in combinations(locations, 2):
+        if first.holds(second) or second.holds(first):
+            raise ValueError(f"{second.name} overlaps {first.name}")
+
+
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give a new folder to write to, whose contents are all that ``folder`` holds after the ``with`` block.
+
+    An old output stays in place until the new one is complete. It is then kept beside it, hidden from
+    readers as ``.<name>.replaced-<id>``, so a failed run or a mistyped output path never costs any data.
+    """
+    target = Location(spark, folder)
+    if not target.exists():
+        yield target.name
+        return
+    parent, name = target.name.rsplit("/", 1)
+    unfinished, replaced = (f"{parent}/.{name}.{state}-{uuid.uuid4().hex[:12]}" for state in ("unfinished", "replaced"))
+    yield unfinished
+    target.rename(replaced)
+    Location(spark, unfinished).rename(target.name)

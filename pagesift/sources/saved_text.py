@@ -1,7 +1,7 @@
 """Write results as sorted plain text, and read such output back.
 
 Output is range-sorted over as many files as its size needs; the files, in name order, hold the lines
-in order. Spark's writer replaces whatever the folder held and adds ``_SUCCESS`` last.
+in order. It replaces whatever the folder held, and ``_SUCCESS`` marks it as complete.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.pairs import format_pair, parse_pair
 from pagesift.functions.text import BOM, BOM_BYTES
-from pagesift.sources.filesystem import Location, escape_glob
+from pagesift.sources.filesystem import COMPLETE_MARKER, MARK_COMPLETE, Location, escape_glob, replacing
 from pagesift.sources.splits import record_position
-from pagesift.sources.tables import COMPLETE_MARKER, replacing
 from pagesift.workspace import checkpoint
 
 
 def write_lines(lines: DataFrame, folder: str) -> None:
     """Save a sorted DataFrame of one column. One file per partition keeps the files' names in order."""
-    replacing(lines).option("maxRecordsPerFile", 0).text(folder, compression="none")
+    with replacing(lines.sparkSession, folder) as target:
+        lines.write.options(**MARK_COMPLETE, maxRecordsPerFile=0).text(target, compression="none")
 
 
 def write_pairs(pairs: DataFrame, folder: str, separator: str) -> None:

@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pagesift.sources.filesystem import Location, escape_glob
+from pagesift.sources.filesystem import MARK_COMPLETE, Location, escape_glob, replacing
 
 SCHEMAS = {
     "crawl_files": "path string, modified_at timestamp, content binary",
@@ -39,8 +40,6 @@ _ROW_KEYS = {
 _BYTES_WORTH_SPREADING = 2**19
 _BYTES_PER_SPLIT = 2**22
 
-COMPLETE_MARKER = "_SUCCESS"
-
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet`` with its declared schema.
@@ -49,25 +48,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool
     hard on each row ask to ``spread`` such a table first. Other tables are never shuffled for this.
     """
     path, cores = f"{tables_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
-    rows = spark.read.schema(SCHEMAS[name]).parquet(escape_glob(path))
+    rows = read_parquet(spark, SCHEMAS[name], path)
     if spread and _leaves_cores_idle(Location(spark, path), cores):
         return rows.repartition(cores, *_ROW_KEYS[name])
     return rows
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces the whole of an old output and marks the new one once it is complete."""
-    return (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def read_parquet(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*map(escape_glob, folders))
+
+
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Save the rows as a Parquet table in place of any old one."""
+    with replacing(rows.sparkSession, folder) as target:
+        rows.write.options(**MARK_COMPLETE).parquet(target, partitionBy=list(partition_by) or None)
 
 
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Save the rows as a Parquet table in place of any old one, and return the stored rows."""
-    replacing(rows).parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(folder)).select(*rows.columns)
+    """As ``write_parquet``, and return the stored rows."""
+    write_parquet(rows, folder, partition_by)
+    return read_parquet(rows.sparkSession, rows.schema, folder).select(*rows.columns)
 
 
 def _leaves_cores_idle(table: Location, cores: int) -> bool:

@@ -106,7 +106,7 @@ class _Tree:
         self._pattern = escape_glob(given) if given == self._root.name else given
         uri = self._root.uri
         base = uri.rpartition("/")[0] if self._root.is_file() else uri.rstrip("/")
-        self._below_root = F.expr(f"substr(_metadata.file_path, {len(base) + 1})")
+        self._root_bytes = len(base.encode())
 
     def load(self, file_format: str, options: dict | None = None) -> DataFrame:
         reader = self._spark.read if self._stream_options is None else self._spark.readStream
@@ -116,11 +116,12 @@ class _Tree:
         with tuned_for_crawl(self._spark, self._root.name):
             files = reader.load(self._pattern, file_format, _SCHEMAS[file_format])
         # Spark's own listing lets through the likes of "_k=1" and "_metadata", and whatever a pattern matches.
-        return files.where(~(self._below_root.contains("/_") | self._below_root.contains("/.")))
+        below_root = self._uri_after(self._root_bytes)
+        return files.where(~(below_root.contains("/_") | below_root.contains("/.")))
 
     def path(self) -> Column:
         """The relative path. Spark reports a URI, in which "+" stands for itself."""
-        encoded = F.substr(self._below_root, F.lit(2))
+        encoded = self._uri_after(self._root_bytes + 1)
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("path")
 
@@ -136,6 +137,11 @@ class _Tree:
         columns = [failure.cast(field.dataType).alias(field.name) for field in rows.schema]
         return rows.union(archives.where(failure.isNotNull()).select(*columns))
 
+    @staticmethod
+    def _uri_after(n_bytes: int) -> Column:
+        """This runs for every line, and cutting bytes is much cheaper than counting characters."""
+        return F.expr(f"string(substr(binary(_metadata.file_path), {n_bytes + 1}))")
+
 
 def _decoded(name: str) -> Column:
     return F.make_valid_utf8("value").alias(name)

@@ -21,17 +21,21 @@ class RecrawlSearch(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame, keyword: str):
         super().__init__(spark, folder)
-        self._results = SearchResultStore(
-            spark, folder, lambda pages: with_score(page_hits(pages, keyword), keyword).selectExpr("*", "0L AS keyword_id")
-        )
-        self._results.load(snapshot)
+        self._snapshot, self._keyword = snapshot, keyword
+        self._results = SearchResultStore(spark, folder, self._score_pages)
 
     def results(self) -> DataFrame:
         return self._results.results().drop("keyword_id")
 
+    def _prepare(self) -> None:
+        self._results.load(self._snapshot)
+
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         self._results.refresh(batch_id + 1, updates)
 
+    def _score_pages(self, pages: DataFrame) -> DataFrame:
+        return with_score(page_hits(pages, self._keyword), self._keyword).selectExpr("*", "0L AS keyword_id")
+
 
 class FirstMentionAlerts(StreamJob):
     """Appends ``(keyword_id, link, change_id, arrived_at, hits)`` when a link first mentions a keyword.
@@ -43,22 +47,26 @@ class FirstMentionAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, snapshot: DataFrame, keywords: DataFrame):
         super().__init__(spark, folder)
-        schema = "keyword_id bigint, link string"
-        self._keywords = keywords
-        self._known = BatchTable(spark, f"{folder}/known", schema)
-        self._alerts = BatchTable(spark, f"{folder}/alerts", f"{schema}, change_id bigint, arrived_at timestamp, hits bigint")
-        if not self._known.has(0):
-            self._known.load(match_pages(snapshot.select("content"), keywords).select(*self._KEY).distinct())
+        mention = "keyword_id bigint, link string"
+        alert = f"{mention}, change_id bigint, arrived_at timestamp, hits bigint"
+        self._snapshot, self._keywords = snapshot, keywords
+        self._known = BatchTable(spark, f"{folder}/known", mention)
+        self._alerts = BatchTable(spark, f"{folder}/alerts", alert)
 
     def results(self) -> DataFrame:
         return self._alerts.read().drop(BATCH_ID)
 
+    def _prepare(self) -> None:
+        if not self._known.has(0):
+            mentions = match_pages(self._snapshot.select("content"), self._keywords)
+            self._known.load(mentions.select(*self._KEY).distinct())
+
     def _updates(self, source: DataFrame) -> DataFrame:
         return source.where(~F.col("deleted")).select("change_id", "arrived_at", "content")
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         matches = match_pages(updates, self._keywords).drop("keyword")
         mentions = checkpoint(first_row(matches, self._KEY, ["arrived_at", "change_id"]))
-        earlier = self._known.read().select(*self._KEY).union(self._alerts.read(through=batch_id - 1).select(*self._KEY))
+        earlier = self._known.read().unionByName(self._alerts.read(through=batch_id - 1), allowMissingColumns=True)
         repeated = prefilter(earlier, mentions.select(*self._KEY))
         self._alerts.commit(batch_id, mentions.join(repeated, self._KEY, "left_anti"))

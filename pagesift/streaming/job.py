@@ -37,6 +37,7 @@ class StreamJob(ABC):
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as ``"1 minute"``, or else process what is there and stop."""
+        self._prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._updates(*sources).writeStream.outputMode("update").trigger(**trigger)
         settings = _STATE_ON_DISK | (_ON_LOCAL_DISK if Location(self.spark, self.folder).is_local else {})
@@ -51,6 +52,9 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """The stored results as of the last finished batch."""
 
+    def _prepare(self) -> None:
+        """Store whatever must be there before the first batch. Runs at every start."""
+
     def _updates(self, source: DataFrame) -> DataFrame:
         """The streaming part of the plan."""
         return source

@@ -84,7 +84,9 @@ class HourlyHits(StreamJob):
     _KEY = ["keyword_id", "hour_start"]
     _COUNTS = ["on_time_hits", "late_hits"]
 
-    def __init__(self, spark: SparkSession, folder: str, keywords: DataFrame, late_after: timedelta = timedelta(hours=1)):
+    def __init__(
+        self, spark: SparkSession, folder: str, keywords: DataFrame, late_after: timedelta = timedelta(hours=1)
+    ):
         super().__init__(spark, folder)
         self._keywords, self._late_after = keywords, late_after
         schema = "keyword_id bigint, hour_start timestamp, on_time_hits bigint, late_hits bigint"

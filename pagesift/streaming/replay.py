@@ -22,7 +22,9 @@ def replay(job: StreamJob, *logs: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver the logs to the job stretch by stretch, restarting it for each. Returns its final results."""
     inboxes = {f"{job.folder}/inbox-{index}": log for index, log in enumerate(logs)}
     for stretch in arrival_stretches(*logs, count=batches):
+        sources = []
         for inbox, log in inboxes.items():
             log.where(stretch).write.mode("append").parquet(inbox)
-        job.catch_up(*(job.spark.readStream.schema(log.schema).parquet(escape_glob(inbox)) for inbox, log in inboxes.items()))
+            sources.append(job.spark.readStream.schema(log.schema).parquet(escape_glob(inbox)))
+        job.catch_up(*sources)
     return job.results()

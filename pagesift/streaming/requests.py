@@ -68,11 +68,17 @@ class FreshResults(StreamJob):
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         self._events.commit(batch_id, updates)
+        requests, changes = self._open_events(batch_id)
+        self._answers.commit(batch_id, first_fresh_pages(requests, changes, self._within))
+
+    def _open_events(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The batch's requests and changes, each with the stored ones near enough in time to the other kind."""
         ends = [pick(F.unix_micros(time)) for time in ("requested_at", "changed_at") for pick in (F.min, F.max)]
-        span = self._events.batch(batch_id).agg(*ends).first()
-        first_request, last_request, first_change, last_change = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+        first_request, last_request, first_change, last_change = (
+            F.timestamp_micros(F.lit(end).cast("long")) for end in self._events.batch(batch_id).agg(*ends).first()
+        )
+        waiting = F.col("requested_at").between(shifted(first_change, -self._within), last_change)
+        answering = F.col("changed_at").between(first_request, shifted(last_request, self._within))
         stored, is_new = self._events.read(through=batch_id), F.col(BATCH_ID) == batch_id
-        requests = stored.where(is_new | F.col("requested_at").between(shifted(first_change, -self._within), last_change))
-        changes = stored.where(is_new | F.col("changed_at").between(first_request, shifted(last_request, self._within)))
-        answers = first_fresh_pages(requests.dropna(subset="request_id"), changes.dropna(subset="change_id"), self._within)
-        self._answers.commit(batch_id, answers)
+        requests, changes = stored.where("request_id IS NOT NULL"), stored.where("change_id IS NOT NULL")
+        return requests.where(is_new | waiting), changes.where(is_new | answering)

@@ -37,7 +37,10 @@ _KEYWORDS = [
     *["c.t", "c++", "up\\down", "${name}", "it's", "😀", "😀cat", "\ufeff", "\ufeffcat", "é", "婮洓", "\x00", "zzqx"],
     *["crawl/a/1.txt", "cat crawl/a/1.txt", "catenat", "\r", "http"],
 ]
-_TYPOS = ["ct", "z", "zz", "zzz", "caats", "abdce", "abcdefg", "oncatenaet", "concatanition", "😀😀", "бум", "x" * 208, "𠮷ct"]
+_TYPOS = [
+    *["ct", "z", "zz", "zzz", "caats", "abdce", "abcdefg", "oncatenaet", "concatanition"],
+    *["😀😀", "бум", "x" * 208, "𠮷ct"],
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -54,7 +57,8 @@ class AwkwardCrawl:
         self._random = random.Random(seed)
         self._pick = self._random.choice
         numbered = [f"{self._pick(_FOLDERS)}/{number}.txt" for number in range(2, 70)]
-        self._paths = ["crawl/a/1.txt", "cat", "at", "og", "he", "", "crawl/a", "crawl//x", "crawl/a/", "/top", *numbered]
+        inside_keywords = ["crawl/a/1.txt", "cat", "at", "og", "he", ""]
+        self._paths = [*inside_keywords, "crawl/a", "crawl//x", "crawl/a/", "/top", *numbered]
 
     def tables(self) -> dict[str, list[tuple]]:
         return {
@@ -73,12 +77,13 @@ class AwkwardCrawl:
 
     def _files(self) -> list[tuple]:
         packers = {".txt": bytes, ".html": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".deflate": zlib.compress}
+        near_limit = [b"cat".ljust(size) + end for size in (98, 97, 99) for end in (b"\n", b"\r\n")]
         files = {
             "at": b"http://bonus.example/\ncat\n",
             "two.gz": gzip.compress(b"http://two.example/\nca") + gzip.compress(b"t\n"),
             "two.bz2": bz2.compress(b"http://two.example/\xc3") + bz2.compress(b"\xa9\ncat"),
             "host:80/[a]*{b}?.txt": b"http://odd.example/\ncat \xff\xc3 \xed\xa0\x80\xf0\x9f\x98</p></p>cat</p>",
-            "limit.txt": b"\xef\xbb\xbf" + b"".join(b"cat".ljust(n) + end for n in (98, 97, 99) for end in (b"\n", b"\r\n")),
+            "limit.txt": b"\xef\xbb\xbf" + b"".join(near_limit),
             "k=1/visible.txt": b"cat".ljust(99),
             "_k=1/hidden.gz": b"cat, but no archive",
             "_metadata": b"cat",
@@ -123,8 +128,8 @@ class AwkwardCrawl:
 
     def _saved_hits(self) -> list[tuple]:
         counts = ["1", "1", "2", "3", "+4", "-5", "007", "9" * 18]
-        broken = [None, "", "torn", "a:::///", "a:::/// 1", "a:::///1\n", "a:::///1.5", "a:::///" + "9" * 19, "a:::///٣"]
-        broken += ["gone:::///1", "a:::///1b:::///2", "a::::////1"]
+        broken = [None, "", "torn", "a:::///", "a:::/// 1", "a:::///1\n", "a:::///1.5", "a:::///" + "9" * 19]
+        broken += ["a:::///٣", "gone:::///1", "a:::///1b:::///2", "a::::////1"]
         rows = []
         for request_id in [*range(45), 9999]:
             for line_no in range(1, self._random.randint(2, 8)):

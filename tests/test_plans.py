@@ -21,7 +21,13 @@ def count(plan: str, operator: str) -> int:
 
 @pytest.mark.parametrize(
     ("name", "shuffles"),
-    [("keyword_search", 3), ("word_count", 1), ("hits_by_directory", 1), ("whole_word_search", 0), ("top_words_by_host", 3)],
+    [
+        ("keyword_search", 3),
+        ("word_count", 1),
+        ("hits_by_directory", 1),
+        ("whole_word_search", 0),
+        ("top_words_by_host", 3),
+    ],
 )
 def test_text_is_scanned_once_and_in_the_jvm(spark, awkward_dir, capsys, name, shuffles):
     plan = executed_plan(QUERIES[name](spark, awkward_dir), capsys)

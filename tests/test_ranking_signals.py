@@ -30,8 +30,8 @@ def test_pagerank_solves_its_equation(spark, sample_dir):
 
 def test_pagerank_with_a_trap_an_isolated_node_and_a_hot_source(spark, large_data_plans):
     graph = graph_of(spark, {"a": "bcdeaz", "b": "c", "c": "bb", "d": "", "e": "", "f": ""})
-    shares = {"a": (0, 4, 1), "b": (2, 1, 2.25), "c": (2, 1, 2.25), "d": (1, 0, 1.125), "e": (1, 0, 1.125), "f": (0, 0, 1)}
-    expected = [(link, n_in, n_out, share / 8.75) for link, (n_in, n_out, share) in shares.items()]
+    values = np.array([1, 2.25, 2.25, 1.125, 1.125, 1])
+    expected = zip("abcdef", [0, 2, 2, 1, 1, 0], [4, 1, 1, 0, 0, 0], (values / values.sum()).tolist())
     assert_rows(pagerank(graph, damping=0.5, tolerance=1e-6), expected, tolerance=1e-6)
 
 

@@ -45,6 +45,8 @@ def test_old_files_and_subfolders_are_replaced(spark, make_tree):
     save(spark, {"new": 1}, folder)
     assert saved_lines(folder) == ["new:::///1"]
     assert not any(path.is_dir() for path in folder.iterdir())
+    (replaced,) = folder.parent.glob(f".{folder.name}.*")
+    assert (replaced / "stale/part-0").read_bytes() == b"old"
 
 
 @pytest.mark.parametrize("line", [b"no separator", b"a:::///1.5"])

@@ -81,7 +81,8 @@ def test_many_keywords_match_as_each_alone_does(spark, each_plan):
         return "".join(chance.choices("aab😀\u2028 \t", k=chance.randint(0, longest)))
 
     texts = [None, [], [""], *([scrap(30) for _ in range(4)] for _ in range(40))]
-    keywords = [None, "", " ", "a", "a", "a\nb", *(scrap(4) for _ in range(40)), *(lines[0][3:15] for lines in texts[3:])]
+    keywords = [None, "", " ", "a", "a", "a\nb", *(scrap(4) for _ in range(40))]
+    keywords += [lines[0][3:15] for lines in texts[3:]]
     found = match_keywords(
         spark.createDataFrame(enumerate(texts), "text int, lines array<string>"),
         spark.createDataFrame(enumerate(keywords), "id int, keyword string"),
@@ -119,7 +120,8 @@ def test_no_word_within_two_edits_is_missed(spark):
     keywords = {mistype(word) for word in counts for _ in range(6)} - {"", *counts}
     expected = []
     for keyword in keywords:
-        near = [(edit_distance(keyword, word), -n, word) for word, n in counts.items() if abs(len(word) - len(keyword)) < 3]
+        similar_length = (word for word in counts if abs(len(word) - len(keyword)) <= 2)
+        near = [(edit_distance(keyword, word), -counts[word], word) for word in similar_length]
         distance, _, word = min(near, default=(3, 0, None))
         expected.append((keyword, 1, word, distance) if distance <= 2 else (keyword, 1, None, None))
     requests = spark.createDataFrame(enumerate(keywords), "request_id bigint, keyword string")

@@ -62,7 +62,8 @@ def test_input_may_be_a_single_file(spark, make_tree):
 
 
 def test_input_may_be_a_pattern(spark, make_tree):
-    folder = make_tree({"seg-1/a": b"x", "seg-2/deep/b": b"y", "other/c": b"z", ".g-3/d": b"z", "_g-4/e": b"z", ".g-5": b"z"})
+    unread = dict.fromkeys(["other/c", ".g-3/d", "_g-4/e", ".g-5"], b"z")
+    folder = make_tree({"seg-1/a": b"x", "seg-2/deep/b": b"y", **unread})
     assert_rows(read_lines(spark, f"{folder}/*g-?").drop("pos"), [("seg-1/a", "x"), ("seg-2/deep/b", "y")])
 
 
