@@ -2,6 +2,7 @@
 
 import bz2
 import codecs
+import io
 import zlib
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ from pagesift.functions.text import BOM, has_bom, has_lines, strip_bom
 
 # Enough of a file's start to hold a byte-order mark and the longest scheme of a link.
 _HEAD_BYTES = len(f"{BOM}https://".encode())
-_CHUNK_BYTES = 2**20
+_CHUNK_BYTES = 2**16
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -54,16 +55,16 @@ def _inspect_archive(codec: Column, content: Column) -> Column:
     }
 
     def chunks(codec: str, packed: bytes) -> Iterator[bytes]:
-        member = decompressors[codec]()
+        source, member, pending = io.BytesIO(packed), decompressors[codec](), b""
         while True:
-            chunk = member.decompress(packed, _CHUNK_BYTES)
-            packed = member.unused_data if member.eof else getattr(member, "unconsumed_tail", b"")
-            yield chunk
-            if member.eof and not packed:
-                return
+            yield (chunk := member.decompress(pending, _CHUNK_BYTES))
             if member.eof:
-                member = decompressors[codec]()
-            elif not chunk:
+                member, pending = decompressors[codec](), member.unused_data or source.read(_CHUNK_BYTES)
+                if not pending:
+                    return
+            elif chunk:
+                pending = getattr(member, "unconsumed_tail", b"")
+            elif not (pending := source.read(_CHUNK_BYTES)):
                 raise EOFError
 
     def inspect(codec: str, packed: bytes | None) -> tuple[int | None, bytes | None, bool | None]:

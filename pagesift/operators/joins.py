@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Nothing is broadcast without measuring it first. Beyond the limit, hot keys are salted. Adaptive
-execution cannot be left to do that: it does not split a join whose other side is an aggregate on the
-join key, which is the usual shape here.
+Whatever is broadcast is either measured first or of a fixed size. Beyond the limit, hot keys are salted.
+Adaptive execution cannot be left to do that: it does not split a join whose other side is an aggregate
+on the join key, which is the usual shape here.
 """
 
 import math
@@ -18,7 +18,7 @@ from pagesift.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 # A key outside the thousand most frequent holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 _SALT = "_salt"
-_KEY_HASH = "_key_hash"
+_BYTES_PER_SLOT = 32
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -42,8 +42,7 @@ class SaltedRows:
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "SaltedRows":
         """Count the keys and salt the hot ones. The salt is a hash of the row, so retries repeat it."""
         spark = rows.sparkSession
-        rows_per_task = HOT_KEY_ROWS.of(spark)
-        key_hash = f"xxhash64({', '.join(f'`{name}`' for name in on)})"
+        rows_per_task, key_hash = HOT_KEY_ROWS.of(spark), _key_hash(on)
         sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {rows_per_task}")
         hot = sizes.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
         if not hot:
@@ -103,13 +102,15 @@ def vocabulary_join(rows: DataFrame, vocabulary: DataFrame, on: Sequence[str], f
 def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Without shuffling them, part the rows that may have one of ``keys`` from those that cannot.
 
-    The keys' hashes are broadcast if they measure small enough. Otherwise every row may have one.
+    The keys become a Bloom filter: each sets three bits in one 64-bit slot. The number of slots is fixed by
+    the broadcast limit, so the filter fits whatever the keys. With very many it just lets more rows through.
     """
-    hashes = keys.select(F.xxhash64(*keys.columns).alias(_KEY_HASH))
-    if not fits_broadcast(hashes):
-        return rows, rows.limit(0)
-    known, same_hash = F.broadcast(hashes), F.xxhash64(*keys.columns) == F.col(_KEY_HASH)
-    return rows.join(known, same_hash, "left_semi"), rows.join(known, same_hash, "left_anti")
+    key_hash, n_slots = _key_hash(keys.columns), max(BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_SLOT, 1)
+    slot = f"pmod({key_hash}, {n_slots})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52))
+    bloom = F.broadcast(keys.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    all_set = F.expr(f"{slot} = _slot AND (_bits | {bits}) = _bits")
+    return rows.join(bloom, all_set, "left_semi"), rows.join(bloom, all_set, "left_anti")
 
 
 def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -117,6 +118,10 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return split_by_keys(rows, keys)[0]
 
 
+def _key_hash(names: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{name}`' for name in names)})"
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     types = rows.dtypes
     variable = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in types if kind in ("string", "binary")]

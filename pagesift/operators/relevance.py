@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pagesift.functions.text import count_hits, count_hits_per_row, count_words, first_line, split_lines
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.ordering import top_rows
-from pagesift.session import shuffle_partitions
 from pagesift.sources.filesystem import replacing
 from pagesift.workspace import checkpoint
 
 RELEVANT_GRADE = 2
 
 _PAIR = ["keyword_id", "path"]
+_EXAMPLES_PER_TASK = 100_000
 _FEATURES = {
     "hits": "n_hits",
     "length": "n_words",
@@ -69,12 +69,12 @@ def with_features(pairs: DataFrame) -> DataFrame:
 
 def train_relevance_model(examples: DataFrame, model_folder: str) -> None:
     """Fit and save a random forest. Its leaves hold shares of relevant labels, so it predicts a chance."""
-    spark = examples.sparkSession
     forest = RandomForestRegressor(numTrees=30, maxDepth=6, minInstancesPerNode=8, featureSubsetStrategy="sqrt", seed=1)
     # A fixed layout makes the forest's random choices the same on every run.
-    ordered = examples.repartition(shuffle_partitions(spark), "label_id").sortWithinPartitions("label_id")
-    model = forest.fit(ordered.select(_feature_vector(), F.expr("double(relevant) AS label")))
-    with replacing(spark, model_folder) as target:
+    ordered = examples.repartition(1 + examples.count() // _EXAMPLES_PER_TASK, "label_id")
+    training = ordered.sortWithinPartitions("label_id").select(_feature_vector(), F.expr("double(relevant) AS label"))
+    model = forest.fit(training)
+    with replacing(examples.sparkSession, model_folder) as target:
         model.setPredictionCol("probability").save(target)
 
 

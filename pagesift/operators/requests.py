@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.paths import enclosing_names, folder_name, lies_under
 from pagesift.functions.times import microseconds
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.matching import match_pages
 from pagesift.operators.running import along_order, min_after
 from pagesift.operators.search import best_result, winners, with_score
@@ -21,9 +21,10 @@ _SEARCH = ["scope", "keyword"]
 
 def check_requests(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """``(request_id, status, n_files)``: whether each request can run, and how many pages it would read."""
-    folders = folder_name("input_dir").alias("input"), folder_name("output_dir").alias("output")
-    arguments = requests.select("request_id", F.isnull("keyword").alias("no_keyword"), *folders).distinct()
-    sizes = pages.select(F.explode(enclosing_names("path")).alias("input")).groupBy("input").count()
+    source, target = folder_name("input_dir").alias("input"), folder_name("output_dir").alias("output")
+    arguments = requests.select("request_id", F.isnull("keyword").alias("no_keyword"), source, target).distinct()
+    names = pages.select(F.explode(enclosing_names("path")).alias("input"))
+    sizes = prefilter(names, requests.select(source)).groupBy("input").count()
     status = (
         F.when(F.expr("no_keyword OR input IS NULL OR output IS NULL"), "missing_argument")
         .when(lies_under("input", "output") | lies_under("output", "input"), "overlap")

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.session import SLICE_LINES
+from pagesift.session import SLICE_ROWS
 from pagesift.workspace import checkpoint
 
 _SLICE = "_slice"
@@ -45,10 +45,21 @@ def min_after(value: Column | str) -> Running:
     return Running(value, F.min, F.least, F.desc)
 
 
-def along_slices(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], slice_number: Column, **columns: Running
+def along_lines(lines: DataFrame, **columns: Running) -> DataFrame:
+    """Add running aggregates down each page, for rows that are unique in ``path`` and ``line_no``."""
+    return _along_slices(lines, ["path"], ["line_no"], "line_no", columns)
+
+
+def along_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **columns: Running) -> DataFrame:
+    """Add running aggregates along any order, which a range sort cuts into slices. ``by`` must not be null."""
+    return _along_slices(rows.orderBy(*by, *order), by, order, "monotonically_increasing_id()", columns)
+
+
+def _along_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], row_number: str, columns: dict[str, Running]
 ) -> DataFrame:
-    """Add running aggregates. ``by`` must not be null, and ``slice_number`` must not fall along ``order``."""
+    """``row_number`` is an integer expression that rises along ``order`` within each group."""
+    slice_number = F.expr(f"{row_number} DIV {SLICE_ROWS.of(rows.sparkSession)}")
     sliced, in_slice = checkpoint(rows.withColumn(_SLICE, slice_number)), [*by, _SLICE]
     totals = sliced.groupBy(*in_slice).agg(*(run.aggregate(run.value).alias(name) for name, run in columns.items()))
     carried = totals.select(
@@ -58,14 +69,3 @@ def along_slices(
     combined = [run.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, run in columns.items()]
     crossing = carried.dropna(how="all", subset=[f"_carried_{name}" for name in columns])
     return inside.join(crossing, in_slice, "left").select(*rows.columns, *combined)
-
-
-def along_lines(lines: DataFrame, **columns: Running) -> DataFrame:
-    """Add running aggregates down each page, for rows that are unique in ``path`` and ``line_no``."""
-    slice_number = F.expr(f"line_no DIV {SLICE_LINES.of(lines.sparkSession)}")
-    return along_slices(lines, ["path"], ["line_no"], slice_number, **columns)
-
-
-def along_order(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], **columns: Running) -> DataFrame:
-    """Add running aggregates along any total order. A range shuffle finds slices of even size."""
-    return along_slices(rows.repartitionByRange(*by, *order), by, order, F.spark_partition_id(), **columns)

@@ -4,13 +4,14 @@ Keywords meet words on equality keys and never by comparing all with all. Both k
 no word within two edits is missed.
 """
 
+from collections.abc import Iterable
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import is_word
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.ordering import first_row
 from pagesift.operators.words import most_frequent_first
 from pagesift.workspace import checkpoint
@@ -54,8 +55,7 @@ def _near_short_words(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
         patterns = patterns.withColumn("pattern", F.explode(_edits(replace)))
         probes = probes.withColumn("pattern", F.explode(_edits(replace, insert, delete)))
     probes = checkpoint(probes.where(F.length("pattern") <= _SHORT_WORD).distinct())
-    wanted = lookup_join(patterns, probes.select("pattern").distinct(), ["pattern"], "left_semi")
-    best = checkpoint(first_row(wanted, ["pattern"], most_frequent_first()))
+    best = checkpoint(first_row(prefilter(patterns, probes.select("pattern")), ["pattern"], most_frequent_first()))
     return lookup_join(probes, best, ["pattern"]).select("keyword", "word", "n")
 
 
@@ -78,7 +78,8 @@ def _near_long_words(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
     steps = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
     growths = [(first, second) for first, second in product(steps, steps) if abs(first) + abs(second) <= MAX_DISTANCE]
     probes = checkpoint(_segment_keys(keywords, "keyword", growths).distinct())
-    return lookup_join(_segment_keys(vocabulary, "word", [(0, 0)]), probes, ["key"]).select("keyword", "word", "n")
+    keyed = prefilter(_segment_keys(vocabulary, "word", [(0, 0)]), probes.select("key"))
+    return lookup_join(keyed, probes, ["key"]).select("keyword", "word", "n")
 
 
 def _segment_keys(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
@@ -94,5 +95,5 @@ def _segment_keys(rows: DataFrame, text: str, growths: list[tuple[int, int]]) ->
     return shapes.select("*", omitted).selectExpr(*rows.columns, key)
 
 
-def _rows_of(pairs) -> Column:
+def _rows_of(pairs: Iterable[tuple[int, int]]) -> Column:
     return F.expr(f"inline(array({', '.join(f'struct{pair}' for pair in pairs)}))")

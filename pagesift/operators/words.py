@@ -90,8 +90,9 @@ def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: in
     starts = sized.where("n_words <= size(words)").selectExpr("*", "explode(sequence(1, size(words) - n_words + 1))")
     runs = starts.selectExpr("slice(words, col, n_words) AS run", "n_words", "path")
     runs = runs.withColumn("hash", F.xxhash64("run"))
-    likely = checkpoint(runs.groupBy("hash").count().where(F.col("count") >= min_count).select("hash"))
-    per_page = prefilter(runs, likely).groupBy(F.array_join("run", " ").alias("phrase"), "n_words", "path").count()
+    likely = runs.groupBy("hash").count().where(F.col("count") >= min_count).select("hash")
+    phrase = F.array_join("run", " ").alias("phrase")
+    per_page = prefilter(runs, checkpoint(likely)).groupBy(phrase, "n_words", "path").count()
     counts = per_page.groupBy("phrase", "n_words").agg(F.sum("count").alias("n"), F.count("*").alias("n_pages"))
     return counts.where(F.col("n") >= min_count)
 

@@ -30,7 +30,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pagesift.broadcastBytes", 64 * 2**20)
 AUTOMATON_BYTES = Limit("spark.pagesift.automatonBytes", 256 * 2**20)
 HOT_KEY_ROWS = Limit("spark.pagesift.hotKeyRows", 200_000)
-SLICE_LINES = Limit("spark.pagesift.sliceLines", 2**16)
+SLICE_ROWS = Limit("spark.pagesift.sliceRows", 2**16)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -40,8 +40,7 @@ class StreamJob(ABC):
         self._prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._updates(*sources).writeStream.outputMode("update").trigger(**trigger)
-        settings = _STATE_ON_DISK | (_ON_LOCAL_DISK if Location(self.spark, self.folder).is_local else {})
-        with overridden(self.spark, unset(self.spark, settings)):
+        with overridden(self.spark, unset(self.spark, self._default_settings())):
             return writer.foreachBatch(self._store).start(checkpointLocation=f"{self.folder}/progress")
 
     def catch_up(self, *sources: DataFrame) -> None:
@@ -52,6 +51,13 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """The stored results as of the last finished batch."""
 
+    def _default_settings(self) -> dict[str, object]:
+        """A job with a local folder runs on one machine, where 200 state partitions would only slow it."""
+        if not Location(self.spark, self.folder).is_local:
+            return _STATE_ON_DISK
+        cores = self.spark.sparkContext.defaultParallelism
+        return {**_STATE_ON_DISK, **_ON_LOCAL_DISK, "spark.sql.shuffle.partitions": cores}
+
     def _prepare(self) -> None:
         """Store whatever must be there before the first batch. Runs at every start."""
 

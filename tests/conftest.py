@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from pagesift.session import AUTOMATON_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, SLICE_LINES, build_session, overridden
+from pagesift.session import AUTOMATON_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, SLICE_ROWS, build_session, overridden
 from tests.awkward_tables import AwkwardCrawl, write_tables
 
 TEST_SETTINGS = {
@@ -11,6 +11,7 @@ TEST_SETTINGS = {
     # No result may depend on the session's time zone.
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.driver.memory": "4g",
 }
 
@@ -19,7 +20,7 @@ LARGE_DATA_LIMITS = {
     BROADCAST_BYTES.name: -1,
     AUTOMATON_BYTES.name: 500,
     HOT_KEY_ROWS.name: 3,
-    SLICE_LINES.name: 4,
+    SLICE_ROWS.name: 4,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -1,7 +1,11 @@
 """The queries that go through real files return what plain Python finds in the same bytes."""
 
+import bz2
+import gzip
+import random
 import zlib
 
+from pagesift.operators.file_health import check_files
 from pagesift.plans import directory, scans, streams
 from tests import brute_force
 from tests.brute_force import records, visible_files
@@ -76,6 +80,17 @@ def test_validate_crawl_files(spark, tables_dir):
     assert_rows(directory.validate_crawl_files(spark, tables_dir), expected)
 
 
+def test_archives_are_checked_across_chunks(spark):
+    # The archives are made up: two members each, whole and then without their last byte.
+    text = ("http://" + "".join(random.Random(1).choices("aé😀", k=400_000))).encode()
+    packers = {"gz": gzip.compress, "bz2": bz2.compress, "deflate": zlib.compress}
+    whole = {f"whole.{ending}": pack(text[: 2**17]) + pack(text[2**17 :]) for ending, pack in packers.items()}
+    cut = {f"cut-{path}": content[:-1] for path, content in whole.items()}
+    checked = check_files(spark.createDataFrame((whole | cut).items(), "path string, content binary"))
+    expected = [(path, "ok", len(text)) for path in whole] + [(path, "damaged", None) for path in cut]
+    assert_rows(checked.select("path", "status", "n_bytes"), expected)
+
+
 def test_scans(spark, awkward_dir):
     files = visible_files(awkward_dir)
 

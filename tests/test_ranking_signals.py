@@ -45,6 +45,13 @@ def test_hubs_and_authorities(spark, tables_dir):
     assert_rows(ranking.keyword_hubs_authorities(spark, tables_dir), expected)
 
 
+def test_click_depth_follows_a_long_chain_with_links_back(spark):
+    chain = "abcdefghijklmnopqrstuvwxyz"
+    hrefs = {link: "a" + chain[max(depth - 1, 0) : depth + 2] for depth, link in enumerate(chain)}
+    depths = click_depths(graph_of(spark, {**hrefs, "?": "z"}), "a").drop("matches")
+    assert_rows(depths, [*zip(chain, range(26)), ("?", None)])
+
+
 def test_graph_without_edges(spark):
     graph = graph_of(spark, {"a": "a", "b": "z"})
     assert_rows(pagerank(graph), [("a", 0, 0, 0.5), ("b", 0, 0, 0.5)])

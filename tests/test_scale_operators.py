@@ -8,11 +8,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pagesift.operators import standing
-from pagesift.operators.joins import SaltedRows, lookup_join, split_by_keys
+from pagesift.operators.joins import SaltedRows, lookup_join, prefilter, split_by_keys
 from pagesift.operators.matching import match_keywords
 from pagesift.operators.ordering import with_position, with_rank
 from pagesift.operators.running import along_lines, along_order, max_before, min_after, sum_before
 from pagesift.operators.spelling import suggest_spellings
+from pagesift.session import BROADCAST_BYTES, overridden
 from tests.brute_force import edit_distance
 from tests.comparison import assert_rows, rows_of
 
@@ -48,6 +49,14 @@ def test_splitting_by_keys_loses_no_row(spark, skewed, each_plan):
     assert never.where("path = '3'").isEmpty()
 
 
+def test_the_key_filter_drops_most_other_rows_even_when_it_is_crowded(spark):
+    rows, keys = spark.range(20_000), spark.range(0, 20_000, 20)
+    with overridden(spark, {BROADCAST_BYTES.name: 4096}):
+        kept = prefilter(rows, keys)
+    assert keys.subtract(kept).isEmpty()
+    assert kept.count() < 2500
+
+
 @pytest.mark.parametrize("by", [[], ["path"]], ids=str)
 def test_rank_is_that_of_a_window(skewed, each_plan, by):
     scored = skewed.dropna().withColumnRenamed("value", "score")
