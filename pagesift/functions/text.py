@@ -18,6 +18,7 @@ BOM_BYTES = len(BOM.encode())
 # Space, tab, LF, CR and form feed separate words. Vertical tabs and Unicode spaces do not.
 WORD = r"[^ \t\n\r\f]+"
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|[\r\n])?"
+_LATIN_1 = "ISO-8859-1"
 _REST_OF_LINE = r"[^\r\n]*"
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
@@ -48,6 +49,22 @@ def split_lines(content: Text, *, keep_ends: bool = False) -> Column:
     return F.regexp_extract_all(strip_bom(content), F.lit(_LINE), 0 if keep_ends else 1)
 
 
+def split_records(data: Text, delimiter: str | None = None, max_bytes: int | None = None) -> Column:
+    """The records in a file's bytes, decoded, less those of ``max_bytes`` or more with their terminator."""
+    if delimiter is None and max_bytes is None:
+        return split_lines(_decode(as_column(data)))
+    # Sizes are of the undecoded bytes, so the text is split as Latin-1, which has one character per byte.
+    raw = F.regexp_replace(F.decode(data, _LATIN_1), r"\A" + BOM.encode().decode(_LATIN_1), "")
+    terminator = _quote(delimiter.encode().decode(_LATIN_1)) if delimiter else r"\r\n?|\n"
+    record = F.lit(rf"(?s)(?!\z)(.*?)(?:{terminator}|\z)")
+    bodies = F.regexp_extract_all(raw, record, 1)
+    if max_bytes is not None:
+        whole = F.regexp_extract_all(raw, record, 0)
+        short = F.zip_with(bodies, whole, lambda body, ended: F.when(F.length(ended) < max_bytes, body))
+        bodies = F.array_compact(short)
+    return F.transform(bodies, lambda body: _decode(F.encode(body, _LATIN_1)))
+
+
 def line_sizes(content: Text) -> Column:
     """The UTF-8 bytes of each line, terminator included, as an array."""
     return F.transform(split_lines(content, keep_ends=True), lambda line: F.octet_length(line).cast("long"))
@@ -136,6 +153,10 @@ def snippet(line: Text, keyword: Text, margin: int) -> Column:
     return F.substr(line, start, found - start + F.length(keyword) + margin)
 
 
+def _decode(data: Column) -> Column:
+    return F.make_valid_utf8(data.cast("string"))
+
+
 def _fits_in_line(keyword: str | None) -> bool:
     return keyword is not None and "\n" not in keyword and "\r" not in keyword
 

@@ -34,7 +34,7 @@ def related_terms(pages: DataFrame, keywords: DataFrame, limit: int = 10, window
     term_norms = vectors.groupBy("term").agg(F.expr("sqrt(sum(weight * weight)) AS term_norm"))
     keyword_norms = profiles.groupBy("keyword_id").agg(F.expr("sqrt(sum(wanted * wanted)) AS keyword_norm"))
     others = products.join(own_terms, ["keyword_id", "term"], "left_anti").join(term_norms, "term")
-    best = top_rows(others, ["keyword_id"], [F.expr("-round(product / term_norm, 9)"), "term"], limit)
+    best = top_rows(others, ["keyword_id"], [F.expr("-rint(1e9 * product / term_norm)"), "term"], limit)
     similarity = "round(product / (term_norm * keyword_norm), 9) AS similarity"
     named = best.join(keyword_norms, "keyword_id").join(keywords, "keyword_id")
     return named.selectExpr("keyword_id", "keyword", "position", "term", similarity)

@@ -30,6 +30,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pagesift.broadcastBytes", 64 * 2**20)
 AUTOMATON_BYTES = Limit("spark.pagesift.automatonBytes", 256 * 2**20)
 HOT_KEY_ROWS = Limit("spark.pagesift.hotKeyRows", 200_000)
+SMALL_FILE_BYTES = Limit("spark.pagesift.smallFileBytes", 4 * 2**20)
 SLICE_ROWS = Limit("spark.pagesift.sliceRows", 2**16)
 
 

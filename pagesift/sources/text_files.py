@@ -4,6 +4,9 @@ Files and folders named ``_*`` or ``.*`` are skipped. The codec follows from the
 UTF-8 becomes U+FFFD. The input is a folder, a file or a pattern such as ``crawl/seg-*``, and ``path`` is
 relative to its fixed folder. A missing input or an unreadable visible file fails the job, whatever the
 session says about ignoring corrupt files.
+
+Large and compressed files are streamed through Spark's text source. Setting that source up for a file
+costs several times as much as reading a typical page, so small plain files are read whole as bytes.
 """
 
 from contextlib import AbstractContextManager
@@ -11,8 +14,9 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pagesift.functions.text import split_records
 from pagesift.operators.joins import lookup_join
-from pagesift.session import overridden, unset
+from pagesift.session import SMALL_FILE_BYTES, overridden, unset
 from pagesift.sources.filesystem import Location, escape_glob, input_root
 from pagesift.sources.splits import enforce_limit, place_in_split, record_position, smallest_split
 from pagesift.workspace import checkpoint
@@ -25,6 +29,8 @@ _SCHEMAS = {
     "text": "value string",
     "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
 }
+# The file name endings for which the text source may have a codec.
+_COMPRESSED = [".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".lzo", ".snappy", ".zst", ".zstd"]
 
 # A bzip2 file starts with this signature. It ends with a 48-bit mark, a 32-bit checksum and padding.
 _BZIP2_SIGNATURE = b"BZh"
@@ -38,17 +44,18 @@ def read_lines(
     """``(path, pos, line)``, one row per record. ``pos`` orders the records of a file.
 
     Records end at LF, CR or CRLF, or else at the literal ``delimiter``. A record whose bytes, terminator
-    included, reach ``max_line_bytes`` is skipped whole without being held in memory.
+    included, reach ``max_line_bytes`` is skipped whole, however long it is.
     """
     if delimiter == "":
         raise ValueError("the record delimiter must not be empty")
     if max_line_bytes is not None and max_line_bytes < 1:
         raise ValueError("the line limit must be positive")
     tree = _Tree(spark, folder)
-    records = tree.load("text", {"lineSep": delimiter, _LINE_LIMIT_OPTION: max_line_bytes})
+    streamed = tree.streamed({"lineSep": delimiter, _LINE_LIMIT_OPTION: max_line_bytes})
     if max_line_bytes is not None:
-        records = enforce_limit(records, max_line_bytes, delimiter)
-    return tree.checked(records.select(tree.path(), record_position(), _decoded("line")))
+        streamed = enforce_limit(streamed, max_line_bytes, delimiter)
+    small = tree.small_lines(delimiter, max_line_bytes).selectExpr("path", "struct(0L block, line_no seq)", "line")
+    return streamed.select(tree.path(), record_position(), _decoded("line")).union(small)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +65,7 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     be split are read a second time, to learn how many lines come before each of their splits.
     """
     tree = _Tree(spark, folder)
-    records, split = tree.load("text"), ["path", "file_block_start"]
+    records, split = tree.streamed(), ["path", "file_block_start"]
     large = records.where(F.col("_metadata.file_size") > smallest_split(spark))
     sizes = large.groupBy(tree.path(), "_metadata.file_block_start").count()
     earlier = F.sum("count").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("count")
@@ -68,19 +75,20 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         "in_split + if(file_block_start = 0, 0, coalesce(lines_before, raise_error('uncounted split of ' || path)))"
     )
     lines = lookup_join(numbered, offsets, split, "left")
-    return tree.checked(lines.select("path", line_no.alias("line_no"), _decoded("line")))
+    return lines.select("path", line_no.alias("line_no"), _decoded("line")).union(tree.small_lines())
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, content)``, one row per file. Each file must fit in a task's memory."""
+    """``(path, content)``, one row per file that has any bytes. Each file must fit in a task's memory."""
     tree = _Tree(spark, folder)
-    return tree.checked(tree.load("text", {"wholetext": "true"}).select(tree.path(), _decoded("content")))
+    streamed = tree.streamed({"wholetext": "true"}).select(tree.path(), "value")
+    return streamed.union(tree.small().selectExpr("path", "string(content)")).select("path", _decoded("content"))
 
 
 def stream_lines(spark: SparkSession, folder: str, *, max_files_per_batch: int | None = None) -> DataFrame:
     """``(path, line)`` as a stream that reads each file once when it lands, however old it is."""
     tree = _Tree(spark, folder, {"maxFileAge": "36500d", "maxFilesPerTrigger": max_files_per_batch})
-    return tree.checked(tree.load("text").select(tree.path(), _decoded("line")))
+    return tree.streamed().select(tree.path(), _decoded("line")).union(tree.small_lines().drop("line_no"))
 
 
 def tuned_for_crawl(spark: SparkSession, folder: str) -> AbstractContextManager:
@@ -96,22 +104,52 @@ def tuned_for_crawl(spark: SparkSession, folder: str) -> AbstractContextManager:
 
 
 class _Tree:
-    """The visible files under one input, read as a batch or, given ``stream_options``, as a stream."""
+    """The visible files under one input, read as a batch or, given ``stream_options``, as a stream.
+
+    Spark applies filters on a file's name and size to the listing, so each file is opened by one source.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, stream_options: dict | None = None):
         self._spark, self._root, self._stream_options = spark, input_root(spark, folder), stream_options
         if not self._root.exists():
             raise FileNotFoundError(f"input {self._root.name} does not exist")
-        given = Location(spark, folder).name
+        given, uri = Location(spark, folder).name, self._root.uri
         self._pattern = escape_glob(given) if given == self._root.name else given
-        uri = self._root.uri
-        base = uri.rpartition("/")[0] if self._root.is_file() else uri.rstrip("/")
-        self._root_bytes = len(base.encode())
+        self._root_bytes = len((uri.rpartition("/")[0] if self._root.is_file() else uri.rstrip("/")).encode())
+        compressed = " OR ".join(f"endswith(_metadata.file_path, '{ending}')" for ending in _COMPRESSED)
+        self._is_small = F.expr(f"_metadata.file_size <= {SMALL_FILE_BYTES.of(spark)} AND NOT ({compressed})")
+
+    def streamed(self, options: dict | None = None) -> DataFrame:
+        """The text source's rows for the large and the compressed files."""
+        return self._load("text", options or {}).where(~self._is_small)
+
+    def small(self) -> DataFrame:
+        """``(path, content)`` with the bytes of the small plain files.
+
+        The same scan fails on a bzip2 file without its first or last bytes. The text source's decoder looks
+        for blocks and takes their absence for the end of the file. It does notice a cut inside a block,
+        which is where a file too large to check here is all but sure to be cut.
+        """
+        bzip2 = F.expr(f"endswith(_metadata.file_path, '.bz2') AND _metadata.file_size <= {_LARGEST_CHECKED_BZIP2}")
+        damaged = F.raise_error(F.concat(F.lit("damaged bzip2 file: "), self.path()))
+        files = self._load("binaryFile", {}).where(self._is_small | bzip2)
+        sound = files.where(F.when(self._is_small, True).when(_is_framed_bzip2(), False).otherwise(damaged))
+        return sound.select(self.path(), "content")
+
+    def small_lines(self, delimiter: str | None = None, max_bytes: int | None = None) -> DataFrame:
+        lines = self.small().select("path", F.posexplode(split_records("content", delimiter, max_bytes)))
+        return lines.selectExpr("path", "pos + 1L AS line_no", "col AS line")
 
-    def load(self, file_format: str, options: dict | None = None) -> DataFrame:
+    def path(self) -> Column:
+        """The relative path. Spark reports a URI, in which "+" stands for itself."""
+        encoded = self._uri_after(self._root_bytes + 1)
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("path")
+
+    def _load(self, file_format: str, options: dict) -> DataFrame:
         reader = self._spark.read if self._stream_options is None else self._spark.readStream
         local = _LOCAL_OPTIONS if self._root.is_local else {}
-        given = {**_TREE_OPTIONS, **local, **(self._stream_options or {}), **(options or {})}
+        given = {**_TREE_OPTIONS, **local, **(self._stream_options or {}), **options}
         reader = reader.options(**{name: value for name, value in given.items() if value is not None})
         with tuned_for_crawl(self._spark, self._root.name):
             files = reader.load(self._pattern, file_format, _SCHEMAS[file_format])
@@ -119,24 +157,6 @@ class _Tree:
         below_root = self._uri_after(self._root_bytes)
         return files.where(~(below_root.contains("/_") | below_root.contains("/.")))
 
-    def path(self) -> Column:
-        """The relative path. Spark reports a URI, in which "+" stands for itself."""
-        encoded = self._uri_after(self._root_bytes + 1)
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("path")
-
-    def checked(self, rows: DataFrame) -> DataFrame:
-        """The same rows, from a plan that fails on a bzip2 file without its first or last bytes.
-
-        The splitting bzip2 decoder looks for blocks and takes their absence for the end of the file. It
-        does notice a cut inside a block, which is where files too large to check here are cut.
-        """
-        archives = self.load("binaryFile", {"pathGlobFilter": "*.bz2"}).where(f"length <= {_LARGEST_CHECKED_BZIP2}")
-        failure = F.assert_true(_is_framed_bzip2(), F.concat(F.lit("damaged bzip2 file: "), self.path()))
-        # Opaque columns keep the optimizer from pruning the check along with the rows it never returns.
-        columns = [failure.cast(field.dataType).alias(field.name) for field in rows.schema]
-        return rows.union(archives.where(failure.isNotNull()).select(*columns))
-
     @staticmethod
     def _uri_after(n_bytes: int) -> Column:
         """This runs for every line, and cutting bytes is much cheaper than counting characters."""

@@ -3,7 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from pagesift.session import AUTOMATON_BYTES, BROADCAST_BYTES, HOT_KEY_ROWS, SLICE_ROWS, build_session, overridden
+from pagesift.session import (
+    AUTOMATON_BYTES,
+    BROADCAST_BYTES,
+    HOT_KEY_ROWS,
+    SLICE_ROWS,
+    SMALL_FILE_BYTES,
+    build_session,
+    overridden,
+)
 from tests.awkward_tables import AwkwardCrawl, write_tables
 
 TEST_SETTINGS = {
@@ -21,6 +29,7 @@ LARGE_DATA_LIMITS = {
     AUTOMATON_BYTES.name: 500,
     HOT_KEY_ROWS.name: 3,
     SLICE_ROWS.name: 4,
+    SMALL_FILE_BYTES.name: 0,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -42,14 +42,15 @@ def random_text(n_lines: int, longest: int, ends=(b"\n", b"\r\n", b"\r")) -> byt
         (b"a\nb##c####d##", {"delimiter": "##"}, ["a\nb", "c", "", "d"]),
         (b"abc\nabcd\nab\r\nabc\r\n\xc3\xa9\xc3\xa9\nwxyz", {"max_line_bytes": 5}, ["abc", "ab", "wxyz"]),
         (BOM + b"abc\n\xff\xff\n", {"max_line_bytes": 5}, ["abc", "\ufffd\ufffd"]),
+        (BOM + "aé¶b¶".encode(), {"delimiter": "¶"}, ["aé", "b"]),
         (b"ab##abc##abcd", {"delimiter": "##", "max_line_bytes": 5}, ["ab", "abcd"]),
     ],
 )
-def test_records_of_a_file(spark, make_tree, content, options, expected):
+def test_records_of_a_file(spark, make_tree, each_plan, content, options, expected):
     assert lines_in_order(read_lines(spark, make_tree({"page": content}), **options)) == expected
 
 
-def test_paths_are_relative_and_verbatim(spark, make_tree):
+def test_paths_are_relative_and_verbatim(spark, make_tree, each_plan):
     names = ["a b/c%20d+é😀.txt", "k=1/x", "host:80/[x]*{y}?#\\.txt", "deep/er/and/deeper/a_b.c"]
     hidden = ["_a", ".a", "_d/a", "d/.e/a", "_k=1/a", "d/_metadata", "_k=1/cut.gz", "_k=1/cut.bz2"]
     folder = make_tree(dict.fromkeys(names + hidden, b"x"), name="_above/.it/[in] put%20é")
@@ -81,7 +82,7 @@ def test_line_numbers_and_links_do_not_depend_on_splits_or_codecs(spark, make_tr
 @pytest.mark.parametrize(
     "options", [{"delimiter": "</p>"}, {"max_line_bytes": 8}, {"delimiter": "</p>", "max_line_bytes": 20}], ids=str
 )
-def test_records_that_cross_splits(spark, make_tree, options):
+def test_records_that_cross_splits(spark, make_tree, each_plan, options):
     text = random_text(600, 12, ends=(b"\n", b"\r\n", b"\r", b"</p>"))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 50}):
         assert lines_in_order(read_lines(spark, make_tree({"a": text}), **options)) == records(text, **options)
