@@ -17,6 +17,7 @@ BOM_BYTES = len(BOM.encode())
 
 # Space, tab, LF, CR and form feed separate words. Vertical tabs and Unicode spaces do not.
 WORD = r"[^ \t\n\r\f]+"
+HREF = 'href="([^"]*)"'
 _LINE = r"(?!\z)([^\r\n]*)(?:\r\n|[\r\n])?"
 _LATIN_1 = "ISO-8859-1"
 _REST_OF_LINE = r"[^\r\n]*"
@@ -153,6 +154,11 @@ def snippet(line: Text, keyword: Text, margin: int) -> Column:
     return F.substr(line, start, found - start + F.length(keyword) + margin)
 
 
+def digest(text: Text) -> Column:
+    """32 bytes that stand for a text of any length where only equality matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def _decode(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 

@@ -1,4 +1,4 @@
-"""What a crawl holds, apart from any keyword: its links, line sizes and gaps."""
+"""What a crawl's pages are made of: their links, versions and line sizes."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.arrays import array_sum, let
-from pagesift.functions.text import BOM_BYTES, first_line, has_bom, has_lines, line_sizes, split_lines
+from pagesift.functions.text import BOM_BYTES, digest, first_line, has_bom, has_lines, line_sizes, split_lines
 
 
 def catalog_links(pages: DataFrame) -> DataFrame:
@@ -14,11 +14,11 @@ def catalog_links(pages: DataFrame) -> DataFrame:
 
     Versions are told apart by their SHA-256 digests, so no page's text is shuffled.
     """
-    digest = F.unhex(F.sha2("content", 256)).alias("digest")
-    stored = pages.where(has_lines("content")).select(first_line("content").alias("link"), digest, "path", "fetched_at")
+    link, version = first_line("content").alias("link"), digest("content").alias("version")
+    stored = pages.where(has_lines("content")).select(link, version, "path", "fetched_at")
     return stored.groupBy("link").agg(
         F.count("*").alias("n_pages"),
-        F.count_distinct("digest").alias("n_versions"),
+        F.count_distinct("version").alias("n_versions"),
         F.max("path").alias("last_path"),
         F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"),

@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import first_line, has_match
+from pagesift.functions.text import HREF, first_line, has_match
 from pagesift.operators.joins import SaltedRows, lookup_join
 from pagesift.session import overridden, shuffle_partitions
 from pagesift.workspace import checkpoint
 
-_HREF = 'href="([^"]*)"'
 _STEPS_PER_CHECKPOINT = 8
 _LEVELS_PER_PRUNING = 12
 _EDGES_PER_TASK = 10_000
@@ -34,16 +33,16 @@ class LinkGraph:
     @classmethod
     def of(cls, pages: DataFrame, keyword: str | None = None, *, only_matching: bool = False) -> "LinkGraph":
         """Build the graph in one pass over the text. A node ``matches`` if one of its pages has the keyword."""
-        hrefs = F.regexp_extract_all("content", F.lit(_HREF), 1).alias("hrefs")
-        matches = has_match("content", keyword).alias("matches")
-        parsed = checkpoint(pages.select(first_line("content").alias("link"), matches, hrefs).where("link != ''"))
+        hrefs = F.array_distinct(F.regexp_extract_all("content", F.lit(HREF), 1)).alias("hrefs")
+        link, matches = first_line("content").alias("link"), has_match("content", keyword).alias("matches")
+        parsed = checkpoint(pages.select("path", link, matches, hrefs).where("link != ''"))
         nodes = parsed.groupBy("link").agg(F.bool_or("matches").alias("matches"))
         nodes = nodes.where("matches") if only_matching else nodes
         nodes = checkpoint(nodes.select(F.monotonically_increasing_id().alias("id"), "link", "matches"))
-        named = parsed.select("link", F.explode(F.array_distinct("hrefs")).alias("href")).where("href != link")
-        sourced = lookup_join(named, nodes.selectExpr("link", "id AS source"), ["link"]).drop("link")
-        edges = lookup_join(checkpoint(sourced.distinct()), nodes.selectExpr("link AS href", "id AS target"), ["href"])
-        return cls(nodes, checkpoint(edges.select("source", "target")))
+        sourced = lookup_join(parsed, nodes.selectExpr("link", "id AS source"), ["link"])
+        named = checkpoint(sourced.select("source", F.explode("hrefs").alias("href")).distinct())
+        edges = lookup_join(named, nodes.selectExpr("link AS href", "id AS target"), ["href"])
+        return cls(nodes, checkpoint(edges.where("source != target").select("source", "target")))
 
 
 def pagerank(graph: LinkGraph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -90,22 +89,22 @@ def click_depths(graph: LinkGraph, start: str) -> DataFrame:
     frontier = checkpoint(graph.nodes.where(F.col("link") == start).selectExpr("id AS source", "0 AS depth"))
     edges, depths = graph.edges, frontier
     while frontier is not None:
-        known = frontier
-        found, frontier = _next_levels(edges, known)
+        origin = frontier
+        found, frontier = _next_levels(edges, origin)
         depths = depths.union(found)
         if frontier is not None:
-            settled = known.union(found).selectExpr("source AS target")
+            settled = origin.union(found).selectExpr("source AS target")
             edges = checkpoint(lookup_join(edges, settled, ["target"], "left_anti"))
     return graph.nodes.join(depths.withColumnRenamed("source", "id"), "id", "left").drop("id")
 
 
 def _next_levels(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """``(source, depth)`` of the next few levels, and of the last of them unless the search has ended."""
-    known, found = frontier, frontier.limit(0)
+    origin, found = frontier, frontier.limit(0)
     with _iterating(edges) as pinned:
         for _ in range(_LEVELS_PER_PRUNING):
             neighbours = pinned.join(frontier).groupBy(_next_source()).agg(F.expr("min(depth) + 1 AS depth"))
-            frontier = checkpoint(neighbours.join(known.union(found).hint("merge"), "source", "left_anti"))
+            frontier = checkpoint(neighbours.join(origin.union(found).hint("merge"), "source", "left_anti"))
             if not frontier.count():
                 return found, None
             found = found.union(frontier)
@@ -131,7 +130,8 @@ def _settled_inflows(weighted: DataFrame, damping: float, tolerance: float) -> D
 
     At each checkpoint the values jump ahead along their last gain, as far as best cancels the change that
     remains (Anderson acceleration). That about halves the steps on a graph with closed loops. The jump is
-    bounded so that the error shrinks in any case.
+    bounded so that the error shrinks in any case. ``gain`` is a value's rise since the last checkpoint, and
+    ``change`` the relative part of that rise which the steps made.
     """
     decay = damping**_STEPS_PER_CHECKPOINT
     remaining_per_change = decay / (1 - decay)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import first_line, snippet
+from pagesift.functions.text import HREF, digest, first_line, snippet
 from pagesift.functions.times import utc_day
 from pagesift.operators.joins import prefilter
 from pagesift.operators.matching import match_lines, match_pages
@@ -16,7 +16,7 @@ from pagesift.operators.ordering import top_rows
 from pagesift.operators.search import best_first, distinct_lines, feed_links, winners, with_score
 from pagesift.workspace import checkpoint
 
-ANCHOR = 'href="([^"]+)"[^<>]*>([^<]+)'
+ANCHOR = r"<a\s([^<>]*)>([^<]+)"
 
 _KEYWORDS_PER_TILE = 512
 
@@ -63,11 +63,13 @@ def anchor_results(pages: DataFrame, keywords: DataFrame) -> DataFrame:
 
     A page cannot raise this score by repeating a keyword, and the target need not have been crawled.
     """
-    anchors = pages.select(first_line("content").alias("link"), "content")
-    anchors = anchors.select("link", F.explode(F.regexp_extract_all("content", F.lit(ANCHOR), 0)).alias("anchor"))
-    target, text = F.regexp_extract("anchor", ANCHOR, 1), F.regexp_extract("anchor", ANCHOR, 2)
-    cited = anchors.select("link", target.alias("target"), text.alias("line")).where("target != link")
-    return match_lines(cited, keywords).groupBy("keyword_id", "target").agg(F.count_distinct("link").alias("score"))
+    linking = pages.select(digest(first_line("content")).alias("source"), "content")
+    anchors = linking.select("source", F.explode(F.regexp_extract_all("content", F.lit(ANCHOR), 0)).alias("anchor"))
+    target = F.regexp_extract(F.regexp_extract("anchor", ANCHOR, 1), HREF, 1).alias("target")
+    texts = anchors.select("source", target, F.regexp_extract("anchor", ANCHOR, 2).alias("line"))
+    cited = match_lines(texts.where("target != ''"), keywords)
+    from_others = cited.where(digest("target") != F.col("source"))
+    return from_others.groupBy("keyword_id", "target").agg(F.count_distinct("source").alias("score"))
 
 
 def daily_trend(pages: DataFrame, keywords: DataFrame, days: int = 7) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.functions.text import HREF
 from pagesift.jobs.index import LineIndex
 from pagesift.jobs.search import store_standing_results
 from pagesift.operators import standing
@@ -103,12 +104,13 @@ def anchor_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ANCHOR_TEXT_SEARCH_SQL = f"""
     WITH anchors AS (
-        SELECT {sql.link_of("content")} AS link, unnest(regexp_extract_all(content, '{standing.ANCHOR}', 1)) AS target,
-               unnest(regexp_extract_all(content, '{standing.ANCHOR}', 2)) AS text
+        SELECT {sql.link_of("content")} AS link, unnest(regexp_extract_all(content, '{standing.ANCHOR}', 2)) AS text,
+               regexp_extract(unnest(regexp_extract_all(content, '{standing.ANCHOR}', 1)), '{HREF}', 1) AS target
         FROM crawl_pages)
     SELECT keyword_id, target, count(DISTINCT link) AS score,
            rank() OVER (PARTITION BY keyword_id ORDER BY score DESC) AS rank
-    FROM anchors JOIN watch_keywords ON contains(text, keyword) WHERE target != link GROUP BY keyword_id, target"""
+    FROM anchors JOIN watch_keywords ON contains(text, keyword)
+    WHERE target NOT IN ('', link) GROUP BY keyword_id, target"""
 
 
 def keyword_daily_trend(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """A Parquet table that grows by numbered batches, each of which takes effect exactly once."""
 
-from collections.abc import Callable, Sequence
+import heapq
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 
 from pagesift.operators.joins import prefilter, split_by_keys
 from pagesift.operators.ordering import last_row
-from pagesift.sources.filesystem import COMPLETE_MARKER, Location
+from pagesift.sources.filesystem import Location, is_complete
 from pagesift.sources.tables import read_parquet, write_parquet
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 BATCH_ID = "batch_id"
-_BATCHES_PER_SNAPSHOT = 32
+_BATCH, _SNAPSHOT = "batch", "snapshot"
 
 
 def latest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -37,75 +38,80 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
     merge: Merge = latest_batch
+    batches_per_snapshot: int = 32
 
     def has(self, batch_id: int) -> bool:
-        return any(number == batch_id for number, _ in self._parts())
+        return any(is_complete(self.spark, self._path(kind, batch_id)) for kind in (_BATCH, _SNAPSHOT))
 
     def load(self, rows: DataFrame) -> None:
         """Store the table's first contents, as batch 0."""
-        self._add("snapshot", 0, rows)
+        self._add(_SNAPSHOT, 0, rows)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch. One that is already there is left alone; one that was cut short is written again."""
-        self._add("batch", batch_id, rows)
-        if self.key and batch_id and batch_id % _BATCHES_PER_SNAPSHOT == 0:
+        self._add(_BATCH, batch_id, rows)
+        if self.key and batch_id and batch_id % self.batches_per_snapshot == 0:
             self.compact()
 
     def compact(self) -> None:
         """Save the merged table, so that reading it takes no merge until the next batch."""
-        parts = self._parts()
-        if parts and parts[-1][1] != "snapshot":
-            write_parquet(self.read(), self._path("snapshot", parts[-1][0]))
+        number, kind = next(self._newest_parts(), (0, _SNAPSHOT))
+        if kind == _BATCH:
+            write_parquet(self.read(), self._path(_SNAPSHOT, number))
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan("batch", [batch_id])
+        return self._scan([self._path(_BATCH, batch_id)])
 
     def read(self, *, through: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after batch ``through``."""
+        """The table as it stands, or as it stood after batch ``through``.
+
+        Rows of the snapshot that no later batch touches are not shuffled.
+        """
         snapshot, batches = self._layers(through)
-        if snapshot is None or batches is None or not self.key:
-            return self._merged(snapshot, batches)
-        touched, untouched = split_by_keys(snapshot, batches.select(*self.key))
-        return untouched.unionByName(self._merged(touched, batches))
+        if not (self.key and batches):
+            return self._scan(snapshot + batches)
+        newer = self._scan(batches)
+        if not snapshot:
+            return self.merge(newer, self.key)
+        touched, untouched = split_by_keys(self._scan(snapshot), newer.select(*self.key))
+        return untouched.unionByName(self.merge(touched.union(newer), self.key))
 
     def find(self, keys: DataFrame, *, through: int | None = None) -> DataFrame:
         """As ``read``, for just the rows that match ``keys``, which holds some of the key's columns."""
         snapshot, batches = self._layers(through)
-        rows = prefilter(self._stacked(snapshot, batches), keys).join(keys, keys.columns, "left_semi")
-        return rows if batches is None else self.merge(rows, self.key)
+        rows = prefilter(self._scan(snapshot + batches), keys).join(keys, keys.columns, "left_semi")
+        return self.merge(rows, self.key) if batches else rows
 
     def _add(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        committed = [number for number, _ in self._parts()]
-        if batch_id in committed:
-            return
-        if committed and batch_id < committed[-1]:
-            raise ValueError(f"batch {batch_id} cannot follow batch {committed[-1]} of {self.folder}")
-        write_parquet(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._path(kind, batch_id))
-
-    def _layers(self, through: int | None) -> tuple[DataFrame | None, DataFrame | None]:
-        """The latest snapshot and the batches after it, each None if there is none."""
-        parts = [(number, kind) for number, kind in self._parts() if through is None or number <= through]
-        start = max((number for number, kind in parts if kind == "snapshot"), default=-1)
-        later = [number for number, _ in parts if number > start]
-        return self._scan("snapshot", [start]) if start >= 0 else None, self._scan("batch", later) if later else None
-
-    def _stacked(self, snapshot: DataFrame | None, batches: DataFrame | None) -> DataFrame:
-        if snapshot is None:
-            return self._scan("batch", []) if batches is None else batches
-        return snapshot if batches is None else snapshot.unionByName(batches)
-
-    def _merged(self, snapshot: DataFrame | None, batches: DataFrame | None) -> DataFrame:
-        rows = self._stacked(snapshot, batches)
-        return self.merge(rows, self.key) if self.key and batches is not None else rows
-
-    def _scan(self, kind: str, numbers: Sequence[int]) -> DataFrame:
-        folders = (self._path(kind, number) for number in numbers)
+        newest, _ = next(self._newest_parts(), (-1, None))
+        if batch_id > newest:
+            write_parquet(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._path(kind, batch_id))
+        elif not self.has(batch_id):
+            raise ValueError(f"batch {batch_id} cannot follow batch {newest} of {self.folder}")
+
+    def _layers(self, through: int | None) -> tuple[list[str], list[str]]:
+        """The folder of the latest snapshot, if there is one, and the folders of the batches after it."""
+        batches = []
+        for number, kind in self._newest_parts(through):
+            if kind == _SNAPSHOT:
+                return [self._path(kind, number)], batches
+            batches.append(self._path(kind, number))
+        return [], batches
+
+    def _newest_parts(self, through: int | None = None) -> Iterator[tuple[int, str]]:
+        """The complete subfolders, newest first. A long history costs nothing until it is reached."""
+        folder = Location(self.spark, self.folder)
+
+        def parts(kind: str) -> Iterator[tuple[int, str]]:
+            return ((int(name.removeprefix(f"{kind}-")), kind) for name in folder.names_descending(f"{kind}-"))
+
+        for number, kind in heapq.merge(parts(_SNAPSHOT), parts(_BATCH), reverse=True):
+            if (through is None or number <= through) and is_complete(self.spark, self._path(kind, number)):
+                yield number, kind
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         return read_parquet(self.spark, f"{self.schema}, {BATCH_ID} bigint", *folders)
 
-    def _parts(self) -> list[tuple[int, str]]:
-        names = Location(self.spark, self.folder).subfolders_with(COMPLETE_MARKER)
-        return sorted((int(number), kind) for kind, number in (name.split("-") for name in names))
-
     def _path(self, kind: str, number: int) -> str:
         return f"{self.folder}/{kind}-{number:08d}"

@@ -11,8 +11,7 @@ from urllib.parse import quote
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
-COMPLETE_MARKER = "_SUCCESS"
-# A writer option, since a cluster may have turned the marker off.
+# A writer option that leaves a _SUCCESS file, which a cluster may have turned off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
@@ -49,10 +48,10 @@ class Location:
     def size(self) -> int:
         return self._filesystem.getFileStatus(self._path).getLen()
 
-    def subfolders_with(self, marker: str) -> list[str]:
-        """The names of the direct, visible subfolders that hold a file called ``marker``."""
-        found = self._filesystem.globStatus(self._hadoop_path(f"{escape_glob(self.name)}/[!.]*/{marker}"))
-        return [status.getPath().toString().split("/")[-2] for status in found or ()]
+    def names_descending(self, prefix: str) -> Iterator[str]:
+        """The names in this folder that start with ``prefix``, fetched from the JVM only as they are needed."""
+        found = self._filesystem.globStatus(self._hadoop_path(escape_glob(f"{self.name}/{prefix}") + "*"))
+        return (status.getPath().getName() for status in reversed(found or ()))
 
     def rename(self, name: str) -> None:
         if not self._filesystem.rename(self._path, self._hadoop_path(name)):
@@ -67,6 +66,11 @@ class Location:
         return name.rstrip("/") + "/"
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a job finished writing the folder."""
+    return Location(spark, f"{folder}/_SUCCESS").exists()
+
+
 def escape_glob(name: str) -> str:
     """Keep Spark's readers from taking characters of a literal path for a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(name))

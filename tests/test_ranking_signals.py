@@ -15,8 +15,8 @@ from tests.comparison import assert_rows, rows_of
 
 def graph_of(spark, hrefs: dict[str, str]) -> LinkGraph:
     """A graph whose links are single letters."""
-    pages = [(link + "\n" + "".join(f'<a href="{target}">' for target in targets),) for link, targets in hrefs.items()]
-    return LinkGraph.of(spark.createDataFrame(pages, "content string"))
+    pages = {link: link + "\n" + "".join(f'<a href="{target}">' for target in hrefs[link]) for link in hrefs}
+    return LinkGraph.of(spark.createDataFrame(pages.items(), "path string, content string"))
 
 
 def test_pagerank_solves_its_equation(spark, sample_dir):

@@ -7,7 +7,6 @@ import pytest
 
 from pagesift.jobs.recrawl import PageStore, SearchResultStore, WordCountStore
 from pagesift.operators.standing import scored_pages
-from pagesift.sources import batch_table
 from pagesift.sources.batch_table import BatchTable
 from pagesift.sources.tables import SCHEMAS
 from tests.awkward_tables import START
@@ -26,9 +25,8 @@ def changes(spark, *rows: tuple[int, str, str | None]):
     return spark.createDataFrame(made, SCHEMAS["crawl_changes"])
 
 
-def test_batches_count_once_and_only_when_complete(spark, tmp_path, make_tree, monkeypatch):
-    monkeypatch.setattr(batch_table, "_BATCHES_PER_SNAPSHOT", 2)
-    table = BatchTable(spark, str(tmp_path / "table"), "key string, n int", ["key"])
+def test_batches_count_once_and_only_when_complete(spark, tmp_path, make_tree):
+    table = BatchTable(spark, str(tmp_path / "table"), "key string, n int", ["key"], batches_per_snapshot=2)
 
     def commit(batch_id: int, **values: int) -> None:
         table.commit(batch_id, spark.createDataFrame(values.items(), table.schema))
