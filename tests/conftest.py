@@ -20,10 +20,7 @@ TEST_SETTINGS = {
     "spark.sql.session.timeZone": "America/St_Johns",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
-    # The tests run many tiny jobs, whose time goes into compiling code and clearing memory pages.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.buffer.pageSize": "1m",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
 # Under these limits, a few rows take the plans that are meant for very large and skewed data.
@@ -40,7 +37,7 @@ LARGE_DATA_LIMITS = {
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", TEST_SETTINGS)
+    session = build_session("local[*]", TEST_SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,9 +1,13 @@
 """Every named query that SQL can state returns what DuckDB returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from pagesift.plans.catalog import QUERIES, equivalent_sql
+from pagesift.session import overridden
 from tests.comparison import assert_matches_sql
+from tests.conftest import LARGE_DATA_LIMITS
 
 WITH_SQL = [name for name in QUERIES if equivalent_sql(name)]
 
@@ -31,12 +35,27 @@ SIZE_DEPENDENT = [
     "word_rank_coverage",
 ]
 
+CASES = [
+    *((name, tables) for tables in ("sample", "awkward") for name in WITH_SQL),
+    *((name, "large_data") for name in SIZE_DEPENDENT),
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """Queries this small leave the cores idle, so several run at once, each in a session of its own."""
+
+    def compare(name: str, case: str) -> None:
+        session, tables_dir = spark.newSession(), sample_dir if case == "sample" else awkward_dir
+        with overridden(session, LARGE_DATA_LIMITS if case == "large_data" else {}):
+            assert_matches_sql(QUERIES[name](session, tables_dir), tables_dir, equivalent_sql(name))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_sql(spark, tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tables_dir), tables_dir, equivalent_sql(name))
+    selected = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plan_for_large_data_matches_sql(spark, awkward_dir, large_data_plans, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, equivalent_sql(name))
+@pytest.mark.parametrize(("name", "case"), CASES)
+def test_query_matches_sql(request, comparisons, name, case):
+    comparisons[request.node.nodeid].result()
