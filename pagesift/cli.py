@@ -99,4 +99,5 @@ def _add_query(parser: argparse.ArgumentParser, query: Query) -> None:
         if parameter.default is not parameter.empty:
             items = typing.get_args(parameter.annotation)
             kind = {"type": items[0], "nargs": "*"} if items else {"type": parameter.annotation}
-            parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help="%(default)r", **kind)
+            option = f"--{name.replace('_', '-')}"
+            parser.add_argument(option, default=parameter.default, help="default: %(default)r", **kind)

@@ -53,7 +53,10 @@ class LineIndex:
     folder: str
 
     def build(self, feed: DataFrame) -> "LineIndex":
-        """Replace the index. Postings are flat rows, so no word or page is too large for it."""
+        """Replace the index. Postings are flat rows, so no word or page is too large for it.
+
+        The few repeated lines stay in, which saves shuffling the text. A search counts distinct lines anyway.
+        """
         postings = feed.select(F.explode(F.array_distinct(words("line"))).alias("word"), "path", "line_no")
         with replacing(self.spark, self.folder) as target:
             stored = _write_by_word(postings, f"{target}/postings")

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import SaltedRows, fits_broadcast
+from pagesift.operators.running import along_order, sum_before
 from pagesift.workspace import checkpoint
 
 Order = Sequence[Column | str]
@@ -33,16 +34,19 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> Da
 def with_rank(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``: 1 plus the number of the group's rows with a higher ``score``.
 
-    The window runs over the distinct scores, not over the rows. Scores count lines, and ``s`` distinct
-    ones take ``s * s / 2`` lines, so ten trillion lines give a search under five million of them.
+    Ranks are worked out for the distinct scores and joined back. A single search has few of those: scores
+    count lines, and ``s`` distinct ones take ``s * s / 2`` lines, so a trillion lines give 1.4 million at
+    most. The distinct scores of many groups are measured before they are broadcast.
     """
-    if by:
-        results = checkpoint(results)
-    higher = Window.partitionBy(*by).orderBy(F.desc("score"))
-    tiers = results.groupBy(*by, "score").count()
-    ranks = tiers.select(*by, "score", (F.sum("count").over(higher) - F.col("count") + 1).alias("rank"))
-    ranked = lookup_join(results, ranks, [*by, "score"]) if by else results.join(F.broadcast(ranks), "score")
-    return ranked.select(*results.columns, "rank")
+    results, tier = checkpoint(results) if by else results, [*by, "score"]
+    tiers = results.groupBy(*tier).count()
+    if not by or fits_broadcast(tiers):
+        higher = F.sum("count").over(Window.partitionBy(*by).orderBy(F.desc("score"))) - F.col("count")
+        ranked = results.join(F.broadcast(tiers.select(*tier, higher.alias("_higher"))), tier)
+    else:
+        tiers = along_order(tiers, by, [F.negative("score")], _higher=sum_before("count"))
+        ranked = SaltedRows.of(results, tier).join(tiers.drop("count"))
+    return ranked.select(*results.columns, F.expr("_higher + 1 AS rank"))
 
 
 def with_position(rows: DataFrame, order: Order) -> DataFrame:

@@ -1,8 +1,11 @@
 """What all streaming jobs share: a folder, a restartable query and exactly-once batches."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagesift.session import overridden, unset
@@ -70,6 +73,20 @@ class StreamJob(ABC):
         """Bring the stored results up to date with one batch."""
 
 
+def thin_repeats(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the repeats that lie close together in a task's input. Only the key goes to Python.
+
+    Spark removes a stream's repeats only after shuffling them, so without this a row that is sent
+    over and over would swamp one task.
+    """
+
+    @F.pandas_udf("boolean")
+    def is_first(keys: pd.DataFrame) -> pd.Series:
+        return ~keys.duplicated()
+
+    return stream.where(is_first.asNondeterministic()(F.struct(*key)))
+
+
 def commit_updates(table: BatchTable, batch_id: int, updates: DataFrame) -> None:
     """Commit the output of stateful operators, which must run even for a batch that is already stored."""
     if table.has(batch_id):

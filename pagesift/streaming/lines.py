@@ -16,7 +16,7 @@ from pagesift.operators.ordering import last_row, with_rank
 from pagesift.operators.search import feed_hits, winners, with_score
 from pagesift.sources.batch_table import BATCH_ID, BatchTable
 from pagesift.sources.tables import SCHEMAS
-from pagesift.streaming.job import StreamJob, commit_updates
+from pagesift.streaming.job import StreamJob, commit_updates, thin_repeats
 
 _LINE_KEY = ["path", "line_no"]
 
@@ -39,7 +39,9 @@ class LiveSearch(StreamJob):
         return with_rank(self._results.read().drop(BATCH_ID))
 
     def _updates(self, source: DataFrame) -> DataFrame:
-        return with_score(feed_hits(source, self._keyword), self._keyword).select("link", "path", "score")
+        relevant = source.where((F.col("line_no") == 1) | F.col("line").contains(self._keyword))
+        pages = feed_hits(thin_repeats(relevant, _LINE_KEY), self._keyword)
+        return with_score(pages, self._keyword).select("link", "path", "score")
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         commit_updates(self._results, batch_id, winners(updates))
@@ -64,7 +66,7 @@ class LineIngest(StreamJob):
         )
 
     def _updates(self, source: DataFrame) -> DataFrame:
-        return source.dropDuplicates(_LINE_KEY)
+        return thin_repeats(source, _LINE_KEY).dropDuplicates(_LINE_KEY)
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         commit_updates(self._lines, batch_id, updates)
@@ -100,7 +102,7 @@ class HourlyHits(StreamJob):
     def _updates(self, source: DataFrame) -> DataFrame:
         late = F.unix_micros("arrived_at") - F.unix_micros("read_at") > microseconds(self._late_after)
         hour = period_start("read_at", timedelta(hours=1))
-        lines = source.where("line IS NOT NULL").dropDuplicates(_LINE_KEY)
+        lines = thin_repeats(source.where("line IS NOT NULL"), _LINE_KEY).dropDuplicates(_LINE_KEY)
         return lines.select("line", hour.alias("hour_start"), late.alias("late"))
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:

@@ -9,7 +9,7 @@ from pagesift.functions.times import shifted
 from pagesift.operators.ordering import first_row, top_rows
 from pagesift.operators.requests import first_fresh_pages
 from pagesift.sources.batch_table import BATCH_ID, BatchTable
-from pagesift.streaming.job import StreamJob, commit_updates
+from pagesift.streaming.job import StreamJob, commit_updates, thin_repeats
 
 
 class TrendingKeywords(StreamJob):
@@ -27,7 +27,7 @@ class TrendingKeywords(StreamJob):
         return top.select("window_start", "position", "keyword", "n_requests")
 
     def _updates(self, source: DataFrame) -> DataFrame:
-        requests = source.where("keyword != ''").dropDuplicates(["request_id"])
+        requests = thin_repeats(source.where("keyword != ''"), ["request_id"]).dropDuplicates(["request_id"])
         counts = requests.groupBy(self._window, "keyword").count()
         return counts.selectExpr("window.start AS window_start", "keyword", "count AS n_requests")
 

@@ -9,7 +9,7 @@ from pagesift.plans.catalog import QUERIES, equivalent_sql
 from pagesift.sources.batch_table import BatchTable
 from pagesift.sources.tables import SCHEMAS
 from pagesift.streaming.files import LiveWordCount
-from pagesift.streaming.job import StreamJob
+from pagesift.streaming.job import StreamJob, thin_repeats
 from pagesift.streaming.lines import LiveSearch
 from tests.awkward_tables import START
 from tests.comparison import assert_matches_sql, assert_rows
@@ -46,6 +46,13 @@ def test_a_stopped_job_resumes_without_losing_or_recounting(spark, awkward_dir,
     assert stops
 
 
+def test_a_row_sent_over_and_over_is_thinned_before_the_shuffle(spark):
+    rows = spark.range(30_000, numPartitions=2).selectExpr("if(id % 3 = 0, id, -1) AS key")
+    thinned = [row.key for row in thin_repeats(rows, ["key"]).collect()]
+    assert set(thinned) == {-1, *range(0, 30_000, 3)}
+    assert thinned.count(-1) < 10
+
+
 def test_results_are_current_after_each_batch_of_a_running_job(spark, tmp_path):
     inbox, schema = tmp_path / "inbox", SCHEMAS["crawl_lines"]
     inbox.mkdir()
