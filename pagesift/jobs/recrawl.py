@@ -74,7 +74,10 @@ class WordCountStore:
         self._table.load(word_counts(tokenize_pages(pages)))
 
     def refresh(self, batch_id: int, old_pages: DataFrame, new_pages: DataFrame) -> None:
-        """Take out the words of the pages that went, and add those of the pages that came."""
+        """Take out the words of the pages that went, and add those of the pages that came.
+
+        ``PageStore.effect_of`` gives both for any batch, and ``changed_pages`` for the first after a snapshot.
+        """
         signed = old_pages.selectExpr("content", "-1L AS sign").union(new_pages.selectExpr("content", "1L"))
         differences = tokenize_pages(signed).groupBy("word").agg(F.sum("sign").alias("n"))
         self._table.commit(batch_id, differences.where("n != 0"))
@@ -120,6 +123,8 @@ class SearchResultStore:
 
     def refresh(self, batch_id: int, changes: DataFrame) -> None:
         """Search the changed pages, then settle again just the links that they had or now have."""
+        if self._results.has(batch_id):
+            return
         if not self._hits.has(batch_id):
             deciding = checkpoint(deciding_changes(changes.select("path", "deleted", "content", *CHANGE_ORDER)))
             found = self._search(deciding.where("NOT deleted"))

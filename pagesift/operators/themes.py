@@ -25,7 +25,8 @@ def cluster_pages(pages: DataFrame, clusters: int = 20, min_pages: int = 5, iter
     training = vectors.where("has_terms")
     if training.isEmpty():
         return vectors.select("path", F.lit(0).alias("cluster"))
-    means = KMeans(k=clusters, initMode="random", maxIter=iterations, predictionCol="cluster", seed=1)
+    # The block solver fails when copies of a page leave it fewer distinct starting centres than clusters.
+    means = KMeans(k=clusters, initMode="random", solver="row", maxIter=iterations, predictionCol="cluster", seed=1)
     return means.fit(training).transform(vectors).select("path", "cluster")
 
 

@@ -9,21 +9,30 @@ from pyspark.sql.types import StructType
 from pagesift.sources.filesystem import MARK_COMPLETE, Location, escape_glob, replacing
 
 SCHEMAS = {
+    # A crawl directory, one row per file. Paths are unique and relative; the bytes may be compressed.
     "crawl_files": "path string, modified_at timestamp, content binary",
+    # A snapshot of whole pages. Paths are unique; every other column may be null.
     "crawl_pages": "path string, host string, fetched_at timestamp, content string",
+    # A live crawl's lines, which may be repeated, late or lost. An unreadable line is null.
     "crawl_lines": "path string, line_no bigint, line string, read_at timestamp, arrived_at timestamp",
+    # Recrawls and removals after the snapshot, which may be repeated or late.
     "crawl_changes": (
         "change_id bigint, path string, host string, deleted boolean, content string, "
         "changed_at timestamp, arrived_at timestamp"
     ),
+    # Standing searches. Ids are unique; keywords may be null, empty or equal.
     "watch_keywords": "keyword_id bigint, keyword string",
+    # Submitted searches, which may be repeated or late. Their arguments are unchecked.
     "search_requests": (
         "request_id bigint, input_dir string, output_dir string, keyword string, "
         "requested_at timestamp, arrived_at timestamp"
     ),
+    # The text output of earlier searches and word counts. Lines may be malformed, and count lines repeated.
     "saved_hits": "request_id bigint, line_no bigint, line string",
     "saved_counts": "output_dir string, line_no bigint, line string",
+    # Raters' grades of pages for standing keywords, from 0 (useless) to 3 (excellent); null if skipped.
     "relevance_labels": "label_id bigint, keyword_id bigint, path string, grade int",
+    # Raw web pages and plain documents, each with a unique id.
     "pages": "page_id bigint, url string, html string",
     "documents": "doc_id bigint, text string",
 }

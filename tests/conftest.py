@@ -18,6 +18,8 @@ TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
     # No result may depend on the session's time zone.
     "spark.sql.session.timeZone": "America/St_Johns",
+    # Any plan that would pair all rows with all rows fails.
+    "spark.sql.crossJoin.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "4g",
     "spark.sql.codegen.cache.maxEntries": "5000",

@@ -8,6 +8,7 @@ import pytest
 
 from pagesift.operators.link_graph import LinkGraph, click_depths, hubs_and_authorities, pagerank
 from pagesift.operators.related import related_terms
+from pagesift.operators.themes import cluster_pages
 from pagesift.plans import ranking
 from tests.brute_force import link_matrix, page_lines, page_words, table
 from tests.comparison import assert_rows, rows_of
@@ -105,6 +106,14 @@ def test_clusters_are_tighter_than_chance(spark, tables_dir):
     assert len(set(zip(distinct, clusters))) == len(set(distinct))
 
 
+def test_clusters_of_pages_that_are_mostly_copies(spark):
+    texts = ["a b", "c d", "e"] * 10 + ["unique", None]
+    pages = spark.createDataFrame([(str(path), text) for path, text in enumerate(texts)], "path string, content string")
+    clusters = dict(rows_of(cluster_pages(pages)))
+    assert len(clusters) == len(texts)
+    assert len({(texts[path], clusters[str(path)]) for path in range(30)}) == len(set(clusters.values())) == 3
+
+
 def test_related_terms_recover_planted_topics(spark):
     # The pages are made up: each mixes the words of one topic with filler that all of them share.
     chance, topics = random.Random(1), [[f"t{topic}w{word}" for word in range(8)] for topic in range(20)]
