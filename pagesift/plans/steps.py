@@ -6,7 +6,7 @@ from pagesift.functions.pairs import HITS_SEPARATOR
 from pagesift.operators import search, words
 from pagesift.operators.ordering import with_position
 from pagesift.plans import sql
-from pagesift.sources.saved_text import read_pairs, read_saved_lines, write_pairs
+from pagesift.sources.saved_text import read_saved_lines, write_pairs
 from pagesift.sources.tables import read_table
 from pagesift.workspace import scratch_folder
 
@@ -91,21 +91,15 @@ FORMAT_RESULTS_SQL = f"SELECT link || ' / ' || score AS line FROM {_RESULTS}"
 
 def write_delimited(spark: SparkSession, tables_dir: str, keyword: str = "the") -> DataFrame:
     """Save the pages' hits as delimited text, and show the lines that were written."""
-    return read_saved_lines(spark, _save_hits(spark, tables_dir, keyword))
+    folder = scratch_folder(spark, "hits")
+    write_pairs(keyword_hits(spark, tables_dir, keyword), folder, HITS_SEPARATOR)
+    return read_saved_lines(spark, folder)
 
 
 WRITE_DELIMITED_SQL = f"""
     SELECT row_number() OVER (ORDER BY path) AS position, path || ':::///' || hits AS line FROM {_SCORES}"""
 
 
-def read_results(spark: SparkSession, tables_dir: str, keyword: str = "the") -> DataFrame:
-    """Save the pages' hits as delimited text, and load them again as typed rows."""
-    return read_pairs(spark, _save_hits(spark, tables_dir, keyword), HITS_SEPARATOR, "path", "hits")
-
-
-READ_RESULTS_SQL = f"SELECT path, hits, row_number() OVER (ORDER BY path) AS position FROM {_SCORES}"
-
-
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row for each word of each line."""
     return words.tokenize(search.distinct_lines(read_table(spark, tables_dir, "crawl_lines", spread=True)))
@@ -121,9 +115,3 @@ def sort_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 SORT_BY_KEY_SQL = f"""
     SELECT word, count(*) AS n, row_number() OVER (ORDER BY word) AS position FROM {sql.FEED_WORDS} GROUP BY word"""
-
-
-def _save_hits(spark: SparkSession, tables_dir: str, keyword: str) -> str:
-    folder = scratch_folder(spark, "hits")
-    write_pairs(keyword_hits(spark, tables_dir, keyword), folder, HITS_SEPARATOR)
-    return folder

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from pagesift.plans.catalog import QUERIES
-from pagesift.workspace import shared_folder
+from pagesift.workspace import checkpoint, scratch_folder, shared_folder
 
 
 def executed_plan(rows, capsys) -> str:
@@ -53,11 +53,16 @@ def test_all_keywords_share_one_pass_over_the_text(spark, awkward_dir, capsys):
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    def session(settings: dict[str, str]):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    assert checkpoint(session.range(3)).count() == 3
+    assert list(tmp_path.rglob("part-*"))
+    assert scratch_folder(session, "hits").startswith(f"{tmp_path}/hits-")
+
 
-    assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(session({}))
+        shared_folder(cluster)
