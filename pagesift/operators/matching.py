@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from pagesift.functions.text import first_line, split_lines
 from pagesift.operators.automaton import KeywordAutomaton, match_tiles
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import SaltedRows
 from pagesift.session import AUTOMATON_BYTES
 from pagesift.workspace import checkpoint
 
@@ -69,8 +69,10 @@ def _match_in_tiles(texts: DataFrame, keywords: DataFrame, limit: int) -> DataFr
     """
     together = texts.repartitionByRange("scopes", F.xxhash64(*texts.columns))
     sharded = checkpoint(together.withColumn("_shard", F.spark_partition_id()))
-    held = checkpoint(sharded.select("_shard", F.explode("scopes").alias("scope")).distinct())
-    wanted = checkpoint(lookup_join(keywords, held, ["scope"]))
+    held = sharded.select("_shard", F.explode("scopes").alias("scope"))
+    shards = checkpoint(held.groupBy("scope").agg(F.collect_set("_shard").alias("_shards")))
+    routed = SaltedRows.of(checkpoint(keywords), ["scope"]).join(shards)
+    wanted = checkpoint(routed.select(*keywords.columns, F.explode("_shards").alias("_shard")))
     per_shard = F.broadcast(wanted.groupBy("_shard").agg(F.expr(f"ceil({_AUTOMATON_SIZE} / {limit}) AS _shares")))
     keyword_rows = wanted.join(per_shard, "_shard").select(
         "_shard",
