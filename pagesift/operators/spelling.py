@@ -1,7 +1,8 @@
 """Suggest the nearest word of the crawl for a keyword that is not one.
 
-Keywords meet words on equality keys and never by comparing all with all. Both kinds of key are complete:
-no word within two edits is missed.
+Keywords meet words on equality keys and never by comparing all with all. Segment keys are few, but pair
+each keyword with all words that share one. Wildcard patterns are many, but pair it with one word each. So
+patterns serve where words crowd together, and segments elsewhere. No word within two edits is missed.
 """
 
 from collections.abc import Iterable
@@ -14,12 +15,15 @@ from pagesift.functions.text import is_word
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.ordering import first_row
 from pagesift.operators.words import most_frequent_first
+from pagesift.session import shuffle_partitions
 from pagesift.workspace import checkpoint
 
 MAX_DISTANCE = 2
 
 _SHORT_WORD = 4
 _SEGMENTS = 6
+_STEPS = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
+_GROWTHS = [(first, second) for first, second in product(_STEPS, _STEPS) if abs(first) + abs(second) <= MAX_DISTANCE]
 # No word holds a space, so a space can stand for any one character.
 _WILDCARD = " "
 
@@ -33,57 +37,70 @@ def suggest_spellings(requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     vocabulary = checkpoint(vocabulary)
     asked = requests.where(is_word("keyword")).groupBy("keyword").agg(F.expr("count(DISTINCT request_id) n_requests"))
     unknown = checkpoint(asked.join(vocabulary, F.expr("keyword = word"), "left_anti"))
-    keywords, is_short = unknown.select("keyword"), F.length("word") <= _SHORT_WORD
-    candidates = _near_short_words(keywords, vocabulary.where(is_short)).union(
-        _near_long_words(keywords, vocabulary.where(~is_short))
-    )
+    candidates = _candidates(unknown.select("keyword"), vocabulary)
     near = candidates.withColumn("distance", F.levenshtein("keyword", "word", MAX_DISTANCE)).where("distance >= 0")
     best = first_row(near, ["keyword"], ["distance", *most_frequent_first()])
     return unknown.join(best, "keyword", "left").selectExpr("keyword", "n_requests", "word AS suggestion", "distance")
 
 
-def _near_short_words(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Short words have very many neighbours, so only the best word of each wildcard pattern competes.
+def _candidates(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``(keyword, word, n)``, among which is each keyword's best word if one is near enough.
+
+    Short words are always crowded. Longer ones are where so many words and keywords share a segment key
+    that their pairs would outnumber their patterns, as with serial numbers.
+    """
+    short_keywords = keywords.where(F.length("keyword") <= _SHORT_WORD + MAX_DISTANCE)
+    by_pattern = _best_per_pattern(short_keywords, vocabulary.where(F.length("word") <= _SHORT_WORD))
+    probes = checkpoint(_segment_keys(keywords, "keyword", _GROWTHS).distinct())
+    keyed = prefilter(_segment_keys(vocabulary, "word", [(0, 0)]), probes.select("key"))
+    if not _common_keys(probes).isEmpty():
+        keyed = checkpoint(keyed)
+        crowded = checkpoint(_common_keys(probes).intersect(_common_keys(keyed)))
+        members = (lookup_join(side, crowded, ["key"]).drop("key", "size").distinct() for side in (probes, keyed))
+        by_pattern = by_pattern.union(_best_per_pattern(*members))
+        probes = checkpoint(lookup_join(probes, crowded, ["key"], "left_anti"))
+    return by_pattern.union(lookup_join(keyed, probes.drop("size"), ["key"]).select("keyword", "word", "n"))
+
+
+def _common_keys(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("key", "size").count().where("count > pow(size, 2)").select("key")
+
+
+def _best_per_pattern(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Pair each keyword with the best word of each wildcard pattern that it can be edited into.
 
     A word's patterns blank up to two of its characters. A keyword's come from up to two edits in which a
     wildcard is the new character. All words that fit a pattern are reached by that same number of edits.
     """
-    patterns = vocabulary.withColumn("pattern", F.col("word"))
-    probes = keywords.where(F.length("keyword") <= _SHORT_WORD + MAX_DISTANCE).withColumn("pattern", F.col("keyword"))
     replace, insert, delete = (1, _WILDCARD), (0, _WILDCARD), (1, "")
-    for _ in range(MAX_DISTANCE):
-        patterns = patterns.withColumn("pattern", F.explode(_edits(replace)))
-        probes = probes.withColumn("pattern", F.explode(_edits(replace, insert, delete)))
-    probes = checkpoint(probes.where(F.length("pattern") <= _SHORT_WORD).distinct())
+    patterns = _with_patterns(vocabulary, "word", replace)
+    probes = checkpoint(_with_patterns(keywords, "keyword", replace, insert, delete).distinct())
     best = checkpoint(first_row(prefilter(patterns, probes.select("pattern")), ["pattern"], most_frequent_first()))
     return lookup_join(probes, best, ["pattern"]).select("keyword", "word", "n")
 
 
-def _edits(*kinds: tuple[int, str]) -> Column:
-    """``pattern`` itself and every result of one edit, given as characters removed and text put there."""
-    edited = [
-        f"transform(sequence(0, length(pattern)), at -> if(at + {removed} > length(pattern), pattern, "
-        f"left(pattern, at) || '{added}' || substr(pattern, at + {removed + 1})))"
-        for removed, added in kinds
-    ]
-    return F.expr(f"array_distinct(concat(array(pattern), {', '.join(edited)}))")
-
+def _with_patterns(rows: DataFrame, text: str, *edits: tuple[int, str]) -> DataFrame:
+    """Add ``pattern``: each result of up to two edits, given as characters removed and text put there.
 
-def _near_long_words(keywords: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Two edits touch at most two of a word's six segments, so the other four recur in the keyword.
-
-    A word has a key for each two segments left out. A keyword has one for each way in which those two
-    could have grown or shrunk.
+    Edits are made from left to right. The rows are spread first, because each turns into hundreds.
     """
-    steps = range(-MAX_DISTANCE, MAX_DISTANCE + 1)
-    growths = [(first, second) for first, second in product(steps, steps) if abs(first) + abs(second) <= MAX_DISTANCE]
-    probes = checkpoint(_segment_keys(keywords, "keyword", growths).distinct())
-    keyed = prefilter(_segment_keys(vocabulary, "word", [(0, 0)]), probes.select("key"))
-    return lookup_join(keyed, probes, ["key"]).select("keyword", "word", "n")
+    kinds = ", ".join(f"struct({removed} AS removed, '{added}' AS added)" for removed, added in edits)
+    edited = rows.repartition(shuffle_partitions(rows.sparkSession), text).selectExpr("*", f"{text} AS so_far", "0 at")
+    for _ in range(MAX_DISTANCE):
+        chosen = edited.selectExpr("*", f"inline(array(struct(0 AS removed, '' AS added), {kinds}))")
+        last_place = "if(removed = 0 AND added = '', at, length(so_far) - removed)"
+        placed = chosen.where(f"at <= {last_place}").withColumn("at", F.expr(f"explode(sequence(at, {last_place}))"))
+        result = "left(so_far, at) || added || substr(so_far, at + removed + 1) AS so_far"
+        edited = placed.selectExpr(*rows.columns, result, "at")
+    return edited.selectExpr(*rows.columns, "so_far AS pattern")
 
 
 def _segment_keys(rows: DataFrame, text: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Add ``key``: a hash of the original length, the two segments left out and the text around them."""
+    """Add ``size``, a word's length, and ``key``, a hash of that and of all but two of its six segments.
+
+    Two edits touch at most two segments, ``i`` and ``j``, so the others recur in the keyword. A keyword has
+    a key for each way in which those two could have grown or shrunk.
+    """
     omitted = _rows_of(combinations(range(_SEGMENTS), 2)).alias("i", "j")
     shapes = rows.select("*", F.length(text).alias("size")).select("*", _rows_of(growths).alias("grown_i", "grown_j"))
     shapes = shapes.withColumn("size", F.expr("size - grown_i - grown_j")).where(F.col("size") > _SHORT_WORD)
@@ -92,7 +109,7 @@ def _segment_keys(rows: DataFrame, text: str, growths: list[tuple[int, int]]) ->
     between = f"substr({text}, {cut['i + 1']} + grown_i + 1, {cut['j']} - {cut['i + 1']})"
     after = f"right({text}, size - {cut['j + 1']})"
     key = f"xxhash64(size, i, j, {before}, {between}, {after}) AS key"
-    return shapes.select("*", omitted).selectExpr(*rows.columns, key)
+    return shapes.select("*", omitted).selectExpr(*rows.columns, "size", key)
 
 
 def _rows_of(pairs: Iterable[tuple[int, int]]) -> Column:

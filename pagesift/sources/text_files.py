@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import split_records
 from pagesift.operators.joins import lookup_join
-from pagesift.session import SMALL_FILE_BYTES, overridden, unset
+from pagesift.session import SMALL_FILE_BYTES, overridden, runs_on_one_machine, unset
 from pagesift.sources.filesystem import Location, escape_glob, input_root
 from pagesift.sources.splits import enforce_limit, place_in_split, record_position, smallest_split
 from pagesift.workspace import checkpoint
@@ -98,7 +98,7 @@ def tuned_for_crawl(spark: SparkSession, folder: str) -> AbstractContextManager:
     which on a local disk takes ten times as long as the listing.
     """
     settings = {"spark.sql.files.openCostInBytes": 2**18}
-    if Location(spark, folder).is_local:
+    if runs_on_one_machine(spark) and Location(spark, folder).is_local:
         settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 100_000
     return overridden(spark, unset(spark, settings))
 

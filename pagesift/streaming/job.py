@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pagesift.session import overridden, unset
+from pagesift.session import overridden, runs_on_one_machine, unset
 from pagesift.sources.batch_table import BatchTable
 from pagesift.sources.filesystem import Location
 
@@ -55,11 +55,11 @@ class StreamJob(ABC):
         """The stored results as of the last finished batch."""
 
     def _default_settings(self) -> dict[str, object]:
-        """A job with a local folder runs on one machine, where 200 state partitions would only slow it."""
-        if not Location(self.spark, self.folder).is_local:
+        """On one machine, Spark's default of 200 state partitions would only slow a job down."""
+        if not runs_on_one_machine(self.spark):
             return _STATE_ON_DISK
-        cores = self.spark.sparkContext.defaultParallelism
-        return {**_STATE_ON_DISK, **_ON_LOCAL_DISK, "spark.sql.shuffle.partitions": cores}
+        disk = _ON_LOCAL_DISK if Location(self.spark, self.folder).is_local else {}
+        return {**_STATE_ON_DISK, **disk, "spark.sql.shuffle.partitions": self.spark.sparkContext.defaultParallelism}
 
     def _prepare(self) -> None:
         """Store whatever must be there before the first batch. Runs at every start."""

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.session import runs_on_one_machine
 from pagesift.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     registered = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or registered
     if not folder:
-        if not context.master.startswith("local"):
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="pagesift-")
     if not (registered and Location(spark, folder).holds(Location(spark, registered))):

@@ -116,6 +116,17 @@ def test_shared_pages_across_tiles_of_keywords(spark, monkeypatch):
     assert_rows(found, [(a, b, both, both / either) for a, b, both, either in pairs])
 
 
+def assert_best_suggestions(spark, keywords: set[str], counts: dict[str, int]) -> None:
+    expected = []
+    for keyword in keywords:
+        similar_length = (word for word in counts if abs(len(word) - len(keyword)) <= 2)
+        near = [(edit_distance(keyword, word), -counts[word], word) for word in similar_length]
+        distance, _, word = min(near, default=(3, 0, None))
+        expected.append((keyword, 1, word, distance) if distance <= 2 else (keyword, 1, None, None))
+    requests = spark.createDataFrame(enumerate(keywords), "request_id bigint, keyword string")
+    assert_rows(suggest_spellings(requests, spark.createDataFrame(counts.items(), "word string, n bigint")), expected)
+
+
 def test_no_word_within_two_edits_is_missed(spark):
     chance, letters = random.Random(1), "abcdefgé😀"
 
@@ -127,11 +138,11 @@ def test_no_word_within_two_edits_is_missed(spark):
 
     counts = {"".join(chance.choices(letters, k=chance.randint(1, 15))): chance.randint(1, 3) for _ in range(200)}
     keywords = {mistype(word) for word in counts for _ in range(6)} - {"", *counts}
-    expected = []
-    for keyword in keywords:
-        similar_length = (word for word in counts if abs(len(word) - len(keyword)) <= 2)
-        near = [(edit_distance(keyword, word), -counts[word], word) for word in similar_length]
-        distance, _, word = min(near, default=(3, 0, None))
-        expected.append((keyword, 1, word, distance) if distance <= 2 else (keyword, 1, None, None))
-    requests = spark.createDataFrame(enumerate(keywords), "request_id bigint, keyword string")
-    assert_rows(suggest_spellings(requests, spark.createDataFrame(counts.items(), "word string, n bigint")), expected)
+    assert_best_suggestions(spark, keywords, counts)
+
+
+def test_suggestions_among_crowded_serial_numbers(spark):
+    chance = random.Random(1)
+    counts = {f"article-{number:04d}": chance.randint(1, 3) for number in chance.sample(range(10_000), 200)}
+    keywords = {f"article-{number:04d}" for number in chance.sample(range(12_000), 250)} - counts.keys()
+    assert_best_suggestions(spark, {*keywords, "articel-" + min(counts)[-4:], "article-xyzw"}, counts)
