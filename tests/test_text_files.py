@@ -88,6 +88,12 @@ def test_records_that_cross_splits(spark, make_tree, each_plan, options):
         assert lines_in_order(read_lines(spark, make_tree({"a": text}), **options)) == records(text, **options)
 
 
+def test_a_terminator_decides_on_the_last_line_of_a_split_bzip2_file(spark, make_tree):
+    folder = make_tree({"open.bz2": bz2.compress(b"a\nwxyz"), "ended.bz2": bz2.compress(b"wxyz\n")})
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 20}):
+        assert_rows(read_lines(spark, folder, max_line_bytes=5).drop("pos"), [("open.bz2", "a"), ("open.bz2", "wxyz")])
+
+
 @pytest.mark.parametrize(
     ("name", "content"),
     [
