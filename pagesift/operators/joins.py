@@ -6,6 +6,7 @@ on the join key, which is the usual shape here.
 """
 
 import math
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -17,8 +18,21 @@ from pagesift.session import BROADCAST_BYTES, HOT_KEY_ROWS, shuffle_partitions
 
 # A key outside the thousand most frequent holds under a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
-_SALT = "_salt"
 _BYTES_PER_SLOT = 32
+_UNHASHABLE = re.compile(r"\b(map<|variant\b)")
+
+
+def unused_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the rows' own."""
+    taken, name = {column.lower() for column in rows.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def quoted(name: str) -> str:
+    """A column name that is read literally, dots and all."""
+    return f"`{name.replace('`', '``')}`"
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -40,7 +54,11 @@ class SaltedRows:
 
     @classmethod
     def of(cls, rows: DataFrame, on: Sequence[str]) -> "SaltedRows":
-        """Count the keys and salt the hot ones. The salt is a hash of the row, so retries repeat it."""
+        """Count the keys and salt the hot ones.
+
+        The salt is a hash of the row and of its partition's number. So a retried task repeats it, and even
+        rows that are all alike are dealt out.
+        """
         spark = rows.sparkSession
         rows_per_task, key_hash = HOT_KEY_ROWS.of(spark), _key_hash(on)
         sizes = rows.groupBy(F.expr(key_hash)).count().where(f"count > {rows_per_task}")
@@ -49,14 +67,15 @@ class SaltedRows:
             return cls(rows, list(on))
         ways = min(math.ceil(hot[0]["count"] / rows_per_task), shuffle_partitions(spark)) * 4
         width = F.expr(f"if({key_hash} IN ({', '.join(f'{key}L' for key, _ in hot)}), {ways}L, 1L)")
-        salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), width))
-        return cls(salted, [*on, _SALT], F.sequence(F.lit(0), width - 1))
+        salt, hashable = unused_name(rows, "salt"), [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        salted = rows.withColumn(salt, F.pmod(F.xxhash64(F.spark_partition_id(), *map(quoted, hashable)), width))
+        return cls(salted, [*on, salt], F.sequence(F.lit(0), width - 1))
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, left-semi or left-anti join. Lookup rows of hot keys are repeated per salt."""
         if self.salts is None:
             return self.rows.join(lookup.hint("merge"), self.on, how)
-        repeated = lookup.withColumn(_SALT, F.explode(self.salts))
+        repeated = lookup.withColumn(self.on[-1], F.explode(self.salts))
         return self.rows.join(repeated.hint("merge"), self.on, how).drop(_SALT)
 
     @contextmanager
@@ -119,7 +138,7 @@ def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _key_hash(names: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{name}`' for name in names)})"
+    return f"xxhash64({', '.join(map(quoted, names))})"
 
 
 def _total_bytes(rows: DataFrame) -> Column:

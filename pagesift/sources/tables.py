@@ -56,11 +56,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool
     A table that is a single local file may have too few row groups to occupy the cores. Queries that work
     hard on each row ask to ``spread`` such a table first. Other tables are never shuffled for this.
     """
-    path, cores = f"{tables_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    path = f"{tables_dir}/{name}.parquet"
     rows = read_parquet(spark, SCHEMAS[name], path)
-    if spread and _leaves_cores_idle(Location(spark, path), cores):
-        return rows.repartition(cores, *_ROW_KEYS[name])
-    return rows
+    return spread_over_cores(rows, path, _ROW_KEYS[name]) if spread else rows
+
+
+def spread_over_cores(rows: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Deal out the rows read from ``path`` if that is one local file with too few row groups for the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _leaves_cores_idle(Location(rows.sparkSession, path), cores) else rows
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *folders: str) -> DataFrame:
