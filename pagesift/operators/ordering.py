@@ -25,10 +25,17 @@ def first_row(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
 def top_rows(rows: DataFrame, by: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``position`` from 1.
 
-    Spark applies a limit of up to 1,000 in every task before it shuffles, so large groups stay cheap.
+    Spark applies a small limit in every task before it shuffles, so large groups stay cheap. Under a larger
+    limit, the rows that each task holds of a group are cut down to it first.
     """
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn("position", position).where(f"position <= {limit:d}")
+
+    def first_of_each(rows: DataFrame, *group: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return rows.withColumn("position", position).where(f"position <= {limit:d}")
+
+    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = first_of_each(rows.withColumn("_task", F.spark_partition_id()), *by, "_task").drop("_task", "position")
+    return first_of_each(rows, *by)
 
 
 def with_rank(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
