@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Work on characters is fastest in slices that stay in the processor's cache. Work that steps through many
@@ -40,6 +40,24 @@ def per_text(
     return apply_model(whole_text())
 
 
+def total_counts(documents: DataFrame, numbers: Callable[[pa.Array], np.ndarray], size: int) -> np.ndarray:
+    """How often, over all texts, ``numbers`` gives each number below ``size``. Each task adds up its own first."""
+    shipped = ship(documents.sparkSession, numbers)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for part in slices(batch["text"]):
+                np.add.at(counts, shipped.value(batch["text"][part]), 1)
+        yield pa.record_batch({"number": np.flatnonzero(counts), "count": counts[counts > 0]})
+
+    partial = documents.select(whole_text()).mapInArrow(count, "number long, count long")
+    number, total = partial.groupBy("number").sum("count").toArrow().columns
+    totals = np.zeros(size, np.int64)
+    totals[number.to_numpy()] = total.to_numpy()
+    return totals
+
+
 def slices(texts: pa.Array, slice_bytes: int = NARROW_SLICE_BYTES) -> Iterator[slice]:
     """Cut an array, between texts, into runs of at most ``slice_bytes`` plus one text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
@@ -83,17 +101,17 @@ def split_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndar
     return words.dictionary, words.indices.to_numpy(), bounds_of(split.value_lengths().to_numpy())
 
 
-def lockstep(bounds: np.ndarray, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def lockstep(starts: np.ndarray, ends: np.ndarray, cells: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Walk through all runs side by side, longest first, in windows of about ``cells`` positions.
 
     Yields the runs that have not ended, their positions as ``[step, run]``, and which of those lie inside
     their run. Each window's runs are a prefix of the last one's, so state carries over by slicing.
     """
-    sizes = np.diff(bounds)
+    sizes = ends - starts
     runs, done = np.argsort(-sizes, kind="stable"), 0
     while len(runs := runs[sizes[runs] > done]):
         steps = min(max(cells // len(runs), 1), sizes[runs[len(runs) // 2]] - done)
-        positions, last = bounds[runs] + np.arange(done, done + steps)[:, None], bounds[runs + 1] - 1
+        positions, last = starts[runs] + np.arange(done, done + steps)[:, None], ends[runs] - 1
         yield runs, np.minimum(positions, last), positions <= last
         done += steps
 

@@ -7,11 +7,18 @@ The tables are ``documents (doc_id, text, lang, ...)``, ``labels (doc_id, qualit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.llm.decontamination import find_leaks
+from pagesift.llm.language_id import identify_languages, train_languages
+from pagesift.llm.lm_scoring import score_texts, train_text_model
+from pagesift.llm.neighbours import build_index, search
 from pagesift.llm.packing import cut_pieces, pack_pieces
+from pagesift.llm.quality import gumbel_top_k, importance_weights
+from pagesift.llm.rows import in_fold, with_label
 from pagesift.llm.sharding import shard_documents
 from pagesift.llm.simhash import near_duplicate_classes
 from pagesift.llm.token_counts import count_tokens
 from pagesift.llm.tokenizer import Tokenizer
+from pagesift.llm.toxicity import THRESHOLD, score_toxicity, train_on_labels
 from pagesift.sources.filesystem import escape_glob
 from pagesift.sources.tables import spread_over_cores
 from pagesift.workspace import scratch_folder
@@ -21,6 +28,7 @@ MAX_BIT_DISTANCE = 4
 SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 4096
 SHARDS = 24
+NEIGHBOURS = 20
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,6 +45,43 @@ def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classes.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def lm_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent model and under word counts. A fifth is held out."""
+    documents, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(5, 1)
+    scores = score_texts(documents, train_text_model(documents.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, with its offending spans as JSON. A third is held out."""
+    documents, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(3, 1)
+    model = train_on_labels(documents.where(~held_out), read_corpus_table(spark, tables_dir, "labels"))
+    predicted, spans = (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), F.to_json("spans").alias("spans")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted, spans)
+
+
+def benchmark_decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and if so which is closest, how close, and where."""
+    documents, benchmark = (read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    found = find_leaks(documents, benchmark).selectExpr("doc_id", "size(leaks) AS n_items", "get(leaks, 0) AS closest")
+    return found.selectExpr(
+        "doc_id",
+        "n_items > 0 AS contaminated",
+        "n_items",
+        "coalesce(closest.similarity, 0D) AS similarity",
+        "closest.item_id",
+        "closest.start AS span_start",
+        "closest.end AS span_end",
+    )
+
+
+def language_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, told from its text alone. A quarter is held out."""
+    documents, held_out = read_corpus_table(spark, tables_dir, "documents"), in_fold(4, 2)
+    guesses = identify_languages(documents, train_languages(documents.where(~held_out)))
+    return guesses.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every piece of every document in the training sequences."""
     return packing_manifest(read_corpus_table(spark, tables_dir, "documents"))
@@ -62,3 +107,21 @@ def sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shard_documents(checked, SHARDS).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
     )
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 20, the other vectors with the largest inner products."""
+    index = build_index(read_corpus_table(spark, tables_dir, "embeddings"))
+    return search(index, index.entries.where("vec_id % 20 = 0"), NEIGHBOURS)
+
+
+def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's likeness to those labelled good, and whether it is drawn.
+
+    The share that is drawn is the share of good documents among the labelled ones; without labels, all are.
+    """
+    documents = read_corpus_table(spark, tables_dir, "documents")
+    labelled = with_label(documents, read_corpus_table(spark, tables_dir, "labels"), "quality")
+    good_share = labelled.agg(F.expr("coalesce(avg(int(label)), 1D)")).first()[0]
+    drawn = gumbel_top_k(importance_weights(documents, labelled.where("label")), round(good_share * documents.count()))
+    return drawn.select("doc_id", "log_weight", "priority", "selected")

@@ -1,6 +1,6 @@
 """Labelling, sampling and choosing documents without shuffling their texts where that can be avoided."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.operators.joins import lookup_join, unused_name
@@ -24,17 +24,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, purpose))
 
 
-def with_label(documents: DataFrame, labels: DataFrame, name: str, how: str = "inner") -> DataFrame:
+def with_label(documents: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """``(text, label)`` from a 0/1 column of ``labels``. Null labels are ignored, and 1 wins over 0."""
     known = labels.dropna(subset=["doc_id", name]).groupBy("doc_id").agg(F.max(F.col(name) > 0).alias("label"))
-    return lookup_join(documents.select("doc_id", "text"), known, ["doc_id"], how).select("text", "label")
-
-
-def sample_texts(rows: DataFrame, by: str, limit: int) -> DataFrame:
-    """``(by, text)`` for the ``limit`` distinct texts of each group whose hashes are lowest."""
-    hashed = rows.select(by, "text", F.xxhash64("text").alias("hash"))
-    drawn = checkpoint(top_rows(hashed.select(by, "hash").distinct(), [by], ["hash"], limit).drop("position"))
-    return lookup_join(hashed, drawn, [by, "hash"], "left_semi").select(by, "text").distinct()
+    return lookup_join(documents.select("doc_id", "text"), known, ["doc_id"]).select("text", "label")
+
+
+def sample_by_text(rows: DataFrame, by: str, n_texts: int, n_bytes: int) -> DataFrame:
+    """From each group, one row for each of the distinct texts with the lowest hashes, within both bounds."""
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.groupBy(by, "hash").agg(F.max(F.octet_length("text")).alias("size")).where(F.col("size") <= n_bytes)
+    # Very long texts are taken last, so that one of them cannot crowd out the rest.
+    in_turn = Window.partitionBy(by).orderBy(F.col("size") > n_bytes // 16, "hash")
+    drawn = top_rows(sizes, [by], ["hash"], n_texts).withColumn("used", F.sum("size").over(in_turn))
+    drawn = checkpoint(drawn.where(F.col("used") <= n_bytes).select(by, "hash"))
+    return lookup_join(hashed, drawn, [by, "hash"], "left_semi").dropDuplicates([by, "hash"]).drop("hash")
 
 
 def chosen_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
