@@ -76,7 +76,7 @@ class SaltedRows:
         if self.salts is None:
             return self.rows.join(lookup.hint("merge"), self.on, how)
         repeated = lookup.withColumn(self.on[-1], F.explode(self.salts))
-        return self.rows.join(repeated.hint("merge"), self.on, how).drop(_SALT)
+        return self.rows.join(repeated.hint("merge"), self.on, how).drop(self.on[-1])
 
     @contextmanager
     def pinned(self) -> Iterator["SaltedRows"]:
