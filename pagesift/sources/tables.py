@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pagesift.operators.joins import quoted
 from pagesift.sources.filesystem import MARK_COMPLETE, Location, escape_glob, replacing
 
 SCHEMAS = {
@@ -80,7 +81,7 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
 def write_table(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """As ``write_parquet``, and return the stored rows."""
     write_parquet(rows, folder, partition_by)
-    return read_parquet(rows.sparkSession, rows.schema, folder).select(*rows.columns)
+    return read_parquet(rows.sparkSession, rows.schema, folder).select(*map(quoted, rows.columns))
 
 
 def _leaves_cores_idle(table: Location, cores: int) -> bool:
