@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagesift.llm.decontamination import decontaminate
 from pagesift.llm.language_id import keep_languages, train_languages
 from pagesift.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_manifest, read_corpus_table
-from pagesift.llm.rows import stored
 from pagesift.llm.simhash import drop_near_duplicates
 from pagesift.llm.toxicity import drop_toxic, train_on_labels
+from pagesift.workspace import stored
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -79,6 +79,7 @@ class RecurrentModel:
             into[2 * units :] = renewed * (1 - candidate * candidate)
             into_recalled = into[2 * units :] * reset
             into[units : 2 * units] = into_recalled * recalled * (1 - reset)
+            into[: 2 * units] *= 2
             into_state = np.concatenate([into[: 2 * units], into_recalled])
             slopes.from_state += into_state @ before.T
             carried = (flow * keep + layers.from_state.T @ into_state) * (inputs[step] != END)

@@ -87,7 +87,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_languages(
     documents: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, *, min_score: float = 0.1
 ) -> DataFrame:
-    """The rows in one of ``languages``, by default any that was learned, that score at least ``min_score``."""
+    """The rows in one of ``languages``, by default any that was learned, that score at least ``min_score``.
+
+    A model that has learned no language has no grounds to reject any text that has a letter.
+    """
+    if not model.references and languages is None:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
     wanted = [reference.lang for reference in model.references] if languages is None else list(languages)
     guess = _guess(documents, model)
     return documents.where(guess["lang_pred"].isin(wanted) & (guess["score"] >= min_score))

@@ -28,7 +28,7 @@ from pagesift.llm.batches import (
     whole_text,
 )
 from pagesift.llm.gru import Learner, RecurrentModel
-from pagesift.llm.rows import stored
+from pagesift.workspace import stored
 
 _PSEUDOCOUNT = 0.5
 _CLOSED_CLASSES = _OPEN_CLASSES = 32
@@ -74,11 +74,15 @@ class Network:
     weights: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.StructArray:
-        """All that can be known of each text without the counts of its ``rare`` words."""
+        """All that can be known of each text without the counts of its ``rare`` words.
+
+        Smoothed counts are taken in units of an unseen word's, which therefore adds nothing to a sum of logarithms.
+        """
         distinct, tokens, bounds = _tokenize(texts)
         symbols, counts = self.lexicon.look_up(distinct)
-        log_count = np.log10(counts + _PSEUDOCOUNT, out=np.zeros(len(counts)), where=counts >= 0)
-        in_class = np.where(symbols < self.lexicon.n_closed, 0, log_count - np.log10(self.lexicon.frequencies[symbols]))
+        log_count = np.log10(1 + np.maximum(counts, 0) / _PSEUDOCOUNT)
+        log_class = np.log10(self.lexicon.frequencies / _PSEUDOCOUNT)[symbols]
+        in_class = np.where(symbols < self.lexicon.n_closed, 0, log_count - log_class)
         of_symbols = self.shape.log_likelihoods(self.weights, symbols[tokens], bounds) / np.log(10)
         rare = np.flatnonzero((counts < 0)[tokens])
         return structs_of(
@@ -133,11 +137,11 @@ def score_texts(documents: DataFrame, model: TextModel) -> DataFrame:
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "text-scores")
 
     # Frequent words are not in this join. Both sides are plain scans, so Spark splits any other hot word's partition.
-    rare = rows.select("row", F.explode("rare").alias("word")).join(model.counts.hint("shuffle_hash"), "word", "left")
+    rare = rows.select("row", F.explode("rare").alias("word")).join(model.counts.hint("shuffle_hash"), "word")
     of_rare = rare.groupBy("row").agg(
-        F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + _PSEUDOCOUNT)).alias("rare_logs")
+        F.count("*").alias("rare_known"), F.sum(F.log10(1 + F.col("count") / _PSEUDOCOUNT)).alias("rare_logs")
     )
-    log_total = float(np.log10(lexicon.n_tokens + _PSEUDOCOUNT * (lexicon.n_words + 1)))
+    log_total = float(np.log10(lexicon.n_tokens / _PSEUDOCOUNT + lexicon.n_words + 1))
     return rows.join(of_rare, "row", "left").select(
         "doc_id",
         "n_tokens",

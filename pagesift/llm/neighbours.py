@@ -228,7 +228,8 @@ def _best(queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, scores: np.nd
     scores[query_ids[:, None] == ids] = -np.inf
     place = max(len(ids) - k, 0)
     error = 4 * asked.shape[1] * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(vectors).max()
-    query, entry = np.nonzero(scores > (np.partition(scores, place, axis=1)[:, place] - error)[:, None])
+    cut = np.maximum(np.partition(scores, place, axis=1)[:, place] - error, np.finfo(float).min)
+    query, entry = np.nonzero(scores >= cut[:, None])
     exact = sum(one[query] * other[entry] for one, other in zip(asked.T, vectors.T))
     best = np.lexsort((ids[entry], -exact, query))[np.arange(len(query)) - np.searchsorted(query, query) < k]
     return pa.record_batch({"query_id": query_ids[query[best]], "vec_id": ids[entry[best]], "score": exact[best]})

@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import lookup_join, unused_name
+from pagesift.operators.joins import SaltedRows, fits_broadcast, lookup_join, split_by_keys, unused_name
 from pagesift.operators.ordering import top_rows
-from pagesift.sources.tables import write_table
-from pagesift.workspace import checkpoint, scratch_folder
+from pagesift.workspace import checkpoint
 
 
 def row_key() -> Column:
@@ -19,11 +18,6 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """As ``checkpoint``, but compressed and by column, for rows that are wide or read in parts."""
-    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
-
-
 def with_label(documents: DataFrame, labels: DataFrame, name: str) -> DataFrame:
     """``(text, label)`` from a 0/1 column of ``labels``. Null labels are ignored, and 1 wins over 0."""
     known = labels.dropna(subset=["doc_id", name]).groupBy("doc_id").agg(F.max(F.col(name) > 0).alias("label"))
@@ -44,8 +38,8 @@ def sample_by_text(rows: DataFrame, by: str, n_texts: int, n_bytes: int) -> Data
 def chosen_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """One row of ``documents`` for each key chosen in ``verdicts``: ``(row_key, copies, chosen)``, one per key.
 
-    The texts are joined to the shorter list, of keys that stay or of keys that go. They are shuffled only
-    if even that is too large to broadcast.
+    The texts are joined to the shorter list, of keys that stay or of keys that go. If even that is too large
+    to broadcast, only the texts that pass a Bloom filter of it are shuffled.
     """
     key, verdicts = unused_name(documents, "row_key"), checkpoint(verdicts)
     keyed = documents.withColumn(key, row_key())
@@ -53,7 +47,12 @@ def chosen_rows(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     n_keys, n_single, n_repeated = verdicts.agg(F.count("*"), F.count_if(single), F.count_if(repeated)).first()
 
     def joined(condition: Column, how: str) -> DataFrame:
-        return lookup_join(keyed, verdicts.where(condition).select(F.col("row_key").alias(key)), [key], how)
+        keys = verdicts.where(condition).select(F.col("row_key").alias(key))
+        if fits_broadcast(keys):
+            return keyed.join(F.broadcast(keys), key, how)
+        maybe_listed, unlisted = split_by_keys(keyed, keys)
+        settled = SaltedRows.of(maybe_listed, [key]).join(keys, how)
+        return settled.unionByName(unlisted) if how == "left_anti" else settled
 
     rows = joined(single, "left_semi") if 2 * n_single <= n_keys else joined(~single, "left_anti")
     if n_repeated:

@@ -33,6 +33,8 @@ class ToxicityModel:
         evidence = np.concatenate([_evidence(chains, self.field.marginals(chains)[0]) for chains, _ in examples])
         weights = np.where(toxic, toxic_share / max(toxic.sum(), 1), (1 - toxic_share) / max((~toxic).sum(), 1))
         self.curve = _fit_logistic(evidence, toxic, weights * len(toxic))
+        # However common toxic examples were, a text without evidence is not likelier toxic than clean.
+        self.curve[0] = min(self.curve[0], 0)
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens(texts)
