@@ -1,6 +1,7 @@
 """A linear-chain conditional random field with two tags: inside a span, and outside."""
 
 from collections.abc import Sequence
+from copy import copy
 from itertools import cycle, islice
 
 import numpy as np
@@ -29,6 +30,13 @@ class Chains:
         self.features = buckets(mix(np.stack(parts) + kinds), FEATURE_BITS).astype(np.int32)
         self.word, self.bounds, self.follows = word.astype(np.int32), tokens.bounds, np.diff(tokens.text) == 0
 
+    def only(self, kept: np.ndarray) -> "Chains":
+        """The tokens that are marked as kept. Each one that is left out breaks the chain."""
+        part, places = copy(self), np.flatnonzero(kept)
+        part.word, part.bounds = self.word[places], np.searchsorted(places, self.bounds)
+        part.follows = self.follows[places[:-1]] & (np.diff(places) == 1)
+        return part
+
 
 class SpanField:
     """A tagging scores the feature weights of each tagged token, plus ``cohesion`` for each adjacent tagged pair."""

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import lists_of, per_text, slices, structs_of, sums_between, whole_text
+from pagesift.llm.batches import lists_of, per_text, slices, structs_of, whole_text
 from pagesift.llm.crf import FEATURE_BITS, Chains, SpanField
 from pagesift.llm.rows import sample_by_text, with_label
 from pagesift.llm.tokens import Tokens, mix
@@ -21,16 +21,17 @@ THRESHOLD = 0.7
 _SAMPLE_TEXTS, _SAMPLE_BYTES = 4000, 12 * 2**20
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
 _LEAST_LIFT = 5
+_FAINT, _MOST_REPEATS = 0.2, 5
 _RIDGE, _NEWTON_STEPS = 0.1, 30
 
 
 class ToxicityModel:
     """The field, and a logistic curve that turns a text's marginals into its probability of being toxic."""
 
-    def __init__(self, examples: list[tuple[Chains, np.ndarray]], toxic: np.ndarray, toxic_share: float):
+    def __init__(self, field: SpanField, texts: list[Chains], toxic: np.ndarray, toxic_share: float):
         """``toxic_share`` is the share of toxic texts before sampling, to which the scores are calibrated."""
-        self.field = SpanField.fit(examples)
-        evidence = np.concatenate([_evidence(chains, self.field.marginals(chains)[0]) for chains, _ in examples])
+        self.field = field
+        evidence = np.concatenate([_evidence(chains, field.marginals(chains)[0]) for chains in texts])
         weights = np.where(toxic, toxic_share / max(toxic.sum(), 1), (1 - toxic_share) / max((~toxic).sum(), 1))
         self.curve = _fit_logistic(evidence, toxic, weights * len(toxic))
         # However common toxic examples were, a text without evidence is not likelier toxic than clean.
@@ -59,7 +60,7 @@ def train_on_spans(
         spans = sample["spans"][part]
         start, end = (spans.flatten().field(name).fill_null(0).to_numpy() for name in ("start", "end"))
         tagged.append((Chains(tokens), tokens.touched_by(spans.value_parent_indices().to_numpy(), start, end)))
-    return ToxicityModel(tagged, toxic, toxic_share)
+    return ToxicityModel(SpanField.fit(tagged), [chains for chains, _ in tagged], toxic, toxic_share)
 
 
 def train_on_labels(
@@ -73,17 +74,19 @@ def train_on_labels(
     """
     labelled = with_label(documents, labels, "toxic").select(whole_text(), "label")
     sample, toxic, toxic_share = _sample(labelled, sample_texts, sample_bytes)
-    parts, contexts = [], []
+    texts, classes, contexts = [], [], []
     for part, tokens in _tokenized(sample):
-        words, in_toxic = tokens.hashes(), toxic[part][tokens.text]
-        parts.append((Chains(tokens), in_toxic))
-        contexts.append(mix(mix(np.roll(words, 1) + in_toxic) + words) + np.roll(words, -1))
+        words = tokens.hashes()
+        texts.append(Chains(tokens))
+        classes.append(toxic[part][tokens.text])
+        contexts.append(mix(mix(np.roll(words, 1) + classes[-1]) + words) + np.roll(words, -1))
+    novel = [(chains.only(new), in_toxic[new]) for chains, in_toxic, new in zip(texts, classes, _firsts(contexts))]
     counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
-    for (chains, in_toxic), new in zip(parts, _first_sightings(contexts)):
-        np.add.at(counts.ravel(), chains.features[:, chains.word[new]] + (in_toxic[new] << FEATURE_BITS), np.int32(1))
+    for chains, in_toxic in novel:
+        np.add.at(counts.ravel(), (chains.features[:, chains.word] + (in_toxic << FEATURE_BITS)).ravel(), np.int32(1))
     cues = _cues(*counts)
-    tagged = [(chains, in_toxic & cues[chains.features].any(axis=0)[chains.word]) for chains, in_toxic in parts]
-    return ToxicityModel(tagged, toxic, toxic_share)
+    tagged = [(chains, in_toxic & cues[chains.features].any(axis=0)[chains.word]) for chains, in_toxic in novel]
+    return ToxicityModel(SpanField.fit(tagged), texts, toxic, toxic_share)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -117,7 +120,8 @@ def _tokenized(sample: pa.RecordBatch) -> Iterator[tuple[slice, Tokens]]:
     return ((part, Tokens(sample["text"][part])) for part in slices(sample["text"]))
 
 
-def _first_sightings(parts: list[np.ndarray]) -> list[np.ndarray]:
+def _firsts(parts: list[np.ndarray]) -> list[np.ndarray]:
+    """Whether each value is the first of its kind in all the parts."""
     new = ~pd.Index(np.concatenate(parts)).duplicated()
     return np.split(new, np.cumsum([len(part) for part in parts])[:-1])
 
@@ -138,17 +142,19 @@ def _cues(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
 
 
 def _evidence(chains: Chains, marginals: np.ndarray) -> np.ndarray:
-    """Per text: a constant, the expected toxic tokens and distinct toxic words, and the strongest token.
+    """Per text: a constant, the expected toxic tokens and words, the certainty of those words, and the strongest.
 
-    The last column lets the curve discount a stray word in a long text.
+    Faint marginals are left out, as any long text would add them up to a verdict. A word's repeats count less
+    and less. The last column lets the curve discount a stray word in a long text.
     """
-    sizes = np.diff(chains.bounds)
-    suspect = np.flatnonzero(marginals > 1e-3)
+    sizes, suspect = np.diff(chains.bounds), np.flatnonzero(marginals > _FAINT)
     text = np.searchsorted(chains.bounds, suspect, "right") - 1
-    by_word = pd.Series(marginals[suspect]).groupby([text, chains.word[suspect]]).max().groupby(level=0)
-    distinct, peak = (total.reindex(range(len(sizes)), fill_value=0.0) for total in (by_word.sum(), by_word.max()))
-    expected = sums_between(marginals, chains.bounds)
-    return np.column_stack([np.ones(len(sizes)), np.log1p(expected), np.log1p(distinct), peak, peak * np.log1p(sizes)])
+    words = pd.Series(marginals[suspect]).groupby([text, chains.word[suspect]]).agg(["max", "sum"])
+    text, peak = words.index.get_level_values(0).to_numpy(), np.zeros(len(sizes))
+    np.maximum.at(peak, text, words["max"].to_numpy())
+    amounts = np.log1p(words["sum"].clip(upper=_MOST_REPEATS)), words["max"], -np.log(1.01 - words["max"])
+    totals = [np.log1p(np.bincount(text, amount, len(sizes))) for amount in amounts]
+    return np.column_stack([np.ones(len(sizes)), *totals, peak, peak * np.log1p(sizes)])
 
 
 def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
