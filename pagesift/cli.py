@@ -4,14 +4,15 @@ import argparse
 import inspect
 import sys
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.jobs.ingest import compact_pages, ingest_lines
-from pagesift.jobs.search import search_directory
+from pagesift.jobs.search import rank_hits, search_directory
 from pagesift.jobs.word_count import count_directory
 from pagesift.operators.file_health import check_files
 from pagesift.operators.search import report_lines
@@ -38,8 +39,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _search(spark: SparkSession, **options) -> None:
-    results = search_directory(spark, **options)
+def _list_results(job: Callable[..., DataFrame], spark: SparkSession, **options) -> None:
+    results = job(spark, **options)
     if not options["report_folder"]:
         for row in report_lines(results).toLocalIterator():
             print(row.line)
@@ -74,10 +75,14 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    search = add("search", _search, "rank a crawl's links for a keyword", "input_folder", "output_folder", "keyword")
+    searching, ranking = partial(_list_results, search_directory), partial(_list_results, rank_hits)
+    search = add("search", searching, "rank a crawl's links for a keyword", "input_folder", "output_folder", "keyword")
     search.add_argument("--delimiter", help="text that ends a record, in place of line ends")
     search.add_argument("--max-line-bytes", type=int, help="skip records of this many bytes or more")
-    search.add_argument("--report-folder", help="write the listing here, in parallel, instead of printing it")
+    search.add_argument("--full-paths", action="store_true", help="save fully qualified paths, not relative ones")
+    rank = add("rank", ranking, "rank the links of a search's saved hits", "input_folder", "hits", "keyword")
+    for listing in (search, rank):
+        listing.add_argument("--report-folder", help="write the listing here, in parallel, instead of printing it")
     add("count", count_directory, "save every word's frequency", "input_folder", "output_folder")
     add("ingest", ingest_lines, "load files into a table of numbered lines", "input_folder", "table_folder")
     add("compact", compact_pages, "pack files into a table of pages", "input_folder", "table_folder")

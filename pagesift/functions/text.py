@@ -53,7 +53,7 @@ def split_lines(content: Text, *, keep_ends: bool = False) -> Column:
 def split_records(data: Text, delimiter: str | None = None, max_bytes: int | None = None) -> Column:
     """The records in a file's bytes, decoded, less those of ``max_bytes`` or more with their terminator."""
     if delimiter is None and max_bytes is None:
-        return split_lines(_decode(as_column(data)))
+        return split_lines(decode(data))
     # Sizes are of the undecoded bytes, so the text is split as Latin-1, which has one character per byte.
     raw = F.regexp_replace(F.decode(data, _LATIN_1), r"\A" + BOM.encode().decode(_LATIN_1), "")
     terminator = _quote(delimiter.encode().decode(_LATIN_1)) if delimiter else r"\r\n?|\n"
@@ -63,7 +63,7 @@ def split_records(data: Text, delimiter: str | None = None, max_bytes: int | Non
         whole = F.regexp_extract_all(raw, record, 0)
         short = F.zip_with(bodies, whole, lambda body, ended: F.when(F.length(ended) < max_bytes, body))
         bodies = F.array_compact(short)
-    return F.transform(bodies, lambda body: _decode(F.encode(body, _LATIN_1)))
+    return F.transform(bodies, lambda body: decode(F.encode(body, _LATIN_1)))
 
 
 def line_sizes(content: Text) -> Column:
@@ -159,8 +159,9 @@ def digest(text: Text) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def _decode(data: Column) -> Column:
-    return F.make_valid_utf8(data.cast("string"))
+def decode(data: Text) -> Column:
+    """Bytes as text, with U+FFFD for what is not UTF-8."""
+    return F.make_valid_utf8(as_column(data).cast("string"))
 
 
 def _fits_in_line(keyword: str | None) -> bool:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from pagesift.functions.pairs import HITS_SEPARATOR
 from pagesift.operators.ordering import with_rank
 from pagesift.operators.saved_runs import failed_runs, parse_hits, rank_runs, resolve_hits
-from pagesift.operators.search import file_hits, file_links, report_lines, winners, with_links, with_score
+from pagesift.operators.search import block_hits, file_hits, line_hits, report_lines, winners, with_score
 from pagesift.operators.standing import search_all
+from pagesift.session import shuffle_partitions
 from pagesift.sources.filesystem import require_separate
-from pagesift.sources.saved_text import require_well_formed, write_lines, write_pairs
+from pagesift.sources.saved_text import read_pairs, require_well_formed, write_lines, write_pairs
 from pagesift.sources.tables import write_table
-from pagesift.sources.text_files import read_lines, tuned_for_crawl
+from pagesift.sources.text_files import CrawlFiles
 from pagesift.workspace import checkpoint
 
 
@@ -24,25 +25,54 @@ def search_directory(
     delimiter: str | None = None,
     max_line_bytes: int | None = None,
     report_folder: str | None = None,
+    full_paths: bool = False,
 ) -> DataFrame:
     """Search a crawl directory, save each file's hits, and return the winning file of each link.
 
     The output folder, which may not overlap the input, is replaced by ``path:::///hits`` lines in path
     order. ``delimiter`` and ``max_line_bytes`` decide which records are searched; a file's link is its
-    first line regardless. With a ``report_folder``, the ranked listing is written there.
+    first line regardless. With a ``report_folder``, the ranked listing is written there. With
+    ``full_paths``, paths are fully qualified, so that the hits of several inputs can be told apart.
 
-    Returns ``(link, path, score, n_records, n_lines)``, where ``n_records`` counts the searched records.
+    Returns ``(link, path, score, n_records, n_skipped)``, with the numbers of searched and of skipped records.
     """
     require_separate(spark, input_folder, output_folder, *([report_folder] if report_folder else []))
-    hits = file_hits(read_lines(spark, input_folder, delimiter=delimiter, max_line_bytes=max_line_bytes), keyword)
-    if delimiter is None and max_line_bytes is None:
-        files = hits.withColumn("n_lines", F.col("n_records"))
-    else:
-        files = with_links(hits.drop("link"), file_links(read_lines(spark, input_folder)))
-    with tuned_for_crawl(spark, input_folder):
-        files = checkpoint(files)
+    crawl = CrawlFiles(spark, input_folder, full_paths=full_paths)
+    files = checkpoint(search_files(crawl, keyword, delimiter, max_line_bytes))
     write_pairs(files.select("path", "hits"), output_folder, HITS_SEPARATOR)
-    results = winners(with_score(files, keyword).select("link", "path", "score", "n_records", "n_lines"))
+    results = winners(with_score(files, keyword).select("link", "path", "score", "n_records", "n_skipped"))
+    if report_folder:
+        write_report(results, report_folder)
+    return results
+
+
+def search_files(
+    crawl: CrawlFiles, keyword: str | None, delimiter: str | None = None, max_line_bytes: int | None = None
+) -> DataFrame:
+    """``(path, link, hits, n_records, n_skipped)`` of each file with hits.
+
+    The crawl is read once. Only a file of several blocks that has hits is opened again, for its first line.
+    """
+    blocks, split = crawl.load(delimiter, max_line_bytes)
+    counted = block_hits(blocks, keyword, delimiter, max_line_bytes)
+    files = file_hits(counted if split is None else counted.union(line_hits(split, keyword)))
+    return files.withColumn("link", F.coalesce("link", crawl.link_at(F.expr("if(link IS NULL, path, NULL)"))))
+
+
+def rank_hits(
+    spark: SparkSession, input_folder: str, hits: str, keyword: str | None, *, report_folder: str | None = None
+) -> DataFrame:
+    """``(link, path, score)`` from the saved ``hits`` of a search: its output folder, or one file of it.
+
+    Only the files that the hits name are opened, and only as far as their first lines. A malformed line, or a
+    file that is gone or has become empty, fails the job.
+    """
+    for source in (input_folder, hits) if report_folder else ():
+        require_separate(spark, source, report_folder)
+    # Opening a file costs far more than its line of hits suggests, so the lines are dealt out.
+    saved = read_pairs(spark, hits, HITS_SEPARATOR, "path", "hits").repartition(shuffle_partitions(spark), "path")
+    link = F.coalesce(CrawlFiles(spark, input_folder).link_at(F.col("path")), F.expr("raise_error('no link: ' || path)"))
+    results = winners(checkpoint(with_score(saved, keyword).select(link.alias("link"), "path", "score")))
     if report_folder:
         write_report(results, report_folder)
     return results

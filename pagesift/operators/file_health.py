@@ -1,10 +1,7 @@
 """Find the files of a crawl that would fail a job or give no usable link."""
 
-import bz2
 import codecs
 import io
-import zlib
-from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -12,10 +9,10 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.paths import NO_CODEC, codec_of, is_hidden
 from pagesift.functions.text import BOM, has_bom, has_lines, strip_bom
+from pagesift.sources.blocks import DAMAGE, unpacked
 
 # Enough of a file's start to hold a byte-order mark and the longest scheme of a link.
 _HEAD_BYTES = len(f"{BOM}https://".encode())
-_CHUNK_BYTES = 2**16
 
 
 def check_files(files: DataFrame) -> DataFrame:
@@ -48,35 +45,17 @@ def _inspect_archive(codec: Column, content: Column) -> Column:
 
     Archives are read a chunk at a time, so one that expands a thousandfold takes no more memory.
     """
-    decompressors = {
-        "gzip": lambda: zlib.decompressobj(16 + zlib.MAX_WBITS),
-        "deflate": lambda: zlib.decompressobj(),
-        "bzip2": lambda: bz2.BZ2Decompressor(),
-    }
-
-    def chunks(codec: str, packed: bytes) -> Iterator[bytes]:
-        source, member, pending = io.BytesIO(packed), decompressors[codec](), b""
-        while True:
-            yield (chunk := member.decompress(pending, _CHUNK_BYTES))
-            if member.eof:
-                member, pending = decompressors[codec](), member.unused_data or source.read(_CHUNK_BYTES)
-                if not pending:
-                    return
-            elif chunk:
-                pending = getattr(member, "unconsumed_tail", b"")
-            elif not (pending := source.read(_CHUNK_BYTES)):
-                raise EOFError
 
     def inspect(codec: str, packed: bytes | None) -> tuple[int | None, bytes | None, bool | None]:
         if packed is None:
             return None, None, None
         n_bytes, n_valid, head, decoder = 0, 0, b"", codecs.getincrementaldecoder("utf-8")("ignore")
         try:
-            for chunk in chunks(codec, packed):
+            for chunk in unpacked(io.BytesIO(packed), codec):
                 n_bytes += len(chunk)
                 n_valid += len(decoder.decode(chunk).encode())
                 head += chunk[: _HEAD_BYTES - len(head)]
-        except (EOFError, OSError, zlib.error):
+        except DAMAGE:
             return None, None, None
         return n_bytes, head, n_valid == n_bytes
 

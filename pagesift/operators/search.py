@@ -4,8 +4,8 @@ A page's *hits* are its lines that contain the keyword. Its *score* is its hits,
 keyword contains the page's path. Several stored pages can share a link; of those with hits, the one
 with the greatest path *wins* and alone gives the link its score.
 
-Input comes in three shapes: whole pages ``(path, content)``, records read from files
-``(path, pos, line)``, and a feed ``(path, line_no, line)`` whose rows may repeat or be null.
+Input comes in three shapes: whole pages ``(path, content)``, blocks of files
+``(path, whole, content)``, and a feed ``(path, line_no, line)`` whose rows may repeat or be null.
 """
 
 from collections.abc import Sequence
@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.functions.pairs import REPORT_SEPARATOR, format_pair
-from pagesift.functions.text import count_hits, first_line, has_match, literal, split_lines
+from pagesift.functions.text import count_hits, decode, first_line, has_match, literal, split_lines, split_records
 from pagesift.operators.ordering import last_row, with_position
 
 # What a page gains when the keyword contains its path, and the label of a report's closing line.
 PATH_BONUS = 5
 REPORT_FOOTER = "Match link count: "
+_FILE_COUNTS = ("hits", "n_records", "n_skipped")
 
 
 def page_lines(pages: DataFrame) -> DataFrame:
@@ -43,15 +44,33 @@ def hits_per_path(lines: DataFrame, keyword: str | None) -> DataFrame:
     return matching_lines(lines, keyword).groupBy("path").agg(F.count("*").alias("hits"))
 
 
-def file_hits(records: DataFrame, keyword: str | None) -> DataFrame:
-    """``(path, hits, n_records, link)`` of each file with hits, in one pass over its records."""
-    hits = F.count_if(F.contains("line", literal(keyword))).alias("hits")
-    return records.groupBy("path").agg(hits, F.count("*").alias("n_records"), _first_record()).where("hits > 0")
+def block_hits(
+    blocks: DataFrame, keyword: str | None, delimiter: str | None = None, max_bytes: int | None = None
+) -> DataFrame:
+    """``(path, link, hits, n_records, n_skipped)``, counted inside each block of a file's bytes.
 
+    Only a file that is ``whole`` in one block gets its link here, and such a file is dropped if it has no hits.
+    """
+    text = blocks.withColumn("text", decode("content")).where(~F.col("whole") | F.contains("text", literal(keyword)))
+    if delimiter is None and max_bytes is None:
+        counts = count_hits("text", keyword), count_hits("text", ""), F.lit(0)
+    else:
+        text = text.withColumn("records", split_records("content", delimiter, max_bytes))
+        matching = F.filter("records", lambda record: F.contains(record, literal(keyword)))
+        n_skipped = F.size(split_records("content", delimiter)) - F.size("records") if max_bytes else F.lit(0)
+        counts = F.size(matching), F.size("records"), n_skipped
+    return text.select("path", F.when(F.col("whole"), first_line("text")), *counts).toDF("path", "link", *_FILE_COUNTS)
+
+
+def line_hits(lines: DataFrame, keyword: str | None) -> DataFrame:
+    """As ``block_hits``, for single lines."""
+    hits = F.when(F.contains("line", literal(keyword)), 1).otherwise(0)
+    return lines.select("path", literal(None), hits, F.lit(1), F.lit(0)).toDF("path", "link", *_FILE_COUNTS)
 
-def file_links(lines: DataFrame) -> DataFrame:
-    """``(path, link, n_lines)`` of each file with lines."""
-    return lines.groupBy("path").agg(_first_record(), F.count("*").alias("n_lines"))
+
+def file_hits(counted: DataFrame) -> DataFrame:
+    """Add up the rows of ``block_hits`` and ``line_hits`` for each file with hits. No text is sorted or shuffled."""
+    return counted.groupBy("path", "link").agg(*(F.sum(name).alias(name) for name in _FILE_COUNTS)).where("hits > 0")
 
 
 def feed_links(feed: DataFrame) -> DataFrame:
@@ -132,7 +151,3 @@ def report_lines(results: DataFrame) -> DataFrame:
     listed = with_position(results.select("link", "score").union(footer), [F.isnull("link"), *best_first()])
     link_count = F.concat_ws("", F.lit(REPORT_FOOTER), F.col("position") - 1)
     return listed.select("position", F.when(F.isnull("link"), link_count).otherwise(result_line()).alias("line"))
-
-
-def _first_record() -> Column:
-    return F.min_by("line", "pos").alias("link")

@@ -31,7 +31,7 @@ def delimited_search_job(
 ) -> DataFrame:
     """Search the files with scores that count matching paragraphs instead of lines."""
     crawl, hits = restore_crawl(spark, tables_dir), scratch_folder(spark, "hits")
-    return search_directory(spark, crawl, hits, keyword, delimiter=delimiter).drop("n_lines")
+    return search_directory(spark, crawl, hits, keyword, delimiter=delimiter).drop("n_skipped")
 
 
 def line_limit_search_job(
@@ -39,8 +39,7 @@ def line_limit_search_job(
 ) -> DataFrame:
     """Search the files but skip long lines, such as minified pages and embedded data."""
     crawl, hits = restore_crawl(spark, tables_dir), scratch_folder(spark, "hits")
-    results = search_directory(spark, crawl, hits, keyword, max_line_bytes=max_line_bytes)
-    return results.selectExpr("link", "path", "score", "n_lines - n_records AS n_skipped")
+    return search_directory(spark, crawl, hits, keyword, max_line_bytes=max_line_bytes).drop("n_records")
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.paths import codec_of, depth_of
-from pagesift.operators.search import file_links
+from pagesift.jobs.search import search_files
 from pagesift.plans.directory import restore_crawl
-from pagesift.sources.text_files import read_lines
+from pagesift.sources.text_files import CrawlFiles, read_lines
 
 
 def scan_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,4 +42,5 @@ def scan_max_line_length(spark: SparkSession, tables_dir: str, max_line_bytes: i
 
 def scan_strip_bom(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every file's link, which is its first line without any byte-order mark, and its number of lines."""
-    return file_links(read_lines(spark, restore_crawl(spark, tables_dir)))
+    files = search_files(CrawlFiles(spark, restore_crawl(spark, tables_dir)), "")
+    return files.selectExpr("path", "link", "n_records AS n_lines")

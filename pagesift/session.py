@@ -1,10 +1,11 @@
 """Session defaults and the settings that tune the library."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -30,7 +31,9 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pagesift.broadcastBytes", 64 * 2**20)
 AUTOMATON_BYTES = Limit("spark.pagesift.automatonBytes", 256 * 2**20)
 HOT_KEY_ROWS = Limit("spark.pagesift.hotKeyRows", 200_000)
-SMALL_FILE_BYTES = Limit("spark.pagesift.smallFileBytes", 4 * 2**20)
+SMALL_FILE_BYTES = Limit("spark.pagesift.smallFileBytes", 64 * 2**20)
+BLOCK_BYTES = Limit("spark.pagesift.blockBytes", 4 * 2**20)
+BUCKET_BYTES = Limit("spark.pagesift.bucketBytes", 64 * 2**20)
 SLICE_ROWS = Limit("spark.pagesift.sliceRows", 2**16)
 
 
@@ -41,13 +44,32 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which therefore affect no one else's queries."""
+    side = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if side.conf.get(name, None) != value and (side.conf.isModifiable(name) or name.startswith("spark.pagesift.")):
+            side.conf.set(name, str(value))
+    return side
+
+
+def moved_to(session: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under another session's settings."""
+    view = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        session.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a ``with`` block."""

@@ -1,5 +1,6 @@
 """Paths on the file system that Spark itself uses for them. Nothing here deletes anything."""
 
+import logging
 import os
 import re
 import uuid
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 # A writer option that leaves a _SUCCESS file, which a cluster may have turned off.
 MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, resolved against the session's default file system."""
@@ -46,13 +49,18 @@ class Location:
         return self._filesystem.isFile(self._path)
 
     def size(self) -> int:
-        return self._filesystem.getFileStatus(self._path).getLen()
+        """The bytes of the file, or of all files in the folder."""
+        return self._filesystem.getContentSummary(self._path).getLength()
 
     def names_descending(self, prefix: str) -> Iterator[str]:
         """The names in this folder that start with ``prefix``, fetched from the JVM only as they are needed."""
         found = self._filesystem.globStatus(self._hadoop_path(escape_glob(f"{self.name}/{prefix}") + "*"))
         return (status.getPath().getName() for status in reversed(found or ()))
 
+    def matches(self, spark: SparkSession) -> list["Location"]:
+        """The files and folders that this name matches as a pattern."""
+        return [Location(spark, found.getPath().toString()) for found in self._filesystem.globStatus(self._path) or ()]
+
     def rename(self, name: str) -> None:
         if not self._filesystem.rename(self._path, self._hadoop_path(name)):
             raise OSError(f"cannot rename {self.name} to {name}")
@@ -97,6 +105,7 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
 
     An old output stays in place until the new one is complete. It is then kept beside it, hidden from
     readers as ``.<name>.replaced-<id>``, so a failed run or a mistyped output path never costs any data.
+    If the new output cannot take its place, the old one is put back. A warning names each copy that is left.
     """
     target = Location(spark, folder)
     if not target.exists():
@@ -104,6 +113,13 @@ def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
         return
     parent, name = target.name.rsplit("/", 1)
     unfinished, replaced = (f"{parent}/.{name}.{state}-{uuid.uuid4().hex[:12]}" for state in ("unfinished", "replaced"))
-    yield unfinished
-    target.rename(replaced)
-    Location(spark, unfinished).rename(target.name)
+    try:
+        yield unfinished
+        target.rename(replaced)
+        Location(spark, unfinished).rename(target.name)
+    finally:
+        if not target.exists() and Location(spark, replaced).exists():
+            Location(spark, replaced).rename(target.name)
+        for leftover in (unfinished, replaced):
+            if Location(spark, leftover).exists():
+                _log.warning("%s is no longer used and can be removed", leftover)

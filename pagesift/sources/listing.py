@@ -1,0 +1,49 @@
+"""A table of the files in a tree, made on the executors.
+
+Spark's own listing is held in one process's memory, and silently leaves out empty files and some names.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pagesift.session import SLICE_ROWS
+from pagesift.workspace import checkpoint
+
+_ENTRY = "name string, size long, modified_at timestamp, is_folder boolean"
+
+
+def list_files(spark: SparkSession, filesystem: FileSystem, roots: Sequence[str], *, hidden: bool) -> DataFrame:
+    """``(name, size, modified_at)`` of the files at or under ``roots``; with ``hidden``, also ``_*`` and ``.*``.
+
+    A task walks down from its folders until it has seen a slice's worth of entries. The folders that it has
+    not opened by then are dealt out again, so a small tree takes one job and a large one uses the cluster.
+    """
+    allowance = SLICE_ROWS.of(spark)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in (name for batch in batches for name in batch["name"].to_pylist()):
+            waiting, kept, seen = [filesystem.get_file_info(name)], [], 0
+            while waiting:
+                entry = waiting.pop()
+                if entry.is_file or seen >= allowance:
+                    kept.append((entry.path, entry.size or 0, entry.mtime, not entry.is_file))
+                elif entry.type != FileType.Unknown:
+                    inside = filesystem.get_file_info(FileSelector(entry.path))
+                    waiting += [child for child in inside if hidden or not child.base_name.startswith(("_", "."))]
+                    seen += len(inside)
+            if kept:
+                kinds = pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.bool_()
+                columns = list(map(pa.array, zip(*kept), kinds))
+                yield pa.record_batch(columns, ["name", "size", "modified_at", "is_folder"])
+
+    folders, levels = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(roots))).alias("name")), []
+    while True:
+        levels.append(checkpoint(folders.mapInArrow(walk, _ENTRY)))
+        if levels[-1].where("is_folder").isEmpty():
+            return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+        folders = levels[-1].where("is_folder").repartition(spark.sparkContext.defaultParallelism, "name")

@@ -3,48 +3,30 @@
 import posixpath
 import uuid
 from collections.abc import Iterator
-from functools import reduce
 
-import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.sources.filesystem import Location
-from pagesift.workspace import checkpoint
+from pagesift.sources.listing import list_files
 
 _ENTRY = "name string, modified_at timestamp"
 _LEAVES_FOLDER = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
 def pack_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modified_at, content)`` of every file under a folder, with its bytes as they are stored.
-
-    Spark's own readers cannot see hidden files. Here executors list the tree, one level at a time.
-    """
+    """``(path, modified_at, content)`` of every file under a folder, hidden or not, with its bytes as they are stored."""
     filesystem, root = Location(spark, folder).for_arrow()
 
-    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            entries = (entry for name in batch.name for entry in filesystem.get_file_info(FileSelector(name)))
-            rows = [(entry.path, entry.mtime, entry.type == FileType.Directory) for entry in entries]
-            if rows:
-                yield pd.DataFrame(rows)
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, name in enumerate(batch["name"].to_pylist()):
                 with filesystem.open_input_stream(name, compression=None) as file:
                     yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
 
-    tasks = spark.sparkContext.defaultParallelism
-    folders, levels = spark.range(1).select(F.lit(root).alias("name")), []
-    while not folders.isEmpty():
-        listed = folders.repartition(tasks, "name").mapInPandas(list_folders, f"{_ENTRY}, is_folder boolean")
-        levels.append(checkpoint(listed))
-        folders = levels[-1].where("is_folder")
-    files = reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder").repartition(tasks, "name")
+    files = list_files(spark, filesystem, [root], hidden=True).drop("size")
+    files = files.repartition(spark.sparkContext.defaultParallelism, "name")
     path = F.substr("name", F.lit(len(root.rstrip("/")) + 2)).alias("path")
     return files.mapInArrow(read, f"{_ENTRY}, content binary").select(path, "modified_at", "content")
 

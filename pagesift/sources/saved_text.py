@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.pairs import format_pair, parse_pair
 from pagesift.functions.text import BOM, BOM_BYTES
-from pagesift.sources.filesystem import MARK_COMPLETE, escape_glob, is_complete, replacing
+from pagesift.sources.filesystem import MARK_COMPLETE, Location, escape_glob, is_complete, replacing
 from pagesift.sources.splits import record_position
 from pagesift.workspace import checkpoint
 
@@ -27,11 +27,11 @@ def write_pairs(pairs: DataFrame, folder: str, separator: str) -> None:
 
 
 def read_saved_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``(position, line)`` of a complete output folder, numbered from 1 across its files.
+    """``(position, line)`` of a complete output folder, or of one file, numbered from 1 across the files.
 
     Lines are numbered where they are read. Only one row per file split is added up and broadcast.
     """
-    if not is_complete(spark, folder):
+    if not (Location(spark, folder).is_file() or is_complete(spark, folder)):
         raise FileNotFoundError(f"{folder} holds no complete output")
     text = spark.read.text(escape_glob(folder), lineSep="\n")
     lines = checkpoint(text.select("_metadata.file_name", "_metadata.file_size", record_position(), "value"))

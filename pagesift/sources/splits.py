@@ -1,32 +1,12 @@
-"""What makes a text scan independent of where Spark cuts large files into splits.
+"""The order of the lines of a text scan. Each function applies directly to the scan, which reads a split in order."""
 
-Each function applies directly to the scan, whose tasks read the records of a split in order. The text
-itself is not sent to Python.
-"""
-
-import bz2
-import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
-from urllib.parse import quote
 
 import pandas as pd
-from pyarrow import NativeFile
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import BOM, BOM_BYTES
-
 _SPLIT = "xxhash64(_metadata.file_path, _metadata.file_block_start)"
-_SPLIT_END = "_metadata.file_block_start + _metadata.file_block_length"
-_LARGEST_BZIP2_BLOCK = 2**20
-
-
-def smallest_split(spark: SparkSession) -> int:
-    """The size up to which Spark reads a file in one piece."""
-    to_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
-    return min(to_bytes(spark.conf.get(f"spark.sql.files.{name}")) for name in ("maxPartitionBytes", "openCostInBytes"))
 
 
 def record_position() -> Column:
@@ -47,61 +27,3 @@ def place_in_split() -> Column:
             yield places
 
     return place.asNondeterministic()(F.expr(_SPLIT))
-
-
-def enforce_limit(records: DataFrame, max_bytes: int, delimiter: str | None) -> DataFrame:
-    """Put right the one record per split on which the line reader does not keep its size limit.
-
-    Where a long record crosses the end of a split, the reader hands over a piece of it. So the few bytes
-    around that end are read again. In a bzip2 file they cannot be addressed; there the piece is the record's
-    start, and it is taken to have the shortest terminator unless it proves to end the file without one.
-    """
-    terminators = [delimiter.encode()] if delimiter else [b"\r\n", b"\r", b"\n"]
-    terminator = re.compile(b"|".join(map(re.escape, terminators)))
-    record = re.compile(rb"(?s)(?!\Z)(.*?)(?:%b|\Z)" % terminator.pattern)
-    reach = max_bytes + len(terminators[0]) + BOM_BYTES
-
-    def last_of(data: bytes) -> tuple[int, bytes | None]:
-        return [(max_bytes, None), *((len(found[0]), found[1]) for found in record.finditer(data))][-1]
-
-    def reread_plain(file: NativeFile, split_end: int) -> tuple[int, bytes | None]:
-        start = max(split_end - reach, 0)
-        nearby = file.read_at(2 * reach, start)
-        closing = terminator.search(nearby, split_end - start)
-        return last_of(nearby[: closing and closing.end()].removeprefix(b"" if start else BOM.encode()))
-
-    def size_in_bzip2(file: NativeFile, split_end: int, length: int) -> int:
-        terminated, tail = length + len(terminators[-1]), b""
-        if not length < max_bytes <= terminated or file.size() - split_end > _LARGEST_BZIP2_BLOCK:
-            return terminated
-        with bz2.open(file) as text:
-            while chunk := text.read(_LARGEST_BZIP2_BLOCK):
-                tail = (tail + chunk)[-reach:]
-        size, body = last_of(tail.removeprefix(BOM.encode()))
-        return length if size == length == len(body) else terminated
-
-    def reread(uri: str, split_end: int, length: int) -> tuple[int, bytes | None]:
-        """The true size of a split's last record, and its true text where that may differ."""
-        filesystem, path = FileSystem.from_uri(quote(uri, safe="/:@%").replace("s3a://", "s3://", 1))
-        with filesystem.open_input_file(path) as file:
-            if uri.endswith(".bz2"):
-                return size_in_bzip2(file, split_end, length), None
-            return reread_plain(file, split_end)
-
-    @F.pandas_udf("size bigint, text binary")
-    def last_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows, following in pairwise(chain(batches, [None])):
-            is_last = rows.split != rows.split.shift(-1, fill_value=0)
-            is_last.iloc[-1] = following is None or following.split.iloc[0] != rows.split.iloc[-1]
-            fixes = pd.DataFrame({"size": None, "text": None}, rows.index, dtype=object)
-            for row in rows[is_last & rows.uri.notna()].itertuples():
-                fixes.loc[row.Index] = reread(row.uri, row.end, row.length)
-            yield fixes
-
-    place = F.expr(
-        f"struct({_SPLIT} AS split, if({_SPLIT_END} < _metadata.file_size, _metadata.file_path, NULL) AS uri, "
-        f"{_SPLIT_END} AS end, octet_length(value) AS length)"
-    )
-    checked = records.select("_metadata", "value", last_records.asNondeterministic()(place).alias("fix"))
-    kept = checked.where(f"coalesce(fix.size, 0) < {max_bytes}")
-    return kept.selectExpr("_metadata", "coalesce(string(fix.text), value) AS value")

@@ -1,173 +1,210 @@
 """Read a crawl directory: text files at any depth, plain or compressed.
 
-Files and folders named ``_*`` or ``.*`` are skipped. The codec follows from the file name. Invalid
-UTF-8 becomes U+FFFD. The input is a folder, a file or a pattern such as ``crawl/seg-*``, and ``path`` is
-relative to its fixed folder. A missing input or an unreadable visible file fails the job, whatever the
-session says about ignoring corrupt files.
-
-Large and compressed files are streamed through Spark's text source. Setting that source up for a file
-costs several times as much as reading a typical page, so small plain files are read whole as bytes.
+Files and folders named ``_*`` or ``.*`` are skipped, and nothing else is. Names that end in ``.gz``, ``.bz2``
+or ``.deflate`` are decompressed. Invalid UTF-8 becomes U+FFFD. The input is a folder, a file or a pattern such
+as ``crawl/seg-*``, and ``path`` is relative to its fixed folder. A missing input or an unreadable visible file
+fails the job, whatever its size and whatever the session says about ignoring corrupt files.
+
+A crawl has too many files for one process to list, so executors list them and load each as a row, or as a few
+rows of whole records. Spark's expressions do the rest. Large files go to Spark's text source instead, which
+splits them over tasks. Its splits are exact only for plain lines. So under a delimiter or a line limit, a large
+file is loaded in sequence, as a gzip file always is, and its blocks are then dealt out over the cluster.
 """
 
-from contextlib import AbstractContextManager
+import sys
+from collections.abc import Iterator
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import split_records
+from pagesift.functions.paths import codec_of, is_hidden
+from pagesift.functions.text import decode, first_line, has_lines, split_records
 from pagesift.operators.joins import lookup_join
-from pagesift.session import SMALL_FILE_BYTES, overridden, runs_on_one_machine, unset
+from pagesift.session import BLOCK_BYTES, SMALL_FILE_BYTES, shuffle_partitions
+from pagesift.sources.blocks import count_line_ends, cut_blocks, file_chunks, opening_line, require_bzip2_frame
 from pagesift.sources.filesystem import Location, escape_glob, input_root
-from pagesift.sources.splits import enforce_limit, place_in_split, record_position, smallest_split
+from pagesift.sources.listing import list_files
+from pagesift.sources.splits import place_in_split, record_position
+from pagesift.sources.tables import read_parquet
 from pagesift.workspace import checkpoint
 
-_TREE_OPTIONS = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
-# The checksumming layer over local disks cannot open a file with a colon in its name.
-_LOCAL_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-_LINE_LIMIT_OPTION = "mapreduce.input.linerecordreader.line.maxlength"
-_SCHEMAS = {
-    "text": "value string",
-    "binaryFile": "path string, modificationTime timestamp, length bigint, content binary",
-}
-# The file name endings for which the text source may have a codec.
-_COMPRESSED = [".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".lzo", ".snappy", ".zst", ".zstd"]
-
-# A bzip2 file starts with this signature. It ends with a 48-bit mark, a 32-bit checksum and padding.
-_BZIP2_SIGNATURE = b"BZh"
-_BZIP2_END_MARK = 0x177245385090
-_LARGEST_CHECKED_BZIP2 = 128 * 2**20
+_STRICT_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "recursiveFileLookup": "true"}
+# The names that the text source cannot split, would decompress though they are plain, would skip or cannot open.
+_UNFIT_FOR_TEXT_SOURCE = r"(?:\.(?!bz2)(?i:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zstd?)|\._COPYING_)\z|:"
+_BLOCK = "name string, block long, lines_before long, whole boolean, content binary"
+_FILE = "name string, size long"
+_BYTES_PER_TASK, _BYTES_PER_OPEN = 2**27, 2**16
 
 
 def read_lines(
-    spark: SparkSession, folder: str, *, delimiter: str | None = None, max_line_bytes: int | None = None
+    spark: SparkSession,
+    folder: str,
+    *,
+    delimiter: str | None = None,
+    max_line_bytes: int | None = None,
+    full_paths: bool = False,
 ) -> DataFrame:
     """``(path, pos, line)``, one row per record. ``pos`` orders the records of a file.
 
     Records end at LF, CR or CRLF, or else at the literal ``delimiter``. A record whose bytes, terminator
     included, reach ``max_line_bytes`` is skipped whole, however long it is.
     """
-    if delimiter == "":
-        raise ValueError("the record delimiter must not be empty")
-    if max_line_bytes is not None and max_line_bytes < 1:
-        raise ValueError("the line limit must be positive")
-    tree = _Tree(spark, folder)
-    streamed = tree.streamed({"lineSep": delimiter, _LINE_LIMIT_OPTION: max_line_bytes})
-    if max_line_bytes is not None:
-        streamed = enforce_limit(streamed, max_line_bytes, delimiter)
-    small = tree.small_lines(delimiter, max_line_bytes).selectExpr("path", "struct(0L block, line_no seq)", "line")
-    return streamed.select(tree.path(), record_position(), _decoded("line")).union(small)
+    blocks, split = CrawlFiles(spark, folder, full_paths=full_paths).load(delimiter, max_line_bytes)
+    records = _records(blocks, delimiter, max_line_bytes).selectExpr("path", "struct(block, seq) AS pos", "line")
+    return records if split is None else records.union(split.select("path", record_position(), "line"))
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, line_no, line)``, numbered from 1 in each file.
 
-    Each task numbers the splits that it reads, so the text is not shuffled. Only files large enough to
-    be split are read a second time, to learn how many lines come before each of their splits.
+    Each task numbers what it reads, so the text is not shuffled. Only files large enough to be split are
+    read a second time, to learn how many lines come before each of their splits.
     """
-    tree = _Tree(spark, folder)
-    records, split = tree.streamed(), ["path", "file_block_start"]
-    large = records.where(F.col("_metadata.file_size") > smallest_split(spark))
-    sizes = large.groupBy(tree.path(), "_metadata.file_block_start").count()
+    blocks, split = CrawlFiles(spark, folder).load()
+    lines = _records(blocks).selectExpr("path", "lines_before + seq AS line_no", "line")
+    if split is None:
+        return lines
+    sizes, keys = split.groupBy("path", "_metadata.file_block_start").count(), ["path", "file_block_start"]
     earlier = F.sum("count").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("count")
-    offsets = checkpoint(sizes.select(*split, earlier.alias("lines_before")).where("file_block_start > 0"))
-    numbered = records.select(tree.path(), "_metadata.file_block_start", place_in_split().alias("in_split"), "value")
-    line_no = F.expr(
-        "in_split + if(file_block_start = 0, 0, coalesce(lines_before, raise_error('uncounted split of ' || path)))"
-    )
-    lines = lookup_join(numbered, offsets, split, "left")
-    return lines.select("path", line_no.alias("line_no"), _decoded("line")).union(tree.small_lines())
+    offsets = checkpoint(sizes.select(*keys, earlier.alias("lines_before")))
+    numbered = split.select("path", "_metadata.file_block_start", place_in_split().alias("seq"), "line")
+    line_no = "seq + coalesce(lines_before, raise_error('uncounted split of ' || path))"
+    return lines.union(lookup_join(numbered, offsets, keys, "left").selectExpr("path", line_no, "line"))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, content)``, one row per file that has any bytes. Each file must fit in a task's memory."""
-    tree = _Tree(spark, folder)
-    streamed = tree.streamed({"wholetext": "true"}).select(tree.path(), "value")
-    return streamed.union(tree.small().selectExpr("path", "string(content)")).select("path", _decoded("content"))
-
-
-def stream_lines(spark: SparkSession, folder: str, *, max_files_per_batch: int | None = None) -> DataFrame:
-    """``(path, line)`` as a stream that reads each file once when it lands, however old it is."""
-    tree = _Tree(spark, folder, {"maxFileAge": "36500d", "maxFilesPerTrigger": max_files_per_batch})
-    return tree.streamed().select(tree.path(), _decoded("line")).union(tree.small_lines().drop("line_no"))
-
-
-def tuned_for_crawl(spark: SparkSession, folder: str) -> AbstractContextManager:
-    """Settings under which to list and read many small files, unless the session has chosen its own.
-
-    By default Spark gives a task at most 32 files. It also lists each wide folder with a job of its own,
-    which on a local disk takes ten times as long as the listing.
-    """
-    settings = {"spark.sql.files.openCostInBytes": 2**18}
-    if runs_on_one_machine(spark) and Location(spark, folder).is_local:
-        settings["spark.sql.sources.parallelPartitionDiscovery.threshold"] = 100_000
-    return overridden(spark, unset(spark, settings))
-
+    return CrawlFiles(spark, folder).load_whole().select("path", decode("content").alias("content"))
 
-class _Tree:
-    """The visible files under one input, read as a batch or, given ``stream_options``, as a stream.
 
-    Spark applies filters on a file's name and size to the listing, so each file is opened by one source.
-    """
+class CrawlFiles:
+    """The visible files under one input. With ``full_paths``, each ``path`` starts with the qualified input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, stream_options: dict | None = None):
-        self._spark, self._root, self._stream_options = spark, input_root(spark, folder), stream_options
+    def __init__(self, spark: SparkSession, folder: str, *, full_paths: bool = False):
+        self._spark, self._given, self._root = spark, Location(spark, folder), input_root(spark, folder)
         if not self._root.exists():
             raise FileNotFoundError(f"input {self._root.name} does not exist")
-        given, uri = Location(spark, folder).name, self._root.uri
-        self._pattern = escape_glob(given) if given == self._root.name else given
-        self._root_bytes = len((uri.rpartition("/")[0] if self._root.is_file() else uri.rstrip("/")).encode())
-        compressed = " OR ".join(f"endswith(_metadata.file_path, '{ending}')" for ending in _COMPRESSED)
-        self._is_small = F.expr(f"_metadata.file_size <= {SMALL_FILE_BYTES.of(spark)} AND NOT ({compressed})")
-
-    def streamed(self, options: dict | None = None) -> DataFrame:
-        """The text source's rows for the large and the compressed files."""
-        return self._load("text", options or {}).where(~self._is_small)
-
-    def small(self) -> DataFrame:
-        """``(path, content)`` with the bytes of the small plain files.
-
-        The same scan fails on a bzip2 file without its first or last bytes. The text source's decoder looks
-        for blocks and takes their absence for the end of the file. It does notice a cut inside a block,
-        which is where a file too large to check here is all but sure to be cut.
+        self._base = Location(spark, self._root.name.rpartition("/")[0] + "/") if self._root.is_file() else self._root
+        self._filesystem, base_name = self._base.for_arrow()
+        self._name_prefix, self._full_prefix = (name.rstrip("/") + "/" for name in (base_name, self._base.name))
+        self._path_prefix = self._full_prefix if full_paths else ""
+        self._relative = F.substr("name", F.lit(len(self._name_prefix) + 1))
+        self._large = F.col("size") > SMALL_FILE_BYTES.of(spark)
+        self._splittable = self._large & ~F.col("name").rlike(_UNFIT_FOR_TEXT_SOURCE)
+
+    def load(self, delimiter: str | None = None, max_bytes: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """Every file, once: as blocks, or else as the text source's ``(path, line, _metadata)`` if any file is split.
+
+        Blocks are ``(path, block, lines_before, whole, content)``. ``whole`` marks a file's only block.
         """
-        bzip2 = F.expr(f"endswith(_metadata.file_path, '.bz2') AND _metadata.file_size <= {_LARGEST_CHECKED_BZIP2}")
-        damaged = F.raise_error(F.concat(F.lit("damaged bzip2 file: "), self.path()))
-        files = self._load("binaryFile", {}).where(self._is_small | bzip2)
-        sound = files.where(F.when(self._is_small, True).when(_is_framed_bzip2(), False).otherwise(damaged))
-        return sound.select(self.path(), "content")
-
-    def small_lines(self, delimiter: str | None = None, max_bytes: int | None = None) -> DataFrame:
-        lines = self.small().select("path", F.posexplode(split_records("content", delimiter, max_bytes)))
-        return lines.selectExpr("path", "pos + 1L AS line_no", "col AS line")
-
-    def path(self) -> Column:
-        """The relative path. Spark reports a URI, in which "+" stands for itself."""
-        encoded = self._uri_after(self._root_bytes + 1)
+        if delimiter == "":
+            raise ValueError("the record delimiter must not be empty")
+        if max_bytes is not None and max_bytes < 1:
+            raise ValueError("the line limit must be positive")
+        n_split = self._census.n_splittable if delimiter is None and max_bytes is None else 0
+        files = self._files.where(~self._splittable) if n_split else self._files
+        blocks = self._spread_blocks(files, self._census.tasks, self._census.n_large > n_split, delimiter, max_bytes)
+        return blocks, self._split_lines() if n_split else None
+
+    def load_whole(self) -> DataFrame:
+        return self._blocks(self._files, self._census.tasks, sys.maxsize)
+
+    def link_at(self, path: Column) -> Column:
+        """The first line of the file at a relative or full path, or null if it has none. Opens no other file."""
+        filesystem, name_prefix, full_prefix = self._filesystem, self._name_prefix, self._full_prefix
+
+        @F.arrow_udf("binary")
+        def read_line(paths: pa.Array, codecs: pa.Array) -> pa.Array:
+            names = (path and name_prefix + path.removeprefix(full_prefix) for path in paths.to_pylist())
+            files = zip(names, codecs.to_pylist())
+            lines = [opening_line(file_chunks(filesystem, *file)) if file[0] else None for file in files]
+            return pa.array(lines, pa.binary())
+
+        line = decode(read_line(path, codec_of(path)))
+        return F.when(has_lines(line), first_line(line))
+
+    def stream_new_lines(self, ledger_folder: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """Add the files that the ledger lacks to it, and return ``(path, line)`` as a stream that follows the ledger."""
+        spark, landed = self._spark, self._files
+        if Location(spark, ledger_folder).exists():
+            landed = landed.join(read_parquet(spark, _FILE, ledger_folder), "name", "left_anti")
+        landed.write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger_folder, "append")
+        pace = {"maxFilesPerTrigger": 1} if max_files_per_batch else {}
+        files = spark.readStream.options(**pace).schema(_FILE).parquet(escape_glob(ledger_folder))
+        return _records(self._spread_blocks(files, shuffle_partitions(spark), True)).select("path", "line")
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        roots = [self._root] if self._given.name == self._root.name else self._given.matches(self._spark)
+        if not roots:
+            raise FileNotFoundError(f"nothing matches {self._given.name}")
+        files = list_files(self._spark, self._filesystem, [root.for_arrow()[1] for root in roots], hidden=False)
+        return files.where(~is_hidden(self._relative)).select("name", "size")
+
+    @cached_property
+    def _census(self) -> Row:
+        by_size = F.ceil(F.sum(F.col("size") + _BYTES_PER_OPEN) / _BYTES_PER_TASK)
+        by_cores = F.least(F.count("*"), F.lit(self._spark.sparkContext.defaultParallelism))
+        tasks = F.greatest(by_size, by_cores, F.lit(1)).alias("tasks")
+        counts = F.count_if(self._large).alias("n_large"), F.count_if(self._splittable).alias("n_splittable")
+        return self._files.agg(tasks, *counts).first()
+
+    def _spread_blocks(self, files: DataFrame, tasks: int, any_large: bool, *cutting: str | int | None) -> DataFrame:
+        def blocks(some: DataFrame) -> DataFrame:
+            return self._blocks(some, tasks, BLOCK_BYTES.of(self._spark), *cutting)
+
+        dealt = [blocks(files.where(self._large)).repartition(tasks, "path", "block")] if any_large else []
+        return reduce(DataFrame.union, dealt, blocks(files.where(~self._large)))
+
+    def _blocks(
+        self, files: DataFrame, tasks: int, block_bytes: int, delimiter: str | None = None, max_bytes: int | None = None
+    ) -> DataFrame:
+        filesystem, terminator, batch_bytes = self._filesystem, (delimiter or "").encode(), BLOCK_BYTES.default
+
+        def blocks_of(name: str, codec: str) -> Iterator[dict]:
+            lines, chunks = 0, file_chunks(filesystem, name, codec, block_bytes)
+            for number, (content, last) in enumerate(cut_blocks(chunks, block_bytes, terminator, max_bytes)):
+                yield dict(name=name, block=number, lines_before=lines, whole=last and not number, content=content)
+                lines += 0 if last else count_line_ends(content)
+
+        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, held = [], 0
+                for row in (row for file in batch.to_pylist() for row in blocks_of(**file)):
+                    rows.append(row)
+                    if (held := held + len(row["content"])) >= batch_bytes:
+                        yield pa.RecordBatch.from_pylist(rows)
+                        rows, held = [], 0
+                if rows:
+                    yield pa.RecordBatch.from_pylist(rows)
+
+        blocks = files.repartition(tasks, "name").select("name", codec_of("name").alias("codec")).mapInArrow(load, _BLOCK)
+        return blocks.select(F.concat(F.lit(self._path_prefix), self._relative).alias("path"), *blocks.columns[1:])
+
+    def _split_lines(self) -> DataFrame:
+        """Only these files' names are collected: at most one for every ``SMALL_FILE_BYTES`` of input."""
+        filesystem = self._filesystem
+
+        def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name in batch["name"].to_pylist():
+                    if name.endswith(".bz2"):
+                        require_bzip2_frame(filesystem, name)
+                yield batch
+
+        files = self._files.where(self._splittable).mapInArrow(checked, _FILE).select(self._relative)
+        names = [escape_glob(self._full_prefix + path) for (path,) in files.collect()]
+        text = self._spark.read.options(**_STRICT_OPTIONS).text(names)
+        # Spark reports a URI, in which "+" stands for itself. Cutting bytes is cheaper than counting characters.
+        encoded = F.expr(f"string(substr(binary(_metadata.file_path), {len(self._base.uri.rstrip('/').encode()) + 2}))")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        return F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("path")
-
-    def _load(self, file_format: str, options: dict) -> DataFrame:
-        reader = self._spark.read if self._stream_options is None else self._spark.readStream
-        local = _LOCAL_OPTIONS if self._root.is_local else {}
-        given = {**_TREE_OPTIONS, **local, **(self._stream_options or {}), **options}
-        reader = reader.options(**{name: value for name, value in given.items() if value is not None})
-        with tuned_for_crawl(self._spark, self._root.name):
-            files = reader.load(self._pattern, file_format, _SCHEMAS[file_format])
-        # Spark's own listing lets through the likes of "_k=1" and "_metadata", and whatever a pattern matches.
-        below_root = self._uri_after(self._root_bytes)
-        return files.where(~(below_root.contains("/_") | below_root.contains("/.")))
-
-    @staticmethod
-    def _uri_after(n_bytes: int) -> Column:
-        """This runs for every line, and cutting bytes is much cheaper than counting characters."""
-        return F.expr(f"string(substr(binary(_metadata.file_path), {n_bytes + 1}))")
-
-
-def _decoded(name: str) -> Column:
-    return F.make_valid_utf8("value").alias(name)
+        path = F.concat(F.lit(self._path_prefix), F.when(encoded.contains("%"), decoded).otherwise(encoded))
+        return text.select(path.alias("path"), F.make_valid_utf8("value").alias("line"), "_metadata")
 
 
-def _is_framed_bzip2() -> Column:
-    tail = "CAST(conv(hex(substr(content, -11, 7)), 16, 10) AS bigint)"
-    marks = ", ".join(f"shiftright({tail}, {padding}) & {2**48 - 1}" for padding in range(8))
-    return F.expr(f"substr(content, 1, 3) = X'{_BZIP2_SIGNATURE.hex()}' AND {_BZIP2_END_MARK} IN ({marks})")
+def _records(blocks: DataFrame, delimiter: str | None = None, max_bytes: int | None = None) -> DataFrame:
+    """One row per ``line``, with ``seq``, its number from 1 in its block."""
+    records = blocks.select("path", "block", "lines_before", F.posexplode(split_records("content", delimiter, max_bytes)))
+    return records.selectExpr("path", "block", "lines_before", "pos + 1L AS seq", "col AS line")

@@ -1,11 +1,14 @@
 """Word counts over a directory in which files keep landing."""
 
+import time
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.operators.words import tokenize, word_counts
 from pagesift.sources.batch_table import BatchTable
 from pagesift.sources.filesystem import require_separate
-from pagesift.sources.text_files import stream_lines, tuned_for_crawl
+from pagesift.sources.text_files import CrawlFiles
 from pagesift.streaming.job import StreamJob, commit_updates
 
 
@@ -17,11 +20,18 @@ class LiveWordCount(StreamJob):
         self._counts = BatchTable(spark, f"{folder}/counts", "word string, n bigint", ["word"])
 
     def watch(self, input_folder: str, *, every: str | None = None, max_files_per_batch: int | None = None) -> None:
-        """Count the files under ``input_folder`` that the job has not seen: once, or at each interval for ever."""
+        """Count the files under ``input_folder`` that the job has not seen: once, or at each interval for ever.
+
+        New files are first entered in a ledger under the job's folder, which is what the stream follows.
+        """
         require_separate(self.spark, input_folder, self.folder)
-        with tuned_for_crawl(self.spark, input_folder):
-            lines = stream_lines(self.spark, input_folder, max_files_per_batch=max_files_per_batch)
-            self.start(lines, every=every).awaitTermination()
+        pause = every and pd.Timedelta(every).total_seconds()
+        while True:
+            crawl = CrawlFiles(self.spark, input_folder)
+            self.catch_up(crawl.stream_new_lines(f"{self.folder}/files", max_files_per_batch))
+            if not every:
+                return
+            time.sleep(pause)
 
     def results(self) -> DataFrame:
         return self._counts.read().select("word", "n")

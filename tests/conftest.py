@@ -5,7 +5,9 @@ import pytest
 
 from pagesift.session import (
     AUTOMATON_BYTES,
+    BLOCK_BYTES,
     BROADCAST_BYTES,
+    BUCKET_BYTES,
     HOT_KEY_ROWS,
     SLICE_ROWS,
     SMALL_FILE_BYTES,
@@ -32,6 +34,8 @@ LARGE_DATA_LIMITS = {
     HOT_KEY_ROWS.name: 3,
     SLICE_ROWS.name: 4,
     SMALL_FILE_BYTES.name: 0,
+    BLOCK_BYTES.name: 500,
+    BUCKET_BYTES.name: 2000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
@@ -49,6 +53,11 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def larger_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), AwkwardCrawl(seed=1).tables())

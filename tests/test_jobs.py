@@ -1,5 +1,6 @@
-"""What the batch jobs store, refuse and print. The damaged file and torn lines are made up for the tests."""
+"""What the batch jobs store, refuse and print. The damaged files and torn lines are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,7 @@ from pagesift.jobs.search import load_hits, rank_saved_hits, search_directory, s
 from pagesift.jobs.word_count import count_directory, merge_counts
 from pagesift.operators.search import search_feed, search_pages
 from pagesift.session import overridden
+from pagesift.sources.filesystem import Location
 from pagesift.sources.tables import SCHEMAS
 from tests.comparison import assert_rows, rows_of, saved_lines
 
@@ -103,6 +105,46 @@ def test_command_line_fails_and_keeps_the_old_output(spark, crawl, output, make_
     assert "cut.gz" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize(("name", "size"), [("a.gz", 0), ("a.deflate", 0), ("a.bz2", 0), ("a.bz2", 129 * 2**20)])
+def test_every_command_fails_on_a_false_archive_of_any_size(spark, make_tree, tmp_path, capsys, name, size):
+    crawl = make_tree({name: b"", "b": b"link\ncat\n"})
+    os.truncate(f"{crawl}/{name}", size)
+    for command, *rest in (["search", "cat"], ["count"], ["ingest"], ["compact"], ["watch"]):
+        assert main([command, crawl, str(tmp_path / command), *rest]) == 1
+        assert name in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("options", [[], ["--full-paths"]], ids=str)
+def test_ranking_saved_hits_opens_only_their_files(spark, crawl, output, make_tree, capsys, options):
+    assert main(["search", crawl, output, "cat", *options]) == 0
+    listing = capsys.readouterr().out
+    assert saved_lines(output)[0] == (f"file:{crawl}/" if options else "") + "a.txt:::///2"
+    make_tree({"cut.gz": b"\x1f\x8b\x08"})
+    one_file = make_tree({"all": "".join(f"{line}\n" for line in saved_lines(output)).encode()}, "joined") + "/all"
+    for hits in (output, one_file):
+        assert main(["rank", crawl, hits, "cat"]) == 0
+        assert capsys.readouterr().out == listing
+    assert main(["rank", crawl, make_tree({"all": b"gone:::///1\n"}, "stale") + "/all", "cat"]) == 1
+
+
+def test_the_old_output_is_put_back_if_the_new_cannot_take_its_place(spark, crawl, output, monkeypatch, caplog):
+    search_directory(spark, crawl, output, "cat")
+    before, rename = saved_lines(output), Location.rename
+
+    def refuse_the_new(location: Location, name: str) -> None:
+        if ".unfinished-" in location.name:
+            raise OSError("planned failure")
+        rename(location, name)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned failure"):
+        patch.setattr(Location, "rename", refuse_the_new)
+        search_directory(spark, crawl, output, "dog")
+    assert saved_lines(output) == before
+    search_directory(spark, crawl, output, "dog")
+    leftovers = list(Path(output).parent.glob(".crawl-output.*"))
+    assert len(leftovers) == 2 and all(f"{path} is no longer used" in caplog.text for path in leftovers)
+
+
 def test_command_line_checks_hidden_and_damaged_files(spark, make_tree, output):
     crawl = make_tree({"a": b"http://a.example/", "_work/cut.gz": b"\x1f\x8b\x08"})
     assert main(["check", crawl, output]) == 0

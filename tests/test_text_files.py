@@ -4,13 +4,18 @@ import bz2
 import gzip
 import random
 import zlib
+from itertools import batched
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from pagesift.operators.search import file_links, hits_per_path
-from pagesift.session import overridden
+from pagesift.jobs.search import search_files
+from pagesift.operators.search import hits_per_path
+from pagesift.session import BLOCK_BYTES, SLICE_ROWS, SMALL_FILE_BYTES, overridden
+from pagesift.sources.blocks import cut_blocks
 from pagesift.sources.packed_files import pack_files, unpack_files
-from pagesift.sources.text_files import read_lines, read_numbered_lines, read_pages
+from pagesift.sources.text_files import CrawlFiles, read_lines, read_numbered_lines, read_pages
 from tests.brute_force import records
 from tests.comparison import assert_rows
 
@@ -76,7 +81,7 @@ def test_line_numbers_and_links_do_not_depend_on_splits_or_codecs(spark, make_tr
     small = {"spark.sql.files.maxPartitionBytes": 30_000, "spark.sql.execution.arrow.maxRecordsPerBatch": 100}
     with overridden(spark, small):
         assert_rows(read_numbered_lines(spark, folder), [*expected, ("d", 1, "x")])
-        assert_rows(file_links(read_lines(spark, folder)).select("link"), [("first",)] * 3 + [("x",)])
+        assert_rows(search_files(CrawlFiles(spark, folder), "").select("link"), [("first",)] * 3 + [("x",)])
 
 
 @pytest.mark.parametrize(
@@ -88,7 +93,55 @@ def test_records_that_cross_splits(spark, make_tree, each_plan, options):
         assert lines_in_order(read_lines(spark, make_tree({"a": text}), **options)) == records(text, **options)
 
 
-def test_a_terminator_decides_on_the_last_line_of_a_split_bzip2_file(spark, make_tree):
+@settings(max_examples=1000, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from([b"a", b"cat", b"\n", b"\r", b"#", b"</p>", b"</", b"\xff", BOM]), max_size=40).map(b"".join),
+    st.sampled_from([None, "</p>", "\n\n", "##", "#"]),
+    st.none() | st.integers(1, 9),
+    st.integers(1, 12),
+)
+def test_blocks_hold_the_records_of_the_whole_file(data, delimiter, limit, block_bytes):
+    def read(block: bytes) -> tuple[list[str], int]:
+        text = block.removeprefix(BOM)
+        return records(text, delimiter, limit or len(data) + 1), len(records(text, delimiter))
+
+    blocks = cut_blocks(map(bytes, batched(data, block_bytes)), block_bytes, (delimiter or "").encode(), limit)
+    parts = [read(block) for block, _ in blocks]
+    assert ([record for kept, _ in parts for record in kept], sum(count for _, count in parts)) == read(data)
+
+
+@pytest.mark.parametrize("delimiter", ["</p>", "\n\n", "##"])
+@pytest.mark.parametrize(("small_file_bytes", "cut_bytes"), [(0, 37), (0, 4000), (2**20, 101), (2**20, 2**20)])
+def test_delimited_records_depend_on_no_size_and_no_codec(spark, make_tree, delimiter, small_file_bytes, cut_bytes):
+    text = random_text(400, 9, ends=[unit * count for unit in (b"\n", b"#", b"</p>") for count in range(1, 6)])
+    packed = {"a": text, "b.bz2": bz2.compress(text), "c.gz": gzip.compress(text), "d.deflate": zlib.compress(text)}
+    sizes = dict.fromkeys([BLOCK_BYTES.name, "spark.sql.files.maxPartitionBytes"], cut_bytes)
+    with overridden(spark, {SMALL_FILE_BYTES.name: small_file_bytes, **sizes}):
+        assert lines_in_order(read_lines(spark, make_tree(packed), delimiter=delimiter)) == records(text, delimiter) * 4
+
+
+def test_no_line_that_reaches_the_limit_is_kept_or_cut(spark, make_tree):
+    chance = random.Random(1)
+    lines = b"".join(b"cat" + chance.randbytes(48).hex()[:95].encode() + b"\r\n" for _ in range(5000))
+    folder = make_tree({"a.bz2": bz2.compress(lines + b"kept", 1), "b": BOM + b"x" * 303 + b"\nkept\n"})
+    for split_bytes in (100, 50_000):
+        with overridden(spark, {SMALL_FILE_BYTES.name: 0, "spark.sql.files.maxPartitionBytes": split_bytes}):
+            assert lines_in_order(read_lines(spark, folder, max_line_bytes=100)) == ["kept", "kept"]
+
+
+def test_only_three_endings_mean_an_archive(spark, make_tree, each_plan):
+    names = [f"a.{ending}" for ending in "snappy lz4 zst zstd gzip GZ BZ2 Deflate _COPYING_ crc".split()]
+    folder = make_tree(dict.fromkeys(names, b"cat\n"))
+    assert_rows(read_lines(spark, folder).drop("pos"), [(name, "cat") for name in names])
+
+
+def test_a_large_tree_is_listed_by_several_tasks(spark, make_tree):
+    names = [f"{number % 3}/{number % 5}/{number}" for number in range(30)]
+    with overridden(spark, {SLICE_ROWS.name: 2}):
+        assert_rows(read_pages(spark, make_tree(dict.fromkeys(names, b"x"))), [(name, "x") for name in names])
+
+
+def test_a_terminator_decides_on_the_last_line_of_a_split_bzip2_file(spark, make_tree, each_plan):
     folder = make_tree({"open.bz2": bz2.compress(b"a\nwxyz"), "ended.bz2": bz2.compress(b"wxyz\n")})
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 20}):
         assert_rows(read_lines(spark, folder, max_line_bytes=5).drop("pos"), [("open.bz2", "a"), ("open.bz2", "wxyz")])
@@ -102,15 +155,18 @@ def test_a_terminator_decides_on_the_last_line_of_a_split_bzip2_file(spark, make
         ("a.bz2", bz2.compress(b"cat\n" * 99)[:-2]),
         ("a.bz2", bz2.compress(b"cat\n" * 99)[:5]),
         ("a.bz2", b"cat, but no archive"),
+        *((f"a.{ending}", b"") for ending in ("gz", "bz2", "deflate")),
     ],
-    ids=["gzip", "deflate", "bzip2 without its end", "bzip2 without a block", "not bzip2"],
+    ids=lambda value: value if isinstance(value, str) else f"{len(value)} bytes",
 )
-def test_a_damaged_file_fails_the_read(spark, make_tree, name, content):
+@pytest.mark.parametrize("small_file_bytes", [0, 2**20])
+def test_a_damaged_file_fails_the_read(spark, make_tree, name, content, small_file_bytes):
     folder = make_tree({name: content, "b.txt": b"cat"})
-    with overridden(spark, {"spark.sql.files.ignoreCorruptFiles": "true"}):
-        for rows in (hits_per_path(read_lines(spark, folder), "dog"), read_pages(spark, folder)):
-            with pytest.raises(Exception, match=name):
-                rows.collect()
+    with overridden(spark, {"spark.sql.files.ignoreCorruptFiles": "true", SMALL_FILE_BYTES.name: small_file_bytes}):
+        with pytest.raises(Exception, match=name):
+            hits_per_path(read_lines(spark, folder), "dog").collect()
+        with pytest.raises(Exception, match=name):
+            read_pages(spark, folder).collect()
 
 
 def test_bad_arguments(spark, tmp_path):
