@@ -10,11 +10,6 @@ def microseconds(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
-def shifted(instant: Column | str, span: timedelta) -> Column:
-    """The instant exactly ``span`` later. Adding an interval would follow the session's daylight saving."""
-    return F.timestamp_micros(F.unix_micros(instant) + microseconds(span))
-
-
 def period_number(instant: Column | str, length: timedelta) -> Column:
     """The number of whole periods of this length between the epoch and the instant."""
     micros, period = F.unix_micros(instant), F.lit(microseconds(length))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.operators.changes import CHANGE_ORDER, deciding_changes
-from pagesift.operators.joins import lookup_join
 from pagesift.operators.ordering import last_row
 from pagesift.operators.search import winners
 from pagesift.operators.words import tokenize_pages, word_counts
@@ -38,7 +37,7 @@ class PageStore:
             "path string, host string, fetched_at timestamp, content string, "
             "deleted boolean, changed_at timestamp, change_id bigint"
         )
-        self._table = BatchTable(spark, folder, schema, ["path"], _newest_version)
+        self._table = BatchTable(spark, folder, schema, ["path"], _newest_version, lookup=["path"])
 
     def load(self, pages: DataFrame) -> None:
         self._table.load(pages.select("path", "host", "fetched_at", "content"))
@@ -99,27 +98,27 @@ class WordCountStore:
 class SearchResultStore:
     """The current ``(keyword_id, link, path, score)`` of some standing searches.
 
-    Beside the winners it stores every page's scores, so that another copy of a link can take over without
-    being searched again. ``score_pages`` maps ``(path, content)`` to ``(keyword_id, link, path, score)``
-    and must stay the same for the life of the store.
+    Beside the winners it stores every page's scores, bucketed once by path and once by link. So a refresh reads
+    only the buckets that it touches, and another copy of a link can take over without being searched again.
+    ``score_pages`` maps ``(path, content)`` to ``(keyword_id, link, path, score)`` and must never change.
     """
 
     _RESULT_KEY = ["keyword_id", "link"]
 
     def __init__(self, spark: SparkSession, folder: str, score_pages: Callable[[DataFrame], DataFrame]):
-        hits = (
-            "path string, link string, scores array<struct<keyword_id: bigint, score: bigint>>, "
-            "changed_at timestamp, change_id bigint"
-        )
+        scores = "path string, link string, scores array<struct<keyword_id: bigint, score: bigint>>"
+        hits = f"{scores}, changed_at timestamp, change_id bigint"
         results = "keyword_id bigint, link string, path string, score bigint, old_score bigint"
         self._score_pages = score_pages
-        self._hits = BatchTable(spark, f"{folder}/hits", hits, ["path"], _newest_version)
-        self._results = BatchTable(spark, f"{folder}/results", results, self._RESULT_KEY)
+        self._hits = BatchTable(spark, f"{folder}/hits", hits, ["path"], _newest_version, lookup=["path"])
+        self._copies = BatchTable(spark, f"{folder}/copies", scores, ["link", "path"], lookup=["link"])
+        self._results = BatchTable(spark, f"{folder}/results", results, self._RESULT_KEY, lookup=["link"])
 
     def load(self, pages: DataFrame) -> None:
-        if not self._results.has(0):
+        if not self._results.is_started():
             self._hits.load(self._search(pages))
-            self._results.load(self._winners(self._hits.read(through=0)))
+            self._copies.load(self._hits.batch(0).select("path", "link", "scores"))
+            self._results.load(self._winners(self._hits.batch(0)))
 
     def refresh(self, batch_id: int, changes: DataFrame) -> None:
         """Search the changed pages, then settle again just the links that they had or now have."""
@@ -129,10 +128,9 @@ class SearchResultStore:
             deciding = checkpoint(deciding_changes(changes.select("path", "deleted", "content", *CHANGE_ORDER)))
             found = self._search(deciding.where("NOT deleted"))
             self._hits.commit(batch_id, deciding.select("path", *CHANGE_ORDER).join(found, "path", "left"))
-        changed = self._hits.batch(batch_id)
-        replaced = self._hits.find(changed.select("path"), through=batch_id - 1)
-        links = checkpoint(changed.select("link").union(replaced.select("link")).dropna().distinct())
-        new = self._winners(lookup_join(self._hits.read(through=batch_id), links, ["link"], "left_semi"))
+        self._copies.commit(batch_id, self._moved_copies(batch_id))
+        links = self._copies.batch(batch_id).select("link").distinct()
+        new = self._winners(self._copies.find(links, through=batch_id))
         old = self._results.find(links, through=batch_id - 1)
         old = old.selectExpr(*self._RESULT_KEY, "path AS old_path", "score AS old_score")
         moved = new.join(old, self._RESULT_KEY, "full").where("NOT (path <=> old_path AND score <=> old_score)")
@@ -146,6 +144,13 @@ class SearchResultStore:
         moved = self._results.batch(batch_id).where("old_score IS DISTINCT FROM score")
         return moved.selectExpr(*self._RESULT_KEY, "old_score", "score AS new_score")
 
+    def _moved_copies(self, batch_id: int) -> DataFrame:
+        """Each changed page under its present link, and without scores under a link that it has left."""
+        changed = self._hits.batch(batch_id)
+        before = checkpoint(self._hits.find(changed.select("path"), through=batch_id - 1))
+        after = _newest_version(before.unionByName(changed), ["path"]).select("path", "link", "scores")
+        return after.join(before.select("path", "link"), ["path", "link"], "full").where("link IS NOT NULL")
+
     def _search(self, pages: DataFrame) -> DataFrame:
         """One row per page with hits, so that a page's next version replaces all of its scores at once."""
         scored = self._score_pages(pages.select("path", "content"))

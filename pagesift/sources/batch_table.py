@@ -1,21 +1,27 @@
 """A Parquet table that grows by numbered batches, each of which takes effect exactly once."""
 
-import heapq
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import prefilter, split_by_keys
+from pagesift.operators.joins import SaltedRows, fits_broadcast, prefilter, split_by_keys
 from pagesift.operators.ordering import last_row
-from pagesift.sources.filesystem import Location, is_complete
-from pagesift.sources.tables import read_parquet, write_parquet
+from pagesift.session import BUCKET_BYTES
+from pagesift.sources.filesystem import Location, escape_glob, is_complete
+from pagesift.sources.tables import write_parquet
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 BATCH_ID = "batch_id"
-_BATCH, _SNAPSHOT = "batch", "snapshot"
+_BATCH, _COMPACTED = "batch", "compacted"
+_GROWTH = 4
+
+_log = logging.getLogger(__name__)
 
 
 def latest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -23,14 +29,26 @@ def latest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_row(rows, key, [BATCH_ID])
 
 
+class _Part(NamedTuple):
+    """A subfolder: ``batch-<last>``, or ``compacted-<last>-<first>-<buckets>`` for the batches between those two."""
+
+    folder: str
+    last: int
+    first: int | None = None
+    buckets: int = 1
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """Each batch is a subfolder, which counts once Spark has marked it complete.
 
-    A batch costs only its own rows, as nothing is rewritten. Without a ``key`` the table is the union of
-    its batches. With one, a batch holds at most one row per key, and ``merge`` reduces a key's rows from
-    several batches to one on reading. Every few batches the merged table is saved as a snapshot, from
-    which later reads start. Rows carry the ``batch_id`` that wrote them. One job writes at a time.
+    Without a ``key`` the table is the union of its batches. With one, a batch holds at most one row per key,
+    and ``merge`` reduces a key's rows from several batches to one on reading. Rows carry the ``batch_id`` that
+    wrote them. One job writes at a time.
+
+    Recent batches are compacted once they are many or large, into a folder that is partitioned by a hash of
+    ``lookup`` into buckets of a fixed size. Older folders are rewritten only when the newer ones have grown
+    near their size. So a lookup opens a few files however long the history, and a row is rewritten few times.
     """
 
     spark: SparkSession
@@ -38,80 +56,116 @@ class BatchTable:
     schema: str
     key: Sequence[str] = ()
     merge: Merge = latest_batch
-    batches_per_snapshot: int = 32
+    lookup: Sequence[str] = ()
+    most_batches: int = 16
 
     def has(self, batch_id: int) -> bool:
-        return any(is_complete(self.spark, self._path(kind, batch_id)) for kind in (_BATCH, _SNAPSHOT))
+        return is_complete(self.spark, self._batch_folder(batch_id))
+
+    def is_started(self) -> bool:
+        return any(self._parts(_BATCH))
 
     def load(self, rows: DataFrame) -> None:
-        """Store the table's first contents, as batch 0."""
-        self._add(_SNAPSHOT, 0, rows)
+        """Store the table's first contents, as batch 0, unless it has been started."""
+        if not self.is_started():
+            self.commit(0, rows)
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch. One that is already there is left alone; one that was cut short is written again."""
-        self._add(_BATCH, batch_id, rows)
-        if self.key and batch_id and batch_id % self.batches_per_snapshot == 0:
-            self.compact()
-
-    def compact(self) -> None:
-        """Save the merged table, so that reading it takes no merge until the next batch."""
-        number, kind = next(self._newest_parts(), (0, _SNAPSHOT))
-        if kind == _BATCH:
-            write_parquet(self.read(), self._path(_SNAPSHOT, number))
+        newest = next((part.last for part in self._parts(_BATCH)), -1)
+        if batch_id > newest:
+            write_parquet(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._batch_folder(batch_id))
+        elif not self.has(batch_id):
+            raise ValueError(f"batch {batch_id} cannot follow batch {newest} of {self.folder}")
+        loose = [part for part in self._live_parts() if part.first is None]
+        too_large = self.lookup and sum(map(self._bytes, loose)) > _GROWTH * BUCKET_BYTES.of(self.spark)
+        if len(loose) >= self.most_batches or too_large:
+            self.compact(fully=False)
+
+    def compact(self, *, fully: bool = True) -> None:
+        """Merge the recent batches with all older folders, or else with those that are not much larger."""
+        parts, taken, size, bucket_bytes = self._live_parts(), [], 0, BUCKET_BYTES.of(self.spark)
+        if not parts or parts[0].first is not None:
+            return
+        while parts and (fully or parts[0].first is None or self._bytes(parts[0]) <= _GROWTH * max(size, bucket_bytes)):
+            taken.append(parts.pop(0))
+            size += self._bytes(taken[-1])
+        buckets = 2 ** (size // bucket_bytes).bit_length() if self.lookup else 1
+        folder = f"{self.folder}/{_COMPACTED}-{taken[0].last:08d}-{parts[0].last + 1 if parts else 0:08d}-{buckets}"
+        rows = self._merged(taken).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        write_parquet(rows, folder, ["bucket"])
+        names = ", ".join(part.folder.rpartition("/")[2] for part in taken)
+        _log.warning("%s supersedes %s, which can be removed after the next batch", folder, names)
+
+    def superseded(self) -> list[str]:
+        """The subfolders that neither reading nor repeating the last batch needs. They are safe to remove."""
+        live = self._live_parts()
+        needed = live and {*live, *self._live_parts(live[0].last - 1), next(self._parts(_BATCH))}
+        return sorted(part.folder for kind in (_BATCH, _COMPACTED) for part in self._parts(kind) if part not in needed)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan([self._path(_BATCH, batch_id)])
+        return self._scan([self._batch_folder(batch_id)])
 
     def read(self, *, through: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood after batch ``through``.
-
-        Rows of the snapshot that no later batch touches are not shuffled.
-        """
-        snapshot, batches = self._layers(through)
-        if not (self.key and batches):
-            return self._scan(snapshot + batches)
-        newer = self._scan(batches)
-        if not snapshot:
-            return self.merge(newer, self.key)
-        touched, untouched = split_by_keys(self._scan(snapshot), newer.select(*self.key))
-        return untouched.unionByName(self.merge(touched.union(newer), self.key))
+        """The table as it stands, or as it stood after batch ``through``."""
+        return self._merged(self._live_parts(through))
 
     def find(self, keys: DataFrame, *, through: int | None = None) -> DataFrame:
-        """As ``read``, for just the rows that match ``keys``, which holds some of the key's columns."""
-        snapshot, batches = self._layers(through)
-        rows = prefilter(self._scan(snapshot + batches), keys).join(keys, keys.columns, "left_semi")
-        return self.merge(rows, self.key) if batches else rows
-
-    def _add(self, kind: str, batch_id: int, rows: DataFrame) -> None:
-        newest, _ = next(self._newest_parts(), (-1, None))
-        if batch_id > newest:
-            write_parquet(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._path(kind, batch_id))
-        elif not self.has(batch_id):
-            raise ValueError(f"batch {batch_id} cannot follow batch {newest} of {self.folder}")
-
-    def _layers(self, through: int | None) -> tuple[list[str], list[str]]:
-        """The folder of the latest snapshot, if there is one, and the folders of the batches after it."""
-        batches = []
-        for number, kind in self._newest_parts(through):
-            if kind == _SNAPSHOT:
-                return [self._path(kind, number)], batches
-            batches.append(self._path(kind, number))
-        return [], batches
-
-    def _newest_parts(self, through: int | None = None) -> Iterator[tuple[int, str]]:
-        """The complete subfolders, newest first. A long history costs nothing until it is reached."""
-        folder = Location(self.spark, self.folder)
-
-        def parts(kind: str) -> Iterator[tuple[int, str]]:
-            return ((int(name.removeprefix(f"{kind}-")), kind) for name in folder.names_descending(f"{kind}-"))
+        """As ``read``, for the rows that match ``keys``, which has the ``lookup`` columns. Reads only their buckets."""
+        parts = self._live_parts(through)
+        finest = max((part.buckets for part in parts), default=1)
+        touched = [bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
+        rows = self._scan([folder for part in parts for folder in self._bucket_folders(part, touched)])
+        if fits_broadcast(keys):
+            rows = rows.join(F.broadcast(keys), keys.columns, "left_semi")
+        else:
+            rows = SaltedRows.of(prefilter(rows, keys), keys.columns).join(keys, "left_semi")
+        return self.merge(rows, self.key) if self.key and len(parts) > 1 else rows
+
+    def _merged(self, parts: Sequence[_Part]) -> DataFrame:
+        """Rows of the oldest part that no later one touches are not shuffled."""
+        folders = [part.folder for part in parts]
+        if not self.key or len(parts) < 2:
+            return self._scan(folders)
+        if parts[-1].first is None and self._bytes(parts[-1]) <= BUCKET_BYTES.of(self.spark):
+            return self.merge(self._scan(folders), self.key)
+        newer = self._scan(folders[:-1])
+        touched, untouched = split_by_keys(self._scan(folders[-1:]), newer.select(*self.key))
+        return untouched.unionByName(self.merge(touched.union(newer), self.key))
 
-        for number, kind in heapq.merge(parts(_SNAPSHOT), parts(_BATCH), reverse=True):
-            if (through is None or number <= through) and is_complete(self.spark, self._path(kind, number)):
-                yield number, kind
+    def _live_parts(self, through: int | None = None) -> list[_Part]:
+        """The subfolders that make up the table, newest first."""
+        compacted, newest = [], through
+        while part := next(self._parts(_COMPACTED, newest), None):
+            compacted.append(part)
+            newest = part.first - 1
+        covered = compacted[0].last if compacted else -1
+        return [*takewhile(lambda batch: batch.last > covered, self._parts(_BATCH, through)), *compacted]
+
+    def _parts(self, kind: str, through: int | None = None) -> Iterator[_Part]:
+        """The complete subfolders of a kind, newest first. A long history costs nothing until it is reached."""
+        for name in Location(self.spark, self.folder).names_descending(f"{kind}-") if through != -1 else ():
+            part = _Part(f"{self.folder}/{name}", *map(int, name.split("-")[1:]))
+            if (through is None or part.last <= through) and is_complete(self.spark, part.folder):
+                yield part
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.lookup or [BATCH_ID]), F.lit(buckets))
+
+    def _bucket_folders(self, part: _Part, touched: Sequence[int]) -> list[str]:
+        """Numbers of buckets are powers of two, so the finest part's bucket of a key tells every other's."""
+        wanted = {f"{part.folder}/bucket={bucket % part.buckets}" for bucket in touched}
+        if 2 * len(wanted) > part.buckets:
+            return [part.folder]
+        return [folder for folder in sorted(wanted) if Location(self.spark, folder).exists()]
+
+    def _bytes(self, part: _Part) -> int:
+        return Location(self.spark, part.folder).size()
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        return read_parquet(self.spark, f"{self.schema}, {BATCH_ID} bigint", *folders)
+        reader = self.spark.read.schema(f"{self.schema}, {BATCH_ID} bigint")
+        return reader.parquet(*map(escape_glob, folders), recursiveFileLookup=True)
 
-    def _path(self, kind: str, number: int) -> str:
-        return f"{self.folder}/{kind}-{number:08d}"
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.folder}/{_BATCH}-{batch_id:08d}"

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.jobs.recrawl import SearchResultStore
-from pagesift.operators.joins import prefilter
 from pagesift.operators.matching import match_pages
 from pagesift.operators.ordering import first_row
 from pagesift.operators.search import page_hits, with_score
@@ -50,14 +49,14 @@ class FirstMentionAlerts(StreamJob):
         mention = "keyword_id bigint, link string"
         alert = f"{mention}, change_id bigint, arrived_at timestamp, hits bigint"
         self._snapshot, self._keywords = snapshot, keywords
-        self._known = BatchTable(spark, f"{folder}/known", mention)
-        self._alerts = BatchTable(spark, f"{folder}/alerts", alert)
+        self._known = BatchTable(spark, f"{folder}/known", mention, lookup=self._KEY)
+        self._alerts = BatchTable(spark, f"{folder}/alerts", alert, lookup=self._KEY)
 
     def results(self) -> DataFrame:
         return self._alerts.read().drop(BATCH_ID)
 
     def _prepare(self) -> None:
-        if not self._known.has(0):
+        if not self._known.is_started():
             mentions = match_pages(self._snapshot.select("content"), self._keywords)
             self._known.load(mentions.select(*self._KEY).distinct())
 
@@ -67,6 +66,7 @@ class FirstMentionAlerts(StreamJob):
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         matches = match_pages(updates, self._keywords).drop("keyword")
         mentions = checkpoint(first_row(matches, self._KEY, ["arrived_at", "change_id"]))
-        earlier = self._known.read().unionByName(self._alerts.read(through=batch_id - 1), allowMissingColumns=True)
-        repeated = prefilter(earlier, mentions.select(*self._KEY))
+        keys = mentions.select(*self._KEY)
+        alerted = self._alerts.find(keys, through=batch_id - 1)
+        repeated = self._known.find(keys).unionByName(alerted, allowMissingColumns=True)
         self._alerts.commit(batch_id, mentions.join(repeated, self._KEY, "left_anti"))

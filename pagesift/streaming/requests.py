@@ -1,15 +1,19 @@
 """Jobs on a stream of submitted searches."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.times import shifted
+from pagesift.functions.times import period_number
 from pagesift.operators.ordering import first_row, top_rows
 from pagesift.operators.requests import first_fresh_pages
 from pagesift.sources.batch_table import BATCH_ID, BatchTable
 from pagesift.streaming.job import StreamJob, commit_updates, thin_repeats
+from pagesift.workspace import checkpoint
+
+_HOUR = timedelta(hours=1)
 
 
 class TrendingKeywords(StreamJob):
@@ -40,18 +44,21 @@ class FreshResults(StreamJob):
 
     Its two sources are the requests and the changes. Either side may arrive first, so both are
     stored. Spark's own stream-to-stream join would hold them in state for ever, with every request for a
-    popular folder in one task. Here a batch revisits only the stretch of time that its rows touch.
+    popular folder in one task. Here both are bucketed by hour, and a batch reads only the hours within reach
+    of its own rows.
     """
 
     _EVENTS = (
         "request_id bigint, input_dir string, keyword string, requested_at timestamp, "
-        "change_id bigint, path string, deleted boolean, content string, changed_at timestamp"
+        "change_id bigint, path string, deleted boolean, content string, changed_at timestamp, "
+        "is_request boolean, hour bigint"
     )
+    _SLOT = ["is_request", "hour"]
 
     def __init__(self, spark: SparkSession, folder: str, within: timedelta = timedelta(hours=24)):
         super().__init__(spark, folder)
         self._within = within
-        self._events = BatchTable(spark, f"{folder}/events", self._EVENTS)
+        self._events = BatchTable(spark, f"{folder}/events", self._EVENTS, lookup=self._SLOT)
         self._answers = BatchTable(
             spark,
             f"{folder}/answers",
@@ -64,21 +71,15 @@ class FreshResults(StreamJob):
         return self._answers.read().drop(BATCH_ID)
 
     def _updates(self, requests: DataFrame, changes: DataFrame) -> DataFrame:
-        return requests.unionByName(changes.where("NOT deleted"), allowMissingColumns=True)
+        events = requests.unionByName(changes.where("NOT deleted"), allowMissingColumns=True)
+        hour = period_number(F.coalesce("requested_at", "changed_at"), _HOUR)
+        return events.withColumns({"is_request": F.col("request_id").isNotNull(), "hour": hour})
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         self._events.commit(batch_id, updates)
-        requests, changes = self._open_events(batch_id)
+        arrived, reach = self._events.batch(batch_id), math.ceil(self._within / _HOUR)
+        hours = f"explode(if(is_request, sequence(hour, hour + {reach}), sequence(hour - {reach}, hour))) AS hour"
+        opposite = arrived.select(*self._SLOT).distinct().selectExpr("NOT is_request AS is_request", hours)
+        events = arrived.unionByName(self._events.find(checkpoint(opposite.distinct()), through=batch_id - 1))
+        requests, changes = events.where("is_request"), events.where("NOT is_request")
         self._answers.commit(batch_id, first_fresh_pages(requests, changes, self._within))
-
-    def _open_events(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The batch's requests and changes, each with the stored ones near enough in time to the other kind."""
-        ends = [pick(F.unix_micros(time)) for time in ("requested_at", "changed_at") for pick in (F.min, F.max)]
-        first_request, last_request, first_change, last_change = (
-            F.timestamp_micros(F.lit(end).cast("long")) for end in self._events.batch(batch_id).agg(*ends).first()
-        )
-        waiting = F.col("requested_at").between(shifted(first_change, -self._within), last_change)
-        answering = F.col("changed_at").between(first_request, shifted(last_request, self._within))
-        stored, is_new = self._events.read(through=batch_id), F.col(BATCH_ID) == batch_id
-        requests, changes = stored.where("request_id IS NOT NULL"), stored.where("change_id IS NOT NULL")
-        return requests.where(is_new | waiting), changes.where(is_new | answering)

@@ -31,6 +31,9 @@ SIZE_DEPENDENT = [
     "serve_search_requests",
     "shadowed_results",
     "spelling_suggestions",
+    "stream_fresh_results",
+    "stream_keyword_alerts",
+    "stream_recrawl_search",
     "validate_search_requests",
     "word_rank_coverage",
 ]

@@ -7,6 +7,7 @@ import pytest
 
 from pagesift.jobs.recrawl import PageStore, SearchResultStore, WordCountStore
 from pagesift.operators.standing import scored_pages
+from pagesift.session import BUCKET_BYTES, overridden
 from pagesift.sources.batch_table import BatchTable
 from pagesift.sources.tables import SCHEMAS
 from tests.awkward_tables import START
@@ -25,8 +26,12 @@ def changes(spark, *rows: tuple[int, str, str | None]):
     return spark.createDataFrame(made, SCHEMAS["crawl_changes"])
 
 
+def subfolders(rows) -> set[str]:
+    return {name.rpartition("/table/")[2].partition("/")[0] for name in rows.inputFiles()}
+
+
 def test_batches_count_once_and_only_when_complete(spark, tmp_path, make_tree):
-    table = BatchTable(spark, str(tmp_path / "table"), "key string, n int", ["key"], batches_per_snapshot=2)
+    table = BatchTable(spark, str(tmp_path / "table"), "key string, n int", ["key"], most_batches=2)
 
     def commit(batch_id: int, **values: int) -> None:
         table.commit(batch_id, spark.createDataFrame(values.items(), table.schema))
@@ -43,7 +48,23 @@ def test_batches_count_once_and_only_when_complete(spark, tmp_path, make_tree):
         commit(1, a=9)
     assert_rows(table.read(), [("a", 2, 2), ("b", 3, 3), ("c", 3, 3)])
     assert_rows(table.read(through=1), [("a", 1, 0), ("b", 1, 0)])
-    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"snapshot-00000002", "batch-00000003"}
+    assert subfolders(table.read()) == {"compacted-00000002-00000000-1", "batch-00000003"}
+    assert table.superseded() == [f"{table.folder}/batch-0000000{number}" for number in (0, 2)]
+
+
+def test_a_lookup_opens_no_more_files_as_the_history_grows(spark, tmp_path):
+    table, opened = BatchTable(spark, str(tmp_path / "table"), "id bigint", lookup=["id"], most_batches=4), []
+    with overridden(spark, {BUCKET_BYTES.name: 20_000}):
+        table.load(spark.range(-100_000, 0))
+        for batch_id in range(1, 37):
+            table.commit(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+            if batch_id % 8 == 3:
+                found = table.find(spark.range(2, 3))
+                assert_rows(found, [(2, 2)])
+                opened.append(len(found.inputFiles()))
+    assert len(set(opened[1:])) == 1 and opened[-1] <= 5 < 16 < len(table.read().inputFiles())
+    assert table.read().count() == 100_036
+    assert any(name.startswith("compacted-00000000-") for name in subfolders(table.read()))
 
 
 def test_late_changes_undo_nothing_in_pages_or_word_counts(spark, tmp_path, snapshot):
