@@ -81,13 +81,14 @@ def phrase_occurrences(feed: DataFrame, keywords: DataFrame) -> DataFrame:
 
     Every word of a page gets its place among the page's words. A word that stands at offset ``k`` of a
     phrase votes for a start ``k`` places earlier; a start with a vote from each offset is an occurrence.
+    The text goes no further than the scan: only word counts and votes are shuffled.
     """
     phrases = keywords.select("keyword_id", "keyword", count_words("keyword").alias("length")).where("length >= 2")
     phrase_words = phrases.select("keyword_id", "length", F.posexplode(words("keyword")).alias("offset", "word"))
-    lines = distinct_lines(feed).withColumn("n_words", count_words("line"))
-    placed = along_lines(lines, words_before=sum_before("n_words"))
-    tokens = placed.select(*_LINE_KEY, "words_before", F.posexplode(words("line")).alias("in_line", "word"))
-    votes = lookup_join(tokens, phrase_words, ["word"])
+    sizes = feed.select(*_LINE_KEY, count_words("line").alias("n_words")).distinct()
+    placed = along_lines(sizes, words_before=sum_before("n_words"))
+    tokens = feed.select(*_LINE_KEY, F.posexplode(words("line")).alias("in_line", "word"))
+    votes = lookup_join(tokens, phrase_words, ["word"]).drop("word").distinct().join(placed, _LINE_KEY)
     candidates = votes.groupBy("keyword_id", "path", "length", F.expr("words_before + in_line - offset")).agg(
         F.count("*").alias("votes"), F.min("line_no").alias("line_no")
     )

@@ -4,16 +4,17 @@ Counts are summed in each task before they are shuffled, so a common word costs
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import page_words, words
 from pagesift.functions.times import utc_day
-from pagesift.operators.joins import prefilter
+from pagesift.operators.joins import vocabulary_join
 from pagesift.operators.ordering import top_rows
 from pagesift.operators.running import along_order, sum_before
-from pagesift.workspace import checkpoint
+from pagesift.workspace import checkpoint, stored
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -82,19 +83,20 @@ def words_near(lines: DataFrame, keyword: str) -> DataFrame:
 def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: int = 5) -> DataFrame:
     """``(phrase, n_words, n, n_pages)`` of the runs of two or more words of a line that occur often.
 
-    Most phrases are rare. A first count over 8-byte hashes finds the few that may be frequent, so that
-    the exact count, which carries phrase and path, need not shuffle the rest.
+    Phrases grow one word at a time, and only the occurrences of frequent ones go on to the next length.
+    Each length is counted without paths. Pages are counted only for the phrases that prove frequent.
     """
-    split = checkpoint(lines.select("path", words("line").alias("words")))
-    sized = split.withColumn("n_words", F.explode(F.sequence(F.lit(2), F.lit(max_words))))
-    starts = sized.where("n_words <= size(words)").selectExpr("*", "explode(sequence(1, size(words) - n_words + 1))")
-    runs = starts.selectExpr("slice(words, col, n_words) AS run", "n_words", "path")
-    runs = runs.withColumn("hash", F.xxhash64("run"))
-    likely = runs.groupBy("hash").count().where(F.col("count") >= min_count).select("hash")
-    phrase = F.array_join("run", " ").alias("phrase")
-    per_page = prefilter(runs, checkpoint(likely)).groupBy(phrase, "n_words", "path").count()
-    counts = per_page.groupBy("phrase", "n_words").agg(F.sum("count").alias("n"), F.count("*").alias("n_pages"))
-    return counts.where(F.col("n") >= min_count)
+    split = lines.select("path", words("line").alias("words"))
+    starts = split.select("*", F.posexplode("words").alias("place", "phrase"))
+    growing, found = starts.selectExpr("path", "phrase", f"slice(words, place + 2, {max_words - 1:d}) AS ahead"), []
+    for n_words in range(2, max_words + 1):
+        longer = "phrase || ' ' || ahead[0] AS phrase", f"slice(ahead, 2, {max_words:d}) AS ahead"
+        grown = growing.where("size(ahead) > 0").selectExpr("path", *longer)
+        frequent = checkpoint(grown.groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
+        growing = stored(vocabulary_join(grown, frequent, ["phrase"], "n"), "phrases")
+        pages = growing.groupBy("phrase", F.lit(n_words).alias("n_words"), "n")
+        found.append(pages.agg(F.count_distinct("path").alias("n_pages")))
+    return reduce(DataFrame.union, found)
 
 
 def daily_vocabulary(pages: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ TOP_RESULTS_WITH_SNIPPETS_SQL = f"""
 
 def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where keywords of several words occur as word sequences, even across line breaks."""
-    return phrase_occurrences(*_with_keywords(spark, tables_dir, "crawl_lines"))
+    return phrase_occurrences(*(read_table(spark, tables_dir, name) for name in ("crawl_lines", "watch_keywords")))
 
 
 PHRASE_SEARCH_SQL = f"""

@@ -5,7 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from pagesift.jobs.search import search_files
+from pagesift.operators import running
 from pagesift.plans.catalog import QUERIES
+from pagesift.sources.text_files import CrawlFiles
 from pagesift.workspace import checkpoint, scratch_folder, shared_folder
 
 
@@ -53,6 +56,26 @@ def test_all_keywords_share_one_pass_over_the_text(spark, awkward_dir, capsys):
     assert not re.search("CartesianProduct|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("options", [{}, {"delimiter": "</p>"}, {"max_line_bytes": 5}], ids=str)
+def test_a_file_search_reads_once_and_sorts_nothing(spark, make_tree, capsys, options):
+    crawl = CrawlFiles(spark, make_tree({"a": b"link\ncat\n", "b": b"link\ndog\n"}))
+    plan = executed_plan(search_files(crawl, "cat", **options), capsys)
+    assert count(plan, "MapInArrow") == 1 and "Sort" not in plan
+
+
+def test_a_large_file_is_split_by_the_text_source_and_not_sorted(spark, make_tree, capsys, large_data_plans):
+    plan = executed_plan(search_files(CrawlFiles(spark, make_tree({"a": b"link\ncat\n"})), "cat"), capsys)
+    assert count(plan, "FileScan text") == 1 and "Sort" not in plan
+
+
+def test_a_phrase_search_moves_no_text(spark, awkward_dir, capsys, monkeypatch):
+    stored = []
+    monkeypatch.setattr(running, "checkpoint", lambda rows: stored.extend(rows.columns) or rows)
+    QUERIES["phrase_search"](spark, awkward_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert stored and shuffled and "line" not in stored and not re.search(r"\bline#", str(shuffled))
+
+
 def test_checkpoints_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
