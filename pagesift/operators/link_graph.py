@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import HREF, first_line, has_match
 from pagesift.operators.joins import SaltedRows, lookup_join
-from pagesift.session import overridden, shuffle_partitions
+from pagesift.session import moved_to, shuffle_partitions, side_session
 from pagesift.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 8
@@ -108,21 +108,21 @@ def _next_levels(edges: DataFrame, frontier: DataFrame) -> tuple[DataFrame, Data
             if not frontier.count():
                 return found, None
             found = found.union(frontier)
-    return checkpoint(found.hint("rebalance")), frontier
+    return checkpoint(found.hint("rebalance")), moved_to(edges.sparkSession, frontier)
 
 
 @contextmanager
 def _iterating(edges: DataFrame) -> Iterator[SaltedRows]:
-    """The edges, salted and pinned by source, under settings that make each step cheap.
+    """The edges, salted and pinned by source, in a session of their own that makes each step cheap.
 
     Every step has the same partitions, as many as the edges can fill, so adaptive execution has nothing to
     decide. Without it several steps run as one job, and checkpoints keep their partitioning.
     """
     spark = edges.sparkSession
     partitions = min(shuffle_partitions(spark), 1 + edges.count() // _EDGES_PER_TASK)
-    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}):
-        with SaltedRows.of(edges, ["source"]).pinned() as pinned:
-            yield pinned
+    session = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions})
+    with SaltedRows.of(moved_to(session, edges), ["source"]).pinned() as pinned:
+        yield pinned
 
 
 def _settled_inflows(weighted: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -15,17 +15,17 @@ from pagesift.workspace import checkpoint
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
 _LINK_OR_TAG = r"\A[^\r\n]*|<[^<>]*>"
-# A neighbour counts only beyond this multiple of chance, which leaves out the likes of "the".
-_MIN_LIFT = 3
 
 
-def related_terms(pages: DataFrame, keywords: DataFrame, limit: int = 10, window: int = 3) -> DataFrame:
+def related_terms(
+    pages: DataFrame, keywords: DataFrame, limit: int = 10, window: int = 3, min_count: int = 2, min_lift: float = 3.0
+) -> DataFrame:
     """``(keyword_id, keyword, position, term, similarity)``: the terms nearest to each keyword by cosine.
 
     A keyword of several words has the sum of their vectors. Its own words are not suggested, and a keyword
-    that the crawl hardly uses gets no rows.
+    that the crawl hardly uses gets no rows. The other parameters are those of ``context_vectors``.
     """
-    vectors = context_vectors(pages, window)
+    vectors = context_vectors(pages, window, min_count, min_lift)
     own_terms = keywords.select("keyword_id", F.explode(F.array_distinct(_terms(F.col("keyword")))).alias("term"))
     profiles = lookup_join(vectors, own_terms, ["term"]).groupBy("keyword_id", "context")
     profiles = checkpoint(profiles.agg(F.sum("weight").alias("wanted")))
@@ -40,8 +40,12 @@ def related_terms(pages: DataFrame, keywords: DataFrame, limit: int = 10, window
     return named.selectExpr("keyword_id", "keyword", "position", "term", similarity)
 
 
-def context_vectors(pages: DataFrame, window: int = 3, min_count: int = 2) -> DataFrame:
-    """``(term, context, weight)`` over the pages' prose, without their link lines and markup."""
+def context_vectors(pages: DataFrame, window: int = 3, min_count: int = 2, min_lift: float = 3.0) -> DataFrame:
+    """``(term, context, weight)`` over the pages' prose, without their link lines and markup.
+
+    A neighbour counts if it is met ``min_count`` times, and over ``min_lift`` times as often as by chance,
+    which leaves out the likes of "the".
+    """
     prose = pages.select(_terms(F.regexp_replace("content", _LINK_OR_TAG, " ")).alias("terms"))
     places = prose.select("terms", F.posexplode_outer("terms").alias("place", "term"))
     following = F.explode(F.slice("terms", F.col("place") + 2, window)).alias("context")
@@ -53,7 +57,7 @@ def context_vectors(pages: DataFrame, window: int = 3, min_count: int = 2) -> Da
     for side in ("term", "context"):
         weighed = vocabulary_join(weighed, totals.toDF(side, f"{side}_total"), [side], f"{side}_total")
     lift = F.expr("count / term_total / context_total") * totals.agg(F.sum("total")).scalar()
-    weight = (F.log(lift) - math.log(_MIN_LIFT)).alias("weight")
+    weight = (F.log(lift) - math.log(min_lift)).alias("weight")
     return checkpoint(weighed.select("term", "context", weight).where("weight > 0"))
 
 

@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from pagesift.operators import link_graph
 from pagesift.operators.link_graph import LinkGraph, click_depths, hubs_and_authorities, pagerank
 from pagesift.operators.related import related_terms
 from pagesift.operators.themes import cluster_pages
@@ -60,15 +61,16 @@ def test_graph_without_edges(spark):
     assert_rows(click_depths(graph, "z").drop("matches"), [("a", None), ("b", None)])
 
 
-def test_learned_ranking_beats_the_base_rate_and_counting_lines(spark, sample_dir):
-    keywords = {row["keyword_id"]: row["keyword"] for row in table(sample_dir, "watch_keywords")}
-    pages = {row["path"]: page_lines(row["content"]) for row in table(sample_dir, "crawl_pages")}
+@pytest.mark.parametrize("tables_dir", ["sample_dir", "larger_dir"], indirect=True)
+def test_learned_ranking_beats_the_base_rate_and_counting_lines(spark, tables_dir):
+    keywords = {row["keyword_id"]: row["keyword"] for row in table(tables_dir, "watch_keywords")}
+    pages = {row["path"]: page_lines(row["content"]) for row in table(tables_dir, "crawl_pages")}
     labels = {
         row["label_id"]: (row["grade"] >= 2, sum(keywords[row["keyword_id"]] in line for line in pages[row["path"]]))
-        for row in table(sample_dir, "relevance_labels")
+        for row in table(tables_dir, "relevance_labels")
         if row["grade"] is not None and row["keyword_id"] in keywords and row["path"] in pages
     }
-    ids, relevant, probability = map(np.array, zip(*sorted(rows_of(ranking.learned_result_ranking(spark, sample_dir)))))
+    ids, relevant, probability = map(np.array, zip(*sorted(rows_of(ranking.learned_result_ranking(spark, tables_dir)))))
     assert list(zip(ids, relevant)) == sorted((key, label[0]) for key, label in labels.items() if key % 5 == 0)
     assert 0 <= probability.min() and probability.max() <= 1
 
@@ -87,6 +89,7 @@ def test_learned_ranking_scores_every_usable_odd_label(spark, awkward_dir):
     assert_rows(scored.select("label_id"), [(row["label_id"],) for row in usable if row["label_id"] % 5 == 0])
 
 
+@pytest.mark.parametrize("tables_dir", ["sample_dir", "awkward_dir", "larger_dir"], indirect=True)
 def test_clusters_are_tighter_than_chance(spark, tables_dir):
     found = [row for row in table(tables_dir, "crawl_pages") if "cat" in (row["content"] or "")]
     counts = {row["path"]: Counter(page_words(row["content"])) for row in found}
@@ -125,3 +128,21 @@ def test_related_terms_recover_planted_topics(spark):
     for row in found:
         assert row.term in topics[row.keyword_id] and row.term not in row.keyword.split()
         assert row.similarity == pytest.approx(0.85, abs=0.15)
+
+
+def test_related_keywords_are_other_words_of_the_crawl_nearest_first(spark, sample_dir):
+    crawl = "\n".join(row["content"] or "" for row in table(sample_dir, "crawl_pages"))
+    found = ranking.related_keywords(spark, sample_dir).toPandas().sort_values("position")
+    assert found.keyword_id.nunique() > 20 and found.similarity.between(0, 1).all()
+    for (_, keyword), rows in found.groupby(["keyword_id", "keyword"]):
+        assert list(rows.position) == list(range(1, len(rows) + 1)) and len(rows) == rows.term.nunique() <= 10
+        assert (rows.similarity.diff().dropna() <= 1e-8).all()
+        assert all(term in crawl and term not in keyword.split() for term in rows.term)
+
+
+def test_graph_loops_leave_the_callers_session_alone(spark, monkeypatch):
+    pages = spark.createDataFrame([("p", 'a\nhref="b"'), ("q", 'b\nhref="a"')], "path string, content string")
+    before, seen, checkpoint = spark.conf.getAll, [], link_graph.checkpoint
+    monkeypatch.setattr(link_graph, "checkpoint", lambda rows: seen.append(spark.conf.getAll) or checkpoint(rows))
+    ranks = link_graph.pagerank(link_graph.LinkGraph.of(pages), tolerance=0.1)
+    assert ranks.sparkSession is spark and seen and all(settings == before for settings in seen)
