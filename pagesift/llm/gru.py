@@ -38,7 +38,7 @@ class RecurrentModel:
         }
 
     def initial_weights(self, frequencies: np.ndarray, seed: int = 0) -> np.ndarray:
-        """Weights that predict the symbols' positive ``frequencies`` in any context, so only context is left to learn."""
+        """Weights that predict the symbols' ``frequencies`` in any context, so only context is left to learn."""
         weights = np.zeros(sum(map(math.prod, self._shapes.values())), np.float32)
         layers, random = self._layers(weights), np.random.default_rng(seed)
         for layer in (layers.embedding, layers.from_input[:, :-1], layers.from_state):
@@ -94,7 +94,7 @@ class RecurrentModel:
 
     def _layers(self, weights: np.ndarray) -> SimpleNamespace:
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self._shapes.values()]))
-        return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(self._shapes.items(), parts)})
+        return SimpleNamespace(**dict(zip(self._shapes, map(np.reshape, parts, self._shapes.values()))))
 
     def _unroll(self, layers: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, tuple]:
         """The state after each step, and what backpropagation needs to remember."""
@@ -147,7 +147,7 @@ class Learner:
         self._model, self._mean, self._square, self._updates = model, np.zeros_like(weights), np.zeros_like(weights), 0
 
     def learn(self, symbols: np.ndarray) -> None:
-        """Fold the stream into lanes of one length, the last of which wraps round, and update after each window."""
+        """Fold the stream into lanes of one length, the last of which wraps around, and update after each window."""
         lanes = np.clip(len(symbols) // (WINDOW_STEPS * _LEAST_UPDATES), 1, _MOST_LANES)
         length, state = math.ceil(len(symbols) / lanes), self._model.zero_state(lanes)
         for done in range(0, length, WINDOW_STEPS):

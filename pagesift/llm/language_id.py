@@ -50,7 +50,8 @@ class LanguageModel:
         fit = 1 - phrases[best, np.arange(len(texts))] / np.diff(bounds)
         names = pa.array([reference.lang for reference in self.references]).take(best)
         lettered = pc.match_substring_regex(texts, r"\pL")
-        return structs_of(lang_pred=pc.if_else(lettered, names, UNDETERMINED), score=pc.if_else(lettered, lead * fit, 0))
+        score = pc.if_else(lettered, lead * fit, 0)
+        return structs_of(lang_pred=pc.if_else(lettered, names, UNDETERMINED), score=score)
 
 
 def train_languages(documents: DataFrame, *, sample_texts: int = 1000, reference_bytes: int = 2**15) -> LanguageModel:

@@ -215,14 +215,15 @@ def _rerank(visits: pa.Table, page: pa.Table, k: int) -> pa.Table:
             rows, columns = visitor[first:beyond], slice(start, start + size)
             scores[rows, columns] = queries[rows] @ vectors[columns].T
         found.append(_best(some, ids, vectors, scores, k))
-    return pa.Table.from_batches(found, pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}))
+    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    return pa.Table.from_batches(found, schema)
 
 
 def _best(queries: pa.Table, ids: np.ndarray, vectors: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
     """The top ``k`` of each row of ``scores``.
 
-    A matrix product rounds differently from place to place. So all that come within its error of the cut are
-    summed again in the order of their components, which makes scores and ties the same in every task.
+    A matrix product's last digits differ from place to place. So all that come within its error of the cut
+    are summed again in the order of their components, which makes scores and ties the same in every task.
     """
     query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["embedding"])
     scores[query_ids[:, None] == ids] = -np.inf

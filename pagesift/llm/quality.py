@@ -24,9 +24,11 @@ def importance_weights(documents: DataFrame, target: DataFrame, *, bucket_bits:
     every text if ``target``, any table with a ``text`` column, is empty.
     """
     n_buckets = 2**bucket_bits
-    in_raw, in_target = (
-        total_counts(rows, lambda texts: hashed_ngrams(texts, bucket_bits)[1], n_buckets) for rows in (documents, target)
-    )
+
+    def buckets_of(texts: pa.Array) -> np.ndarray:
+        return hashed_ngrams(texts, bucket_bits)[1]
+
+    in_raw, in_target = (total_counts(rows, buckets_of, n_buckets) for rows in (documents, target))
     raw_model = (in_raw + 1) / (in_raw.sum() + n_buckets)
     log_ratio = np.log((in_target / raw_model + n_buckets) / (in_target.sum() + n_buckets))
 

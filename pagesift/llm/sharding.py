@@ -32,8 +32,9 @@ def shard_documents(documents: DataFrame, shards: int, *, tolerance: float = 0.0
         raise ValueError("there must be a shard, and the tolerance must lie between 0 and 1")
     spark, documents = documents.sparkSession, documents.drop("size", "shard", "slot")
     group, key, home, part, base = (unused_name(documents, name) for name in ("group", "key", "home", "part", "base"))
-    size = F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_OVERHEAD_BYTES
-    sized = documents.withColumns({group: F.xxhash64("text"), "size": size})
+    text = F.coalesce("text", F.lit(""))
+    size = F.octet_length(text).cast("long") + _ROW_OVERHEAD_BYTES
+    sized = documents.withColumns({group: F.xxhash64(text), "size": size})
     narrow = checkpoint(sized.select("doc_id", group, "size"))
     share = (narrow.agg(F.sum("size")).first()[0] or 0) / shards
 

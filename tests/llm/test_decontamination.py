@@ -21,14 +21,15 @@ def local_score(item: list, passage: list) -> int:
     for word in item:
         above, row = row, [0]
         for column, other in enumerate(passage):
-            row.append(max(0, above[column] + (MATCH if word == other else MISMATCH), max(above[column + 1], row[-1]) + GAP))
+            paired = above[column] + (MATCH if word == other else MISMATCH)
+            row.append(max(0, paired, above[column + 1] + GAP, row[-1] + GAP))
         best = max(best, *row)
     return best
 
 
 def edited(item_id: int, every: int, replacement: str) -> str:
     words = ITEMS[item_id].split()
-    return " ".join(replacement.format(word) if place % every == every - 1 else word for place, word in enumerate(words))
+    return " ".join(word if place % every else replacement.format(word) for place, word in enumerate(words, start=1))
 
 
 def within_prose(seed: int, passage: str) -> str:

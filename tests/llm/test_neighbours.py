@@ -34,7 +34,7 @@ def test_the_heap_visits_all_cells_by_summed_distance():
 
 
 def test_recall_of_the_query(spark, larger_dir):
-    vectors = np.array([row["embedding"] for row in sorted(table(larger_dir, "embeddings"), key=lambda row: row["vec_id"])])
+    vectors = np.stack(pd.DataFrame(table(larger_dir, "embeddings")).sort_values("vec_id").embedding)
     assert recall_of(nearest_neighbours(spark, larger_dir).toPandas(), vectors, 20) >= 0.9
 
 

@@ -74,7 +74,8 @@ def test_sequences_give_back_the_ids_of_odd_rows(spark, name, by_word):
 
 
 def test_the_query_fills_almost_every_sequence(spark, sample_dir):
-    pieces = library_pieces("word_bpe_49k.json", [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")], 2048)
+    rows = [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")]
+    pieces = library_pieces("word_bpe_49k.json", rows, 2048)
     found = best_fit_packing(spark, sample_dir).toArrow()
     expected = [(doc_id, piece, 2048 * piece, len(ids) // 4, zlib.crc32(ids)) for doc_id, piece, ids in pieces]
     assert_rows(found.select(["doc_id", "piece", "start", "length", "ids_crc32"]), expected)

@@ -33,7 +33,8 @@ def test_weights_match_unhashed_counts(spark):
 
 
 def test_rows_are_drawn_in_proportion_to_their_weights(spark):
-    weights = spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS row_key", "ln(1 + id % 2 * 2) AS log_weight")
+    odd_weigh_three = "ln(1 + id % 2 * 2) AS log_weight"
+    weights = spark.range(100_000).selectExpr("id AS doc_id", "string(id) AS row_key", odd_weigh_three)
     drawn, other = (gumbel_top_k(weights, 2000, seed=seed).where("selected").toPandas() for seed in (0, 1))
     assert len(drawn) == 2000 and (drawn.doc_id % 2).mean() == pytest.approx(0.75, abs=0.03)
     assert len(set(drawn.doc_id) & set(other.doc_id)) < 200

@@ -47,7 +47,8 @@ def test_odd_rows_are_all_written(spark, tmp_path, shards):
     rows = documents(spark, odd_rows())
     written = write_shards(rows, str(tmp_path / "shards"), shards)
     assert sorted(written.columns) == sorted(rows.columns)
-    assert_rows(written.select("doc_id", "text", "size"), [(*row[:2], len((row[1] or "").encode()) + 8) for row in odd_rows()])
+    expected = [(doc_id, text, len((text or "").encode()) + 8) for doc_id, text, _ in odd_rows()]
+    assert_rows(written.select("doc_id", "text", "size"), expected)
     placed = written.select("shard", "slot", "_KEY").toPandas()
     assert placed.shard.between(0, shards - 1).all() and set(placed["_KEY"]) == {"_KEY"}
     assert_gapless(placed)

@@ -30,7 +30,8 @@ def test_the_query_matches_the_library(spark, sample_dir):
 
 def test_each_distinct_text_is_encoded_once_across_runs(spark, tmp_path, each_plan):
     for rows in (odd_rows()[:9], odd_rows()):
-        assert_rows(count_tokens(documents(spark, rows), Tokenizer.from_file(PIECES), str(tmp_path)), library_counts(rows))
+        counts = count_tokens(documents(spark, rows), Tokenizer.from_file(PIECES), str(tmp_path))
+        assert_rows(counts, library_counts(rows))
         assert len(pq.read_table(tmp_path)) == len({text or "" for _, text, _ in rows})
 
 
