@@ -1,4 +1,4 @@
-"""Stored pages, word counts and search results that follow recrawls without starting over.
+"""Stored pages, word counts, postings and search results that follow recrawls without starting over.
 
 Each store is loaded once from the snapshot and then takes batches of changes, numbered upwards from 1.
 A batch that is repeated after a stop finishes what is missing and changes nothing else.
@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.functions.text import page_postings
 from pagesift.operators.changes import CHANGE_ORDER, deciding_changes
 from pagesift.operators.ordering import last_row
 from pagesift.operators.search import winners
@@ -95,6 +96,38 @@ class WordCountStore:
         return rows.groupBy("word").agg(F.sum("n").alias("n"), F.sum("delta").alias("delta"))
 
 
+class PostingStore:
+    """The current ``(word, path, n, line_nos)`` of a crawl, bucketed by word. A refresh stores only what differs."""
+
+    _KEY = ["word", "path"]
+
+    def __init__(self, spark: SparkSession, folder: str):
+        schema = "word string, path string, n bigint, line_nos array<bigint>"
+        self._table = BatchTable(spark, folder, schema, self._KEY, lookup=["word"], least_buckets=16)
+
+    def load(self, pages: DataFrame) -> None:
+        self._table.load(self._postings_of(pages))
+        self._table.compact(fully=False)
+
+    def refresh(self, batch_id: int, old_pages: DataFrame, new_pages: DataFrame) -> None:
+        """Index the pages that ``PageStore.effect_of`` gives. A posting that has gone is stored without a count."""
+        old = self._postings_of(old_pages).toDF(*self._KEY, "old_n", "old_line_nos")
+        both = self._postings_of(new_pages).join(old, self._KEY, "full")
+        changed = both.where("NOT (n <=> old_n AND line_nos <=> old_line_nos)")
+        self._table.commit(batch_id, changed.drop("old_n", "old_line_nos"))
+
+    def postings(self) -> DataFrame:
+        return self._table.read().where("n IS NOT NULL").drop(BATCH_ID)
+
+    def look_up(self, word: str) -> DataFrame:
+        """One word's postings, from its own bucket and the few batches since the last compaction."""
+        found = self._table.find(self._table.spark.range(1, numPartitions=1).select(F.lit(word).alias("word")))
+        return found.where("n IS NOT NULL").drop(BATCH_ID)
+
+    def _postings_of(self, pages: DataFrame) -> DataFrame:
+        return pages.select("path", F.inline(page_postings("content"))).select(*self._KEY, "n", "line_nos")
+
+
 class SearchResultStore:
     """The current ``(keyword_id, link, path, score)`` of some standing searches.
 

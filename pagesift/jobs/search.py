@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.functions.pairs import HITS_SEPARATOR
-from pagesift.operators.ordering import with_rank
+from pagesift.operators.ordering import last_row, with_rank
 from pagesift.operators.saved_runs import failed_runs, parse_hits, rank_runs, resolve_hits
 from pagesift.operators.search import block_hits, file_hits, line_hits, report_lines, winners, with_score
 from pagesift.operators.standing import search_all
@@ -12,7 +12,7 @@ from pagesift.session import shuffle_partitions
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.saved_text import read_pairs, require_well_formed, write_lines, write_pairs
 from pagesift.sources.tables import write_table
-from pagesift.sources.text_files import CrawlFiles
+from pagesift.sources.text_files import CrawlFiles, link_at
 from pagesift.workspace import checkpoint
 
 
@@ -56,23 +56,30 @@ def search_files(
     blocks, split = crawl.load(delimiter, max_line_bytes)
     counted = block_hits(blocks, keyword, delimiter, max_line_bytes)
     files = file_hits(counted if split is None else counted.union(line_hits(split, keyword)))
-    return files.withColumn("link", F.coalesce("link", crawl.link_at(F.expr("if(link IS NULL, path, NULL)"))))
+    unlinked = crawl.full_path(F.expr("if(link IS NULL, path, NULL)"))
+    return files.withColumn("link", F.coalesce("link", link_at(unlinked)))
+
+
+def linked_hits(spark: SparkSession, hits: str, input_folder: str | None = None) -> DataFrame:
+    """``(path, hits, position, link)`` from the saved ``hits`` of a search: its output folder, or one file of it.
+
+    Full paths need no ``input_folder``. Only the files that the hits name are opened, and only as far as their
+    first lines. A malformed line, or a file that is gone or has become empty, fails the job.
+    """
+    path = CrawlFiles(spark, input_folder).full_path(F.col("path")) if input_folder else F.col("path")
+    # Opening a file costs far more than its line of hits suggests, so the lines are dealt out.
+    saved = read_pairs(spark, hits, HITS_SEPARATOR, "path", "hits").repartition(shuffle_partitions(spark), "path")
+    return saved.withColumn("link", F.coalesce(link_at(path), F.expr("raise_error('no link in ' || path)")))
 
 
 def rank_hits(
     spark: SparkSession, input_folder: str, hits: str, keyword: str | None, *, report_folder: str | None = None
 ) -> DataFrame:
-    """``(link, path, score)`` from the saved ``hits`` of a search: its output folder, or one file of it.
-
-    Only the files that the hits name are opened, and only as far as their first lines. A malformed line, or a
-    file that is gone or has become empty, fails the job.
-    """
+    """``(link, path, score)`` from ``linked_hits``, without searching again. A link's last saved line wins."""
     for source in (input_folder, hits) if report_folder else ():
         require_separate(spark, source, report_folder)
-    # Opening a file costs far more than its line of hits suggests, so the lines are dealt out.
-    saved = read_pairs(spark, hits, HITS_SEPARATOR, "path", "hits").repartition(shuffle_partitions(spark), "path")
-    link = F.coalesce(CrawlFiles(spark, input_folder).link_at(F.col("path")), F.expr("raise_error('no link: ' || path)"))
-    results = winners(checkpoint(with_score(saved, keyword).select(link.alias("link"), "path", "score")))
+    scored = with_score(linked_hits(spark, hits, input_folder), keyword)
+    results = checkpoint(last_row(scored, ["link"], ["position"]).select("link", "path", "score"))
     if report_folder:
         write_report(results, report_folder)
     return results

@@ -12,7 +12,7 @@ from pagesift.functions.paths import enclosing_names, folder_name, lies_under
 from pagesift.functions.times import microseconds
 from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.operators.matching import match_pages
-from pagesift.operators.running import along_order, min_after
+from pagesift.operators.running import along_order, max_before, min_after, sum_before
 from pagesift.operators.search import best_result, winners, with_score
 from pagesift.workspace import checkpoint
 
@@ -69,6 +69,31 @@ def first_fresh_pages(requests: DataFrame, changes: DataFrame, within: timedelta
     return answered.select("request_id", "answer.change_id", "answer.path", "answer.changed_at")
 
 
+def reusable_runs(requests: DataFrame, pages: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(request_id, previous_id, n_updates, source_id)``: which earlier run, if any, still answers each request.
+
+    Each request reads a clock that counts the updates under its folder so far. The updates since the search's
+    previous request are the difference of two readings, and equal readings share the run of the first of them.
+    """
+    asked = _as_searches(requests, "request_id", "requested_at").dropna(subset=_SEARCH).distinct()
+    changed = changes.select("change_id", "path", "changed_at").distinct().drop("change_id")
+    updates = pages.select("path", "fetched_at").dropna().union(changed)
+    scoped = updates.select(F.explode(enclosing_names("path")).alias("scope"), F.col("fetched_at").alias("at"))
+    ticks = prefilter(scoped, asked.select("scope")).groupBy("scope", "at").count()
+    events = checkpoint(asked.withColumnRenamed("requested_at", "at").unionByName(ticks, allowMissingColumns=True))
+    # Nulls sort first, so the updates at the very instant of a request come before it.
+    order = ["at", "request_id"]
+    clocked = checkpoint(along_order(events, ["scope"], order, clock=sum_before("count")).dropna(subset="request_id"))
+    earliest_at_latest_reading = F.expr("struct(clock, ~unix_micros(at) AS sooner, ~request_id AS smaller)")
+    previous, run = max_before(F.struct(*order, "clock")), max_before(earliest_at_latest_reading)
+    return along_order(clocked, _SEARCH, order, previous=previous, run=run).selectExpr(
+        "request_id",
+        "previous.request_id AS previous_id",
+        "clock - previous.clock AS n_updates",
+        "if(run.clock = clock, ~run.smaller, request_id) AS source_id",
+    )
+
+
 def _as_searches(requests: DataFrame, *kept: str) -> DataFrame:
     return requests.select(folder_name("input_dir").alias("scope"), "keyword", *kept)
 

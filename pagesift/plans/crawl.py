@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.jobs.recrawl import PageStore, SearchResultStore, WordCountStore
+from pagesift.jobs.recrawl import PageStore, PostingStore, SearchResultStore, WordCountStore
 from pagesift.operators.changes import changed_pages, hit_history, results_as_of
 from pagesift.operators.crawl import catalog_links, line_limit_costs, long_lines
 from pagesift.operators.ordering import with_rank
@@ -112,6 +112,25 @@ REFRESH_WORD_COUNTS_SQL = f"""
     FROM {sql.PAGE_WORD_COUNTS} earlier FULL JOIN recounted USING (word)"""
 
 
+def refresh_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the snapshot's word index, then keep it true by indexing only the pages that each batch changes."""
+    pages = read_table(spark, tables_dir, "crawl_pages", spread=True)
+    changes, folder = read_table(spark, tables_dir, "crawl_changes"), scratch_folder(spark, "live-index")
+    store, index = PageStore(spark, f"{folder}/pages"), PostingStore(spark, f"{folder}/postings")
+    store.load(pages)
+    index.load(pages)
+    for batch_id, stretch in enumerate(arrival_stretches(changes), start=1):
+        store.merge(batch_id, changes.where(stretch))
+        index.refresh(batch_id, *store.effect_of(batch_id))
+    return index.postings()
+
+
+REFRESH_INVERTED_INDEX_SQL = f"""
+    SELECT word, path, count(*) AS n, list(DISTINCT line_no ORDER BY line_no) AS line_nos
+    FROM (SELECT path, line_no, unnest({sql.words_of("line")}) AS word FROM {sql.lines_of(sql.RECRAWLED_PAGES)})
+    GROUP BY word, path"""
+
+
 def search_as_of(spark: SparkSession, tables_dir: str, keyword: str = "cat", instant: str = _PAST_INSTANT) -> DataFrame:
     """A search's ranked results as they stood at a past instant, given in ISO 8601 with its offset."""
     pages, changes = read_table(spark, tables_dir, "crawl_pages"), read_table(spark, tables_dir, "crawl_changes")

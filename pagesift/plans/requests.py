@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.operators.requests import answer_requests, check_requests
+from pagesift.operators.requests import answer_requests, check_requests, reusable_runs
 from pagesift.operators.spelling import suggest_spellings
 from pagesift.operators.words import tokenize_pages, word_counts
 from pagesift.plans import sql
@@ -46,6 +46,32 @@ SERVE_SEARCH_REQUESTS_SQL = f"""
     FROM requests LEFT JOIN results USING (request_id) GROUP BY request_id"""
 
 
+def reusable_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the requests that an earlier run still answers, because nothing under their folder has changed since."""
+    names = ("search_requests", "crawl_pages", "crawl_changes")
+    return reusable_runs(*(read_table(spark, tables_dir, name) for name in names))
+
+
+REUSABLE_SEARCHES_SQL = f"""
+    WITH updates AS (
+        SELECT path, fetched_at AS updated_at FROM crawl_pages
+        UNION ALL SELECT path, changed_at FROM (SELECT DISTINCT * FROM crawl_changes)),
+    paired AS (
+        SELECT *, lag(request_id) OVER turn AS previous_id, lag(requested_at) OVER turn AS since
+        FROM {sql.REQUESTS} WHERE keyword IS NOT NULL AND folder IS NOT NULL
+        WINDOW turn AS (PARTITION BY folder, keyword ORDER BY requested_at, request_id)),
+    counted AS (
+        SELECT *, if(previous_id IS NULL, NULL, (
+            SELECT count(*) FROM updates
+            WHERE updated_at > since AND updated_at <= requested_at
+              AND {sql.lies_under("path", "folder")})) AS n_updates
+        FROM paired)
+    SELECT request_id, previous_id, n_updates,
+           last_value(if(n_updates = 0, NULL, request_id) IGNORE NULLS)
+               OVER (PARTITION BY folder, keyword ORDER BY requested_at, request_id) AS source_id
+    FROM counted"""
+
+
 def spelling_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suggest a word of the crawl for each submitted keyword that is not one."""
     vocabulary = word_counts(tokenize_pages(read_table(spark, tables_dir, "crawl_pages", spread=True)))

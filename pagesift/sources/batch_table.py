@@ -58,6 +58,7 @@ class BatchTable:
     merge: Merge = latest_batch
     lookup: Sequence[str] = ()
     most_batches: int = 16
+    least_buckets: int = 1
 
     def has(self, batch_id: int) -> bool:
         return is_complete(self.spark, self._batch_folder(batch_id))
@@ -90,7 +91,7 @@ class BatchTable:
         while parts and (fully or parts[0].first is None or self._bytes(parts[0]) <= _GROWTH * max(size, bucket_bytes)):
             taken.append(parts.pop(0))
             size += self._bytes(taken[-1])
-        buckets = 2 ** (size // bucket_bytes).bit_length() if self.lookup else 1
+        buckets = 2 ** max(size // bucket_bytes, self.least_buckets - 1).bit_length() if self.lookup else 1
         folder = f"{self.folder}/{_COMPACTED}-{taken[0].last:08d}-{parts[0].last + 1 if parts else 0:08d}-{buckets}"
         rows = self._merged(taken).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
         write_parquet(rows, folder, ["bucket"])
@@ -115,7 +116,7 @@ class BatchTable:
         """As ``read``, for the rows that match ``keys``, which has the ``lookup`` columns. Reads only their buckets."""
         parts = self._live_parts(through)
         finest = max((part.buckets for part in parts), default=1)
-        touched = [bucket for (bucket,) in keys.select(self._bucket(finest)).distinct().collect()] if finest > 1 else [0]
+        touched = keys.agg(F.collect_set(self._bucket(finest))).first()[0] if finest > 1 else [0]
         rows = self._scan([folder for part in parts for folder in self._bucket_folders(part, touched)])
         if fits_broadcast(keys):
             rows = rows.join(F.broadcast(keys), keys.columns, "left_semi")

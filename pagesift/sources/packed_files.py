@@ -16,7 +16,7 @@ _LEAVES_FOLDER = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
 def pack_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modified_at, content)`` of every file under a folder, hidden or not, with its bytes as they are stored."""
+    """``(path, modified_at, content)`` of every file under a folder, hidden or not, with its bytes as stored."""
     filesystem, root = Location(spark, folder).for_arrow()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

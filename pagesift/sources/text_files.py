@@ -11,11 +11,13 @@ splits them over tasks. Its splits are exact only for plain lines. So under a de
 file is loaded in sequence, as a gzip file always is, and its blocks are then dealt out over the cluster.
 """
 
+import re
 import sys
 from collections.abc import Iterator
 from functools import cached_property, reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,7 @@ from pagesift.workspace import checkpoint
 _STRICT_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "recursiveFileLookup": "true"}
 # The names that the text source cannot split, would decompress though they are plain, would skip or cannot open.
 _UNFIT_FOR_TEXT_SOURCE = r"(?:\.(?!bz2)(?i:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zstd?)|\._COPYING_)\z|:"
+_FULL_PATH = re.compile(r"(?s)([^:/]+):(//[^/]*)?(/.*)")
 _BLOCK = "name string, block long, lines_before long, whole boolean, content binary"
 _FILE = "name string, size long"
 _BYTES_PER_TASK, _BYTES_PER_OPEN = 2**27, 2**16
@@ -79,6 +82,24 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return CrawlFiles(spark, folder).load_whole().select("path", decode("content").alias("content"))
 
 
+def link_at(full_path: Column) -> Column:
+    """The first line of the file at a fully qualified path; null if the path is, or the file has no line."""
+
+    @F.arrow_udf("binary")
+    def read_line(paths: pa.Array, codecs: pa.Array) -> pa.Array:
+        mounted, lines = {}, [None] * len(paths)
+        for row, (path, codec) in enumerate(zip(paths.to_pylist(), codecs.to_pylist())):
+            if path is not None:
+                scheme, authority, name = _FULL_PATH.fullmatch(path).groups("//")
+                origin = f"{scheme.replace('s3a', 's3')}:{authority}/"
+                filesystem, root = mounted[origin] = mounted.get(origin) or FileSystem.from_uri(origin)
+                lines[row] = opening_line(file_chunks(filesystem, root.rstrip("/") + name, codec))
+        return pa.array(lines, pa.binary())
+
+    line = decode(read_line(full_path, codec_of(full_path)))
+    return F.when(has_lines(line), first_line(line))
+
+
 class CrawlFiles:
     """The visible files under one input. With ``full_paths``, each ``path`` starts with the qualified input folder."""
 
@@ -111,26 +132,18 @@ class CrawlFiles:
     def load_whole(self) -> DataFrame:
         return self._blocks(self._files, self._census.tasks, sys.maxsize)
 
-    def link_at(self, path: Column) -> Column:
-        """The first line of the file at a relative or full path, or null if it has none. Opens no other file."""
-        filesystem, name_prefix, full_prefix = self._filesystem, self._name_prefix, self._full_prefix
-
-        @F.arrow_udf("binary")
-        def read_line(paths: pa.Array, codecs: pa.Array) -> pa.Array:
-            names = (path and name_prefix + path.removeprefix(full_prefix) for path in paths.to_pylist())
-            files = zip(names, codecs.to_pylist())
-            lines = [opening_line(file_chunks(filesystem, *file)) if file[0] else None for file in files]
-            return pa.array(lines, pa.binary())
-
-        line = decode(read_line(path, codec_of(path)))
-        return F.when(has_lines(line), first_line(line))
+    def full_path(self, path: Column) -> Column:
+        """A path of this input, or any path on its file system that is full already, fully qualified."""
+        scheme = self._full_prefix.partition("/")[0] + "/"
+        return F.when(path.startswith(scheme), path).otherwise(F.concat(F.lit(self._full_prefix), path))
 
     def stream_new_lines(self, ledger_folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """Add the files that the ledger lacks to it, and return ``(path, line)`` as a stream that follows the ledger."""
-        spark, landed = self._spark, self._files
-        if Location(spark, ledger_folder).exists():
-            landed = landed.join(read_parquet(spark, _FILE, ledger_folder), "name", "left_anti")
-        landed.write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger_folder, "append")
+        """Enter the new files in the ledger, and return ``(path, line)`` as a stream that follows the ledger."""
+        spark, landed, started = self._spark, self._files, Location(self._spark, ledger_folder).exists()
+        if started:
+            landed = checkpoint(landed.join(read_parquet(spark, _FILE, ledger_folder), "name", "left_anti"))
+        if not (started and landed.isEmpty()):
+            landed.write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger_folder, "append")
         pace = {"maxFilesPerTrigger": 1} if max_files_per_batch else {}
         files = spark.readStream.options(**pace).schema(_FILE).parquet(escape_glob(ledger_folder))
         return _records(self._spread_blocks(files, shuffle_partitions(spark), True)).select("path", "line")
@@ -140,7 +153,8 @@ class CrawlFiles:
         roots = [self._root] if self._given.name == self._root.name else self._given.matches(self._spark)
         if not roots:
             raise FileNotFoundError(f"nothing matches {self._given.name}")
-        files = list_files(self._spark, self._filesystem, [root.for_arrow()[1] for root in roots], hidden=False)
+        names = [(self._name_prefix + root.name[len(self._full_prefix) :]).rstrip("/") or "/" for root in roots]
+        files = list_files(self._spark, self._filesystem, names, hidden=False)
         return files.where(~is_hidden(self._relative)).select("name", "size")
 
     @cached_property
@@ -180,7 +194,8 @@ class CrawlFiles:
                 if rows:
                     yield pa.RecordBatch.from_pylist(rows)
 
-        blocks = files.repartition(tasks, "name").select("name", codec_of("name").alias("codec")).mapInArrow(load, _BLOCK)
+        dealt = files.repartition(tasks, "name").select("name", codec_of("name").alias("codec"))
+        blocks = dealt.mapInArrow(load, _BLOCK)
         return blocks.select(F.concat(F.lit(self._path_prefix), self._relative).alias("path"), *blocks.columns[1:])
 
     def _split_lines(self) -> DataFrame:
@@ -206,5 +221,5 @@ class CrawlFiles:
 
 def _records(blocks: DataFrame, delimiter: str | None = None, max_bytes: int | None = None) -> DataFrame:
     """One row per ``line``, with ``seq``, its number from 1 in its block."""
-    records = blocks.select("path", "block", "lines_before", F.posexplode(split_records("content", delimiter, max_bytes)))
+    records = blocks.select("*", F.posexplode(split_records("content", delimiter, max_bytes)))
     return records.selectExpr("path", "block", "lines_before", "pos + 1L AS seq", "col AS line")

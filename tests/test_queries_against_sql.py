@@ -23,8 +23,10 @@ SIZE_DEPENDENT = [
     "rank_saved_hits_job",
     "ranking_quality",
     "recrawl_upsert",
+    "refresh_inverted_index",
     "refresh_search_results",
     "refresh_word_counts",
+    "reusable_searches",
     "saved_hits_diff",
     "search_by_crawl_depth",
     "search_report",

@@ -5,7 +5,7 @@ from functools import partial
 
 import pytest
 
-from pagesift.jobs.recrawl import PageStore, SearchResultStore, WordCountStore
+from pagesift.jobs.recrawl import PageStore, PostingStore, SearchResultStore, WordCountStore
 from pagesift.operators.standing import scored_pages
 from pagesift.session import BUCKET_BYTES, overridden
 from pagesift.sources.batch_table import BatchTable
@@ -81,6 +81,19 @@ def test_late_changes_undo_nothing_in_pages_or_word_counts(spark, tmp_path, snap
     assert_rows(counts.counts(), {"L": 1, "M": 1, "N": 1, "cat": 3, "new": 1}.items())
 
 
+def test_a_word_is_looked_up_in_part_of_the_index_after_each_batch(spark, tmp_path, snapshot):
+    pages, index = PageStore(spark, str(tmp_path / "pages")), PostingStore(spark, str(tmp_path / "index"))
+    pages.load(snapshot)
+    index.load(snapshot)
+    newer, late = changes(spark, (5, "p1", None), (6, "p3", "cat cat")), changes(spark, (1, "p1", "cat"))
+    for batch_id, batch in [(1, newer), (1, newer), (2, late)]:
+        pages.merge(batch_id, batch)
+        index.refresh(batch_id, *pages.effect_of(batch_id))
+        found = index.look_up("cat")
+        assert_rows(found, [("cat", "p2", 2, [2, 3]), ("cat", "p3", 2, [1])])
+        assert len([name for name in found.inputFiles() if "compacted" in name]) == 1
+
+
 def test_another_copy_takes_over_without_being_searched(spark, tmp_path, snapshot, monkeypatch):
     searched = set()
     score = partial(scored_pages, keywords=spark.createDataFrame([(1, "cat")], SCHEMAS["watch_keywords"]))

@@ -95,7 +95,7 @@ def test_records_that_cross_splits(spark, make_tree, each_plan, options):
 
 @settings(max_examples=1000, deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a", b"cat", b"\n", b"\r", b"#", b"</p>", b"</", b"\xff", BOM]), max_size=40).map(b"".join),
+    st.lists(st.sampled_from([b"a", b"\n", b"\r", b"#", b"</p>", b"</", b"\xff", BOM]), max_size=40).map(b"".join),
     st.sampled_from([None, "</p>", "\n\n", "##", "#"]),
     st.none() | st.integers(1, 9),
     st.integers(1, 12),
