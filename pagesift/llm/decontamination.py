@@ -7,7 +7,6 @@ The corpus is not shuffled. A benchmark too large for one broadcast is matched a
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +28,7 @@ _PASSAGE_PARTS = 4
 _START_BITS = 12
 _ALIGNMENTS_PER_CALL = 512
 _UNSEEN_WORDS = 10**4
+_TEMPLATE_PARTS = 16
 _LEAKS = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
 
 
@@ -131,7 +131,11 @@ class _Parts:
 
 
 class _Seeds:
-    """The rare n-grams of each part, which are at least the rarer half. Those that many parts share are less rare."""
+    """The n-grams that are rarer than ``seed_chance``, counting one that several parts share as less rare.
+
+    However common its words, the rarest n-gram of each short stretch is a seed too, so that any verbatim leak
+    holds two. Only a template, which many parts share beside rarer words of their own, is denied that.
+    """
 
     def __init__(self, parts: _Parts, word_counts: np.ndarray, rule: LeakRule):
         self._parts, self._rule = parts, rule
@@ -139,9 +143,15 @@ class _Seeds:
         first, grams = ngrams(parts.words, owner, rule.seed_words)
         share = (word_counts[parts.vocabulary.get_indexer(parts.words) + 1] + 1) / (word_counts.sum() + _UNSEEN_WORDS)
         chance = np.prod([share[first + shift] for shift in range(rule.seed_words)], axis=0)
-        seeds = pd.DataFrame({"gram": grams, "part": owner[first], "chance": chance}).drop_duplicates(["gram", "part"])
-        seeds["chance"] *= seeds.groupby("gram").part.transform("size")
-        seeds = seeds[seeds.chance <= seeds.groupby("part").chance.transform("median").clip(lower=rule.seed_chance)]
+        # Any run of 3 * s - 1 n-grams covers two whole stretches of s.
+        shortest_leak = rule.required_scores(parts.sizes)[owner[first]] // MATCH - rule.seed_words + 1
+        stretch = (first - parts.starts[owner[first]]) // np.maximum((shortest_leak + 1) // 3, 1)
+        seeds = pd.DataFrame({"gram": grams, "part": owner[first], "stretch": stretch})
+        holders = seeds.groupby("gram").part.transform("nunique")
+        seeds["chance"] = chance * holders
+        rarest = seeds.chance == seeds.groupby(["part", "stretch"]).chance.transform("min")
+        needed = (holders < _TEMPLATE_PARTS) | (seeds.chance <= seeds.groupby("part").chance.transform("median"))
+        seeds = seeds[(rarest & needed) | (seeds.chance <= rule.seed_chance)].drop_duplicates(["gram", "part"])
         grams, self._n_holders = np.unique(seeds.gram, return_counts=True)
         self._grams, self._first_holder = pd.Index(grams), bounds_of(self._n_holders)
         self._holders = seeds.sort_values("gram").part.to_numpy()

@@ -37,7 +37,7 @@ class ToxicityModel:
         # However common toxic examples were, a text without evidence is not likelier toxic than clean.
         self.curve[0] = min(self.curve[0], 0)
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens(texts)
         chains = Chains(tokens)
         marginals, _ = self.field.marginals(chains)
@@ -104,7 +104,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 
 def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
-    return per_text(documents.sparkSession, model.judge, _VERDICT)
+    return per_text(documents.sparkSession, model.assess, _VERDICT)
 
 
 def _sample(labelled: DataFrame, texts: int, n_bytes: int) -> tuple[pa.RecordBatch, np.ndarray, float]:

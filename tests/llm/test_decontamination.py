@@ -80,6 +80,11 @@ def test_a_leak_in_most_documents_is_still_found_at_its_offsets(spark, items):
         assert similarity == local_score(ITEMS[1].split(), re.findall(r"\w+", passage)) / (MATCH * 30)
 
 
+def test_a_verbatim_part_is_found_however_common_its_words_have_become(spark, items):
+    quoted = " ".join(ITEMS[2].split()[5:18])
+    assert decontaminate(documents(spark, [(doc_id, quoted) for doc_id in range(3000)]), items).isEmpty()
+
+
 def test_empty_tables(spark, items):
     assert find_leaks(documents(spark, []), items).isEmpty()
     assert decontaminate(documents(spark, odd_rows()), items.limit(0)).count() == len(odd_rows())
