@@ -51,7 +51,7 @@ def split_lines(content: Text, *, keep_ends: bool = False) -> Column:
 
 
 def split_records(data: Text, delimiter: str | None = None, max_bytes: int | None = None) -> Column:
-    """The records in a file's bytes, decoded, less those of ``max_bytes`` or more with their terminator."""
+    """The records in a file's bytes, decoded. One of ``max_bytes`` or more with its terminator is null."""
     if delimiter is None and max_bytes is None:
         return split_lines(decode(data))
     # Sizes are of the undecoded bytes, so the text is split as Latin-1, which has one character per byte.
@@ -61,8 +61,7 @@ def split_records(data: Text, delimiter: str | None = None, max_bytes: int | Non
     bodies = F.regexp_extract_all(raw, record, 1)
     if max_bytes is not None:
         whole = F.regexp_extract_all(raw, record, 0)
-        short = F.zip_with(bodies, whole, lambda body, ended: F.when(F.length(ended) < max_bytes, body))
-        bodies = F.array_compact(short)
+        bodies = F.zip_with(bodies, whole, lambda body, ended: F.when(F.length(ended) < max_bytes, body))
     return F.transform(bodies, lambda body: decode(F.encode(body, _LATIN_1)))
 
 

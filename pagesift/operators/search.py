@@ -57,15 +57,16 @@ def block_hits(
     else:
         text = text.withColumn("records", split_records("content", delimiter, max_bytes))
         matching = F.filter("records", lambda record: F.contains(record, literal(keyword)))
-        n_skipped = F.size(split_records("content", delimiter)) - F.size("records") if max_bytes else F.lit(0)
-        counts = F.size(matching), F.size("records"), n_skipped
+        n_records = F.size(F.array_compact("records"))
+        counts = F.size(matching), n_records, F.size("records") - n_records
     return text.select("path", F.when(F.col("whole"), first_line("text")), *counts).toDF("path", "link", *_FILE_COUNTS)
 
 
 def line_hits(lines: DataFrame, keyword: str | None) -> DataFrame:
-    """As ``block_hits``, for single lines."""
-    hits = F.when(F.contains("line", literal(keyword)), 1).otherwise(0)
-    return lines.select("path", literal(None), hits, F.lit(1), F.lit(0)).toDF("path", "link", *_FILE_COUNTS)
+    """As ``block_hits``, for single lines, which are null where they are skipped."""
+    flags = F.contains("line", literal(keyword)), F.isnotnull("line"), F.isnull("line")
+    counts = (F.when(flag, 1).otherwise(0) for flag in flags)
+    return lines.select("path", literal(None), *counts).toDF("path", "link", *_FILE_COUNTS)
 
 
 def file_hits(counted: DataFrame) -> DataFrame:

@@ -92,16 +92,28 @@ def opening_line(chunks: Iterator[bytes]) -> bytes:
     return bytes(line)
 
 
-def require_bzip2_frame(filesystem: FileSystem, name: str) -> None:
-    """A decoder of splits looks for blocks, and takes their absence for the end. So both ends are checked first."""
-    with filesystem.open_input_file(name) as file:
-        head = file.read_at(len(_BZIP2_SIGNATURE), 0)
-        tail = int.from_bytes(file.read_at(_BZIP2_END_BYTES, max(file.size() - _BZIP2_END_BYTES, 0))) >> 32
-    if head != _BZIP2_SIGNATURE or all((tail >> padding) % 2**48 != _BZIP2_END_MARK for padding in range(8)):
-        raise OSError(f"cannot read {name}: not a whole bzip2 archive")
-
+def suits_text_source(filesystem: FileSystem, name: str, delimiter: bytes, max_record_bytes: int | None) -> bool:
+    """Whether Spark's text source will give a plain or bzip2 file's exact records. Looks only at the file's ends.
 
-def _end_of_last_record(data: bytearray, delimiter: bytes) -> int:
+    That source takes a bzip2 file without blocks for an empty one, so such a file fails here. It also hides
+    whether the last record has a terminator, which a limit may depend on, and under a limit it must split at LF.
+    """
+    with filesystem.open_input_file(name) as file:
+        reach = min((max_record_bytes or 0) + _CHUNK_BYTES, file.size())
+        head, tail = file.read_at(min(_CHUNK_BYTES, reach), 0), file.read_at(reach, file.size() - reach)
+    if name.endswith(".bz2"):
+        end = int.from_bytes(tail[-_BZIP2_END_BYTES:]) >> 32
+        if not head.startswith(_BZIP2_SIGNATURE) or all((end >> pad) % 2**48 != _BZIP2_END_MARK for pad in range(8)):
+            raise OSError(f"cannot read {name}: not a whole bzip2 archive")
+        return max_record_bytes is None
+    if max_record_bytes is None:
+        return True
+    unterminated, terminator = tail[_end_of_last_record(tail, delimiter) :], delimiter or b"\n"
+    undecided = unterminated and -len(terminator) <= len(unterminated) - max_record_bytes < BOM_BYTES
+    return terminator in head and not undecided
+
+
+def _end_of_last_record(data: bytes | bytearray, delimiter: bytes) -> int:
     """A delimiter may overlap itself, so it is sought from the left. A CR at the very end may be half a CRLF."""
     if delimiter:
         return len(data) - len(data.split(delimiter)[-1])

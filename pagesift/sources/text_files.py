@@ -7,14 +7,14 @@ fails the job, whatever its size and whatever the session says about ignoring co
 
 A crawl has too many files for one process to list, so executors list them and load each as a row, or as a few
 rows of whole records. Spark's expressions do the rest. Large files go to Spark's text source instead, which
-splits them over tasks. Its splits are exact only for plain lines. So under a delimiter or a line limit, a large
-file is loaded in sequence, as a gzip file always is, and its blocks are then dealt out over the cluster.
+splits them over tasks. A large file that it cannot split exactly, such as a gzip file or any file under a
+delimiter that can overlap itself, is loaded in sequence, and its blocks are then dealt out over the cluster.
 """
 
 import re
 import sys
 from collections.abc import Iterator
-from functools import cached_property, reduce
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -22,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.paths import codec_of, is_hidden
-from pagesift.functions.text import decode, first_line, has_lines, split_records
+from pagesift.functions.text import BOM, decode, first_line, has_lines, split_records
 from pagesift.operators.joins import lookup_join
 from pagesift.session import BLOCK_BYTES, SMALL_FILE_BYTES, shuffle_partitions
-from pagesift.sources.blocks import count_line_ends, cut_blocks, file_chunks, opening_line, require_bzip2_frame
+from pagesift.sources.blocks import count_line_ends, cut_blocks, file_chunks, opening_line, suits_text_source
 from pagesift.sources.filesystem import Location, escape_glob, input_root
 from pagesift.sources.listing import list_files
 from pagesift.sources.splits import place_in_split, record_position
@@ -56,7 +56,9 @@ def read_lines(
     """
     blocks, split = CrawlFiles(spark, folder, full_paths=full_paths).load(delimiter, max_line_bytes)
     records = _records(blocks, delimiter, max_line_bytes).selectExpr("path", "struct(block, seq) AS pos", "line")
-    return records if split is None else records.union(split.select("path", record_position(), "line"))
+    if split is not None:
+        records = records.union(split.select("path", record_position(), "line"))
+    return records.dropna(subset="line") if max_line_bytes else records
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,21 +115,26 @@ class CrawlFiles:
         self._path_prefix = self._full_prefix if full_paths else ""
         self._relative = F.substr("name", F.lit(len(self._name_prefix) + 1))
         self._large = F.col("size") > SMALL_FILE_BYTES.of(spark)
-        self._splittable = self._large & ~F.col("name").rlike(_UNFIT_FOR_TEXT_SOURCE)
 
     def load(self, delimiter: str | None = None, max_bytes: int | None = None) -> tuple[DataFrame, DataFrame | None]:
         """Every file, once: as blocks, or else as the text source's ``(path, line, _metadata)`` if any file is split.
 
         Blocks are ``(path, block, lines_before, whole, content)``. ``whole`` marks a file's only block.
+        A ``line`` that the limit skips is null.
         """
         if delimiter == "":
             raise ValueError("the record delimiter must not be empty")
         if max_bytes is not None and max_bytes < 1:
             raise ValueError("the line limit must be positive")
-        n_split = self._census.n_splittable if delimiter is None and max_bytes is None else 0
-        files = self._files.where(~self._splittable) if n_split else self._files
-        blocks = self._spread_blocks(files, self._census.tasks, self._census.n_large > n_split, delimiter, max_bytes)
-        return blocks, self._split_lines() if n_split else None
+        tasks, small = self._census.tasks, self._files.where(~self._large)
+        if not self._census.n_large:
+            return self._spread_blocks(small, None, tasks, delimiter, max_bytes), None
+        large = self._routed(self._files.where(self._large), (delimiter or "").encode(), max_bytes)
+        # Only these names are collected: at most one for every SMALL_FILE_BYTES of input.
+        paths = [path for (path,) in large.where("split").select(self._relative).collect()]
+        unsplit = large.where("NOT split") if len(paths) < self._census.n_large else None
+        blocks = self._spread_blocks(small, unsplit, tasks, delimiter, max_bytes)
+        return blocks, self._split_lines(paths, delimiter, max_bytes) if paths else None
 
     def load_whole(self) -> DataFrame:
         return self._blocks(self._files, self._census.tasks, sys.maxsize)
@@ -162,15 +169,27 @@ class CrawlFiles:
         by_size = F.ceil(F.sum(F.col("size") + _BYTES_PER_OPEN) / _BYTES_PER_TASK)
         by_cores = F.least(F.count("*"), F.lit(self._spark.sparkContext.defaultParallelism))
         tasks = F.greatest(by_size, by_cores, F.lit(1)).alias("tasks")
-        counts = F.count_if(self._large).alias("n_large"), F.count_if(self._splittable).alias("n_splittable")
-        return self._files.agg(tasks, *counts).first()
+        return self._files.agg(tasks, F.count_if(self._large).alias("n_large")).first()
 
-    def _spread_blocks(self, files: DataFrame, tasks: int, any_large: bool, *cutting: str | int | None) -> DataFrame:
-        def blocks(some: DataFrame) -> DataFrame:
-            return self._blocks(some, tasks, BLOCK_BYTES.of(self._spark), *cutting)
+    def _routed(self, files: DataFrame, delimiter: bytes, max_bytes: int | None) -> DataFrame:
+        """Add ``split``. From a split's start, a delimiter is certain only if its first byte does not recur in it."""
+        filesystem, certain = self._filesystem, not delimiter or delimiter.count(delimiter[0]) == 1
 
-        dealt = [blocks(files.where(self._large)).repartition(tasks, "path", "block")] if any_large else []
-        return reduce(DataFrame.union, dealt, blocks(files.where(~self._large)))
+        @F.arrow_udf("boolean")
+        def suits(names: pa.Array) -> pa.Array:
+            check = partial(suits_text_source, filesystem, delimiter=delimiter, max_record_bytes=max_bytes)
+            return pa.array([name is not None and check(name) for name in names.to_pylist()], pa.bool_())
+
+        eligible = F.when(F.lit(certain) & ~F.col("name").rlike(_UNFIT_FOR_TEXT_SOURCE), F.col("name"))
+        return checkpoint(files.withColumn("split", suits(eligible)))
+
+    def _spread_blocks(self, small: DataFrame, large: DataFrame | None, tasks: int, *cutting: object) -> DataFrame:
+        def blocks(files: DataFrame) -> DataFrame:
+            return self._blocks(files, tasks, BLOCK_BYTES.of(self._spark), *cutting)
+
+        if large is None:
+            return blocks(small)
+        return blocks(small).union(blocks(large).repartition(tasks, "path", "block"))
 
     def _blocks(
         self, files: DataFrame, tasks: int, block_bytes: int, delimiter: str | None = None, max_bytes: int | None = None
@@ -198,25 +217,23 @@ class CrawlFiles:
         blocks = dealt.mapInArrow(load, _BLOCK)
         return blocks.select(F.concat(F.lit(self._path_prefix), self._relative).alias("path"), *blocks.columns[1:])
 
-    def _split_lines(self) -> DataFrame:
-        """Only these files' names are collected: at most one for every ``SMALL_FILE_BYTES`` of input."""
-        filesystem = self._filesystem
-
-        def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for name in batch["name"].to_pylist():
-                    if name.endswith(".bz2"):
-                        require_bzip2_frame(filesystem, name)
-                yield batch
-
-        files = self._files.where(self._splittable).mapInArrow(checked, _FILE).select(self._relative)
-        names = [escape_glob(self._full_prefix + path) for (path,) in files.collect()]
-        text = self._spark.read.options(**_STRICT_OPTIONS).text(names)
+    def _split_lines(self, paths: list[str], delimiter: str | None, max_bytes: int | None) -> DataFrame:
+        """Under a limit, lines are read up to LF only, so that each CR is still there to be counted."""
+        terminator = delimiter or max_bytes and "\n"
+        names = [escape_glob(self._full_prefix + path) for path in paths]
+        text = self._spark.read.options(**_STRICT_OPTIONS).text(names, lineSep=terminator)
+        line = F.make_valid_utf8("value")
+        if max_bytes:
+            line = F.when(F.octet_length("value") + len(terminator.encode()) < max_bytes, line)
+        if max_bytes and not delimiter:
+            as_file = F.concat(F.lit(BOM), "value", F.lit(terminator)).cast("binary")
+            with_returns = F.when(F.col("value").contains("\r"), split_records(as_file, None, max_bytes))
+            line = F.explode(with_returns.otherwise(F.array(line)))
         # Spark reports a URI, in which "+" stands for itself. Cutting bytes is cheaper than counting characters.
         encoded = F.expr(f"string(substr(binary(_metadata.file_path), {len(self._base.uri.rstrip('/').encode()) + 2}))")
         decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
         path = F.concat(F.lit(self._path_prefix), F.when(encoded.contains("%"), decoded).otherwise(encoded))
-        return text.select(path.alias("path"), F.make_valid_utf8("value").alias("line"), "_metadata")
+        return text.select(path.alias("path"), line.alias("line"), "_metadata")
 
 
 def _records(blocks: DataFrame, delimiter: str | None = None, max_bytes: int | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pagesift.operators import running
 from pagesift.plans.catalog import QUERIES
 from pagesift.sources.text_files import CrawlFiles
 from pagesift.workspace import checkpoint, scratch_folder, shared_folder
+from tests.comparison import assert_rows
 
 
 def executed_plan(rows, capsys) -> str:
@@ -63,8 +64,11 @@ def test_a_file_search_reads_once_and_sorts_nothing(spark, make_tree, capsys, op
     assert count(plan, "MapInArrow") == 1 and "Sort" not in plan
 
 
-def test_a_large_file_is_split_by_the_text_source_and_not_sorted(spark, make_tree, capsys, large_data_plans):
-    plan = executed_plan(search_files(CrawlFiles(spark, make_tree({"a": b"link\ncat\n"})), "cat"), capsys)
+@pytest.mark.parametrize("options", [{}, {"delimiter": "</p>"}, {"max_line_bytes": 5}], ids=str)
+def test_a_large_file_is_split_by_the_text_source_and_not_sorted(spark, make_tree, capsys, large_data_plans, options):
+    found = search_files(CrawlFiles(spark, make_tree({"a": b"link</p>\ncat\n"})), "cat", **options)
+    assert_rows(found.select("link", "hits", "n_skipped"), [("link</p>", 1, int("max_line_bytes" in options))])
+    plan = executed_plan(found, capsys)
     assert count(plan, "FileScan text") == 1 and "Sort" not in plan
 
 

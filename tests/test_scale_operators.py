@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagesift.operators import standing
 from pagesift.operators.joins import SaltedRows, lookup_join, prefilter, split_by_keys
 from pagesift.operators.matching import match_keywords
-from pagesift.operators.ordering import with_position, with_rank
+from pagesift.operators.ordering import top_rows, with_position, with_rank
 from pagesift.operators.running import along_lines, along_order, max_before, min_after, sum_before
 from pagesift.operators.spelling import suggest_spellings
 from pagesift.session import BROADCAST_BYTES, overridden
@@ -43,6 +43,17 @@ def test_salting_spreads_a_hot_key(skewed, large_data_plans):
     assert largest_task_share(SaltedRows.of(skewed, ["path"]).join(lookup)) < 0.5
 
 
+def test_salting_spreads_rows_that_are_all_alike(spark, large_data_plans):
+    rows = spark.range(3000, numPartitions=12).selectExpr("id DIV 3000 AS key")
+    assert largest_task_share(SaltedRows.of(rows, ["key"]).join(rows.distinct())) < 0.7
+
+
+def test_top_rows_under_a_limit_too_large_for_spark_to_push_down(skewed):
+    position = F.row_number().over(Window.partitionBy("path").orderBy("line_no"))
+    expected = skewed.withColumn("position", position).where("position <= 1001")
+    assert_rows(top_rows(skewed, ["path"], ["line_no"], 1001), rows_of(expected))
+
+
 def test_splitting_by_keys_loses_no_row(spark, skewed, each_plan):
     maybe, never = split_by_keys(skewed, spark.createDataFrame([("3",), ("3",), (None,)], "path string"))
     assert_rows(maybe.union(never), rows_of(skewed))

@@ -120,6 +120,18 @@ def test_delimited_records_depend_on_no_size_and_no_codec(spark, make_tree, deli
         assert lines_in_order(read_lines(spark, make_tree(packed), delimiter=delimiter)) == records(text, delimiter) * 4
 
 
+@pytest.mark.parametrize(
+    "options", [{"delimiter": "</p>"}, {"max_line_bytes": 4}, {"delimiter": "</p>", "max_line_bytes": 7}], ids=str
+)
+def test_a_split_may_end_at_any_byte(spark, make_tree, options):
+    chance, pieces = random.Random(5), [b"a", b"bc", b"\n", b"\r", b"\r\n", b"</p>", b"</p>", b"</", b"\xff", BOM]
+    files = {f"{number:02d}": b"".join(chance.choices(pieces, k=9)) for number in range(40)}
+    files |= {f"x{shift}{size}": b"a" * shift + b"</p>" + b"b" * size for shift in range(8) for size in (0, 1, 6)}
+    with overridden(spark, {SMALL_FILE_BYTES.name: 0, "spark.sql.files.maxPartitionBytes": 7}):
+        found = lines_in_order(read_lines(spark, make_tree(files), **options))
+    assert found == [line for data in files.values() for line in records(data.removeprefix(BOM), **options)]
+
+
 def test_no_line_that_reaches_the_limit_is_kept_or_cut(spark, make_tree):
     chance = random.Random(1)
     lines = b"".join(b"cat" + chance.randbytes(48).hex()[:95].encode() + b"\r\n" for _ in range(5000))
