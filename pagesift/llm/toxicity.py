@@ -22,7 +22,10 @@ _SAMPLE_TEXTS, _SAMPLE_BYTES = 4000, 12 * 2**20
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
 _LEAST_LIFT = 5
 _FAINT, _MOST_REPEATS = 0.2, 5
-_RIDGE, _NEWTON_STEPS = 0.1, 30
+_RIDGE, _NEWTON_STEPS = 0.1, 40
+# Bounds on the curve that hold whatever the examples suggest. A text without evidence is not likelier toxic than
+# clean. The chance of a stray word grows with a text's length, so the odds fall at least in that proportion.
+_CEILINGS = (0, np.inf, np.inf, np.inf, np.inf, -1)
 
 
 class ToxicityModel:
@@ -33,9 +36,7 @@ class ToxicityModel:
         self.field = field
         evidence = np.concatenate([_evidence(chains, field.marginals(chains)[0]) for chains in texts])
         weights = np.where(toxic, toxic_share / max(toxic.sum(), 1), (1 - toxic_share) / max((~toxic).sum(), 1))
-        self.curve = _fit_logistic(evidence, toxic, weights * len(toxic))
-        # However common toxic examples were, a text without evidence is not likelier toxic than clean.
-        self.curve[0] = min(self.curve[0], 0)
+        self.curve = _fit_logistic(evidence, toxic, weights * len(toxic), np.array(_CEILINGS))
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens(texts)
@@ -157,13 +158,16 @@ def _evidence(chains: Chains, marginals: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(sizes)), *totals, peak, peak * np.log1p(sizes)])
 
 
-def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    curve, ridge = np.zeros(inputs.shape[1]), _RIDGE * np.eye(inputs.shape[1])
+def _fit_logistic(inputs: np.ndarray, targets: np.ndarray, weights: np.ndarray, ceilings: np.ndarray) -> np.ndarray:
+    """Damped Newton steps, on the coefficients that do not press against their ceilings."""
+    curve, ridge = np.minimum(ceilings, 0), _RIDGE * np.eye(len(ceilings))
     for _ in range(_NEWTON_STEPS):
         predicted = _logistic(inputs @ curve)
+        slope = inputs.T @ (weights * (targets - predicted)) - ridge @ curve
         curvature = (inputs.T * weights * predicted * (1 - predicted)) @ inputs + ridge
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - predicted)) - ridge @ curve)
-        curve += step / max(np.abs(step).max() / 2, 1)
+        free = (curve < ceilings) | (slope < 0)
+        step = np.linalg.solve(curvature[np.ix_(free, free)], slope[free])
+        curve[free] = np.minimum(curve[free] + step / max(np.abs(step).max() / 2, 1), ceilings[free])
     return curve
 
 

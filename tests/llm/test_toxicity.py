@@ -21,10 +21,10 @@ INSULTS = ["vile grubnose", "snarfwit", "utter blockwart"]
 
 
 def insulting(seed: int) -> tuple[str, list[tuple[int, int]]]:
-    text, spans = prose(seed, 10), []
-    for insult in random.Random(seed).sample(INSULTS, 2):
+    chance, text, spans = random.Random(seed), prose(seed, 10), []
+    for insult in chance.sample(INSULTS, 2):
         spans.append((len(text) + 1, len(text) + 1 + len(insult)))
-        text += f" {insult}, {prose(len(text) + seed, 10)}"
+        text += f" {insult}, {prose(chance.getrandbits(32), 10)}"
     return text, spans
 
 
