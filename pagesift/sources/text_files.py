@@ -153,7 +153,8 @@ class CrawlFiles:
             landed.write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger_folder, "append")
         pace = {"maxFilesPerTrigger": 1} if max_files_per_batch else {}
         files = spark.readStream.options(**pace).schema(_FILE).parquet(escape_glob(ledger_folder))
-        return _records(self._spread_blocks(files, shuffle_partitions(spark), True)).select("path", "line")
+        blocks = self._spread_blocks(files.where(~self._large), files.where(self._large), shuffle_partitions(spark))
+        return _records(blocks).select("path", "line")
 
     @cached_property
     def _files(self) -> DataFrame:
@@ -183,9 +184,18 @@ class CrawlFiles:
         eligible = F.when(F.lit(certain) & ~F.col("name").rlike(_UNFIT_FOR_TEXT_SOURCE), F.col("name"))
         return checkpoint(files.withColumn("split", suits(eligible)))
 
-    def _spread_blocks(self, small: DataFrame, large: DataFrame | None, tasks: int, *cutting: object) -> DataFrame:
+    def _spread_blocks(
+        self,
+        small: DataFrame,
+        large: DataFrame | None,
+        tasks: int,
+        delimiter: str | None = None,
+        max_bytes: int | None = None,
+    ) -> DataFrame:
+        """The blocks of small files stay in the task that loads them. Those of large ones are dealt out."""
+
         def blocks(files: DataFrame) -> DataFrame:
-            return self._blocks(files, tasks, BLOCK_BYTES.of(self._spark), *cutting)
+            return self._blocks(files, tasks, BLOCK_BYTES.of(self._spark), delimiter, max_bytes)
 
         if large is None:
             return blocks(small)

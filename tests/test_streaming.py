@@ -88,3 +88,10 @@ def test_each_landed_file_counts_once(spark, tmp_path, make_tree, stops):
     # A made-up file that is not the archive its name announces.
     with pytest.raises(StreamingQueryException, match="cut.bz2"):
         land({"cut.bz2": b"BZh9"})
+
+
+def test_a_backlog_of_files_is_taken_a_few_at_a_time(spark, tmp_path, make_tree, large_data_plans):
+    job = LiveWordCount(spark, str(tmp_path / "job"))
+    job.watch(make_tree(dict.fromkeys("abc", b"cat dog\n" * 100)), max_files_per_batch=2)
+    assert_rows(job.results(), [("cat", 300), ("dog", 300)])
+    assert len(list(tmp_path.glob("job/counts/batch-*"))) == 2
