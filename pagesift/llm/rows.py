@@ -27,10 +27,14 @@ def with_label(documents: DataFrame, labels: DataFrame, name: str) -> DataFrame:
 def sample_by_text(rows: DataFrame, by: str, n_texts: int, n_bytes: int) -> DataFrame:
     """From each group, one row for each of the distinct texts with the lowest hashes, within both bounds."""
     hashed = rows.withColumn("hash", F.xxhash64("text"))
-    sizes = hashed.groupBy(by, "hash").agg(F.max(F.octet_length("text")).alias("size")).where(F.col("size") <= n_bytes)
+    sizes = hashed.groupBy(by, "hash").agg(F.max(F.octet_length("text")).alias("size"))
+    sizes = checkpoint(sizes.where(F.col("size") <= n_bytes))
+    # Hashes are uniform, so a group's count tells where about twice as many as needed end. Only those meet in a task.
+    counted = lookup_join(sizes, checkpoint(sizes.groupBy(by).count()), [by])
+    lowest = counted.where((F.col("hash") / 2.0**64 + 0.5) * F.col("count") < 2 * n_texts + 32)
     # Very long texts are taken last, so that one of them cannot crowd out the rest.
     in_turn = Window.partitionBy(by).orderBy(F.col("size") > n_bytes // 16, "hash")
-    drawn = top_rows(sizes, [by], ["hash"], n_texts).withColumn("used", F.sum("size").over(in_turn))
+    drawn = top_rows(lowest, [by], ["hash"], n_texts).withColumn("used", F.sum("size").over(in_turn))
     drawn = checkpoint(drawn.where(F.col("used") <= n_bytes).select(by, "hash"))
     return lookup_join(hashed, drawn, [by, "hash"], "left_semi").dropDuplicates([by, "hash"]).drop("hash")
 
