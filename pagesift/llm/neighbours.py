@@ -24,7 +24,7 @@ from pagesift.session import shuffle_partitions
 from pagesift.workspace import checkpoint
 
 _ROWS_PER_CELL, _MOST_CENTROIDS, _KMEANS_STEPS = 16, 1024, 12
-_QUERIES_PER_TASK, _ROWS_PER_PRODUCT = 4096, 256
+_PAGES_PER_CORE, _QUERIES_PER_TASK, _ROWS_PER_PRODUCT = 3, 4096, 256
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -93,7 +93,8 @@ def search(
 
     Queries ``(vec_id, embedding)`` are usable as in ``build_index``, and never find their own id. ``score`` is
     the inner product in double precision, and ties go to the smaller id. How many entries a query visits is set
-    so that ``trials`` of the queries, searched by brute force, would reach ``recall``.
+    so that ``trials`` of the queries, searched by brute force, would reach ``recall``. Pages hold about
+    ``page_rows`` entries, or fewer if cores would otherwise stay idle.
     """
     queries = _usable_queries(index, queries)
     # Equal vectors tie, so only the first k + 1 of them can be in any answer.
@@ -103,6 +104,8 @@ def search(
     sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
     depths = _depths(index.codebooks, sizes, entries, _sample(queries, queries.count(), trials, seed=1), k)
     budget = max(k, int(np.quantile(depths, recall, method="higher")) if depths else 0) + 1
+    enough_pages = _PAGES_PER_CORE * queries.sparkSession.sparkContext.defaultParallelism
+    page_rows = min(page_rows, int(sizes.sum()) // enough_pages + 1)
     layout = ship(queries.sparkSession, _Layout(index.codebooks, sizes, page_rows, budget))
 
     @F.arrow_udf("long")
