@@ -23,9 +23,9 @@ _VERDICT = "score double, spans array<struct<start: long, end: long>>"
 _LEAST_LIFT = 5
 _FAINT, _MOST_REPEATS = 0.2, 5
 _RIDGE, _NEWTON_STEPS = 0.1, 40
-# Bounds on the curve that hold whatever the examples suggest. A text without evidence is not likelier toxic than
-# clean. The chance of a stray word grows with a text's length, so the odds fall at least in that proportion.
-_CEILINGS = (0, np.inf, np.inf, np.inf, np.inf, -1)
+# Bounds on the curve that hold whatever the examples suggest: a text without evidence is not likelier toxic than
+# clean, and the same evidence does not weigh more in a longer text.
+_CEILINGS = (0, np.inf, np.inf, np.inf, np.inf, 0)
 
 
 class ToxicityModel:
