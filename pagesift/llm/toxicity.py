@@ -4,7 +4,8 @@ The field is fitted on a sample of at most ``sample_texts`` distinct texts and `
 class. It has a fixed size, and is broadcast to score every whole text where that is stored.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,14 @@ from pagesift.llm.crf import FEATURE_BITS, Chains, SpanField
 from pagesift.llm.rows import sample_by_text, with_label
 from pagesift.llm.tokens import Tokens, mix
 
+Sample = list[pa.RecordBatch]
+# The whole texts of a sample, and the tagged chains to learn from.
+Tagged = tuple[list[Chains], list[tuple[Chains, np.ndarray]]]
+
 THRESHOLD = 0.7
 _SAMPLE_TEXTS, _SAMPLE_BYTES = 4000, 12 * 2**20
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
+_FITTED = "weights binary, bias double, cohesion double, curve array<double>"
 _LEAST_LIFT = 5
 _FAINT, _MOST_REPEATS = 0.2, 5
 _RIDGE, _NEWTON_STEPS = 0.1, 40
@@ -28,15 +34,12 @@ _RIDGE, _NEWTON_STEPS = 0.1, 40
 _CEILINGS = (0, np.inf, np.inf, np.inf, np.inf, 0)
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
     """The field, and a logistic curve that turns a text's marginals into its probability of being toxic."""
 
-    def __init__(self, field: SpanField, texts: list[Chains], toxic: np.ndarray, toxic_share: float):
-        """``toxic_share`` is the share of toxic texts before sampling, to which the scores are calibrated."""
-        self.field = field
-        evidence = np.concatenate([_evidence(chains, field.marginals(chains)[0]) for chains in texts])
-        weights = np.where(toxic, toxic_share / max(toxic.sum(), 1), (1 - toxic_share) / max((~toxic).sum(), 1))
-        self.curve = _fit_logistic(evidence, toxic, weights * len(toxic), np.array(_CEILINGS))
+    field: SpanField
+    curve: np.ndarray
 
     def assess(self, texts: pa.Array) -> pa.StructArray:
         tokens = Tokens(texts)
@@ -55,13 +58,7 @@ def train_on_spans(
 ) -> ToxicityModel:
     """Learn from ``text`` and its toxic ``spans`` of characters ``[start, end)``. Null spans mean a clean text."""
     labelled = examples.select(whole_text(), "spans", F.expr("coalesce(array_size(spans) > 0, false) AS label"))
-    sample, toxic, toxic_share = _sample(labelled, sample_texts, sample_bytes)
-    tagged = []
-    for part, tokens in _tokenized(sample):
-        spans = sample["spans"][part]
-        start, end = (spans.flatten().field(name).fill_null(0).to_numpy() for name in ("start", "end"))
-        tagged.append((Chains(tokens), tokens.touched_by(spans.value_parent_indices().to_numpy(), start, end)))
-    return ToxicityModel(SpanField.fit(tagged), [chains for chains, _ in tagged], toxic, toxic_share)
+    return _train(labelled, _tags_from_spans, sample_texts, sample_bytes)
 
 
 def train_on_labels(
@@ -71,23 +68,10 @@ def train_on_labels(
 
     Tokens are labelled first: in a toxic text, those with a spelling, prefix or suffix that is significantly
     more common in toxic texts. A word counts once per pair of neighbours, so copied passages prove nothing.
-    Without toxic examples, every text scores as clean.
+    Without toxic examples no text scores over a half, and without any examples all score just that.
     """
     labelled = with_label(documents, labels, "toxic").select(whole_text(), "label")
-    sample, toxic, toxic_share = _sample(labelled, sample_texts, sample_bytes)
-    texts, classes, contexts = [], [], []
-    for part, tokens in _tokenized(sample):
-        words = tokens.hashes()
-        texts.append(Chains(tokens))
-        classes.append(toxic[part][tokens.text])
-        contexts.append(mix(mix(np.roll(words, 1) + classes[-1]) + words) + np.roll(words, -1))
-    novel = [(chains.only(new), in_toxic[new]) for chains, in_toxic, new in zip(texts, classes, _firsts(contexts))]
-    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
-    for chains, in_toxic in novel:
-        np.add.at(counts.ravel(), (chains.features[:, chains.word] + (in_toxic << FEATURE_BITS)).ravel(), np.int32(1))
-    cues = _cues(*counts)
-    tagged = [(chains, in_toxic & cues[chains.features].any(axis=0)[chains.word]) for chains, in_toxic in novel]
-    return ToxicityModel(SpanField.fit(tagged), texts, toxic, toxic_share)
+    return _train(labelled, _tags_from_labels, sample_texts, sample_bytes)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -108,23 +92,57 @@ def _verdict(documents: DataFrame, model: ToxicityModel) -> Column:
     return per_text(documents.sparkSession, model.assess, _VERDICT)
 
 
-def _sample(labelled: DataFrame, texts: int, n_bytes: int) -> tuple[pa.RecordBatch, np.ndarray, float]:
-    """The sample with its classes mixed, its labels, and the share of toxic rows among all labelled ones."""
-    toxic_share = labelled.agg(F.avg(F.col("label").cast("int"))).first()[0] or 0.0
-    drawn = sample_by_text(labelled, "label", texts, n_bytes).withColumn("turn", F.xxhash64("label", "text"))
-    rows = drawn.toArrow().sort_by("turn")
-    sample = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.column_names)
-    return sample, sample["label"].to_numpy(zero_copy_only=False), toxic_share
-
+def _train(labelled: DataFrame, tag: Callable[[Sample], Tagged], n_texts: int, n_bytes: int) -> ToxicityModel:
+    """One task fits the bounded sample, with its classes mixed, and only the weights are collected.
 
-def _tokenized(sample: pa.RecordBatch) -> Iterator[tuple[slice, Tokens]]:
-    return ((part, Tokens(sample["text"][part])) for part in slices(sample["text"]))
+    Scores are calibrated to the share of toxic rows among all labelled ones, and not to that in the sample.
+    """
+    share = labelled.agg(F.avg(F.col("label").cast("int"))).first()[0]
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if sample := [batch[part] for batch in batches for part in slices(batch["text"])]:
+            (texts, examples), toxic = tag(sample), np.concatenate([rows["label"] for rows in sample])
+            field = SpanField.fit(examples)
+            evidence = np.concatenate([_evidence(chains, field.marginals(chains)[0]) for chains in texts])
+            weights = np.where(toxic, share / max(toxic.sum(), 1), (1 - share) / max((~toxic).sum(), 1))
+            curve = _fit_logistic(evidence, toxic, weights * len(toxic), np.array(_CEILINGS))
+            fitted = dict(weights=field.weights.tobytes(), bias=field.bias, cohesion=field.cohesion, curve=curve)
+            yield pa.RecordBatch.from_pylist([fitted])
+
+    drawn = sample_by_text(labelled, "label", n_texts, n_bytes).repartition(1)
+    fitted = drawn.sortWithinPartitions(F.xxhash64("label", "text")).mapInArrow(fit, _FITTED).collect()
+    if not fitted:
+        return ToxicityModel(SpanField.fit([]), np.zeros(len(_CEILINGS)))
+    ((weights, bias, cohesion, curve),) = fitted
+    return ToxicityModel(SpanField(np.frombuffer(weights, np.float32), bias, cohesion), np.array(curve))
+
+
+def _tags_from_spans(sample: Sample) -> Tagged:
+    examples = []
+    for rows in sample:
+        tokens, spans = Tokens(rows["text"]), rows["spans"]
+        start, end = (spans.flatten().field(name).fill_null(0).to_numpy() for name in ("start", "end"))
+        examples.append((Chains(tokens), tokens.touched_by(spans.value_parent_indices().to_numpy(), start, end)))
+    return [chains for chains, _ in examples], examples
 
 
-def _firsts(parts: list[np.ndarray]) -> list[np.ndarray]:
-    """Whether each value is the first of its kind in all the parts."""
-    new = ~pd.Index(np.concatenate(parts)).duplicated()
-    return np.split(new, np.cumsum([len(part) for part in parts])[:-1])
+def _tags_from_labels(sample: Sample) -> Tagged:
+    texts, novel, met = [], [], np.zeros(1, np.uint64)
+    counts = np.zeros((2, 2**FEATURE_BITS), np.int32)
+    for rows in sample:
+        tokens = Tokens(rows["text"])
+        words, in_toxic = tokens.hashes(), np.asarray(rows["label"])[tokens.text]
+        contexts = mix(mix(np.roll(words, 1) + in_toxic) + words) + np.roll(words, -1)
+        contexts, first = np.unique(contexts, return_index=True)
+        place, new = np.searchsorted(met, contexts), np.zeros(len(words), bool)
+        new[first] = unmet = met.take(place, mode="clip") != contexts
+        met = np.insert(met, place[unmet], contexts[unmet])
+        texts.append(Chains(tokens))
+        chains, in_toxic = texts[-1].only(new), in_toxic[new]
+        novel.append((chains, in_toxic))
+        np.add.at(counts.ravel(), (chains.features[:, chains.word] + (in_toxic << FEATURE_BITS)).ravel(), np.int32(1))
+    cues = _cues(*counts)
+    return texts, [(chains, in_toxic & cues[chains.features].any(axis=0)[chains.word]) for chains, in_toxic in novel]
 
 
 def _cues(in_clean: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
