@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 NARROW_SLICE_BYTES = 2**18
 WIDE_SLICE_BYTES = 2**25
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text() -> Column:
     """The ``text`` column as models read it: null is empty, and invalid UTF-8 is U+FFFD."""
@@ -27,6 +29,22 @@ def ship(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A Python worker outlives its task, and would keep its largest size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_and_release(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function that needs much memory, none of which later stages should have to carry."""
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def per_text(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = NARROW_SLICE_BYTES
 ) -> Column:
@@ -35,7 +53,9 @@ def per_text(
 
     @F.arrow_udf(returns)
     def apply_model(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shipped.value(texts[part]) for part in slices(texts, slice_bytes)])
+        results = pa.concat_arrays([shipped.value(texts[part]) for part in slices(texts, slice_bytes)])
+        release_memory()
+        return results
 
     return apply_model(whole_text())
 
@@ -44,7 +64,7 @@ def total_counts(documents: DataFrame, numbers: Callable[[pa.Array], np.ndarray]
     """How often, over all texts, ``numbers`` gives each number below ``size``. Each task adds up its own first."""
     shipped = ship(documents.sparkSession, numbers)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for part in slices(batch["text"]):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import bounds_of, ranges, ship, structs_of, whole_text
+from pagesift.llm.batches import bounds_of, map_and_release, ranges, ship, structs_of, whole_text
 from pagesift.llm.tokenizer import Tokenizer
 from pagesift.operators.ordering import with_position
 from pagesift.workspace import checkpoint
@@ -43,7 +43,7 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, *, end
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text())
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_and_release(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-from pagesift.llm.batches import WIDE_SLICE_BYTES, bounds_of, ranges, slices, split_at_white_space
+from pagesift.llm.batches import WIDE_SLICE_BYTES, bounds_of, ranges, release_memory, slices, split_at_white_space
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 _WORD_BYTES_PER_CALL = 2**14
@@ -77,6 +77,7 @@ def _flat(encode: Encode, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _encode_by_word(encode: Encode, rows: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     distinct, words, bounds = split_at_white_space(rows["text"])
+    release_memory()
     encoded = [_flat(encode, distinct[part]) for part in slices(distinct, _WORD_BYTES_PER_CALL)]
     ids, sizes = map(np.concatenate, zip(*encoded))
     starts = bounds_of(sizes)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import lists_of, per_text, slices, structs_of, whole_text
+from pagesift.llm.batches import lists_of, map_and_release, per_text, slices, structs_of, whole_text
 from pagesift.llm.crf import FEATURE_BITS, Chains, SpanField
 from pagesift.llm.rows import sample_by_text, with_label
 from pagesift.llm.tokens import Tokens, mix
@@ -110,7 +110,7 @@ def _train(labelled: DataFrame, tag: Callable[[Sample], Tagged], n_texts: int, n
             yield pa.RecordBatch.from_pylist([fitted])
 
     drawn = sample_by_text(labelled, "label", n_texts, n_bytes).repartition(1)
-    fitted = drawn.sortWithinPartitions(F.xxhash64("label", "text")).mapInArrow(fit, _FITTED).collect()
+    fitted = map_and_release(drawn.sortWithinPartitions(F.xxhash64("label", "text")), fit, _FITTED).collect()
     if not fitted:
         return ToxicityModel(SpanField.fit([]), np.zeros(len(_CEILINGS)))
     ((weights, bias, cohesion, curve),) = fitted
