@@ -6,21 +6,23 @@ reports only a spanning forest of the near pairs that it finds.
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pagesift.llm.batches import bounds_of
+from pagesift.llm.batches import bounds_of, per_text
 from pagesift.llm.components import connected_components
 from pagesift.llm.rows import chosen_rows, row_key
 from pagesift.operators.joins import lookup_join
 from pagesift.workspace import checkpoint
 
 _BITS = 64
-_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
-_TEXTS_PER_VOTE = 128
+_HASH_SEED = 42
+_SHINGLES_PER_VOTE = 2**15
 _VARYING = "bit_or(fingerprint) ^ bit_and(fingerprint) AS varying"
 
 
@@ -54,12 +56,12 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     """
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
-    words = F.array_remove(F.split(_lower_ascii(F.coalesce("text", F.lit(""))), r"[\x20\x09-\x0D]"), "")
-    shingle = f"concat_ws(' ', {', '.join(f'get(words, i + {place})' for place in range(shingle_words))})"
-    hashes = f"transform(sequence(0, greatest(size(words) - {shingle_words}, 0)), i -> xxhash64({shingle}))"
-    majority = F.arrow_udf(_majority, "long")(F.expr(f"if(size(words) = 0, array(), {hashes})"))
-    split = documents.select("doc_id", row_key(), words.alias("words"))
-    return split.select("doc_id", "row_key", majority.alias("fingerprint"))
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([_fingerprint(text, shingle_words) for text in texts.cast(pa.binary()).to_pylist()], pa.int64())
+
+    fingerprint = per_text(documents.sparkSession, of_texts, "long")
+    return documents.select("doc_id", row_key(), fingerprint.alias("fingerprint"))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -120,21 +122,16 @@ def _classed(documents: DataFrame, shingle_words: int, radius: int, bucket_rows:
     return lookup_join(rows, led, ["fingerprint"], "left").selectExpr("doc_id", "row_key", "fingerprint", first)
 
 
-def _lower_ascii(text: Column) -> Column:
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
-def _majority(hashes: pa.Array) -> pa.Array:
-    """Counts the values of each byte per text, which is eight times less work than counting bits."""
-    voted = np.zeros((len(hashes), _BITS // 8), np.uint8)
-    for start in range(0, len(hashes), _TEXTS_PER_VOTE):
-        part = hashes[start : start + _TEXTS_PER_VOTE]
-        sizes, octets = part.value_lengths().to_numpy(), part.flatten().to_numpy().view(np.uint8).reshape(-1, 8)
-        origin = np.repeat(np.arange(len(part)) * 256, sizes)
-        for place in range(8):
-            votes = np.bincount(origin + octets[:, place], minlength=len(part) * 256).reshape(-1, 256) @ _BITS_OF_BYTE
-            voted[start : start + len(part), place] = np.packbits(2 * votes > sizes[:, None], bitorder="little")
-    return pa.array(voted.view(np.int64).ravel())
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    """Bytes, unlike strings, know only ASCII's capitals and white space."""
+    words = text.lower().split()
+    shifted = [islice(words, shift, None) for shift in range(min(shingle_words, len(words)))]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED)), "<u8")
+    votes = np.zeros(_BITS, np.int64)
+    for start in range(0, len(hashes), _SHINGLES_PER_VOTE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_PER_VOTE].view(np.uint8))
+        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+    return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "little", signed=True)
 
 
 def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:

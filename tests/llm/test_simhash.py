@@ -11,15 +11,15 @@ from hypothesis import strategies as st
 
 from pagesift.llm.components import connected_components
 from pagesift.llm.queries import simhash_near_dedup
-from pagesift.llm.simhash import covering_masks, drop_near_duplicates, near_duplicate_classes, near_links
+from pagesift.llm.simhash import covering_masks, drop_near_duplicates, fingerprints, near_duplicate_classes, near_links
 from tests.brute_force import table
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
 
 
-def fingerprint(text: str | None) -> int:
+def fingerprint(text: str | None, length: int = 4) -> int:
     words = re.findall(rb"[^ \t-\r]+", (text or "").encode().lower())
-    shingles = [b" ".join(words[start : start + 4]) for start in range(max(len(words) - 3, bool(words)))]
+    shingles = [b" ".join(words[start : start + length]) for start in range(max(len(words) - length + 1, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes & np.uint64(1 << bit)) > len(hashes))
 
@@ -47,6 +47,14 @@ def test_masks_keep_about_half_of_the_bits():
     assert {(mask % 2**64).bit_count() for mask in covering_masks(4)} <= {32, 33, 34}
 
 
+@pytest.mark.parametrize("length", [1, 4, 7])
+def test_fingerprints_of_odd_texts_under_any_shingle_length(spark, length):
+    tied, one_shingle_throughout = (20, "heads tails"), (21, "again " * 70_000 + prose(21, 9000))
+    rows = [*odd_rows(), tied, one_shingle_throughout]
+    expected = [(row[0], signed(fingerprint(row[1], length))) for row in rows]
+    assert_rows(fingerprints(documents(spark, rows), length).select("doc_id", "fingerprint"), expected)
+
+
 def test_the_query_matches_all_pairs(spark, sample_dir):
     rows = sorted((row["doc_id"], fingerprint(row["text"])) for row in table(sample_dir, "documents"))
     firsts = classes([value for _, value in rows])
