@@ -20,6 +20,11 @@ def codec_of(path: Text) -> Column:
     return F.coalesce(*by_ending, F.lit(NO_CODEC))
 
 
+def qualified_name(name: Text) -> Column:
+    """A fully qualified name as Hadoop spells it: ``file:/a`` for ``file:///a``."""
+    return F.regexp_replace(name, r"\A([^:/]+):///", "$1:/")
+
+
 def folder_name(argument: Text) -> Column:
     """A folder argument without trailing slashes; null if nothing is left."""
     return F.nullif(F.rtrim(argument, F.lit("/")), F.lit(""))

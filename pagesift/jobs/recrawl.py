@@ -14,7 +14,7 @@ from pagesift.operators.changes import CHANGE_ORDER, deciding_changes
 from pagesift.operators.ordering import last_row
 from pagesift.operators.search import winners
 from pagesift.operators.words import tokenize_pages, word_counts
-from pagesift.sources.batch_table import BATCH_ID, BatchTable
+from pagesift.sources.batch_table import BATCH_ID, BatchTable, net_counts
 from pagesift.workspace import checkpoint
 
 
@@ -23,10 +23,6 @@ def _newest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_row(rows, key, [*CHANGE_ORDER, F.negative(BATCH_ID)])
 
 
-def _net_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*key).agg(F.sum("n").alias("n"), F.max(BATCH_ID).alias(BATCH_ID)).where("n != 0")
-
-
 class PageStore:
     """The current ``(path, host, fetched_at, content)`` of every page.
 
@@ -68,7 +64,7 @@ class WordCountStore:
     """The current ``(word, n)`` of a crawl. A refresh stores only the differences."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = BatchTable(spark, folder, "word string, n bigint", ["word"], _net_counts)
+        self._table = BatchTable(spark, folder, "word string, n bigint", ["word"], net_counts)
 
     def load(self, pages: DataFrame) -> None:
         self._table.load(word_counts(tokenize_pages(pages)))

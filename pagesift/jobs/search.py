@@ -8,11 +8,10 @@ from pagesift.operators.ordering import last_row, with_rank
 from pagesift.operators.saved_runs import failed_runs, parse_hits, rank_runs, resolve_hits
 from pagesift.operators.search import block_hits, file_hits, line_hits, report_lines, winners, with_score
 from pagesift.operators.standing import search_all
-from pagesift.session import shuffle_partitions
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.saved_text import read_pairs, require_well_formed, write_lines, write_pairs
 from pagesift.sources.tables import write_table
-from pagesift.sources.text_files import CrawlFiles, link_at
+from pagesift.sources.text_files import CrawlFiles, base_folder, in_folder, with_file_links
 from pagesift.workspace import checkpoint
 
 
@@ -51,25 +50,35 @@ def search_files(
 ) -> DataFrame:
     """``(path, link, hits, n_records, n_skipped)`` of each file with hits.
 
-    The crawl is read once. Only a file of several blocks that has hits is opened again, for its first line.
+    Links come from the same scan. Only a large file whose first record does not tell its link is opened again.
     """
+    files = count_in_files(crawl, keyword, delimiter, max_line_bytes)
+    if not (crawl.has_large_files() and (delimiter or max_line_bytes)):
+        return files
+    files = checkpoint(files)
+    unlinked = files.where("link IS NULL").drop("link")
+    if unlinked.isEmpty():
+        return files
+    return files.where("link IS NOT NULL").unionByName(with_file_links(unlinked, crawl.full_path(F.col("path"))))
+
+
+def count_in_files(
+    crawl: CrawlFiles, keyword: str | None, delimiter: str | None = None, max_line_bytes: int | None = None
+) -> DataFrame:
+    """The scan behind ``search_files``, with a null ``link`` where it does not show one."""
     blocks, split = crawl.load(delimiter, max_line_bytes)
     counted = block_hits(blocks, keyword, delimiter, max_line_bytes)
-    files = file_hits(counted if split is None else counted.union(line_hits(split, keyword)))
-    unlinked = crawl.full_path(F.expr("if(link IS NULL, path, NULL)"))
-    return files.withColumn("link", F.coalesce("link", link_at(unlinked)))
+    return file_hits(counted if split is None else counted.union(line_hits(split, keyword)))
 
 
 def linked_hits(spark: SparkSession, hits: str, input_folder: str | None = None) -> DataFrame:
     """``(path, hits, position, link)`` from the saved ``hits`` of a search: its output folder, or one file of it.
 
-    Full paths need no ``input_folder``. Only the files that the hits name are opened, and only as far as their
-    first lines. A malformed line, or a file that is gone or has become empty, fails the job.
+    Full paths need no ``input_folder``. Only the files that the hits name are opened. A malformed line, or a
+    file that is gone, damaged or empty, fails the job.
     """
-    path = CrawlFiles(spark, input_folder).full_path(F.col("path")) if input_folder else F.col("path")
-    # Opening a file costs far more than its line of hits suggests, so the lines are dealt out.
-    saved = read_pairs(spark, hits, HITS_SEPARATOR, "path", "hits").repartition(shuffle_partitions(spark), "path")
-    return saved.withColumn("link", F.coalesce(link_at(path), F.expr("raise_error('no link in ' || path)")))
+    path = in_folder(F.col("path"), base_folder(spark, input_folder).name) if input_folder else F.col("path")
+    return with_file_links(read_pairs(spark, hits, HITS_SEPARATOR, "path", "hits"), path)
 
 
 def rank_hits(

@@ -8,7 +8,7 @@ from pagesift.operators.words import tokenize, word_counts
 from pagesift.sources.filesystem import require_separate
 from pagesift.sources.saved_text import write_pairs
 from pagesift.sources.tables import write_parquet
-from pagesift.sources.text_files import read_lines
+from pagesift.sources.text_files import CrawlFiles, TextFiles
 from pagesift.workspace import checkpoint
 
 
@@ -18,7 +18,12 @@ def count_directory(spark: SparkSession, input_folder: str, output_folder: str)
     The output folder, which may not overlap the input, is replaced by ``word<TAB>count`` lines in word order.
     """
     require_separate(spark, input_folder, output_folder)
-    write_pairs(word_counts(tokenize(read_lines(spark, input_folder))), output_folder, COUNTS_SEPARATOR)
+    write_pairs(count_files(CrawlFiles(spark, input_folder)), output_folder, COUNTS_SEPARATOR)
+
+
+def count_files(files: TextFiles) -> DataFrame:
+    """``(word, n)``. One stage reads, unpacks and splits the text, and adds up its own counts before the shuffle."""
+    return word_counts(tokenize(files.text()))
 
 
 def merge_counts(saved_counts: DataFrame, output_folder: str, quarantine_folder: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Find the files of a crawl that would fail a job or give no usable link."""
 
 import codecs
-import io
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -51,7 +50,7 @@ def _inspect_archive(codec: Column, content: Column) -> Column:
             return None, None, None
         n_bytes, n_valid, head, decoder = 0, 0, b"", codecs.getincrementaldecoder("utf-8")("ignore")
         try:
-            for chunk in unpacked(io.BytesIO(packed), codec):
+            for chunk in unpacked([packed], codec):
                 n_bytes += len(chunk)
                 n_valid += len(decoder.decode(chunk).encode())
                 head += chunk[: _HEAD_BYTES - len(head)]

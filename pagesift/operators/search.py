@@ -5,7 +5,7 @@ keyword contains the page's path. Several stored pages can share a link; of thos
 with the greatest path *wins* and alone gives the link its score.
 
 Input comes in three shapes: whole pages ``(path, content)``, blocks of files
-``(path, whole, content)``, and a feed ``(path, line_no, line)`` whose rows may repeat or be null.
+``(path, whole, link, content)``, and a feed ``(path, line_no, line)`` whose rows may repeat or be null.
 """
 
 from collections.abc import Sequence
@@ -49,7 +49,7 @@ def block_hits(
 ) -> DataFrame:
     """``(path, link, hits, n_records, n_skipped)``, counted inside each block of a file's bytes.
 
-    Only a file that is ``whole`` in one block gets its link here, and such a file is dropped if it has no hits.
+    A file that is ``whole`` in one block is dropped at once if it lacks the keyword.
     """
     text = blocks.withColumn("text", decode("content")).where(~F.col("whole") | F.contains("text", literal(keyword)))
     if delimiter is None and max_bytes is None:
@@ -59,19 +59,19 @@ def block_hits(
         matching = F.filter("records", lambda record: F.contains(record, literal(keyword)))
         n_records = F.size(F.array_compact("records"))
         counts = F.size(matching), n_records, F.size("records") - n_records
-    return text.select("path", F.when(F.col("whole"), first_line("text")), *counts).toDF("path", "link", *_FILE_COUNTS)
+    return text.select("path", "link", *counts).toDF("path", "link", *_FILE_COUNTS)
 
 
 def line_hits(lines: DataFrame, keyword: str | None) -> DataFrame:
     """As ``block_hits``, for single lines, which are null where they are skipped."""
     flags = F.contains("line", literal(keyword)), F.isnotnull("line"), F.isnull("line")
-    counts = (F.when(flag, 1).otherwise(0) for flag in flags)
-    return lines.select("path", literal(None), *counts).toDF("path", "link", *_FILE_COUNTS)
+    return lines.groupBy("path", "link").agg(*(F.count_if(flag).alias(name) for flag, name in zip(flags, _FILE_COUNTS)))
 
 
 def file_hits(counted: DataFrame) -> DataFrame:
     """Add up the rows of ``block_hits`` and ``line_hits`` for each file with hits. No text is sorted or shuffled."""
-    return counted.groupBy("path", "link").agg(*(F.sum(name).alias(name) for name in _FILE_COUNTS)).where("hits > 0")
+    link = F.get(F.collect_set("link"), 0).alias("link")
+    return counted.groupBy("path").agg(link, *(F.sum(name).alias(name) for name in _FILE_COUNTS)).where("hits > 0")
 
 
 def feed_links(feed: DataFrame) -> DataFrame:

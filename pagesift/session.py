@@ -31,7 +31,8 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.pagesift.broadcastBytes", 64 * 2**20)
 AUTOMATON_BYTES = Limit("spark.pagesift.automatonBytes", 256 * 2**20)
 HOT_KEY_ROWS = Limit("spark.pagesift.hotKeyRows", 200_000)
-SMALL_FILE_BYTES = Limit("spark.pagesift.smallFileBytes", 64 * 2**20)
+SMALL_FILE_BYTES = Limit("spark.pagesift.smallFileBytes", 8 * 2**20)
+NAMES_PER_SCAN = Limit("spark.pagesift.namesPerScan", 2**18)
 BLOCK_BYTES = Limit("spark.pagesift.blockBytes", 4 * 2**20)
 BUCKET_BYTES = Limit("spark.pagesift.bucketBytes", 64 * 2**20)
 SLICE_ROWS = Limit("spark.pagesift.sliceRows", 2**16)
@@ -54,8 +55,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which therefore affect no one else's queries."""
     side = spark.newSession()
+    inherited = side.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if side.conf.get(name, None) != value and (side.conf.isModifiable(name) or name.startswith("spark.pagesift.")):
+        if inherited.get(name) != value:
             side.conf.set(name, str(value))
     return side
 

@@ -29,6 +29,11 @@ def latest_batch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return last_row(rows, key, [BATCH_ID])
 
 
+def net_counts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The merge of batches that hold differences ``n``. A key whose differences cancel is gone."""
+    return rows.groupBy(*key).agg(F.sum("n").alias("n"), F.max(BATCH_ID).alias(BATCH_ID)).where("n != 0")
+
+
 class _Part(NamedTuple):
     """A subfolder: ``batch-<last>``, or ``compacted-<last>-<first>-<buckets>`` for the batches between those two."""
 

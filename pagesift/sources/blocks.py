@@ -1,14 +1,19 @@
-"""A file's bytes, decompressed and cut into blocks small enough to be rows. This runs inside tasks."""
+"""The fallback for large files whose records Spark's text source cannot cut exactly.
+
+That source still reads the stored bytes, in pieces. Here they are joined, decompressed and cut into blocks of whole
+records, in memory that does not grow with the file.
+"""
 
 import bz2
 import re
 import sys
 import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
-from pyarrow.fs import FileSystem
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 from pagesift.functions.paths import NO_CODEC
 from pagesift.functions.text import BOM, BOM_BYTES
@@ -23,38 +28,59 @@ _DECOMPRESSORS = {
     "deflate": lambda: zlib.decompressobj(),
     "bzip2": lambda: bz2.BZ2Decompressor(),
 }
-# A bzip2 file starts with this signature. It ends with a 48-bit mark, a 32-bit checksum and padding.
-_BZIP2_SIGNATURE = b"BZh"
-_BZIP2_END_MARK = 0x177245385090
-_BZIP2_END_BYTES = 11
+_BLOCK = "path string, block long, lines_before long, whole boolean, opening binary, content binary"
+
+
+def piece_separator(delimiter: bytes) -> bytes:
+    """A byte at which to have a file read: one that every record ends with, and no part of a byte-order mark."""
+    return delimiter.translate(None, BOM.encode())[:1] or b"\n"
 
 
-def unpacked(source: BinaryIO, codec: str, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[bytes]:
-    """What the source holds, a chunk at a time. An empty or damaged archive raises one of ``DAMAGE``."""
+def blocks_of(pieces: DataFrame, codec: str, block_bytes: int, delimiter: bytes, max_bytes: int | None) -> DataFrame:
+    """The blocks of files that come as pieces ``(path, size, value)``, one file in each task.
+
+    ``opening`` is the file's first line, set in its first block if it ends there; under a limit, in its first chunk.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        path, size, lines = first["path"][0].as_py(), first["size"][0].as_py(), 0
+        stored = _joined(chain([first], batches), piece_separator(delimiter), size, codec == NO_CODEC)
+        try:
+            chunks = filter(None, unpacked(stored, codec, min(block_bytes, _CHUNK_BYTES)))
+            head = next(chunks, b"")
+            blocks = cut_blocks(chain([head], chunks), block_bytes, delimiter, max_bytes)
+            for block, (content, last) in enumerate(blocks):
+                opening = None if block else _first_line(head, False) if max_bytes else _first_line(content, last)
+                place = {"path": [path], "block": [block], "lines_before": [lines], "whole": [last and not block]}
+                yield pa.record_batch({**place, "opening": pa.array([opening], pa.binary()), "content": [content]})
+                lines += count_line_ends(content)
+        except DAMAGE as error:
+            raise OSError(f"cannot read {path}: {error}") from None
+
+    return pieces.select("path", "size", "value").mapInArrow(cut, _BLOCK)
+
+
+def unpacked(stored: Iterable[bytes], codec: str, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[bytes]:
+    """What the stored bytes hold, a chunk at a time. An empty or damaged archive raises one of ``DAMAGE``."""
+    source = (data[start : start + chunk_bytes] for data in stored for start in range(0, len(data), chunk_bytes))
     if codec == NO_CODEC:
-        yield from iter(lambda: source.read(chunk_bytes), b"")
+        yield from source
         return
     member, pending = _DECOMPRESSORS[codec](), b""
     while True:
         yield (chunk := member.decompress(pending, chunk_bytes))
         if member.eof:
-            member, pending = _DECOMPRESSORS[codec](), member.unused_data or source.read(chunk_bytes)
+            member, pending = _DECOMPRESSORS[codec](), member.unused_data or next(source, b"")
             if not pending:
                 return
         elif chunk:
             pending = getattr(member, "unconsumed_tail", b"")
-        elif not (pending := source.read(chunk_bytes)):
+        elif not (pending := next(source, b"")):
             raise EOFError("the archive ends early")
 
 
-def file_chunks(filesystem: FileSystem, name: str, codec: str, at_most: int = _CHUNK_BYTES) -> Iterator[bytes]:
-    try:
-        with filesystem.open_input_stream(name, compression=None) as source:
-            yield from unpacked(source, codec, min(at_most, _CHUNK_BYTES))
-    except DAMAGE as error:
-        raise OSError(f"cannot read {name}: {error}") from None
-
-
 def cut_blocks(
     chunks: Iterator[bytes], block_bytes: int, delimiter: bytes = b"", max_record_bytes: int | None = None
 ) -> Iterator[tuple[bytes, bool]]:
@@ -82,35 +108,26 @@ def count_line_ends(block: bytes) -> int:
     return block.count(b"\n") + block.count(b"\r") - block.count(b"\r\n")
 
 
-def opening_line(chunks: Iterator[bytes]) -> bytes:
-    """The bytes up to and including the first line end. Reads no further."""
-    line = bytearray()
-    for chunk in chunks:
-        if found := re.search(rb"[\r\n]", chunk):
-            return bytes(line + chunk[: found.end()])
-        line += chunk
-    return bytes(line)
+def _first_line(start: bytes, is_all: bool) -> bytes | None:
+    if found := re.search(rb"[\r\n]", start):
+        return start[: found.end()]
+    return start if is_all else None
 
 
-def suits_text_source(filesystem: FileSystem, name: str, delimiter: bytes, max_record_bytes: int | None) -> bool:
-    """Whether Spark's text source will give a plain or bzip2 file's exact records. Looks only at the file's ends.
+def _joined(batches: Iterator[pa.RecordBatch], separator: bytes, size: int, is_text: bool) -> Iterator[bytes]:
+    """A file's bytes from its pieces. They lack any leading byte-order mark and any final separator.
 
-    That source takes a bzip2 file without blocks for an empty one, so such a file fails here. It also hides
-    whether the last record has a terminator, which a limit may depend on, and under a limit it must split at LF.
+    Text is given a mark to lose whether or not it had one. The size tells whether there was a final separator.
     """
-    with filesystem.open_input_file(name) as file:
-        reach = min((max_record_bytes or 0) + _CHUNK_BYTES, file.size())
-        head, tail = file.read_at(min(_CHUNK_BYTES, reach), 0), file.read_at(reach, file.size() - reach)
-    if name.endswith(".bz2"):
-        end = int.from_bytes(tail[-_BZIP2_END_BYTES:]) >> 32
-        if not head.startswith(_BZIP2_SIGNATURE) or all((end >> pad) % 2**48 != _BZIP2_END_MARK for pad in range(8)):
-            raise OSError(f"cannot read {name}: not a whole bzip2 archive")
-        return max_record_bytes is None
-    if max_record_bytes is None:
-        return True
-    unterminated, terminator = tail[_end_of_last_record(tail, delimiter) :], delimiter or b"\n"
-    undecided = unterminated and -len(terminator) <= len(unterminated) - max_record_bytes < BOM_BYTES
-    return terminator in head and not undecided
+    lead = BOM.encode() if is_text else b""
+    unread = size + len(lead)
+    for batch in batches:
+        yield (data := lead + separator.join(batch["value"].to_numpy(zero_copy_only=False)))
+        lead, unread = separator, unread - len(data)
+    if unread >= BOM_BYTES and not is_text:
+        raise OSError("not an archive")
+    if unread % BOM_BYTES:
+        yield separator
 
 
 def _end_of_last_record(data: bytes | bytearray, delimiter: bytes) -> int:

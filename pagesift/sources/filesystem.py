@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from itertools import combinations
 from urllib.parse import quote
 
+from py4j.java_gateway import set_field
 from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
@@ -19,14 +20,14 @@ _log = logging.getLogger(__name__)
 
 
 class Location:
-    """A file or folder, resolved against the session's default file system."""
+    """A file or folder, resolved with the session's own file-system settings."""
 
     def __init__(self, spark: SparkSession, name: str):
         if not name:
             raise ValueError("a path must not be empty")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._hadoop_path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(os.fspath(name))
-        self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._filesystem = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.name: str = self._filesystem.makeQualified(given).toString()
         self._path = self._hadoop_path(self.name)
 
@@ -39,8 +40,11 @@ class Location:
         return self.name.startswith("file:")
 
     def for_arrow(self) -> tuple[FileSystem, str]:
-        """The file system and path under which Python code on the executors reaches this location."""
-        return FileSystem.from_uri(quote(self.uri, safe="/:@%").replace("s3a://", "s3://", 1))
+        """The file system and path under which Python code reaches this location, without Hadoop's settings."""
+        return FileSystem.from_uri(quote(self._behind_mounts().uri, safe="/:@%").replace("s3a://", "s3://", 1))
+
+    def parent(self) -> "Location":
+        return Location(self._spark, self.name.rpartition("/")[0] + "/")
 
     def exists(self) -> bool:
         return self._filesystem.exists(self._path)
@@ -57,22 +61,48 @@ class Location:
         found = self._filesystem.globStatus(self._hadoop_path(escape_glob(f"{self.name}/{prefix}") + "*"))
         return (status.getPath().getName() for status in reversed(found or ()))
 
-    def matches(self, spark: SparkSession) -> list["Location"]:
+    def matches(self) -> list["Location"]:
         """The files and folders that this name matches as a pattern."""
-        return [Location(spark, found.getPath().toString()) for found in self._filesystem.globStatus(self._path) or ()]
+        found = self._filesystem.globStatus(self._path) or ()
+        return [Location(self._spark, status.getPath().toString()) for status in found]
+
+    def find(self, name_pattern: str) -> list[str]:
+        """The files and folders here and below whose own names match, as ``hadoop fs -find`` lists them."""
+        jvm, output = self._spark._jvm, self._spark._jvm.java.io.ByteArrayOutputStream()
+        command = jvm.org.apache.hadoop.fs.shell.find.Find()
+        command.setConf(self._spark._jsparkSession.sessionState().newHadoopConf())
+        set_field(command, "out", jvm.java.io.PrintStream(output, True, "UTF-8"))
+        # The command walks through names with a colon, but cannot start below one.
+        start = re.sub(r"(?<![:/])/[^/]*:.*", "/", self.name)
+        arguments = self._spark.sparkContext._gateway.new_array(jvm.java.lang.String, 4)
+        for place, argument in enumerate([escape_glob(start), "-name", name_pattern, "-print0"]):
+            arguments[place] = argument
+        command.run(arguments)
+        found = (name.replace(":///", ":/", 1) for name in output.toString("UTF-8").split("\0")[:-1])
+        return [name for name in found if f"{name}/".startswith(self.name.rstrip("/") + "/")]
 
     def rename(self, name: str) -> None:
         if not self._filesystem.rename(self._path, self._hadoop_path(name)):
             raise OSError(f"cannot rename {self.name} to {name}")
 
     def holds(self, other: "Location") -> bool:
-        """Whether ``other`` is this location or lies inside it."""
-        return other._resolved().startswith(self._resolved())
+        """Whether ``other`` is this location or lies inside it, be it through a mount point or a symbolic link."""
+        by_name = f"{other.name}/".startswith(self.name.rstrip("/") + "/")
+        return by_name or other._resolved().startswith(self._resolved())
 
     def _resolved(self) -> str:
-        name = os.path.realpath(self.name.removeprefix("file:")) if self.is_local else self.name
+        target = self._behind_mounts()
+        name = os.path.realpath(target.name.removeprefix("file:")) if target.is_local else target.name
         return name.rstrip("/") + "/"
 
+    def _behind_mounts(self) -> "Location":
+        """The same place on the file system that really holds it. Hadoop can tell that only for what exists."""
+        if self.is_local or self._path.isRoot():
+            return self
+        if self.exists():
+            return Location(self._spark, self._filesystem.resolvePath(self._path).toString())
+        return Location(self._spark, f"{self.parent()._behind_mounts().name.rstrip('/')}/{self._path.getName()}")
+
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a job finished writing the folder."""

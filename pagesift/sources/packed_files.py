@@ -5,30 +5,42 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagesift.functions.paths import is_hidden
+from pagesift.sources.file_scans import FileScans
 from pagesift.sources.filesystem import Location
-from pagesift.sources.listing import list_files
+from pagesift.sources.text_files import UNFINISHED_COPY
 
-_ENTRY = "name string, modified_at timestamp"
+_PACKED = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us", "UTC"), "content": pa.binary()})
 _LEAVES_FOLDER = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
 def pack_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``(path, modified_at, content)`` of every file under a folder, hidden or not, with its bytes as stored."""
-    filesystem, root = Location(spark, folder).for_arrow()
+    """``(path, modified_at, content)`` of every file under a folder, hidden or not, with its bytes as stored.
+
+    Spark's sources refuse hidden and empty files, so executors open those, and only those, through ``pyarrow.fs``.
+    """
+    location = Location(spark, folder)
+    filesystem, root = location.for_arrow()
+    scans, root = FileScans(spark, [location.name], location.uri.rstrip("/") + "/"), root.rstrip("/") + "/"
+    ordinary = scans.whole_files().selectExpr("path", "modificationTime AS modified_at", "content")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, name in enumerate(batch["name"].to_pylist()):
-                with filesystem.open_input_stream(name, compression=None) as file:
-                    yield batch.slice(row, 1).append_column("content", pa.array([file.read()]))
-
-    files = list_files(spark, filesystem, [root], hidden=True).drop("size")
-    files = files.repartition(spark.sparkContext.defaultParallelism, "name")
-    path = F.substr("name", F.lit(len(root.rstrip("/")) + 2)).alias("path")
-    return files.mapInArrow(read, f"{_ENTRY}, content binary").select(path, "modified_at", "content")
+        for path in (path for batch in batches for path in batch["path"].to_pylist()):
+            entry = filesystem.get_file_info(root + path)
+            entries = [entry] if entry.is_file else filesystem.get_file_info(FileSelector(entry.path, recursive=True))
+            for file in (entry for entry in entries if entry.is_file):
+                with filesystem.open_input_stream(file.path, compression=None) as source:
+                    yield pa.record_batch([[file.path.removeprefix(root)], [file.mtime], [source.read()]], _PACKED)
+
+    found = [name[len(location.name.rstrip("/")) + 1 :] for name in location.find(f"{{_*,.*,*{UNFINISHED_COPY}}}")]
+    refused = spark.createDataFrame(pa.table({"path": pa.array(filter(None, found), pa.string())}))
+    outermost = refused.where(~is_hidden(F.regexp_replace("path", "[^/]*$", "")))
+    empty = scans.names().select("path").join(ordinary.select("path"), "path", "left_anti")
+    return ordinary.union(outermost.union(empty).mapInArrow(read, "path string, modified_at timestamp, content binary"))
 
 
 def unpack_files(files: DataFrame, folder: str) -> str:

@@ -1,29 +1,9 @@
-"""The order of the lines of a text scan. Each function applies directly to the scan, which reads a split in order."""
+"""The order of the lines of a text scan."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPLIT = "xxhash64(_metadata.file_path, _metadata.file_block_start)"
-
 
 def record_position() -> Column:
-    """``pos``, which orders the records of a file however it is split."""
+    """``pos``, which orders the records of a file however it is split. It applies directly to the scan."""
     return F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS seq) AS pos")
-
-
-def place_in_split() -> Column:
-    """Each record's number, from 1, within its split."""
-
-    @F.pandas_udf("long")
-    def place(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        open_split, open_rows = None, 0
-        for splits in batches:
-            runs = (splits != splits.shift(fill_value=splits.iloc[0])).cumsum()
-            places = runs.groupby(runs).cumcount() + 1 + ((runs == 0) & (splits == open_split)) * open_rows
-            open_split, open_rows = splits.iloc[-1], places.iloc[-1]
-            yield places
-
-    return place.asNondeterministic()(F.expr(_SPLIT))

@@ -1,44 +1,45 @@
-"""Read a crawl directory: text files at any depth, plain or compressed.
+"""Read a crawl directory: text files at any depth, plain or compressed, on any of the session's file systems.
 
 Files and folders named ``_*`` or ``.*`` are skipped, and nothing else is. Names that end in ``.gz``, ``.bz2``
 or ``.deflate`` are decompressed. Invalid UTF-8 becomes U+FFFD. The input is a folder, a file or a pattern such
 as ``crawl/seg-*``, and ``path`` is relative to its fixed folder. A missing input or an unreadable visible file
 fails the job, whatever its size and whatever the session says about ignoring corrupt files.
 
-A crawl has too many files for one process to list, so executors list them and load each as a row, or as a few
-rows of whole records. Spark's expressions do the rest. Large files go to Spark's text source instead, which
-splits them over tasks. A large file that it cannot split exactly, such as a gzip file or any file under a
-delimiter that can overlap itself, is loaded in sequence, and its blocks are then dealt out over the cluster.
+Spark lists and reads every file. A small one becomes one row, which expressions cut into records. A large one
+goes through the text source, which splits plain and bzip2 files over tasks. Only where that source would not give
+a large file's exact records does it hand the stored bytes to ``blocks``; see ``_suits_text_source``.
 """
 
-import re
-import sys
-from collections.abc import Iterator
-from functools import cached_property, partial
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
+from itertools import batched
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pagesift.functions.paths import codec_of, is_hidden
-from pagesift.functions.text import BOM, decode, first_line, has_lines, split_records
+from pagesift.functions.paths import CODECS, NO_CODEC, qualified_name
+from pagesift.functions.text import BOM, BOM_BYTES, decode, first_line, has_lines, split_records, strip_bom
 from pagesift.operators.joins import lookup_join
-from pagesift.session import BLOCK_BYTES, SMALL_FILE_BYTES, shuffle_partitions
-from pagesift.sources.blocks import count_line_ends, cut_blocks, file_chunks, opening_line, suits_text_source
+from pagesift.session import BLOCK_BYTES, NAMES_PER_SCAN, SMALL_FILE_BYTES, shuffle_partitions
+from pagesift.sources.blocks import blocks_of, piece_separator
+from pagesift.sources.bzip2_check import intact_archives
+from pagesift.sources.file_scans import FileScans
 from pagesift.sources.filesystem import Location, escape_glob, input_root
-from pagesift.sources.listing import list_files
-from pagesift.sources.splits import place_in_split, record_position
-from pagesift.sources.tables import read_parquet
 from pagesift.workspace import checkpoint
 
-_STRICT_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false", "recursiveFileLookup": "true"}
-# The names that the text source cannot split, would decompress though they are plain, would skip or cannot open.
-_UNFIT_FOR_TEXT_SOURCE = r"(?:\.(?!bz2)(?i:bz2|deflate|gz|gzip|lz4|lzo|lzo_deflate|snappy|zstd?)|\._COPYING_)\z|:"
-_FULL_PATH = re.compile(r"(?s)([^:/]+):(//[^/]*)?(/.*)")
-_BLOCK = "name string, block long, lines_before long, whole boolean, content binary"
-_FILE = "name string, size long"
-_BYTES_PER_TASK, _BYTES_PER_OPEN = 2**27, 2**16
+SKIP_UNFINISHED_COPIES = "spark.pagesift.skipUnfinishedCopies"
+# What Hadoop's shell appends to a name while it copies the file. Spark's file index leaves such files out.
+UNFINISHED_COPY = "._COPYING_"
+
+_ARCHIVES = [ending.lstrip(".") for ending in CODECS]
+# The endings, in any case, for which the text source would look for a codec.
+_CODEC_ENDINGS = ["bz2", "deflate", "gz", "gzip", "lz4", "lzo", "lzo_deflate", "snappy", "zst", "zstd"]
+_PLAIN = ""
+# An archive is small at this fraction of a plain file's limit. Deflate expands at most 1032 times, to 8 such limits.
+_ARCHIVE_SHARE = 128
+_LEAST_SPLIT_BYTES = 2**22
+_MOST_BROADCAST_SPLITS = 2**21
 
 
 def read_lines(
@@ -52,31 +53,31 @@ def read_lines(
     """``(path, pos, line)``, one row per record. ``pos`` orders the records of a file.
 
     Records end at LF, CR or CRLF, or else at the literal ``delimiter``. A record whose bytes, terminator
-    included, reach ``max_line_bytes`` is skipped whole, however long it is.
+    included, reach ``max_line_bytes`` is skipped whole.
     """
     blocks, split = CrawlFiles(spark, folder, full_paths=full_paths).load(delimiter, max_line_bytes)
-    records = _records(blocks, delimiter, max_line_bytes).selectExpr("path", "struct(block, seq) AS pos", "line")
+    columns = "path", F.struct("block", "seq", "part").alias("pos"), "line"
+    records = _records(blocks, delimiter, max_line_bytes).withColumn("part", F.lit(0)).select(*columns)
     if split is not None:
-        records = records.union(split.select("path", record_position(), "line"))
+        records = records.union(split.select(*columns))
     return records.dropna(subset="line") if max_line_bytes else records
 
 
 def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``(path, line_no, line)``, numbered from 1 in each file.
 
-    Each task numbers what it reads, so the text is not shuffled. Only files large enough to be split are
-    read a second time, to learn how many lines come before each of their splits.
+    Each task numbers what it reads, so the text is not shuffled. Only files that may be split are read a
+    second time, to learn how many lines come before each of their splits.
     """
     blocks, split = CrawlFiles(spark, folder).load()
     lines = _records(blocks).selectExpr("path", "lines_before + seq AS line_no", "line")
     if split is None:
         return lines
-    sizes, keys = split.groupBy("path", "_metadata.file_block_start").count(), ["path", "file_block_start"]
-    earlier = F.sum("count").over(Window.partitionBy("path").orderBy("file_block_start")) - F.col("count")
-    offsets = checkpoint(sizes.select(*keys, earlier.alias("lines_before")))
-    numbered = split.select("path", "_metadata.file_block_start", place_in_split().alias("seq"), "line")
-    line_no = "seq + coalesce(lines_before, raise_error('uncounted split of ' || path))"
-    return lines.union(lookup_join(numbered, offsets, keys, "left").selectExpr("path", line_no, "line"))
+    sizes = split.where("ending NOT IN ('gz', 'deflate')").groupBy("path", "block").count()
+    earlier = F.sum("count").over(Window.partitionBy("path").orderBy("block")) - F.col("count")
+    offsets = sizes.select("path", "block", earlier.alias("lines_before")).where("lines_before > 0")
+    numbered = _with_split_facts(split, offsets, ["block"])
+    return lines.union(numbered.selectExpr("path", "seq + coalesce(lines_before, 0)", "line"))
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,166 +85,253 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return CrawlFiles(spark, folder).load_whole().select("path", decode("content").alias("content"))
 
 
-def link_at(full_path: Column) -> Column:
-    """The first line of the file at a fully qualified path; null if the path is, or the file has no line."""
+def read_named(paths: DataFrame, read: Callable[["TextFiles"], DataFrame]) -> DataFrame:
+    """The stored union of what ``read`` makes of the files named in a column of fully qualified paths.
 
-    @F.arrow_udf("binary")
-    def read_line(paths: pa.Array, codecs: pa.Array) -> pa.Array:
-        mounted, lines = {}, [None] * len(paths)
-        for row, (path, codec) in enumerate(zip(paths.to_pylist(), codecs.to_pylist())):
-            if path is not None:
-                scheme, authority, name = _FULL_PATH.fullmatch(path).groups("//")
-                origin = f"{scheme.replace('s3a', 's3')}:{authority}/"
-                filesystem, root = mounted[origin] = mounted.get(origin) or FileSystem.from_uri(origin)
-                lines[row] = opening_line(file_chunks(filesystem, root.rstrip("/") + name, codec))
-        return pa.array(lines, pa.binary())
+    No other file is listed or opened. Spark's sources take names only as a list, so a bounded number of
+    them makes each scan.
+    """
+    spark, names = paths.sparkSession, (name for (name,) in paths.distinct().toLocalIterator())
 
-    line = decode(read_line(full_path, codec_of(full_path)))
-    return F.when(has_lines(line), first_line(line))
+    def read_some(some: Sequence[str]) -> DataFrame:
+        copies = [name for name in some if name.endswith(UNFINISHED_COPY)]
+        others = [name for name in some if not name.endswith(UNFINISHED_COPY)]
+        return read(TextFiles(FileScans(spark, others), dict(zip(copies, copies))))
 
+    parts = [checkpoint(read_some(some)) for some in batched(names, NAMES_PER_SCAN.of(spark))]
+    return reduce(DataFrame.union, parts) if parts else read_some([])
 
-class CrawlFiles:
-    """The visible files under one input. With ``full_paths``, each ``path`` starts with the qualified input folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, *, full_paths: bool = False):
-        self._spark, self._given, self._root = spark, Location(spark, folder), input_root(spark, folder)
-        if not self._root.exists():
-            raise FileNotFoundError(f"input {self._root.name} does not exist")
-        self._base = Location(spark, self._root.name.rpartition("/")[0] + "/") if self._root.is_file() else self._root
-        self._filesystem, base_name = self._base.for_arrow()
-        self._name_prefix, self._full_prefix = (name.rstrip("/") + "/" for name in (base_name, self._base.name))
-        self._path_prefix = self._full_prefix if full_paths else ""
-        self._relative = F.substr("name", F.lit(len(self._name_prefix) + 1))
-        self._large = F.col("size") > SMALL_FILE_BYTES.of(spark)
+def with_file_links(rows: DataFrame, full_path: Column) -> DataFrame:
+    """Add ``link``, the first line of the file at each row's full path. A file that is gone or empty fails the job."""
+    named = checkpoint(rows.withColumn("_name", qualified_name(full_path)))
+    links = read_named(named.select("_name"), TextFiles.links).toDF("_name", "link")
+    link = F.coalesce("link", F.raise_error(F.concat(F.lit("no link in "), "_name")))
+    return lookup_join(named, links, ["_name"], "left").select(*rows.columns, link.alias("link"))
+
+
+class _Kind(NamedTuple):
+    """The files with one ending of ``_CODEC_ENDINGS``, or with none. Up to ``small_bytes``, each is one row."""
+
+    ending: str
+    small_bytes: int
+    smallest: int
+    largest: int
+    total_bytes: int
+
+
+class TextFiles:
+    """The records of the files that ``scans`` find, and of ``unfinished_copies``, given as paths by full name."""
+
+    def __init__(self, scans: FileScans, unfinished_copies: dict[str, str]):
+        self._spark, self._scans, self._unfinished_copies = scans.spark, scans, unfinished_copies
 
     def load(self, delimiter: str | None = None, max_bytes: int | None = None) -> tuple[DataFrame, DataFrame | None]:
-        """Every file, once: as blocks, or else as the text source's ``(path, line, _metadata)`` if any file is split.
+        """Every file, once: as blocks of whole records, or else as single records if any file is large.
 
-        Blocks are ``(path, block, lines_before, whole, content)``. ``whole`` marks a file's only block.
-        A ``line`` that the limit skips is null.
+        Blocks are ``(path, block, lines_before, whole, link, content)``, where ``whole`` marks a file's only block.
+        Records are ``(path, ending, block, seq, part, link, line)``, where a ``line`` that the limit skips is null.
+        ``link`` is set in each file's first row. Only for a large file, under a delimiter or a limit, may that
+        row be too short to tell it.
         """
         if delimiter == "":
             raise ValueError("the record delimiter must not be empty")
         if max_bytes is not None and max_bytes < 1:
             raise ValueError("the line limit must be positive")
-        tasks, small = self._census.tasks, self._files.where(~self._large)
-        if not self._census.n_large:
-            return self._spread_blocks(small, None, tasks, delimiter, max_bytes), None
-        large = self._routed(self._files.where(self._large), (delimiter or "").encode(), max_bytes)
-        # Only these names are collected: at most one for every SMALL_FILE_BYTES of input.
-        paths = [path for (path,) in large.where("split").select(self._relative).collect()]
-        unsplit = large.where("NOT split") if len(paths) < self._census.n_large else None
-        blocks = self._spread_blocks(small, unsplit, tasks, delimiter, max_bytes)
-        return blocks, self._split_lines(paths, delimiter, max_bytes) if paths else None
+        split = [kind for kind in self._large_kinds if _suits_text_source(kind.ending, delimiter, max_bytes)]
+        blocks = [self._whole([kind for kind in self._kinds if kind.smallest <= kind.small_bytes])]
+        blocks += [self._in_sequence(kind, delimiter, max_bytes) for kind in self._large_kinds if kind not in split]
+        return reduce(DataFrame.unionByName, blocks), self._split(split, delimiter, max_bytes) if split else None
 
     def load_whole(self) -> DataFrame:
-        return self._blocks(self._files, self._census.tasks, sys.maxsize)
+        blocks = self._whole([kind._replace(small_bytes=kind.largest) for kind in self._kinds])
+        return blocks.where("length(content) > 0")
 
-    def full_path(self, path: Column) -> Column:
-        """A path of this input, or any path on its file system that is full already, fully qualified."""
-        scheme = self._full_prefix.partition("/")[0] + "/"
-        return F.when(path.startswith(scheme), path).otherwise(F.concat(F.lit(self._full_prefix), path))
-
-    def stream_new_lines(self, ledger_folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """Enter the new files in the ledger, and return ``(path, line)`` as a stream that follows the ledger."""
-        spark, landed, started = self._spark, self._files, Location(self._spark, ledger_folder).exists()
-        if started:
-            landed = checkpoint(landed.join(read_parquet(spark, _FILE, ledger_folder), "name", "left_anti"))
-        if not (started and landed.isEmpty()):
-            landed.write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger_folder, "append")
-        pace = {"maxFilesPerTrigger": 1} if max_files_per_batch else {}
-        files = spark.readStream.options(**pace).schema(_FILE).parquet(escape_glob(ledger_folder))
-        blocks = self._spread_blocks(files.where(~self._large), files.where(self._large), shuffle_partitions(spark))
-        return _records(blocks).select("path", "line")
+    def has_large_files(self) -> bool:
+        return bool(self._large_kinds)
 
-    @cached_property
-    def _files(self) -> DataFrame:
-        roots = [self._root] if self._given.name == self._root.name else self._given.matches(self._spark)
-        if not roots:
-            raise FileNotFoundError(f"nothing matches {self._given.name}")
-        names = [(self._name_prefix + root.name[len(self._full_prefix) :]).rstrip("/") or "/" for root in roots]
-        files = list_files(self._spark, self._filesystem, names, hidden=False)
-        return files.where(~is_hidden(self._relative)).select("name", "size")
+    def links(self) -> DataFrame:
+        """``(path, link)`` of each file that has a line."""
+        parts = [rows.select("path", "link").dropna() for rows in self.load() if rows is not None]
+        return reduce(DataFrame.union, parts)
+
+    def text(self) -> DataFrame:
+        """A column ``line`` with one or more whole lines in each row, for work in which line ends do not matter."""
+        blocks, split = self.load()
+        text = blocks.select(strip_bom(decode("content")).alias("line"))
+        return text if split is None else text.union(split.select("line"))
+
+    def paths(self) -> DataFrame:
+        """The ``path`` of every file, be it empty or damaged. Opens none."""
+        copies = F.lit(list(self._unfinished_copies.values())).cast("array<string>")
+        return self._scans.names().select("path").union(self._spark.range(1, numPartitions=1).select(F.explode(copies)))
 
     @cached_property
-    def _census(self) -> Row:
-        by_size = F.ceil(F.sum(F.col("size") + _BYTES_PER_OPEN) / _BYTES_PER_TASK)
-        by_cores = F.least(F.count("*"), F.lit(self._spark.sparkContext.defaultParallelism))
-        tasks = F.greatest(by_size, by_cores, F.lit(1)).alias("tasks")
-        return self._files.agg(tasks, F.count_if(self._large).alias("n_large")).first()
-
-    def _routed(self, files: DataFrame, delimiter: bytes, max_bytes: int | None) -> DataFrame:
-        """Add ``split``. From a split's start, a delimiter is certain only if its first byte does not recur in it."""
-        filesystem, certain = self._filesystem, not delimiter or delimiter.count(delimiter[0]) == 1
-
-        @F.arrow_udf("boolean")
-        def suits(names: pa.Array) -> pa.Array:
-            check = partial(suits_text_source, filesystem, delimiter=delimiter, max_record_bytes=max_bytes)
-            return pa.array([name is not None and check(name) for name in names.to_pylist()], pa.bool_())
-
-        eligible = F.when(F.lit(certain) & ~F.col("name").rlike(_UNFIT_FOR_TEXT_SOURCE), F.col("name"))
-        return checkpoint(files.withColumn("split", suits(eligible)))
-
-    def _spread_blocks(
-        self,
-        small: DataFrame,
-        large: DataFrame | None,
-        tasks: int,
-        delimiter: str | None = None,
-        max_bytes: int | None = None,
-    ) -> DataFrame:
-        """The blocks of small files stay in the task that loads them. Those of large ones are dealt out."""
-
-        def blocks(files: DataFrame) -> DataFrame:
-            return self._blocks(files, tasks, BLOCK_BYTES.of(self._spark), delimiter, max_bytes)
-
-        if large is None:
-            return blocks(small)
-        return blocks(small).union(blocks(large).repartition(tasks, "path", "block"))
-
-    def _blocks(
-        self, files: DataFrame, tasks: int, block_bytes: int, delimiter: str | None = None, max_bytes: int | None = None
-    ) -> DataFrame:
-        filesystem, terminator, batch_bytes = self._filesystem, (delimiter or "").encode(), BLOCK_BYTES.default
-
-        def blocks_of(name: str, codec: str) -> Iterator[dict]:
-            lines, chunks = 0, file_chunks(filesystem, name, codec, block_bytes)
-            for number, (content, last) in enumerate(cut_blocks(chunks, block_bytes, terminator, max_bytes)):
-                yield dict(name=name, block=number, lines_before=lines, whole=last and not number, content=content)
-                lines += 0 if last else count_line_ends(content)
-
-        def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, held = [], 0
-                for row in (row for file in batch.to_pylist() for row in blocks_of(**file)):
-                    rows.append(row)
-                    if (held := held + len(row["content"])) >= batch_bytes:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, held = [], 0
-                if rows:
-                    yield pa.RecordBatch.from_pylist(rows)
-
-        dealt = files.repartition(tasks, "name").select("name", codec_of("name").alias("codec"))
-        blocks = dealt.mapInArrow(load, _BLOCK)
-        return blocks.select(F.concat(F.lit(self._path_prefix), self._relative).alias("path"), *blocks.columns[1:])
-
-    def _split_lines(self, paths: list[str], delimiter: str | None, max_bytes: int | None) -> DataFrame:
+    def _kinds(self) -> list[_Kind]:
+        """Sum up the listing, so that only the scans with something to read are made, and verify the archives."""
+        files = self._scans.whole_files().select("ending", "size")
+        listed_twice = files.unionByName(self._scans.names().select("ending"), allowMissingColumns=True)
+        census = listed_twice.groupBy(_kind()).agg(
+            F.count_if(F.isnull("size")), F.count("size"), F.min("size"), F.max("size"), F.sum("size")
+        )
+        return [
+            _Kind(ending, self._verified_small_bytes(ending, n_listed, n_filled), *sizes)
+            for ending, n_listed, n_filled, *sizes in sorted(census.collect())
+            if n_filled or ending in _ARCHIVES
+        ]
+
+    @property
+    def _large_kinds(self) -> list[_Kind]:
+        return [kind for kind in self._kinds if kind.largest > kind.small_bytes]
+
+    def _verified_small_bytes(self, ending: str, n_listed: int, n_sound: int) -> int:
+        """Fail on the damage that the codecs would overlook: an empty archive, or a bzip2 file that lacks a part."""
+        small_bytes = SMALL_FILE_BYTES.of(self._spark)
+        if ending not in _ARCHIVES:
+            return small_bytes
+        sound, small_bytes = self._scans.whole_files(), small_bytes // _ARCHIVE_SHARE
+        if ending == "bz2":
+            # Its size does not bound what a bzip2 file holds, but a single block holds under 46 MB.
+            sound = intact_archives(self._scans)
+            one_block = F.expr(f"least(min(size - 1) FILTER (WHERE n_blocks > 1), {small_bytes})")
+            n_sound, small_bytes = sound.agg(F.count("*"), one_block).first()
+        if n_sound < n_listed:
+            listed = self._scans.names().where(F.col("ending") == ending)
+            path = listed.join(sound.select("path"), "path", "left_anti").agg(F.min("path")).first()[0]
+            raise OSError(f"cannot read {path}: not a whole archive ({n_listed - n_sound} such .{ending} files)")
+        return small_bytes
+
+    def _whole(self, kinds: Sequence[_Kind]) -> DataFrame:
+        archives = [kind for kind in kinds if kind.ending in _ARCHIVES]
+        parts = [self._scans.whole_files().where(_is_small(set(kinds) - set(archives)))]
+        if archives:
+            parts.append(self._scans.whole_archives().where(_is_small(archives)))
+        if self._unfinished_copies:
+            parts.append(self._whole_copies())
+        files = reduce(DataFrame.union, (part.select("path", "content") for part in parts))
+        files = files.withColumn("link", _link_in("content"))
+        return files.selectExpr("path", "0L AS block", "0L AS lines_before", "true AS whole", "link", "content")
+
+    def _whole_copies(self) -> DataFrame:
+        """No DataFrame source opens these names. The older reader of whole files takes patterns between commas."""
+        paths = self._unfinished_copies
+        patterns = ",".join(escape_glob(name).replace(",", r"{\,}") for name in paths)
+        files = self._spark.sparkContext.binaryFiles(patterns).map(lambda file: (paths[file[0]], file[1]))
+        return self._spark.createDataFrame(files, "path string, content binary")
+
+    def _split(self, kinds: Sequence[_Kind], delimiter: str | None, max_bytes: int | None) -> DataFrame:
         """Under a limit, lines are read up to LF only, so that each CR is still there to be counted."""
         terminator = delimiter or max_bytes and "\n"
-        names = [escape_glob(self._full_prefix + path) for path in paths]
-        text = self._spark.read.options(**_STRICT_OPTIONS).text(names, lineSep=terminator)
-        line = F.make_valid_utf8("value")
-        if max_bytes:
-            line = F.when(F.octet_length("value") + len(terminator.encode()) < max_bytes, line)
-        if max_bytes and not delimiter:
-            as_file = F.concat(F.lit(BOM), "value", F.lit(terminator)).cast("binary")
-            with_returns = F.when(F.col("value").contains("\r"), split_records(as_file, None, max_bytes))
-            line = F.explode(with_returns.otherwise(F.array(line)))
-        # Spark reports a URI, in which "+" stands for itself. Cutting bytes is cheaper than counting characters.
-        encoded = F.expr(f"string(substr(binary(_metadata.file_path), {len(self._base.uri.rstrip('/').encode()) + 2}))")
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        path = F.concat(F.lit(self._path_prefix), F.when(encoded.contains("%"), decoded).otherwise(encoded))
-        return text.select(path.alias("path"), line.alias("line"), "_metadata")
+        bytes_per_core = sum(kind.total_bytes for kind in kinds) // self._spark.sparkContext.defaultParallelism
+        split_bytes = max(bytes_per_core, _LEAST_SPLIT_BYTES)
+        pieces = self._scans.splits(~_is_small(kinds), terminator and terminator.encode(), split_bytes)
+        # The text source has dropped the file's byte-order mark, so each piece is given one to lose.
+        as_file, opens = F.concat(F.lit(BOM), "value"), F.expr("block = 0 AND seq = 1")
+        tells_link = opens & F.col("value").rlike(r"[\r\n]") if delimiter else opens
+        columns = ["path", "ending", "block", "seq", F.when(tells_link, first_line(decode(as_file))).alias("link")]
+        if not max_bytes:
+            return pieces.select(*columns, F.lit(0).alias("part"), decode("value").alias("line"))
+
+        ends = _open_ends(pieces, len(terminator.encode())).withColumn("end", F.lit(""))
+        pieces = _with_split_facts(pieces, ends, ["block", "seq"]).fillna({"end": terminator})
+        records = F.array(F.when(F.octet_length("value") + F.octet_length("end") < max_bytes, decode("value")))
+        if not delimiter:
+            with_returns = split_records(F.concat(as_file, "end").cast("binary"), None, max_bytes)
+            records = F.when(F.col("value").contains("\r"), with_returns).otherwise(records)
+        pieces = pieces.select(*columns, records.alias("records"))
+        return pieces.select("*", F.posexplode("records").alias("part", "line")).drop("records")
+
+    def _in_sequence(self, kind: _Kind, delimiter: str | None, max_bytes: int | None) -> DataFrame:
+        """One task cuts a file into blocks, which are then dealt out over the cluster."""
+        terminator, codec = (delimiter or "").encode(), CODECS.get(f".{kind.ending}", NO_CODEC)
+        pieces = self._scans.stored_in_sequence(~_is_small([kind]), kind.ending, piece_separator(terminator))
+        blocks = blocks_of(pieces, codec, BLOCK_BYTES.of(self._spark), terminator, max_bytes)
+        if kind.largest > BLOCK_BYTES.of(self._spark):
+            blocks = blocks.repartition(shuffle_partitions(self._spark), "path", "block")
+        return blocks.withColumn("link", _link_in("opening")).drop("opening")
+
+
+class CrawlFiles(TextFiles):
+    """The visible files under one input. With ``full_paths``, each ``path`` starts with the qualified input folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, *, full_paths: bool = False):
+        given, base = Location(spark, folder), base_folder(spark, folder)
+        matched = [given] if given.exists() else given.matches()
+        if not matched:
+            raise FileNotFoundError(f"nothing matches {given.name}")
+        self._full_prefix = base.name.rstrip("/") + "/"
+        prefix = self._full_prefix if full_paths else ""
+        roots = [root for root in matched if self._is_visible(root.name)]
+        sought = () if spark.conf.get(SKIP_UNFINISHED_COPIES, "false") == "true" else roots
+        copies = (name for root in sought for name in root.find(f"*{UNFINISHED_COPY}") if self._is_visible(name))
+        super().__init__(
+            FileScans(spark, [root.name for root in roots], base.uri.rstrip("/") + "/", prefix),
+            {name: prefix + name.removeprefix(self._full_prefix) for name in copies},
+        )
+
+    def full_path(self, path: Column) -> Column:
+        return in_folder(path, self._full_prefix)
+
+    def _is_visible(self, name: str) -> bool:
+        return not any(part.startswith(("_", ".")) for part in name[len(self._full_prefix) :].split("/"))
+
+
+def base_folder(spark: SparkSession, source: str) -> Location:
+    """The folder to which the paths of an input are relative."""
+    root = input_root(spark, source)
+    if not root.exists():
+        raise FileNotFoundError(f"input {root.name} does not exist")
+    return root.parent() if root.is_file() else root
+
+
+def in_folder(path: Column, folder: str) -> Column:
+    """A path relative to a qualified folder, or any path on its file system that is full already, fully qualified."""
+    scheme = folder.partition("/")[0] + "/"
+    return F.when(path.startswith(scheme), path).otherwise(F.concat(F.lit(folder.rstrip("/") + "/"), path))
+
+
+def _suits_text_source(ending: str, delimiter: str | None, max_bytes: int | None) -> bool:
+    """Whether the text source gives the exact records of large files.
+
+    It would unpack a plain file with an ending like ``.zst``. It finds a delimiter for certain only if the first
+    byte does not recur in it. It hides whether the last record has a terminator, which counts towards a limit;
+    only a plain file's size gives that away, and only if the terminator is not as long as a byte-order mark.
+    """
+    terminator = (delimiter or "\n").encode()
+    if terminator[0] in terminator[1:] or terminator.startswith(BOM.encode()):
+        return False
+    return ending == _PLAIN and len(terminator) != BOM_BYTES if max_bytes else ending in (_PLAIN, *_ARCHIVES)
+
+
+def _open_ends(pieces: DataFrame, terminator_bytes: int) -> DataFrame:
+    """``(path, block, seq)`` of the last piece of each plain file that has no terminator after it."""
+    n_bytes = F.sum(F.octet_length("value") + terminator_bytes).alias("n_bytes")
+    splits = pieces.groupBy("path", "size", "block").agg(n_bytes, F.count("*").alias("seq"))
+    files = splits.groupBy("path", "size").agg(
+        F.expr("size - sum(n_bytes) AS unread"), F.expr("max(block) AS block"), F.expr("max_by(seq, block) AS seq")
+    )
+    return files.where(~F.col("unread").isin(0, BOM_BYTES)).select("path", "block", "seq")
+
+
+def _with_split_facts(rows: DataFrame, facts: DataFrame, place: list[str]) -> DataFrame:
+    """A left join to at most one row per split. Paths are hashed, so that the splits of 100 TB fit a broadcast."""
+    facts = checkpoint(facts.withColumn("file", F.xxhash64("path")).drop("path"))
+    hinted = F.broadcast(facts) if facts.count() <= _MOST_BROADCAST_SPLITS else facts
+    return rows.withColumn("file", F.xxhash64("path")).join(hinted, ["file", *place], "left").drop("file")
+
+
+def _kind() -> Column:
+    return F.when(F.lower("ending").isin(_CODEC_ENDINGS), F.col("ending")).otherwise(_PLAIN)
+
+
+def _is_small(kinds: Iterable[_Kind]) -> Column:
+    """Null for a file of any other kind, so that it is neither small nor large."""
+    bounds = [F.lit(value) for kind in sorted(kinds) for value in (kind.ending, kind.small_bytes)]
+    return F.col("size") <= F.try_element_at(F.create_map(*bounds).cast("map<string, long>"), _kind())
+
+
+def _link_in(data: str) -> Column:
+    return F.when(has_lines(F.col(data).cast("string")), decode(first_line(F.col(data).cast("string"))))
 
 
 def _records(blocks: DataFrame, delimiter: str | None = None, max_bytes: int | None = None) -> DataFrame:

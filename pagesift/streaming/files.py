@@ -4,31 +4,37 @@ import time
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pagesift.operators.words import tokenize, word_counts
-from pagesift.sources.batch_table import BatchTable
-from pagesift.sources.filesystem import require_separate
-from pagesift.sources.text_files import CrawlFiles
-from pagesift.streaming.job import StreamJob, commit_updates
+from pagesift.jobs.word_count import count_files
+from pagesift.sources.batch_table import BatchTable, net_counts
+from pagesift.sources.filesystem import Location, escape_glob, require_separate
+from pagesift.sources.tables import read_parquet
+from pagesift.sources.text_files import CrawlFiles, read_named
+from pagesift.streaming.job import StreamJob
+from pagesift.workspace import checkpoint
+
+_LEDGER = "path string"
 
 
 class LiveWordCount(StreamJob):
-    """Keeps ``(word, n)`` current for a stream of lines. Each batch stores the totals that it changed."""
+    """Keeps ``(word, n)`` current for a stream of files' full paths. Each batch stores what its files add."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._counts = BatchTable(spark, f"{folder}/counts", "word string, n bigint", ["word"])
+        self._counts = BatchTable(spark, f"{folder}/counts", "word string, n bigint", ["word"], net_counts)
 
     def watch(self, input_folder: str, *, every: str | None = None, max_files_per_batch: int | None = None) -> None:
         """Count the files under ``input_folder`` that the job has not seen: once, or at each interval for ever.
 
-        New files are first entered in a ledger under the job's folder, which is what the stream follows.
+        New files are first entered in a ledger under the job's folder, which is what the stream follows. A file
+        stream on the crawl itself would remember every name in memory, and overlook files that land with old dates.
         """
         require_separate(self.spark, input_folder, self.folder)
         pause = every and pd.Timedelta(every).total_seconds()
         while True:
-            crawl = CrawlFiles(self.spark, input_folder)
-            self.catch_up(crawl.stream_new_lines(f"{self.folder}/files", max_files_per_batch))
+            landed = CrawlFiles(self.spark, input_folder, full_paths=True).paths()
+            self.catch_up(self._follow_ledger(landed, max_files_per_batch))
             if not every:
                 return
             time.sleep(pause)
@@ -36,8 +42,16 @@ class LiveWordCount(StreamJob):
     def results(self) -> DataFrame:
         return self._counts.read().select("word", "n")
 
-    def _updates(self, source: DataFrame) -> DataFrame:
-        return word_counts(tokenize(source))
+    def _follow_ledger(self, landed: DataFrame, max_files_per_batch: int | None) -> DataFrame:
+        ledger = f"{self.folder}/files"
+        if started := Location(self.spark, ledger).exists():
+            landed = checkpoint(landed.join(read_parquet(self.spark, _LEDGER, ledger), "path", "left_anti"))
+        if not (started and landed.isEmpty()):
+            landed.coalesce(1).write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger, "append")
+        pace = {"maxFilesPerTrigger": 1} if max_files_per_batch else {}
+        return self.spark.readStream.options(**pace).schema(_LEDGER).parquet(escape_glob(ledger))
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
-        commit_updates(self._counts, batch_id, updates)
+        if not self._counts.has(batch_id):
+            counts = read_named(updates, count_files).groupBy("word").agg(F.sum("n").alias("n"))
+            self._counts.commit(batch_id, counts)

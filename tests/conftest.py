@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -92,3 +93,16 @@ def make_tree(tmp_path):
         return str(tmp_path / name)
 
     return make
+
+
+@pytest.fixture
+def mounted(spark, tmp_path):
+    """Turn a path in the test's folder into an address that only the session's mount table resolves."""
+    table = uuid.uuid4().hex
+    with overridden(spark, {f"fs.viewfs.mounttable.{table}.link./data": tmp_path.as_uri()}):
+        yield lambda path: f"viewfs://{table}/data/{Path(path).relative_to(tmp_path)}"
+
+
+@pytest.fixture(params=["local", "mounted"])
+def each_storage(request):
+    return str if request.param == "local" else request.getfixturevalue("mounted")

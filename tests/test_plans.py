@@ -1,17 +1,25 @@
 """The shapes of physical plans on which the library's behaviour at scale rests."""
 
+import bz2
+import gzip
 import re
+import zlib
 from types import SimpleNamespace
 
 import pytest
 
-from pagesift.jobs.search import search_files
+from pagesift.jobs.search import count_in_files, search_files
+from pagesift.jobs.word_count import count_files
 from pagesift.operators import running
 from pagesift.plans.catalog import QUERIES
-from pagesift.sources.text_files import CrawlFiles
+from pagesift.sources.text_files import CrawlFiles, read_lines, read_numbered_lines
 from pagesift.workspace import checkpoint, scratch_folder, shared_folder
 from tests.comparison import assert_rows
 
+PYTHON = re.compile("Python|Arrow|Pandas")
+PAGE = b"link</p>\ncat\n"
+EVERY_CODEC = {"a": PAGE, "b.gz": gzip.compress(PAGE), "c.bz2": bz2.compress(PAGE), "d.deflate": zlib.compress(PAGE)}
+
 
 def executed_plan(rows, capsys) -> str:
     rows.collect()
@@ -61,15 +69,29 @@ def test_all_keywords_share_one_pass_over_the_text(spark, awkward_dir, capsys):
 def test_a_file_search_reads_once_and_sorts_nothing(spark, make_tree, capsys, options):
     crawl = CrawlFiles(spark, make_tree({"a": b"link\ncat\n", "b": b"link\ndog\n"}))
     plan = executed_plan(search_files(crawl, "cat", **options), capsys)
-    assert count(plan, "MapInArrow") == 1 and "Sort" not in plan
+    assert count(plan, "FileScan") == 1 and "Sort" not in plan and not PYTHON.search(plan)
+
+
+@pytest.mark.parametrize("options", [{}, {"delimiter": "##"}, {"max_line_bytes": 5}], ids=str)
+def test_small_files_of_any_codec_never_reach_python(spark, make_tree, capsys, options):
+    plan = executed_plan(read_lines(spark, make_tree(EVERY_CODEC), **options), capsys)
+    assert count(plan, "Exchange") == 0 and not PYTHON.search(plan)
+
+
+def test_words_are_counted_in_the_stage_that_reads_them(spark, make_tree, capsys, each_plan):
+    folder = make_tree(EVERY_CODEC)
+    plan = executed_plan(count_files(CrawlFiles(spark, folder)), capsys)
+    assert count(plan, "Exchange") == 1 and "partial_count" in plan and not PYTHON.search(plan)
+    assert not PYTHON.search(executed_plan(read_numbered_lines(spark, folder), capsys))
 
 
 @pytest.mark.parametrize("options", [{}, {"delimiter": "</p>"}, {"max_line_bytes": 5}], ids=str)
 def test_a_large_file_is_split_by_the_text_source_and_not_sorted(spark, make_tree, capsys, large_data_plans, options):
-    found = search_files(CrawlFiles(spark, make_tree({"a": b"link</p>\ncat\n"})), "cat", **options)
+    crawl = CrawlFiles(spark, make_tree({"a": PAGE}))
+    found = search_files(crawl, "cat", **options)
     assert_rows(found.select("link", "hits", "n_skipped"), [("link</p>", 1, int("max_line_bytes" in options))])
-    plan = executed_plan(found, capsys)
-    assert count(plan, "FileScan text") == 1 and "Sort" not in plan
+    plan = executed_plan(count_in_files(crawl, "cat", **options), capsys)
+    assert count(plan, "FileScan text") == 1 and "Sort" not in plan and not PYTHON.search(plan)
 
 
 def test_a_phrase_search_moves_no_text(spark, awkward_dir, capsys, monkeypatch):

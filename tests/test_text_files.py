@@ -9,13 +9,14 @@ from itertools import batched
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagesift.jobs.search import search_files
 from pagesift.operators.search import hits_per_path
-from pagesift.session import BLOCK_BYTES, SLICE_ROWS, SMALL_FILE_BYTES, overridden
+from pagesift.session import BLOCK_BYTES, NAMES_PER_SCAN, SMALL_FILE_BYTES, overridden
 from pagesift.sources.blocks import cut_blocks
 from pagesift.sources.packed_files import pack_files, unpack_files
-from pagesift.sources.text_files import CrawlFiles, read_lines, read_numbered_lines, read_pages
+from pagesift.sources.text_files import CrawlFiles, read_lines, read_numbered_lines, read_pages, with_file_links
 from tests.brute_force import records
 from tests.comparison import assert_rows
 
@@ -55,10 +56,10 @@ def test_records_of_a_file(spark, make_tree, each_plan, content, options, expect
     assert lines_in_order(read_lines(spark, make_tree({"page": content}), **options)) == expected
 
 
-def test_paths_are_relative_and_verbatim(spark, make_tree, each_plan):
+def test_paths_are_relative_and_verbatim(spark, make_tree, each_plan, each_storage):
     names = ["a b/c%20d+é😀.txt", "k=1/x", "host:80/[x]*{y}?#\\.txt", "deep/er/and/deeper/a_b.c"]
     hidden = ["_a", ".a", "_d/a", "d/.e/a", "_k=1/a", "d/_metadata", "_k=1/cut.gz", "_k=1/cut.bz2"]
-    folder = make_tree(dict.fromkeys(names + hidden, b"x"), name="_above/.it/[in] put%20é")
+    folder = each_storage(make_tree(dict.fromkeys(names + hidden, b"x"), name="_above/.it/[in] put%20é"))
     assert_rows(read_lines(spark, folder).select("path"), [(name,) for name in names])
 
 
@@ -147,10 +148,50 @@ def test_only_three_endings_mean_an_archive(spark, make_tree, each_plan):
     assert_rows(read_lines(spark, folder).drop("pos"), [(name, "cat") for name in names])
 
 
-def test_a_large_tree_is_listed_by_several_tasks(spark, make_tree):
+def test_a_large_tree_is_listed_by_several_tasks(spark, make_tree, mounted):
     names = [f"{number % 3}/{number % 5}/{number}" for number in range(30)]
-    with overridden(spark, {SLICE_ROWS.name: 2}):
-        assert_rows(read_pages(spark, make_tree(dict.fromkeys(names, b"x"))), [(name, "x") for name in names])
+    folder = mounted(make_tree(dict.fromkeys(names, b"x")))
+    with overridden(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": 2}):
+        assert_rows(read_pages(spark, folder), [(name, "x") for name in names])
+
+
+def test_unfinished_copies_are_read_unless_the_session_skips_them(spark, make_tree, each_storage):
+    copies = ["new/[a], b._COPYING_", "c._COPYING_"]
+    folder = each_storage(make_tree(dict.fromkeys([*copies, "_work/d._COPYING_", "e"], b"x")))
+    assert_rows(read_lines(spark, folder).select("path"), [(name,) for name in [*copies, "e"]])
+    with overridden(spark, {"spark.pagesift.skipUnfinishedCopies": "true"}):
+        assert_rows(read_lines(spark, folder).select("path"), [("e",)])
+
+
+def test_a_colon_may_stand_in_the_input_and_in_a_file_name(spark, make_tree, each_plan):
+    folder = make_tree({"host:80/a:b": b"x", "other/c._COPYING_": b"y"})
+    assert_rows(read_lines(spark, f"{folder}/host:80").drop("pos"), [("a:b", "x")])
+
+
+@pytest.mark.parametrize(
+    "options",
+    [{}, {"delimiter": "i"}, {"delimiter": "aab"}, {"max_line_bytes": 5}, {"delimiter": "€", "max_line_bytes": 9}],
+    ids=str,
+)
+def test_a_link_is_the_first_line_whatever_the_records(spark, make_tree, each_plan, options):
+    texts = {"short": b"link\r\ncat", "long": BOM + BOM + b"li\xffnk" * 400 + "\rcat\n€cat€aaab".encode()}
+    packers = {"": bytes, ".gz": gzip.compress, ".bz2": bz2.compress, ".zst": bytes}
+    folder = make_tree({name + ending: pack(text) for name, text in texts.items() for ending, pack in packers.items()})
+    expected = []
+    for name, text in ((name, text.removeprefix(BOM)) for name, text in texts.items()):
+        kept, every = records(text, **options), records(text, options.get("delimiter"))
+        counts = sum("cat" in record for record in kept), len(kept), len(every) - len(kept)
+        expected += [(name + ending, records(text)[0], *counts) for ending in packers if counts[0]]
+    assert_rows(search_files(CrawlFiles(spark, folder), "cat", **options), expected)
+
+
+def test_named_files_are_opened_a_bounded_number_at_a_time(spark, make_tree, each_plan):
+    files = {"a": b"1\nx", "b.gz": gzip.compress(BOM + b"2\rx"), "c._COPYING_": b"3", "[d]": b"\n4", "cut.gz": b"\x1f"}
+    folder = make_tree(files)
+    named = spark.createDataFrame([(name,) for name in [*list(files)[:4], "a"]], "path string")
+    with overridden(spark, {NAMES_PER_SCAN.name: 3}):
+        linked = with_file_links(named, F.concat(F.lit(f"file://{folder}/"), "path"))
+    assert_rows(linked, [("a", "1"), ("a", "1"), ("b.gz", "2"), ("c._COPYING_", "3"), ("[d]", "")])
 
 
 def test_a_terminator_decides_on_the_last_line_of_a_split_bzip2_file(spark, make_tree, each_plan):
