@@ -127,8 +127,9 @@ def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFram
     key_hash, n_slots = _key_hash(keys.columns), max(BROADCAST_BYTES.of(rows.sparkSession) // _BYTES_PER_SLOT, 1)
     slot = f"pmod({key_hash}, {n_slots})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (40, 46, 52))
-    bloom = F.broadcast(keys.groupBy(F.expr(f"{slot} AS _slot")).agg(F.expr(f"bit_or({bits}) AS _bits")))
-    all_set = F.expr(f"{slot} = _slot AND (_bits | {bits}) = _bits")
+    held_slot, held_bits = unused_name(rows, "slot"), unused_name(rows, "bits")
+    bloom = F.broadcast(keys.groupBy(F.expr(slot).alias(held_slot)).agg(F.expr(f"bit_or({bits})").alias(held_bits)))
+    all_set = F.expr(f"{slot} = {held_slot} AND ({held_bits} | {bits}) = {held_bits}")
     return rows.join(bloom, all_set, "left_semi"), rows.join(bloom, all_set, "left_anti")
 
 
