@@ -14,7 +14,8 @@ SYLLABLES = {
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "score fingerprint component_id first root words i hash label turn digest n_tokens row leaks guess verdict "
-    "position length size shard slot count key part row_key _row_key _salt _leaks _group _KEY item_id dotted.name"
+    "position length size shard slot count key part row_key _row_key _salt _leaks _group _KEY item_id dotted.name "
+    "_slot _bits _quota _source_key _result source_key lot weight epochs threshold copies form output restored"
 ).split()
 
 
