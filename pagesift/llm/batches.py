@@ -111,6 +111,14 @@ def structs_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.RecordBatch.from_pydict(fields).to_struct_array()
 
 
+def text_buffer(texts: pa.Array) -> tuple[memoryview, np.ndarray]:
+    """A view of the UTF-8 bytes of the texts, end to end, and each text's bounds in it."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return memoryview(data or b"").toreadonly()[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def split_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words between ASCII white space, each word's place among them, and the texts' bounds.
 
