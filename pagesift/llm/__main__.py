@@ -20,6 +20,8 @@ QUERIES = [
     queries.sharding,
     queries.nearest_neighbours,
     queries.quality_resampling,
+    queries.source_mixing,
+    queries.infilling,
 ]
 
 

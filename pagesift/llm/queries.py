@@ -1,6 +1,6 @@
 """Named queries that apply each operator, with its production parameters, to a folder of Parquet tables.
 
-The tables are ``documents (doc_id, text, lang, ...)``, ``labels (doc_id, quality, toxic)``,
+The tables are ``documents (doc_id, text, lang, source, ...)``, ``labels (doc_id, quality, toxic)``,
 ``benchmark (item_id, text)`` and ``embeddings (vec_id, embedding)``.
 """
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagesift.llm.decontamination import find_leaks
+from pagesift.llm.infilling import InfillRule, fill_in_middle, restore_texts
 from pagesift.llm.language_id import identify_languages, train_languages
 from pagesift.llm.lm_scoring import score_texts, train_text_model
+from pagesift.llm.mixing import cyclic_weights, plan_mix
 from pagesift.llm.neighbours import build_index, search
 from pagesift.llm.packing import cut_pieces, pack_pieces
 from pagesift.llm.quality import gumbel_top_k, importance_weights
@@ -29,6 +31,9 @@ SEQUENCE_TOKENS = 2048
 CONTEXT_TOKENS = 4096
 SHARDS = 24
 NEIGHBOURS = 20
+SOURCE_WEIGHTS = (1, 2, 3)
+MAX_EPOCHS = 3
+INFILLING = InfillRule(percent=50, spm_percent=80, seed=42)
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -125,3 +130,43 @@ def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:
     good_share = labelled.agg(F.expr("coalesce(avg(int(label)), 1D)")).first()[0]
     drawn = gumbel_top_k(importance_weights(documents, labelled.where("label")), round(good_share * documents.count()))
     return drawn.select("doc_id", "log_weight", "priority", "selected")
+
+
+def source_mixing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes of each document, beside its source's size and target."""
+    documents = read_corpus_table(spark, tables_dir, "documents")
+    allotments = plan_mix(documents, cyclic_weights(SOURCE_WEIGHTS), max_epochs=MAX_EPOCHS).allotments()
+    return allotments.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
+
+
+def infilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each document is cut and arranged to fill in the middle, with digests of the output and of its undoing."""
+    transformed = fill_in_middle(read_corpus_table(spark, tables_dir, "documents"), INFILLING)
+    return restore_texts(transformed, INFILLING).selectExpr(
+        "doc_id", "n_tokens AS n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+INFILLING_SQL = r"""
+    WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+               regexp_extract_all(whole, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS tokens,
+               len(tokens) AS n,
+               [('0x' || substr(sha256('42:' || doc_id), first, 8))::bigint FOR first IN [1, 9, 17, 25]] AS h
+        FROM documents),
+    cut AS (
+        SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+               coalesce(array_to_string(tokens[1 : low], ''), '') AS prefix,
+               coalesce(array_to_string(tokens[low + 1 : high], ''), '') AS middle,
+               coalesce(array_to_string(tokens[high + 1 : n], ''), '') AS suffix,
+               CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                    WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn)
+    SELECT doc_id, n, form,
+           if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+           if(form = 'plain', NULL, length(middle)) AS middle_chars,
+           sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                            WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                            ELSE whole END) AS output_sha256,
+           sha256(whole) AS restored_sha256
+    FROM cut"""
