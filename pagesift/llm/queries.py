@@ -94,7 +94,7 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packing_manifest(documents: DataFrame) -> DataFrame:
     """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``, with a checksum for each piece's ids."""
-    pieces = cut_pieces(documents, Tokenizer.from_file("word_bpe_49k.json", by_word=True), SEQUENCE_TOKENS)
+    pieces = cut_pieces(documents, Tokenizer.from_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -64,9 +64,9 @@ def test_the_plan_of_a_trillion_pieces_is_small():
     assert sum(held.total() * repeats for held, repeats in plan) == counts.sum()
 
 
-@pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_sequences_give_back_the_ids_of_odd_rows(spark, name, by_word):
-    tokenizer, found = Tokenizer.from_file(name, by_word=by_word), []
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_sequences_give_back_the_ids_of_odd_rows(spark, name):
+    tokenizer, found = Tokenizer.from_file(name), []
     for _, ids, pieces in pack_documents(documents(spark, odd_rows()), tokenizer, 64).collect():
         assert len(ids) == 4 * sum(piece.length for piece in pieces) <= 4 * 64
         found += [(piece.doc_id, piece.piece, bytes(ids[4 * piece.offset :][: 4 * piece.length])) for piece in pieces]
