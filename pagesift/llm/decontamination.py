@@ -1,14 +1,20 @@
 """Finding test items in training text, verbatim or edited: seed with rare n-grams, then align.
 
-One pass over the corpus counts the benchmark's words. An n-gram is rare if those counts make it unlikely by
-chance; its own count would not do, since a leak that is copied often makes its n-grams common. A second pass
-joins each text to the broadcast seeds, and aligns an item with every passage that holds two of its seeds.
-The corpus is not shuffled. A benchmark too large for one broadcast is matched a block at a time.
+There are two kinds of seed. Every run of eight words of an item is one, so no verbatim leak is missed, however many
+items or documents share it. The others are pairs of words, adjacent or with one word between. An alignment can gain
+only on such pairs, so they survive any edits that leave a leak; those that are rare are looked for.
+
+One pass over the corpus counts the benchmark's words. A pair is rare if those counts make it unlikely by chance;
+its own count would not do, since a leak that is copied often makes its pairs common. A second pass joins each text
+to the broadcast seeds, and aligns an item with every passage whose seeds weigh enough. The corpus is not shuffled.
+A benchmark too large for one broadcast is matched a block at a time.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +24,7 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.batches import bounds_of, lists_of, per_text, ranges, slices, structs_of, total_counts, whole_text
 from pagesift.llm.rows import row_key
-from pagesift.llm.tokens import Tokens, ngrams
+from pagesift.llm.tokens import Tokens, buckets, mix, ngrams
 from pagesift.operators.joins import lookup_join, size_in_bytes, unused_name
 from pagesift.workspace import checkpoint
 
@@ -28,7 +34,10 @@ _PASSAGE_PARTS = 4
 _START_BITS = 12
 _ALIGNMENTS_PER_CALL = 512
 _UNSEEN_WORDS = 10**4
-_TEMPLATE_PARTS = 16
+_SHORTEST_ITEM = 3
+# What an alignment gains from one match to the next: if they are adjacent, and if a word lies between on either side.
+_PAIR_GAINS = {1: MATCH, 2: MATCH + GAP}
+_HITS_PER_STEP = 2**20
 _LEAKS = "array<struct<item_id: long, similarity: double, start: long, end: long>>"
 
 
@@ -39,15 +48,17 @@ class LeakRule:
     A matching word scores 2, and a replaced, added or missing one -1. ``similarity`` is the best local score over
     that of a verbatim copy. A leak needs ``min_similarity`` and the score of ``least_words`` matches, or all of
     a shorter item. The score of ``enough_words`` matches always suffices. Items of over 128 words are matched in
-    overlapping parts of that length. Items no longer than a seed cannot be told from chance, and match nothing.
+    overlapping parts of that length. Items of one or two words cannot be told from chance, and match nothing.
+
+    An edited copy is found if pairs rarer than ``seed_chance`` account for ``seeded_share`` of the score it needs.
     """
 
     min_similarity: float = 0.4
     least_words: int = 8
     enough_words: int = 13
-    seed_words: int = 2
     seed_chance: float = 1e-4
-    block_bytes: int = 8 * 2**20
+    seeded_share: float = 0.25
+    block_bytes: int = 4 * 2**20
 
     def required_scores(self, sizes: np.ndarray) -> np.ndarray:
         words = np.clip(self.min_similarity * sizes, self.least_words, self.enough_words)
@@ -96,7 +107,7 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> t
     n_blocks = math.ceil(size_in_bytes(items) / rule.block_bytes)
 
     def leaks_of(block: DataFrame) -> Column:
-        parts = _Parts(block.toArrow(), rule.seed_words)
+        parts = _Parts(block.toArrow())
         seeds = _Seeds(parts, total_counts(documents, parts.word_numbers, len(parts.vocabulary) + 1), rule)
         return per_text(documents.sparkSession, seeds.find_leaks, _LEAKS)
 
@@ -113,12 +124,12 @@ def _with_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule) -> t
 class _Parts:
     """The words of a block of items, with long items cut into parts that overlap by half."""
 
-    def __init__(self, items: pa.Table, seed_words: int):
+    def __init__(self, items: pa.Table):
         texts = items["text"].combine_chunks()
         tokenized = (Tokens(texts[part]) for part in slices(texts))
         words, sizes = map(np.concatenate, zip(*((tokens.hashes(), np.diff(tokens.bounds)) for tokens in tokenized)))
         excess, stride = np.maximum(sizes - _PART_WORDS, 0), _PART_WORDS // 2
-        n_parts = np.where(sizes > seed_words, -(-excess // stride) + 1, 0)
+        n_parts = np.where(sizes >= _SHORTEST_ITEM, -(-excess // stride) + 1, 0)
         self.item_ids, self.item = items["item_id"].combine_chunks(), np.repeat(np.arange(len(sizes)), n_parts)
         self.sizes = np.minimum(sizes, _PART_WORDS)[self.item]
         starts = bounds_of(sizes)[self.item] + np.minimum(ranges(0, n_parts) * stride, excess[self.item])
@@ -131,65 +142,94 @@ class _Parts:
 
 
 class _Seeds:
-    """The n-grams that are rarer than ``seed_chance``, counting one that several parts share as less rare.
+    """Each seed's hash, with the parts that hold it and how much it weighs for each.
 
-    However common its words, the rarest n-gram of each short stretch is a seed too, so that any verbatim leak
-    holds two. Only a template, which many parts share beside rarer words of their own, is denied that.
+    A pair weighs what an alignment gains on it. The rarer half of a part's pairs are seeds whatever their chance,
+    in case all its words have become common. A run weighs enough by itself.
     """
 
     def __init__(self, parts: _Parts, word_counts: np.ndarray, rule: LeakRule):
-        self._parts, self._rule = parts, rule
+        self._parts, self._required = parts, rule.required_scores(parts.sizes)
+        self._needed, run_words = self._required * rule.seeded_share, np.minimum(parts.sizes, rule.least_words)
+        self._run_words, self._run_weight = np.unique(run_words).tolist(), MATCH * _PART_WORDS
         owner = np.repeat(np.arange(len(parts.sizes)), parts.sizes)
-        first, grams = ngrams(parts.words, owner, rule.seed_words)
         share = (word_counts[parts.vocabulary.get_indexer(parts.words) + 1] + 1) / (word_counts.sum() + _UNSEEN_WORDS)
-        chance = np.prod([share[first + shift] for shift in range(rule.seed_words)], axis=0)
-        # Any run of 3 * s - 1 n-grams covers two whole stretches of s.
-        shortest_leak = rule.required_scores(parts.sizes)[owner[first]] // MATCH - rule.seed_words + 1
-        stretch = (first - parts.starts[owner[first]]) // np.maximum((shortest_leak + 1) // 3, 1)
-        seeds = pd.DataFrame({"gram": grams, "part": owner[first], "stretch": stretch})
-        holders = seeds.groupby("gram").part.transform("nunique")
-        seeds["chance"] = chance * holders
-        rarest = seeds.chance == seeds.groupby(["part", "stretch"]).chance.transform("min")
-        needed = (holders < _TEMPLATE_PARTS) | (seeds.chance <= seeds.groupby("part").chance.transform("median"))
-        seeds = seeds[(rarest & needed) | (seeds.chance <= rule.seed_chance)].drop_duplicates(["gram", "part"])
-        grams, self._n_holders = np.unique(seeds.gram, return_counts=True)
-        self._grams, self._first_holder = pd.Index(grams), bounds_of(self._n_holders)
-        self._holders = seeds.sort_values("gram").part.to_numpy()
+        seeds = []
+        for first, reach, gram, weight in self._grams_in(parts.words, owner):
+            if weight == self._run_weight:
+                wanted = run_words[owner[first]] == reach + 1
+            else:
+                chance = pd.Series(share[first] * share[first + reach])
+                wanted = chance <= chance.groupby(owner[first]).transform("median").clip(lower=rule.seed_chance)
+            seeds.append(pd.DataFrame({"gram": gram, "part": owner[first], "weight": weight})[wanted])
+        seeds = pd.concat(seeds).groupby(["gram", "part"], as_index=False).max()
+        number, self._grams = pd.factorize(seeds.gram)
+        self._entries = number * len(parts.sizes) + seeds.part.to_numpy()
+        self._weights, self._filter_bits = seeds.weight.to_numpy(np.int16), (4 * len(self._grams) + 1).bit_length()
+        self._filter = np.zeros(2**self._filter_bits, bool)
+        self._filter[buckets(self._grams.to_numpy(np.uint64), self._filter_bits)] = True
 
     def find_leaks(self, texts: pa.Array) -> pa.ListArray:
-        tokens, parts = Tokens(texts), self._parts
+        tokens = Tokens(texts)
         words = tokens.hashes()
-        part, begin, size = self._passages(tokens, words)
-        score, first, last = aligned = np.zeros((3, len(part)), np.int64)
+        found = pd.concat([self._aligned(tokens, words, *passages) for passages in self._passages(tokens, words)])
+        best = found.sort_values(["text", "similarity"], ascending=[True, False]).drop_duplicates(["text", "item"])
+        start, end = tokens.offsets(best["first"].to_numpy(), best["last"].to_numpy())
+        item_ids = self._parts.item_ids.take(best["item"].to_numpy())
+        leaks = structs_of(item_id=item_ids, similarity=best["similarity"].to_numpy(), start=start, end=end)
+        return lists_of(leaks, np.searchsorted(best["text"], np.arange(len(texts) + 1)))
+
+    def _grams_in(self, words: np.ndarray, owner: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray, int]]:
+        """For each shape of seed: where it starts, how far on it ends, its hashes, and the most that it can weigh."""
+        leading = mix(words)
+        for reach, gain in _PAIR_GAINS.items():
+            first = np.flatnonzero(owner[:-reach] == owner[reach:])
+            yield first, reach, (leading[:-reach] + words[reach:])[first], gain
+        for n_words in self._run_words:
+            first, grams = ngrams(words, owner, n_words)
+            yield first, n_words - 1, grams, self._run_weight
+
+    def _hits(self, tokens: Tokens, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The place, part and weight of each hit. Where many parts share a seed, a few parts are taken at a time."""
+        found, n_parts = [], len(self._parts.sizes)
+        for place, _, gram, weight in self._grams_in(words, tokens.text):
+            maybe = np.flatnonzero(self._filter[buckets(gram, self._filter_bits)])
+            seed = self._grams.get_indexer(gram[maybe])
+            found.append(np.stack([place[maybe], seed * n_parts, np.full(len(seed), weight)])[:, seed >= 0])
+        place, base, weight = np.hstack(found)
+        n_hits = np.diff(np.searchsorted(self._entries, [base, base + n_parts]), axis=0).sum()
+        for low, high in pairwise(np.linspace(0, n_parts, n_hits // _HITS_PER_STEP + 2).astype(np.int64)):
+            first, beyond = np.searchsorted(self._entries, [base + low, base + high])
+            entry, hit = ranges(first, beyond - first), np.repeat(np.arange(len(place)), beyond - first)
+            yield place[hit], self._entries[entry] - base[hit], np.minimum(weight[hit], self._weights[entry])
+
+    def _passages(self, tokens: Tokens, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The candidates' parts, first tokens and sizes: around enough weight within twice the part's length."""
+        for place, part, weight in self._hits(tokens, words):
+            length, n_parts = self._parts.sizes[part], len(self._parts.sizes)
+            tile = place - (place - tokens.bounds[tokens.text[place]]) % length
+            has_earlier = tile > tokens.bounds[tokens.text[place]]
+            keys = np.append(tile * n_parts + part, ((tile - length) * n_parts + part)[has_earlier])
+            keys, window = np.unique(keys, return_inverse=True)
+            tile, part = np.divmod(keys, max(n_parts, 1))
+            enough = np.bincount(window, np.append(weight, weight[has_earlier])) >= self._needed[part]
+            tile, part = tile[enough], part[enough]
+            text, length = tokens.text[tile], self._parts.sizes[part]
+            begin = np.maximum(tile - length, tokens.bounds[text])
+            yield part, begin, np.minimum(tile + (_PASSAGE_PARTS - 1) * length, tokens.bounds[text + 1]) - begin
+
+    def _aligned(
+        self, tokens: Tokens, words: np.ndarray, part: np.ndarray, begin: np.ndarray, size: np.ndarray
+    ) -> pd.DataFrame:
+        """``(text, item, similarity, first, last)`` of the candidates that prove to be leaks."""
+        parts, aligned = self._parts, np.zeros((3, len(part)), np.int64)
         for start in range(0, len(part), _ALIGNMENTS_PER_CALL):
             some = slice(start, start + _ALIGNMENTS_PER_CALL)
             items = _padded(parts.words, parts.starts[part[some]], parts.sizes[part[some]], 0)
             aligned[:, some] = smith_waterman(items, _padded(words, begin[some], size[some], 1))
-
-        similarity = score / (MATCH * parts.sizes[part])
-        found = pd.DataFrame({"text": tokens.text[begin], "item": parts.item[part], "similarity": similarity})
-        found = found[score >= self._rule.required_scores(parts.sizes[part])]
-        found = found.sort_values("similarity", ascending=False, kind="stable").drop_duplicates(["text", "item"])
-        best = found.sort_values("text").index.to_numpy()
-        start, end = tokens.offsets((begin + first)[best], (begin + last)[best])
-        item_ids = parts.item_ids.take(parts.item[part[best]])
-        leaks = structs_of(item_id=item_ids, similarity=similarity[best], start=start, end=end)
-        return lists_of(leaks, np.searchsorted(tokens.text[begin[best]], np.arange(len(texts) + 1)))
-
-    def _passages(self, tokens: Tokens, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each candidate's part, first token and size: the surroundings of two seeds within twice the part's length."""
-        place, grams = ngrams(words, tokens.text, self._rule.seed_words)
-        seed = self._grams.get_indexer(grams)
-        place, seed = place[seed >= 0], seed[seed >= 0]
-        part = self._holders[ranges(self._first_holder[seed], self._n_holders[seed])]
-        place, length = np.repeat(place, self._n_holders[seed]), self._parts.sizes[part]
-        text = tokens.text[place]
-        tile = (place - tokens.bounds[text]) // length
-        hits = pd.DataFrame({"text": np.tile(text, 2), "part": np.tile(part, 2), "tile": np.append(tile, tile - 1)})
-        text, part, tile = hits[hits.duplicated()].drop_duplicates().sort_values(["text", "part", "tile"]).to_numpy().T
-        origin, length = tokens.bounds[text], self._parts.sizes[part]
-        begin = origin + np.maximum(tile - 1, 0) * length
-        return part, begin, np.minimum(origin + (tile - 1 + _PASSAGE_PARTS) * length, tokens.bounds[text + 1]) - begin
+        score, first, last = aligned
+        found = {"text": tokens.text[begin], "item": parts.item[part], "first": begin + first, "last": begin + last}
+        return pd.DataFrame(found).assign(similarity=score / (MATCH * parts.sizes[part]))[score >= self._required[part]]
 
 
 def _padded(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, filler: int) -> np.ndarray:

@@ -1,6 +1,8 @@
 """Verbatim and edited test items are found, and chance overlaps are not. The items are made up for the tests."""
 
+import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,9 +12,10 @@ from hypothesis import strategies as st
 from pagesift.llm.decontamination import GAP, MATCH, MISMATCH, LeakRule, decontaminate, find_leaks, smith_waterman
 from pagesift.llm.queries import benchmark_decontamination
 from tests.brute_force import table
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import documents, odd_rows, prose
 
+RULE = LeakRule()
 ITEMS = {1: prose(1001, 30), 2: prose(1002, 40, "east"), 3: prose(1003, 1000, "north"), 4: "what is six times seven"}
 
 
@@ -27,6 +30,28 @@ def local_score(item: list, passage: list) -> int:
     return best
 
 
+def aligned_exhaustively(texts: dict, item_texts: dict) -> set[tuple]:
+    """``(doc_id, item_id)`` of every leak, from aligning every item with the whole of every document."""
+    numbers = defaultdict(lambda: len(numbers))
+
+    def numbered(text: str) -> list[int]:
+        return [numbers[word] for word in re.findall(r"[^\W_]+", text.lower())]
+
+    words = list(map(numbered, item_texts.values()))
+    sizes = np.array(list(map(len, words)))
+    padded, found = np.array([item + [-1] * (sizes.max() - len(item)) for item in words]), set()
+    for doc_id, text in texts.items():
+        scores = smith_waterman(padded, np.tile(numbered(text), (len(padded), 1)))[0]
+        found |= {(doc_id, item_id) for item_id, leak in zip(item_texts, scores >= RULE.required_scores(sizes)) if leak}
+    return found
+
+
+def leaks_in(spark, texts: dict, item_texts: dict) -> set[tuple]:
+    benchmark = spark.createDataFrame(item_texts.items(), "item_id long, text string")
+    found = find_leaks(documents(spark, list(texts.items())), benchmark)
+    return set(rows_of(found.selectExpr("doc_id", "explode(leaks.item_id)")))
+
+
 def edited(item_id: int, every: int, replacement: str) -> str:
     words = ITEMS[item_id].split()
     return " ".join(word if place % every else replacement.format(word) for place, word in enumerate(words, start=1))
@@ -85,6 +110,41 @@ def test_a_verbatim_part_is_found_however_common_its_words_have_become(spark, it
     assert decontaminate(documents(spark, [(doc_id, quoted) for doc_id in range(3000)]), items).isEmpty()
 
 
+@pytest.mark.parametrize("n_items", [16, 1000])
+def test_no_verbatim_leak_is_lost_however_many_items_share_it(spark, n_items):
+    shared = prose(2000, 20)
+    item_texts = {number: f"{shared} {prose(3000 + number, 25, 'north')}" for number in range(n_items)}
+    quoted = [" ".join(shared.split()[start : start + 13 - start % 2]) for start in range(8)]
+    texts = {seed: within_prose(seed, passage) for seed, passage in enumerate([shared, ""] * 6 + quoted)}
+    truth = aligned_exhaustively(texts, item_texts)
+    assert len(truth) >= 10 * n_items and leaks_in(spark, texts, item_texts) == truth
+
+
+@pytest.mark.parametrize(
+    "edit",
+    [
+        lambda word, other, place, luck: f"{word} {other}",
+        lambda word, other, place, luck: other if place % 2 else word,
+        lambda word, other, place, luck: "" if place % 2 else word,
+        lambda word, other, place, luck: (other, "", f"{word} {other}", word, word, word)[luck % 6],
+    ],
+    ids=["inserted", "alternating", "thinned", "random"],
+)
+def test_recall_of_edited_copies_against_aligning_everything(spark, sample_dir, edit):
+    item_texts = {row["item_id"]: row["text"] for row in table(sample_dir, "benchmark")[:100]}
+    background = {row["doc_id"]: row["text"] for row in table(sample_dir, "documents")}
+    chance, filler = random.Random(0), " ".join(background.values()).split()
+
+    def copy_of(text: str) -> str:
+        words = (edit(word, chance.choice(filler), at, chance.getrandbits(16)) for at, word in enumerate(text.split()))
+        return " ".join([*chance.sample(filler, chance.randint(0, 40)), *words, *chance.sample(filler, 9)])
+
+    copies = {-1 - item_id: copy_of(text) for item_id, text in item_texts.items()}
+    truth = aligned_exhaustively(copies, item_texts)
+    found = {leak for leak in leaks_in(spark, background | copies, item_texts) if leak[0] in copies}
+    assert found <= truth and len(found) >= 0.97 * len(truth) > 10
+
+
 def test_empty_tables(spark, items):
     assert find_leaks(documents(spark, []), items).isEmpty()
     assert decontaminate(documents(spark, odd_rows()), items.limit(0)).count() == len(odd_rows())
