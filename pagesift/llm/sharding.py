@@ -21,12 +21,15 @@ _KEY_BITS = 62
 _PROBES_PER_SPLITTER = 64
 
 
-def shard_documents(documents: DataFrame, shards: int, *, tolerance: float = 0.002) -> DataFrame:
+def shard_documents(
+    documents: DataFrame, shards: int, *, tolerance: float = 0.002, split_oversized: bool = False
+) -> DataFrame:
     """Add ``size``, ``shard`` and ``slot`` (gapless from 0 in its shard), in place of any columns so named.
 
-    A row's size is its text's UTF-8 bytes, none for null, plus 8. Each shard's bytes are within ``tolerance``
-    of an equal share, or else within one row of it. Equal texts share a shard, unless they are too many for
-    the room in one: then their ids scatter them. Rows equal in id and text always stay together.
+    A row's size is its text's UTF-8 bytes, none for null, plus 8. Equal texts form a group, as do null and empty
+    ones, and a group stays in one shard. Each shard's bytes are within ``tolerance`` of an equal share, or else
+    within one group of it. A group that outgrows a share has a shard to itself, and the other shards share the rest
+    evenly. With ``split_oversized``, such a group is scattered by its ids instead.
     """
     if shards < 1 or not 0 < tolerance < 1:
         raise ValueError("there must be a shard, and the tolerance must lie between 0 and 1")
@@ -41,7 +44,7 @@ def shard_documents(documents: DataFrame, shards: int, *, tolerance: float = 0.0
     # No splitter could pass through a large group of copies. There are at most shards / tolerance of them.
     groups = narrow.groupBy(group).agg(F.sum("size").alias("size"), F.count("*").alias("copies"))
     large = groups.where((F.col("copies") > 1) & (F.col("size") > tolerance * share)).select("size", group).collect()
-    reserved, loads = _reserve(large, shards, share)
+    reserved, loads = _reserve(large, shards, share if split_oversized else np.inf)
     columns = {group: pa.array(reserved.keys(), pa.int64()), home: pa.array(reserved.values(), pa.int32())}
     homes = F.broadcast(spark.createDataFrame(pa.table(columns)))
 
@@ -50,7 +53,7 @@ def shard_documents(documents: DataFrame, shards: int, *, tolerance: float = 0.0
         return rows.join(homes, group, "left").withColumn(key, F.shiftrightunsigned(hashed, 64 - _KEY_BITS))
 
     free = keyed(narrow).where(f"coalesce({home}, -1) < 0").select(F.col(key).alias("key"), "size")
-    splitters = find_splitters(free, np.cumsum(share - loads)[:-1].tolist(), tolerance * share / 2)
+    splitters = find_splitters(free, np.cumsum(_rooms(loads, share * shards))[:-1].tolist(), tolerance * share / 2)
 
     # A shard is too large for a task, so it is numbered in key ranges whose first slots are counted beforehand.
     def routed(rows: DataFrame) -> DataFrame:
@@ -65,9 +68,9 @@ def shard_documents(documents: DataFrame, shards: int, *, tolerance: float = 0.0
     return placed.select(*map(quoted, documents.columns), "size", "shard", slot.alias("slot"))
 
 
-def write_shards(documents: DataFrame, folder: str, shards: int, *, tolerance: float = 0.002) -> DataFrame:
+def write_shards(documents: DataFrame, folder: str, shards: int, **options) -> DataFrame:
     """Store ``shard_documents`` as Parquet with a subfolder per shard, and return the stored rows."""
-    return write_table(shard_documents(documents, shards, tolerance=tolerance), folder, ["shard"])
+    return write_table(shard_documents(documents, shards, **options), folder, ["shard"])
 
 
 def find_splitters(rows: DataFrame, targets: list[float], slack: float) -> list[int]:
@@ -109,12 +112,18 @@ def _interval(key: str, boundaries: list[int]) -> Column:
     return interval(key)
 
 
-def _reserve(groups: list[tuple[int, int]], shards: int, share: float) -> tuple[dict[int, int], np.ndarray]:
-    """Each group's shard, or -1 if none has room for its size, and the bytes so reserved in each shard."""
+def _reserve(groups: list[tuple[int, int]], shards: int, largest: float) -> tuple[dict[int, int], np.ndarray]:
+    """Each group's shard, or -1 if its size is over ``largest``, and the bytes so reserved in each shard."""
     homes, loads = {}, np.zeros(shards)
     for size, group in sorted(groups, reverse=True):
         lightest = int(loads.argmin())
-        fits = loads[lightest] + size <= share
-        homes[group] = lightest if fits else -1
-        loads[lightest] += size * fits
+        homes[group] = lightest if size <= largest else -1
+        loads[lightest] += size * (size <= largest)
     return homes, loads
+
+
+def _rooms(loads: np.ndarray, total: float) -> np.ndarray:
+    """The bytes that bring each shard up to one level, at which all of them together hold ``total``."""
+    rising = np.sort(loads)
+    level = ((total - rising.sum() + np.cumsum(rising)) / np.arange(1, len(loads) + 1)).min()
+    return np.maximum(level - loads, 0)

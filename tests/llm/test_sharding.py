@@ -1,7 +1,8 @@
-"""Shards are even, numbered without gaps, and keep copies together where they can."""
+"""Shards are even, numbered without gaps, and keep copies together."""
 
 import zlib
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -33,15 +34,46 @@ def test_the_query_balances_bytes(spark, sample_dir):
     assert_gapless(placed)
 
 
-def test_a_third_of_the_rows_may_be_copies_of_one_text(spark, each_plan):
+@pytest.fixture
+def skewed(spark):
     text = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 20 = 1 THEN 'warm' ELSE string(id) END AS text"
-    placed = shard_documents(spark.range(30_000).selectExpr("id AS doc_id", text), 8, tolerance=0.001).toPandas()
+    return spark.range(30_000).selectExpr("id AS doc_id", text)
+
+
+def test_a_third_of_the_rows_may_be_copies_of_one_text(skewed, each_plan):
+    placed = shard_documents(skewed, 8, tolerance=0.001).toPandas()
+    *others, largest = sorted(placed.groupby("shard")["size"].sum())
+    assert largest == placed["size"][placed.text == "hot"].sum()
+    assert others == pytest.approx([np.mean(others)] * 7, abs=0.001 * placed["size"].sum() / 8)
+    assert placed.groupby("text").shard.nunique().max() == 1
+    assert_gapless(placed)
+
+
+def test_only_an_oversized_group_is_split_and_only_on_request(skewed):
+    placed = shard_documents(skewed, 8, tolerance=0.001, split_oversized=True).toPandas()
     sizes, spread = placed.groupby("shard")["size"].sum(), placed.groupby("text").shard.nunique()
     assert list(sizes) == pytest.approx([sizes.mean()] * 8, rel=0.001)
     assert list(spread.index[spread > 1]) == ["hot"]
     assert_gapless(placed)
 
 
+def test_more_large_groups_than_shards_stay_whole(spark):
+    placed = shard_documents(spark.range(30_000).selectExpr("id AS doc_id", "string(id % 30) AS text"), 24).toPandas()
+    sizes, groups = placed.groupby("shard")["size"].sum(), placed.groupby("text")
+    assert len(sizes) == 24 and (sizes - sizes.mean()).abs().max() <= groups["size"].sum().max()
+    assert groups.shard.nunique().max() == 1
+    assert_gapless(placed)
+
+
+def test_histogram_sort_places_rows_as_a_plain_sort_and_cut_does(spark):
+    text = "concat(repeat('x', int(id % 97)), id) AS text"
+    rows = spark.range(1500).selectExpr("id AS doc_id", text, "shiftrightunsigned(xxhash64(text), 2) AS key")
+    placed = shard_documents(rows, 7, tolerance=1e-9).toPandas().sort_values("key")
+    middles = placed["size"].cumsum() - placed["size"] / 2
+    assert list(placed.shard) == list(middles // (placed["size"].sum() / 7))
+    assert list(placed.slot) == list(placed.groupby("shard").cumcount())
+
+
 @pytest.mark.parametrize("shards", [1, 50])
 def test_odd_rows_are_all_written(spark, tmp_path, shards):
     rows = documents(spark, odd_rows())
