@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from pagesift.llm.batches import WIDE_SLICE_BYTES, bounds_of, lockstep, per_text, slices, structs_of, whole_text
 from pagesift.llm.rows import sample_by_text
+from pagesift.workspace import stored
 
 UNDETERMINED = "und"
 _PASSAGE = r"(?s).{1,64}(?:\s|\z)|.{64}"
-_SAMPLE_BYTES_PER_REFERENCE_BYTE = 256
+_STRETCHES_PER_SAMPLE, _MOST_BYTES_PER_CHARACTER = 16, 4
 _LANGUAGES_PER_PASS = 4
 _BYTES_PER_WINDOW = 2**16
 
@@ -54,14 +55,26 @@ class LanguageModel:
         return structs_of(lang_pred=pc.if_else(lettered, names, UNDETERMINED), score=score)
 
 
-def train_languages(documents: DataFrame, *, sample_texts: int = 1000, reference_bytes: int = 2**15) -> LanguageModel:
+def train_languages(
+    documents: DataFrame,
+    *,
+    sample_texts: int = 1000,
+    sample_bytes: int = 2**23,
+    reference_bytes: int = 2**15,
+    max_languages: int = 500,
+) -> LanguageModel:
     """Build an automaton for each ``lang``, on the executors. Rows without a language or a letter teach nothing.
 
-    A reference is up to ``reference_bytes`` of distinct short passages, drawn by hash from all parts of up to
-    ``sample_texts`` texts, so neither a long text nor its copies can fill it. It takes about 30 times that in memory.
+    A language's sample is up to ``sample_texts`` texts of up to ``sample_bytes`` together. A text of over a sixteenth
+    of that is first cut into stretches, so no length keeps a language from being learned. Its reference is up to
+    ``reference_bytes`` of distinct short passages, drawn by hash from all parts of the sample, and takes about 30
+    times that in memory. More than ``max_languages`` are refused, since every task must hold the whole model.
     """
+    longest = sample_bytes // _STRETCHES_PER_SAMPLE
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{max(longest // _MOST_BYTES_PER_CHARACTER, 1)}}}"), 0)
+    stretch = F.explode(F.when(F.octet_length("text") > longest, cut).otherwise(F.array("text"))).alias("text")
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
-    texts = sample_by_text(labelled, "lang", sample_texts, reference_bytes * _SAMPLE_BYTES_PER_REFERENCE_BYTE)
+    texts = sample_by_text(labelled.select("lang", stretch), "lang", sample_texts, sample_bytes)
     passages = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("text"))
     passages = passages.where(F.col("text").rlike(r"\p{L}")).withColumn("turn", F.xxhash64("text"))
 
@@ -71,7 +84,10 @@ def train_languages(documents: DataFrame, *, sample_texts: int = 1000, reference
         edges = suffix_automaton(reference).tobytes()
         return pa.table({"lang": rows["lang"][:1], "size": [len(reference)], "edges": [edges]})
 
-    built = sorted(passages.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary").collect())
+    automata = stored(passages.groupBy("lang").applyInArrow(build, "lang string, size long, edges binary"), "automata")
+    if (n_languages := automata.count()) > max_languages:
+        raise ValueError(f"the labels name {n_languages} languages, but max_languages is {max_languages}")
+    built = sorted(automata.collect())
     return LanguageModel([Reference(*row[:2], np.frombuffer(row.edges, np.int32).reshape(-1, 3)) for row in built])
 
 

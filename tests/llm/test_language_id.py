@@ -1,5 +1,6 @@
 """The automata parse as a search for longest substrings would, and the fewest phrases tell the language."""
 
+import re
 import zlib
 
 import numpy as np
@@ -59,6 +60,31 @@ def test_held_out_accuracy(spark, sample_dir):
     assert (found.lang_pred == found.lang)[found.held_out].mean() > 0.99
 
 
+def test_languages_and_scores_match_parsing_by_substring_search(spark):
+    known = {lang: prose(0, 40, lang)[: 25 + 15 * place].strip() for place, lang in enumerate(sorted(SYLLABLES))}
+    small_model = train_languages(documents(spark, [(0, text, lang) for lang, text in known.items()]))
+    references = [f" {text} ".encode() for text in known.values()]
+    bits, expected = np.log2([len(reference) + 1 for reference in references]), []
+    texts = [f"{prose(seed, seed, lang).title()}, 12 {prose(-seed, 3)}!" for lang in known for seed in range(1, 9)]
+    for doc_id, text in enumerate(texts):
+        letters = re.sub(r"[\W\d_]+", " ", f" {text.lower()} ").encode()
+        phrases = np.array([greedy_phrases(reference, letters) for reference in references])
+        odds = np.exp(-phrases * bits / bits.mean())
+        best = odds.argmax()
+        expected.append((doc_id, list(known)[best], odds[best] / odds.sum() * (1 - phrases[best] / len(letters))))
+    assert_rows(identify_languages(documents(spark, list(enumerate(texts))), small_model), expected)
+
+
+def test_a_language_is_learned_from_one_text_larger_than_the_sample(spark):
+    huge = f"{prose(1, 10_000, 'east')} " * 90
+    assert len(huge.encode()) > 9 * 2**20
+    labelled = documents(spark, [(1, huge, "east"), (2, prose(2, 500), "south")])
+    found = identify_languages(documents(spark, [(3, prose(3, 20, "east"))]), train_languages(labelled))
+    assert_rows(found.drop("score"), [(3, "east")])
+    with pytest.raises(ValueError, match="3 languages"):
+        train_languages(documents(spark, odd_rows()), max_languages=2)
+
+
 def test_odd_rows(spark, model):
     found = identify_languages(documents(spark, odd_rows()), model)
     verdicts = found.selectExpr("doc_id", "lang_pred = 'und' AND score = 0", "score BETWEEN 0 AND 1")
