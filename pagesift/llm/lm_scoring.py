@@ -6,9 +6,9 @@ belongs to an open class, by its last character, within which its probability fo
 So the vocabulary has no limit: a bounded head of it is broadcast, and only the rare words are joined.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -34,8 +34,9 @@ _PSEUDOCOUNT = 0.5
 _CLOSED_CLASSES = _OPEN_CLASSES = 32
 _LONGEST_HEAD_WORD = 64
 _LEVEL = "floor(log2(count) * 4)"
-# Where the pass over the texts pauses to average the tasks' weights. Early on, they drift apart fastest.
-_AVERAGING_POINTS = (0, 4, 24, 100)
+# Weights drift apart fastest early on. So one learner starts alone, and each round has more, who each learn longer.
+_FIRST_TOKENS_PER_LEARNER, _MOST_TOKENS_PER_LEARNER = 2**20, 2**24
+_ROUND_GROWTH = 8
 _WEIGHTS_PER_CHUNK = 2**11
 _SLICE_BYTES = 2**24
 
@@ -107,8 +108,10 @@ def train_text_model(
 ) -> TextModel:
     """Count all words, then train in one pass over all texts.
 
-    Every task learns from its own texts, and at a few points the tasks' weights are averaged by their tokens
-    (local SGD). The network knows ``shortlist`` words. ``head_words`` bounds the counts that are broadcast.
+    The pass is cut into rounds. In each, learners work side by side, and their weights are then averaged by their
+    tokens (local SGD). A hash of id and text decides a row's round, learner and turn, so the model depends on the rows
+    alone and not on their partitions. The network knows ``shortlist`` words. ``head_words`` bounds the counts that
+    are broadcast.
     """
     texts = documents.select(whole_text())
     partial = texts.mapInArrow(_count_words, "word string, count long")
@@ -116,10 +119,11 @@ def train_text_model(
     lexicon = _lexicon(counts, texts.count(), shortlist, head_words)
     shape = RecurrentModel(lexicon.class_bounds(), units)
     network = Network(lexicon, shape, shape.initial_weights(lexicon.frequencies))
-    turn = F.pmod(F.xxhash64("text"), F.lit(_AVERAGING_POINTS[-1]))
-    for start, stop in pairwise(_AVERAGING_POINTS):
-        share = documents.where(turn.between(start, stop - 1)).select(whole_text())
-        network = Network(lexicon, shape, _learn_and_average(share, network))
+    drawn = documents.select(whole_text(), F.xxhash64("doc_id", "text").alias("lot"))
+    for start, stop, learners in _rounds(lexicon.n_tokens):
+        share = drawn.where(F.pmod("lot", F.lit(lexicon.n_tokens)).between(start, stop - 1))
+        dealt = share.repartitionById(learners, F.pmod(F.hash("lot"), F.lit(learners))).sortWithinPartitions("lot")
+        network = Network(lexicon, shape, _learn_and_average(dealt.select("text"), network))
     return TextModel(network, counts)
 
 
@@ -162,6 +166,15 @@ def _lexicon(counts: DataFrame, n_texts: int, shortlist: int, head_words: int) -
     return Lexicon(head.sort_by([("count", "descending"), ("word", "ascending")]), totals, n_texts, shortlist)
 
 
+def _rounds(n_tokens: int) -> Iterator[tuple[int, int, int]]:
+    """Each round's stretch of the tokens, and its number of learners."""
+    start, size, per_learner = 0, _FIRST_TOKENS_PER_LEARNER, _FIRST_TOKENS_PER_LEARNER
+    while start < n_tokens:
+        stop = min(start + size, n_tokens)
+        yield start, stop, math.ceil((stop - start) / per_learner)
+        start, size, per_learner = stop, size * _ROUND_GROWTH, min(2 * per_learner, _MOST_TOKENS_PER_LEARNER)
+
+
 def _learn_and_average(texts: DataFrame, network: Network) -> np.ndarray:
     """The weights are summed by chunks on the executors, so only one copy of them is collected."""
     shipped, schema = ship(texts.sparkSession, network), "chunk long, n_tokens long, change binary"
