@@ -8,13 +8,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagesift.llm.batches import ship, whole_text
 from pagesift.llm.rows import chosen_rows, row_key
 from pagesift.llm.tokenizer import Tokenizer
-from pagesift.operators.joins import lookup_join
+from pagesift.operators.joins import lookup_join, prefilter
 from pagesift.sources.filesystem import Location
 from pagesift.sources.tables import read_parquet
 from pagesift.workspace import checkpoint
@@ -28,24 +28,26 @@ def count_tokens(documents: DataFrame, tokenizer: Tokenizer, cache_folder: str)
     A text's digest is the SHA-256 of its normal form. Normalising must not change a count, so it only makes
     null empty (0 bytes, 0 tokens) and replaces invalid UTF-8. Texts of any length are encoded whole.
     """
-    spark, partition = documents.sparkSession, f"{cache_folder}/tokenizer={tokenizer.digest()}"
+    partition = f"{cache_folder}/tokenizer={tokenizer.digest()}"
     texts, digest = documents.select("doc_id", whole_text()), F.unhex(F.sha2("text", 256)).alias("digest")
     keys = checkpoint(texts.select("doc_id", row_key(), digest, F.octet_length("text").cast("long").alias("n_bytes")))
 
     carriers = keys.groupBy("digest").agg(F.min("row_key").alias("row_key"))
-    misses = checkpoint(carriers.join(_cached(spark, partition), "digest", "left_anti"))
+    misses = checkpoint(carriers.join(_cached(keys, partition), "digest", "left_anti"))
     if not misses.isEmpty():
         copies = keys.groupBy("row_key").agg(F.count("*").alias("copies"))
         verdicts = copies.join(misses, "row_key", "left").selectExpr("row_key", "copies", "isnotnull(digest) AS chosen")
         _encoded(chosen_rows(texts, verdicts).select(digest, "text"), tokenizer).write.parquet(partition, "append")
 
-    counts = _cached(spark, partition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
+    counts = _cached(keys, partition).groupBy("digest").agg(F.min("n_tokens").alias("n_tokens"))
     return lookup_join(keys, counts, ["digest"], "left").select("doc_id", "n_bytes", "n_tokens")
 
 
-def _cached(spark: SparkSession, partition: str) -> DataFrame:
+def _cached(keys: DataFrame, partition: str) -> DataFrame:
+    """The stored counts. Those of other corpora are dropped at the scan, so a large cache costs no large shuffle."""
+    spark = keys.sparkSession
     if Location(spark, partition).exists():
-        return read_parquet(spark, _CACHED, partition)
+        return prefilter(read_parquet(spark, _CACHED, partition), keys.select("digest"))
     return spark.createDataFrame([], _CACHED).limit(0)
 
 

@@ -57,6 +57,23 @@ def test_the_query_draws_the_good_documents(spark, sample_dir):
     assert drawn[1] > 0.95 and drawn[0] < 0.15
 
 
+def test_held_out_good_documents_are_drawn_too(spark, sample_dir):
+    corpus = documents(spark, [(row["doc_id"], row["text"]) for row in table(sample_dir, "documents")])
+    labels = pd.DataFrame(table(sample_dir, "labels"))
+    target = corpus.where(corpus.doc_id.isin(labels.query("quality == 1 and doc_id % 2 == 0").doc_id.tolist()))
+    found = gumbel_top_k(importance_weights(corpus, target), round(1000 * labels.quality.mean())).toPandas()
+    drawn = found.merge(labels.query("doc_id % 2 == 1")).groupby("quality").selected.mean()
+    assert drawn[1] > 0.9 and drawn[0] < 0.3
+
+
+def test_odd_rows_are_weighed_and_drawn_towards_a_target(spark, each_plan):
+    rows, target = documents(spark, odd_rows()), documents(spark, [(0, prose(1000, 5000, "east"))])
+    weights = importance_weights(rows, target).toPandas()
+    assert weights.log_weight.map(math.isfinite).all() and weights.query("doc_id in [7, 8]").log_weight.nunique() == 1
+    assert list(weights.query("doc_id in [1, 2, 3]").log_weight) == [0, 0, 0]
+    assert_rows(resample(rows, target, 1).select("doc_id", "lang", "_slot"), [(9, "east", "_slot")])
+
+
 @pytest.mark.parametrize("k", [0, 5, 99])
 def test_odd_rows_and_an_empty_target(spark, k):
     drawn = gumbel_top_k(importance_weights(documents(spark, odd_rows()), documents(spark, [])), k).toArrow()
