@@ -25,6 +25,8 @@ from pagesift.workspace import checkpoint
 
 _ROWS_PER_CELL, _MOST_CENTROIDS, _KMEANS_STEPS = 16, 1024, 12
 _PAGES_PER_CORE, _QUERIES_PER_TASK, _ROWS_PER_PRODUCT = 3, 4096, 256
+_TILE = 8
+_IN_TILE = np.argwhere(np.ones((_TILE, _TILE)))
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -40,19 +42,31 @@ class Codebooks:
     def distances(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return -self.left @ query[: self.left.shape[1]], -self.right @ query[self.left.shape[1] :]
 
-    def traverse(self, query: np.ndarray) -> Iterator[int]:
-        """The cells by rising summed distance. The heap holds only the frontier of the two sorted lists."""
+    def traverse(self, query: np.ndarray) -> Iterator[np.ndarray]:
+        """The cells by rising summed distance, in batches that grow.
+
+        The two sorted lists span a grid, and the heap holds the frontier of its tiles, by their nearest corners.
+        Of the tiles taken so far, the cells that are no farther than the next tile are due.
+        """
         distances = self.distances(query)
-        left, right = (np.argsort(half, kind="stable").tolist() for half in distances)
-        to_left, to_right = (np.sort(half).tolist() for half in distances)
-        frontier = [(to_left[0] + to_right[0], 0, 0)]
+        left, right = (np.argsort(half, kind="stable") for half in distances)
+        to_left, to_right = map(np.sort, distances)
+        frontier, waiting, n_tiles = [(to_left[0] + to_right[0], 0, 0)], np.empty((0, 2), np.int64), 1
         while frontier:
-            _, i, j = heapq.heappop(frontier)
+            corners, n_tiles = [], 4 * n_tiles
+            while frontier and len(corners) < n_tiles:
+                _, i, j = heapq.heappop(frontier)
+                corners.append((i, j))
+                if j == 0 and i + _TILE < len(left):
+                    heapq.heappush(frontier, (to_left[i + _TILE] + to_right[0], i + _TILE, 0))
+                if j + _TILE < len(right):
+                    heapq.heappush(frontier, (to_left[i] + to_right[j + _TILE], i, j + _TILE))
+            pairs = (np.array(corners)[:, None] + _IN_TILE).reshape(-1, 2)
+            pairs = np.vstack([waiting, pairs[(pairs[:, 0] < len(left)) & (pairs[:, 1] < len(right))]])
+            summed = to_left[pairs[:, 0]] + to_right[pairs[:, 1]]
+            due = summed <= (frontier[0][0] if frontier else np.inf)
+            (i, j), waiting = pairs[due][np.argsort(summed[due], kind="stable")].T, pairs[~due]
             yield left[i] * len(right) + right[j]
-            if j == 0 and i + 1 < len(left):
-                heapq.heappush(frontier, (to_left[i + 1] + to_right[0], i + 1, 0))
-            if j + 1 < len(right):
-                heapq.heappush(frontier, (to_left[i] + to_right[j + 1], i, j + 1))
 
 
 @dataclass(frozen=True)
@@ -64,16 +78,23 @@ class MultiIndex:
     dimensions: int
 
 
+def by_length(embeddings: DataFrame) -> list[DataFrame]:
+    """The usable rows, a table for each length of vector, since only vectors of one length have inner products."""
+    vectors = _sound(embeddings)
+    lengths = sorted(length for (length,) in vectors.select(F.size("embedding")).distinct().collect())
+    return [vectors.where(F.size("embedding") == length) for length in lengths] or [vectors]
+
+
 def build_index(embeddings: DataFrame, *, sample_rows: int = 2**15) -> MultiIndex:
     """Index all rows ``(vec_id, embedding)``, with codebooks fitted on at most ``sample_rows`` of them.
 
-    A row takes no part if its id or vector is null, if the vector is zero or has a null or non-finite component,
-    or if its length is not the most common one. Of the vectors under one id, the greatest counts.
+    A row takes no part if its id or vector is null, or if the vector is zero or has a null or non-finite component.
+    Of the vectors under one id, the greatest counts. Vectors of several lengths are refused; see ``by_length``.
     """
-    vectors = checkpoint(_usable(embeddings))
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    dimensions, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    vectors = vectors.where(F.size("embedding") == dimensions)
+    vectors, length = checkpoint(_usable(embeddings)), F.size("embedding")
+    shortest, dimensions, n_rows = vectors.agg(F.min(length), F.max(length), F.count("*")).fillna(1).first()
+    if shortest != dimensions:
+        raise ValueError(f"one index cannot hold vectors of the lengths {shortest} and {dimensions}")
     sample = _matrix(_sample(vectors, n_rows, sample_rows, seed=0)["embedding"]) if n_rows else np.ones((1, 1))
     centroids = min(math.isqrt(n_rows // _ROWS_PER_CELL) + 1, _MOST_CENTROIDS)
     codebooks = Codebooks(*(_kmeans(half, centroids) for half in np.hsplit(sample, [dimensions // 2])))
@@ -87,7 +108,7 @@ def build_index(embeddings: DataFrame, *, sample_rows: int = 2**15) -> MultiInde
 
 
 def search(
-    index: MultiIndex, queries: DataFrame, k: int, *, recall: float = 0.96, trials: int = 256, page_rows: int = 8192
+    index: MultiIndex, queries: DataFrame, k: int, *, recall: float = 0.93, trials: int = 256, page_rows: int = 8192
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best found for each query, or all others if there are fewer.
 
@@ -148,7 +169,7 @@ class _Layout:
 
     def visits(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         """One row for each query and page, with the cells that it visits there."""
-        visited = [sorted(self._nearest_cells(vector)) for vector in _matrix(queries["embedding"])]
+        visited = [self._nearest_cells(vector) for vector in _matrix(queries["embedding"])]
         query, cell = np.repeat(np.arange(len(visited)), list(map(len, visited))), np.concatenate(visited)
         n_pages = self.pages(cell, -1) - self.pages(cell, 0) + 1
         query, cell, page = np.repeat(query, n_pages), np.repeat(cell, n_pages), ranges(self.pages(cell, 0), n_pages)
@@ -156,23 +177,28 @@ class _Layout:
         cells = lists_of(pa.array(cell, pa.int32()), np.append(first, len(cell)))
         return queries.take(query[first]).append_column("page", pa.array(page[first])).append_column("cells", cells)
 
-    def _nearest_cells(self, query: np.ndarray) -> Iterator[int]:
-        wanted = self._budget
-        for cell in self._codebooks.traverse(query):
-            if size := self._sizes.item(cell):
-                yield cell
-                if (wanted := wanted - size) <= 0:
-                    return
+    def _nearest_cells(self, query: np.ndarray) -> np.ndarray:
+        wanted, visited = self._budget, []
+        for cells in self._codebooks.traverse(query):
+            sizes = self._sizes[cells]
+            visited.append(cells[(sizes > 0) & (np.cumsum(sizes) - sizes < wanted)])
+            if (wanted := wanted - sizes.sum()) <= 0:
+                break
+        return np.sort(np.concatenate(visited))
 
 
-def _usable(rows: DataFrame) -> DataFrame:
+def _sound(rows: DataFrame) -> DataFrame:
     sound = "forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(embedding, x -> x != 0)"
-    rows = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {sound}")
-    return rows.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {sound}")
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    return _sound(rows).groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
 
 def _usable_queries(index: MultiIndex, queries: DataFrame) -> DataFrame:
-    return checkpoint(_usable(queries).where(F.size("embedding") == index.dimensions))
+    fits = F.assert_true(F.size("embedding") == index.dimensions, f"a query's length is not {index.dimensions}")
+    return checkpoint(_usable(queries).where(fits.isNull()))
 
 
 def _sample(rows: DataFrame, n_rows: int, limit: int, seed: int) -> pa.Table:

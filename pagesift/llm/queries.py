@@ -4,6 +4,8 @@ The tables are ``documents (doc_id, text, lang, source, ...)``, ``labels (doc_id
 ``benchmark (item_id, text)`` and ``embeddings (vec_id, embedding)``.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,8 @@ from pagesift.llm.infilling import InfillRule, fill_in_middle, restore_texts
 from pagesift.llm.language_id import identify_languages, train_languages
 from pagesift.llm.lm_scoring import score_texts, train_text_model
 from pagesift.llm.mixing import cyclic_weights, plan_mix
-from pagesift.llm.neighbours import build_index, search
-from pagesift.llm.packing import cut_pieces, pack_pieces
+from pagesift.llm.neighbours import build_index, by_length, search
+from pagesift.llm.packing import cut_pieces, pack_documents, pack_pieces
 from pagesift.llm.quality import gumbel_top_k, importance_weights
 from pagesift.llm.rows import in_fold, with_label
 from pagesift.llm.sharding import shard_documents
@@ -22,7 +24,7 @@ from pagesift.llm.token_counts import count_tokens
 from pagesift.llm.tokenizer import Tokenizer
 from pagesift.llm.toxicity import THRESHOLD, score_toxicity, train_on_labels
 from pagesift.sources.filesystem import escape_glob
-from pagesift.sources.tables import spread_over_cores
+from pagesift.sources.tables import spread_over_cores, write_table
 from pagesift.workspace import scratch_folder
 
 SHINGLE_WORDS = 4
@@ -92,10 +94,19 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing_manifest(read_corpus_table(spark, tables_dir, "documents"))
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``, with a checksum for each piece's ids."""
-    pieces = cut_pieces(documents, Tokenizer.from_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def packing_manifest(documents: DataFrame, sequences_folder: str | None = None) -> DataFrame:
+    """``(doc_id, piece, start, length, ids_crc32, sequence_id, offset)``, with a checksum for each piece's ids.
+
+    With a ``sequences_folder``, the sequences themselves are stored there, and the manifest is read from them.
+    """
+    tokenizer = Tokenizer.from_file("word_bpe_49k.json")
+    if not sequences_folder:
+        pieces = cut_pieces(documents, tokenizer, SEQUENCE_TOKENS)
+        return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    sequences = write_table(pack_documents(documents, tokenizer, SEQUENCE_TOKENS), sequences_folder)
+    start, checksum = f"piece * {SEQUENCE_TOKENS}L AS start", "crc32(substr(ids, 4 * offset + 1, 4 * length))"
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.selectExpr("doc_id", "piece", start, "length", f"{checksum} AS ids_crc32", "sequence_id", "offset")
 
 
 def token_counts(spark: SparkSession, tables_dir: str, cache_folder: str | None = None) -> DataFrame:
@@ -115,9 +126,10 @@ def sharding(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the other vectors with the largest inner products."""
-    index = build_index(read_corpus_table(spark, tables_dir, "embeddings"))
-    return search(index, index.entries.where("vec_id % 20 = 0"), NEIGHBOURS)
+    """For every vector whose id is divisible by 20, the others of its length with the largest inner products."""
+    indexes = map(build_index, by_length(read_corpus_table(spark, tables_dir, "embeddings")))
+    found = (search(index, index.entries.where("vec_id % 20 = 0"), NEIGHBOURS) for index in indexes)
+    return reduce(DataFrame.union, found)
 
 
 def quality_resampling(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,10 @@ def recall_of(found: pd.DataFrame, vectors: np.ndarray, k: int) -> float:
 
 def test_the_heap_visits_all_cells_by_summed_distance():
     chance = np.random.default_rng(0)
-    codebooks, query = Codebooks(chance.normal(size=(7, 2)), chance.normal(size=(5, 3))), chance.normal(size=5)
-    assert list(codebooks.traverse(query)) == list(np.argsort(np.add.outer(*codebooks.distances(query)).ravel()))
+    codebooks, query = Codebooks(chance.normal(size=(70, 2)), chance.normal(size=(45, 3))), chance.normal(size=5)
+    batches = list(codebooks.traverse(query))
+    assert list(np.concatenate(batches)) == list(np.argsort(np.add.outer(*codebooks.distances(query)).ravel()))
+    assert len(batches[0]) <= 256
 
 
 def test_recall_of_the_query(spark, larger_dir):
@@ -51,7 +53,7 @@ def test_uneven_norms_a_hot_vector_and_many_pages(spark):
 
 
 def test_unusable_rows_take_no_part(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0, 2.0, 3.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [2.0, -1.0]), (3, [-9.0, 0.0]), (3, [-1.0, 0.0])]
     rows = [*usable, (None, [9.0, 9.0]), *((20 * place, vector) for place, vector in enumerate(unusable, start=1))]
     embeddings = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS cell", "2 AS page", "3 AS score")
@@ -59,6 +61,15 @@ def test_unusable_rows_take_no_part(spark):
     assert_rows(found, [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 3, -1.0)])
 
 
+def test_vectors_of_each_length_are_searched_among_themselves(spark, tmp_path):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 5.0]), (2, [3.0, 1.0]), (20, [1.0, 2.0, 3.0]), (21, [1.0, 1.0, 1.0])]
+    embeddings = spark.createDataFrame(rows, SCHEMA)
+    embeddings.write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert_rows(nearest_neighbours(spark, str(tmp_path)), [(0, 1, 2, 3.0), (0, 2, 1, 2.0), (20, 1, 21, 6.0)])
+    with pytest.raises(ValueError, match="lengths 2 and 3"):
+        build_index(embeddings)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0]), (2, [2.0])]], ids=["empty", "alone", "no query"])
 def test_nothing_to_find(spark, rows):
     embeddings = spark.createDataFrame(rows, SCHEMA)
