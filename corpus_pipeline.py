@@ -1,11 +1,15 @@
-"""From raw documents to the layout of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the ``labels`` and ``benchmark`` tables, and
 learns what it needs from the documents that it is given. All stages but the last return those of their rows
 that stay, with every column untouched. Null, empty and letterless texts leave at the first stage, and
-repeated rows at the third. An empty table passes through every stage as an empty table.
+repeated rows at the third. Every stage reads a text whole, however long, and only the last cuts it. A tie between
+languages goes to the first name, one between copies to the smallest id, and pieces of equal length are placed by id.
+An empty table passes through every stage as an empty table.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagesift.llm.decontamination import decontaminate
@@ -13,12 +17,15 @@ from pagesift.llm.language_id import keep_languages, train_languages
 from pagesift.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_manifest, read_corpus_table
 from pagesift.llm.simhash import drop_near_duplicates
 from pagesift.llm.toxicity import drop_toxic, train_on_labels
+from pagesift.sources.filesystem import require_separate
 from pagesift.workspace import stored
 
 
-def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents whose text is in any language that some document is labelled with."""
-    return keep_languages(docs, train_languages(docs))
+def language_id(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Keep the documents whose text is in one of ``languages``; by default, any that some document is labelled with."""
+    return keep_languages(docs, train_languages(docs), languages)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,9 +43,11 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
-def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and give each piece its sequence and offset."""
-    return packing_manifest(docs)
+def best_fit_packing(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_folder: str | None = None
+) -> DataFrame:
+    """Tokenize the documents, and give each piece its sequence and offset. Store the ids if a folder is named."""
+    return packing_manifest(docs, sequences_folder)
 
 
 STAGES = [
@@ -50,9 +59,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(
+    spark: SparkSession, sf_dir: str, *, languages: Collection[str] | None = None, sequences_folder: str | None = None
+) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back for the next.
+
+    Returns the place of every piece. ``sequences_folder`` receives the training data, ``(sequence_id, ids, pieces)``.
+    """
+    docs, options = read_corpus_table(spark, sf_dir, "documents"), {}
+    if languages is not None:
+        options["language_id"] = {"languages": languages}
+    if sequences_folder:
+        require_separate(spark, sf_dir, sequences_folder)
+        options["best_fit_packing"] = {"sequences_folder": sequences_folder}
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = stored(stage(spark, docs, sf_dir, **options.get(name, {})), name)
     return docs
