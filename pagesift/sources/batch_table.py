@@ -20,6 +20,8 @@ Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 BATCH_ID = "batch_id"
 _BATCH, _COMPACTED = "batch", "compacted"
 _GROWTH = 4
+# Spark hands Parquet this many values one by one, and of more only their range.
+_PUSHED_KEYS = 10
 
 _log = logging.getLogger(__name__)
 
@@ -99,7 +101,7 @@ class BatchTable:
         buckets = 2 ** max(size // bucket_bytes, self.least_buckets - 1).bit_length() if self.lookup else 1
         folder = f"{self.folder}/{_COMPACTED}-{taken[0].last:08d}-{parts[0].last + 1 if parts else 0:08d}-{buckets}"
         rows = self._merged(taken).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        write_parquet(rows, folder, ["bucket"])
+        write_parquet(rows.sortWithinPartitions("bucket", *self.lookup), folder, ["bucket"])
         names = ", ".join(part.folder.rpartition("/")[2] for part in taken)
         _log.warning("%s supersedes %s, which can be removed after the next batch", folder, names)
 
@@ -118,11 +120,16 @@ class BatchTable:
         return self._merged(self._live_parts(through))
 
     def find(self, keys: DataFrame, *, through: int | None = None) -> DataFrame:
-        """As ``read``, for the rows that match ``keys``, which has the ``lookup`` columns. Reads only their buckets."""
+        """As ``read``, for the rows that match ``keys``, which has the ``lookup`` columns.
+
+        Only their buckets are read. Buckets are sorted, so for a few keys Parquet also skips most of their pages.
+        """
         parts = self._live_parts(through)
         finest = max((part.buckets for part in parts), default=1)
         touched = keys.agg(F.collect_set(self._bucket(finest))).first()[0] if finest > 1 else [0]
         rows = self._scan([folder for part in parts for folder in self._bucket_folders(part, touched)])
+        if finest > 1 and len(few := keys.take(_PUSHED_KEYS + 1)) <= _PUSHED_KEYS:
+            rows = rows.where(F.col(self.lookup[0]).isin([key[self.lookup[0]] for key in few]))
         if fits_broadcast(keys):
             rows = rows.join(F.broadcast(keys), keys.columns, "left_semi")
         else:
@@ -161,10 +168,10 @@ class BatchTable:
 
     def _bucket_folders(self, part: _Part, touched: Sequence[int]) -> list[str]:
         """Numbers of buckets are powers of two, so the finest part's bucket of a key tells every other's."""
-        wanted = {f"{part.folder}/bucket={bucket % part.buckets}" for bucket in touched}
+        wanted = {f"bucket={bucket % part.buckets}" for bucket in touched}
         if 2 * len(wanted) > part.buckets:
             return [part.folder]
-        return [folder for folder in sorted(wanted) if Location(self.spark, folder).exists()]
+        return [f"{part.folder}/{name}" for name in sorted(wanted & Location(self.spark, part.folder).names())]
 
     def _bytes(self, part: _Part) -> int:
         return Location(self.spark, part.folder).size()

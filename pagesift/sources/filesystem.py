@@ -56,6 +56,13 @@ class Location:
         """The bytes of the file, or of all files in the folder."""
         return self._filesystem.getContentSummary(self._path).getLength()
 
+    def names(self) -> set[str]:
+        """All names in this folder, by one request to the file system and one transfer from the JVM."""
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._filesystem.listStatus(self._path))
+        joined = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
+        return {path.rpartition("/")[2] for path in joined.split("\0") if path}
+
     def names_descending(self, prefix: str) -> Iterator[str]:
         """The names in this folder that start with ``prefix``, fetched from the JVM only as they are needed."""
         found = self._filesystem.globStatus(self._hadoop_path(escape_glob(f"{self.name}/{prefix}") + "*"))
