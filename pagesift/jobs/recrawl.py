@@ -1,4 +1,4 @@
-"""Stored pages, word counts, postings and search results that follow recrawls without starting over.
+"""Recrawling: what to fetch next, what changed, and stores that follow the changes without starting over.
 
 Each store is loaded once from the snapshot and then takes batches of changes, numbered upwards from 1.
 A batch that is repeated after a stop finishes what is missing and changes nothing else.
@@ -11,11 +11,34 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.text import page_postings
 from pagesift.operators.changes import CHANGE_ORDER, deciding_changes
+from pagesift.operators.frontier import uncrawled_addresses
+from pagesift.operators.line_diff import line_differences, successive_states
 from pagesift.operators.ordering import last_row
 from pagesift.operators.search import winners
 from pagesift.operators.words import tokenize_pages, word_counts
 from pagesift.sources.batch_table import BATCH_ID, BatchTable, net_counts
-from pagesift.workspace import checkpoint
+from pagesift.sources.saved_text import write_lines
+from pagesift.sources.tables import write_parquet
+from pagesift.workspace import checkpoint, stored
+
+
+def write_frontier(pages: DataFrame, keyword: str | None, folder: str) -> DataFrame:
+    """Replace the folder by the seeds of the next crawl, one address a line, and return ``uncrawled_addresses``."""
+    frontier = uncrawled_addresses(pages, keyword)
+    write_lines(frontier.select("url"), folder)
+    return frontier
+
+
+def store_line_differences(pages: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
+    """Replace the table by ``(change_id, path, edit, line_no, line)``, where ``edit`` is ``removed`` or ``added``.
+
+    Returns ``(change_id, path, n_kept, n_removed, n_added)`` for every change, even one that touched no line.
+    """
+    differences = stored(line_differences(successive_states(pages, changes)), "line-differences")
+    sides = differences.unpivot(["change_id", "path"], ["removed", "added"], "edit", "lines")
+    write_parquet(sides.select("change_id", "path", "edit", F.inline("lines")), folder)
+    sizes = (F.size(side).cast("long").alias(f"n_{side}") for side in ("removed", "added"))
+    return differences.select("change_id", "path", "n_kept", *sizes)
 
 
 def _newest_version(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -50,10 +73,10 @@ class PageStore:
         return self._live(self._table.read())
 
     def effect_of(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """The pages that a merged batch named, as they stood before it and after it."""
-        paths = self._table.batch(batch_id).select("path")
-        before, after = (self._live(self._table.find(paths, through=last)) for last in (batch_id - 1, batch_id))
-        return before, after
+        """The pages that a merged batch named, as they stood before it and after it. One lookup gives both."""
+        changed = self._table.batch(batch_id)
+        before = checkpoint(self._table.find(changed.select("path"), through=batch_id - 1))
+        return self._live(before), self._live(_newest_version(before.unionByName(changed), ["path"]))
 
     @staticmethod
     def _live(versions: DataFrame) -> DataFrame:

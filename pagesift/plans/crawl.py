@@ -6,7 +6,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagesift.jobs.recrawl import PageStore, PostingStore, SearchResultStore, WordCountStore
+from pagesift.jobs.recrawl import (
+    PageStore,
+    PostingStore,
+    SearchResultStore,
+    WordCountStore,
+    store_line_differences,
+    write_frontier,
+)
 from pagesift.operators.changes import changed_pages, hit_history, results_as_of
 from pagesift.operators.crawl import catalog_links, line_limit_costs, long_lines
 from pagesift.operators.ordering import with_rank
@@ -63,6 +70,18 @@ LINE_LIMIT_IMPACT_SQL = f"""
     FROM per_page GROUP BY max_line_bytes"""
 
 
+def crawl_frontier(spark: SparkSession, tables_dir: str, keyword: str = "cat") -> DataFrame:
+    """Save the addresses that the crawl cites but lacks, those cited by a search's pages first."""
+    pages = read_table(spark, tables_dir, "crawl_pages", spread=True)
+    return write_frontier(pages, keyword, scratch_folder(spark, "frontier"))
+
+
+def recrawl_line_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the lines that each change removed from a page and added to it, and count them."""
+    pages, changes = read_table(spark, tables_dir, "crawl_pages"), read_table(spark, tables_dir, "crawl_changes")
+    return store_line_differences(pages, changes, scratch_folder(spark, "line-edits"))
+
+
 def recrawl_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the snapshot as a page table and merge the changes into it, in batches as they arrived."""
     pages, changes = read_table(spark, tables_dir, "crawl_pages"), read_table(spark, tables_dir, "crawl_changes")

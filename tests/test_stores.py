@@ -9,6 +9,7 @@ from pagesift.jobs.recrawl import PageStore, PostingStore, SearchResultStore, Wo
 from pagesift.operators.standing import scored_pages
 from pagesift.session import BUCKET_BYTES, overridden
 from pagesift.sources.batch_table import BatchTable
+from pagesift.sources.filesystem import Location
 from pagesift.sources.tables import SCHEMAS
 from tests.awkward_tables import START
 from tests.comparison import assert_rows
@@ -67,6 +68,36 @@ def test_a_lookup_opens_no_more_files_as_the_history_grows(spark, tmp_path):
     assert any(name.startswith("compacted-00000000-") for name in subfolders(table.read()))
 
 
+def calls_to(owner: type, method: str, monkeypatch) -> list:
+    calls, original = [], getattr(owner, method)
+    monkeypatch.setattr(owner, method, lambda *given, **named: calls.append(given) or original(*given, **named))
+    return calls
+
+
+def test_a_lookup_asks_the_file_system_no_more_for_more_buckets(spark, tmp_path, monkeypatch, capsys):
+    table = BatchTable(spark, str(tmp_path / "table"), "id bigint", lookup=["id"], least_buckets=64)
+    table.load(spark.range(0, 80, 2))
+    table.compact()
+    asked, counts = calls_to(Location, "__init__", monkeypatch), []
+    for n_keys in (28, 2):
+        asked.clear()
+        found = table.find(spark.range(n_keys))
+        counts.append(len(asked))
+        assert_rows(found, [(key, 0) for key in range(0, n_keys, 2)])
+    found.explain("formatted")
+    assert counts[0] == counts[1] and "PushedFilters: [In(id" in capsys.readouterr().out
+
+
+def test_the_effect_of_a_batch_takes_one_lookup(spark, tmp_path, snapshot, monkeypatch):
+    pages, lookups = PageStore(spark, str(tmp_path / "pages")), calls_to(BatchTable, "find", monkeypatch)
+    pages.load(snapshot)
+    pages.merge(1, changes(spark, (5, "p1", None), (6, "p3", "new")))
+    before, after = pages.effect_of(1)
+    assert_rows(before.select("path"), [("p1",), ("p3",)])
+    assert_rows(after.select("path", "content"), [("p3", "new")])
+    assert len(lookups) == 1 and not any("batch-00000000" in name for name in before.union(after).inputFiles())
+
+
 def test_late_changes_undo_nothing_in_pages_or_word_counts(spark, tmp_path, snapshot):
     pages, counts = PageStore(spark, str(tmp_path / "pages")), WordCountStore(spark, str(tmp_path / "counts"))
     pages.load(snapshot)
