@@ -25,6 +25,7 @@ Weigh = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LOT_BITS, _BITS_PER_LEVEL = 60, 12
+_SEARCHES_PER_TASK = 256
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,7 @@ def plan_mix(
     )
     wanted = targets.selectExpr("source_key", "share", "target - epochs * source_size AS wanted").where("wanted > 0")
     quotas = targets.join(find_thresholds(measured, wanted), ["source_key", "share"], "left").fillna({"threshold": 0})
-    return Mix(measured, checkpoint(quotas), shares, seed)
+    return Mix(measured, _stored_compactly(quotas, sources.count() * len(shares)), shares, seed)
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0) -> Weigh:
@@ -111,27 +112,26 @@ def cyclic_weights(cycle: Sequence[float]) -> Weigh:
 def find_thresholds(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """For each ``(source_key, share, wanted)``, the ``threshold`` on ``lot`` below which the sizes come nearest to it.
 
-    Each level sums the rows of the open buckets into 4096 finer ones, and keeps only the rows of those in which a
-    budget ends. A bucket with a single lot is taken if at least half of it is wanted.
+    Each level sums the rows of the open buckets into 4096 finer ones, and leaves open only those in which a budget
+    ends. A bucket with a single lot is taken if at least half of it is wanted.
     """
     rows, searches = rows.where("size > 0").select("source_key", "size", "lot"), wanted.withColumn("parent", F.lit(0))
-    settled, bucket_key = [], ["source_key", "parent"]
+    settled, bucket_key, open_rows, n_searches = [], ["source_key", "parent"], rows, wanted.count()
     below = F.sum("size").over(Window.partitionBy(*bucket_key).orderBy("bucket")) - F.col("size")
     for shift in range(_LOT_BITS - _BITS_PER_LEVEL, -1, -_BITS_PER_LEVEL):
         bucket, parent = F.shiftright("lot", shift), F.shiftright("lot", shift + _BITS_PER_LEVEL)
-        histogram = rows.groupBy("source_key", parent.alias("parent"), bucket.alias("bucket")).agg(
+        histogram = open_rows.groupBy("source_key", parent.alias("parent"), bucket.alias("bucket")).agg(
             F.sum("size").alias("size"), F.min("lot").alias("lowest"), F.max("lot").alias("highest")
         )
         reached = histogram.withColumn("below", below).join(searches, bucket_key)
         reached = reached.withColumn("wanted", F.expr("wanted - below"))
-        boundaries = checkpoint(reached.where("wanted > 0 AND wanted <= size"))
+        boundaries = _stored_compactly(reached.where("wanted > 0 AND wanted <= size"), n_searches)
         threshold = "lowest + int(2 * wanted >= size) AS threshold"
         settled.append(boundaries.where("lowest = highest").selectExpr("source_key", "share", threshold))
         searches = boundaries.where("lowest < highest").selectExpr("source_key", "share", "wanted", "bucket AS parent")
         if searches.isEmpty():
             break
-        open_buckets = searches.select(*bucket_key)
-        rows = checkpoint(lookup_join(rows.withColumn("parent", bucket), open_buckets, bucket_key, "left_semi"))
+        open_rows = lookup_join(rows.withColumn("parent", bucket), searches.select(bucket_key), bucket_key, "left_semi")
     return reduce(DataFrame.union, settled)
 
 
@@ -159,6 +159,11 @@ def _level(sources: DataFrame, cap: Column, budget: float) -> Column:
         level, n_full = max(level, (budget - (held or 0)) / open_weight), now_full
 
 
+def _stored_compactly(rows: DataFrame, n_searches: int) -> DataFrame:
+    """Checkpoint a row per source and share in as few files as that needs, however many partitions a shuffle has."""
+    return checkpoint(rows.coalesce(n_searches // _SEARCHES_PER_TASK + 1))
+
+
 def _source_key() -> Column:
     """Stands for the source in joins, and is never null."""
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
