@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -46,6 +47,26 @@ def test_forward_backward_matches_enumeration():
     assert paired == pytest.approx(chances @ pairs / chances.sum())
 
 
+def test_scores_match_summing_over_every_tagging(spark, model):
+    def score(text: str) -> float:
+        words, by_word = text.split(), defaultdict(list)
+        alone = [model.field.scores(Chains(Tokens(pa.array([word]))))[0] for word in words]
+        tags = np.array(list(product([0, 1], repeat=len(words))))
+        odds = np.exp(tags @ alone + model.field.cohesion * (tags[:, :-1] * tags[:, 1:]).sum(axis=1))
+        for word, marginal in zip(words, odds @ tags / odds.sum()):
+            if marginal > 0.2:
+                by_word[word].append(marginal)
+        peaks, sums = (np.array(list(map(summary, by_word.values()))) for summary in (max, sum))
+        amounts, peak = (np.log1p(sums.clip(max=5)), peaks, -np.log(1.01 - peaks)), peaks.max(initial=0)
+        evidence = [1, *(np.log1p(amount.sum()) for amount in amounts), peak, peak * np.log1p(len(words))]
+        return 1 / (1 + np.exp(-model.curve @ evidence))
+
+    chance, vocabulary = random.Random(0), f"{' '.join(INSULTS)} {prose(0, 25)}".split()
+    rows = [(doc_id, " ".join(chance.choices(vocabulary, k=chance.randint(1, 12)))) for doc_id in range(60)]
+    found = score_toxicity(documents(spark, rows), model).drop("spans")
+    assert_rows(found, [(doc_id, score(text)) for doc_id, text in rows], tolerance=1e-5)
+
+
 def test_labelled_spans_are_found_again_at_their_offsets(spark):
     examples = [insulting(seed) for seed in range(40)] + [(prose(seed, 30), None) for seed in range(40)] + [(None, [])]
     trained = train_on_spans(spark.createDataFrame(examples, "text string, spans array<struct<start: int, end: int>>"))
