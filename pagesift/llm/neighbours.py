@@ -108,7 +108,7 @@ def build_index(embeddings: DataFrame, *, sample_rows: int = 2**15) -> MultiInde
 
 
 def search(
-    index: MultiIndex, queries: DataFrame, k: int, *, recall: float = 0.93, trials: int = 256, page_rows: int = 8192
+    index: MultiIndex, queries: DataFrame, k: int, *, recall: float = 0.95, trials: int = 256, page_rows: int = 8192
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` best found for each query, or all others if there are fewer.
 
