@@ -1,5 +1,6 @@
 """Running a model over Arrow batches of texts in bounded memory."""
 
+import gc
 import pickle
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -30,7 +31,15 @@ def ship(spark: SparkSession, model: object) -> Broadcast:
 
 
 def release_memory() -> None:
-    """Give freed memory back to the system. A Python worker outlives its task, and would keep its largest size."""
+    """Give unused memory back to the system. A Python worker outlives its task, and would keep its largest size.
+
+    Earlier stages' models hang on in reference cycles, and array work makes too few objects to trigger a collection.
+    """
+    gc.collect()
+    _trim_pools()
+
+
+def _trim_pools() -> None:
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 
@@ -39,6 +48,7 @@ def map_and_release(rows: DataFrame, function: Callable[[Batches], Batches], sch
     """``mapInArrow`` for a function that needs much memory, none of which later stages should have to carry."""
 
     def run(batches: Batches) -> Batches:
+        release_memory()
         yield from function(batches)
         release_memory()
 
@@ -53,8 +63,9 @@ def per_text(
 
     @F.arrow_udf(returns)
     def apply_model(texts: pa.Array) -> pa.Array:
-        results = pa.concat_arrays([shipped.value(texts[part]) for part in slices(texts, slice_bytes)])
         release_memory()
+        results = pa.concat_arrays([shipped.value(texts[part]) for part in slices(texts, slice_bytes)])
+        _trim_pools()
         return results
 
     return apply_model(whole_text())

@@ -21,7 +21,7 @@ from pagesift.workspace import stored
 UNDETERMINED = "und"
 _PASSAGE = r"(?s).{1,64}(?:\s|\z)|.{64}"
 _STRETCHES_PER_SAMPLE, _MOST_BYTES_PER_CHARACTER = 16, 4
-_LANGUAGES_PER_PASS = 4
+_LANGUAGES_PER_PASS = 2
 _BYTES_PER_WINDOW = 2**16
 
 

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pagesift.llm.batches import bounds_of, map_and_release, ranges, ship, structs_of, whole_text
 from pagesift.llm.tokenizer import Tokenizer
 from pagesift.operators.ordering import with_position
+from pagesift.session import moved_to, side_session
 from pagesift.workspace import checkpoint
 
 _ID_BYTES = 4
+# Tokenizing gains nothing from large batches, and the JVM and Python each hold several copies of one.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 2**21}
 
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int, *, end_id: int = 0) -> DataFrame:
@@ -51,7 +54,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
     Pieces of equal ``length`` are placed in the order of ``doc_id`` and ``piece``. Other columns are passed on.
     """
-    pieces = checkpoint(pieces.drop("sequence_id", "offset"))
+    tokenizing = side_session(pieces.sparkSession, _SMALL_BATCHES)
+    pieces = moved_to(pieces.sparkSession, checkpoint(moved_to(tokenizing, pieces.drop("sequence_id", "offset"))))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     counts = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy(fitting).count().collect():

@@ -30,7 +30,9 @@ Encode = Callable[[list[str]], list[list[int]]]
 
 
 class WordCache:
-    """A direct-mapped cache of 64 MiB. A slot holds a word's own bytes, so a hit is never wrong.
+    """A direct-mapped cache of 44 MiB, or 64 once an id needs 32 bits.
+
+    A slot holds a word's own bytes, so a hit is never wrong.
 
     ``folds`` declares that the vocabulary ignores case and parts letters from punctuation. Then ``Word,`` is looked
     up as ``word`` and ``,``, which nearly halves the distinct words of prose.
@@ -39,7 +41,7 @@ class WordCache:
     def __init__(self, encode: Encode, folds: bool):
         self._encode, self._folds = encode, folds
         self._keys = np.zeros((2**_SLOT_BITS, _KEY_BYTES // 8), np.uint64)
-        self._values = np.zeros((2**_SLOT_BITS, 1 + _IDS_PER_SLOT), ID)
+        self._values = np.zeros((2**_SLOT_BITS, 1 + _IDS_PER_SLOT), np.uint16)
         (self._divider,) = self._packed([_DIVIDER])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +63,8 @@ class WordCache:
         values, missed = self._values.take(slots[hit], axis=0), np.flatnonzero(~hit)
         packed = list(self._encode_words(words.take(missed).to_pylist()))
         new_ids = np.frombuffer(b"".join(packed), ID)
+        if new_ids.max(initial=0) > np.iinfo(self._values.dtype).max:
+            self._values = self._values.astype(ID)
 
         sizes = np.empty(len(words), np.int64)
         sizes[hit], sizes[missed] = values[:, 0], np.fromiter(map(len, packed), np.int64) // ID.itemsize

@@ -47,6 +47,14 @@ def test_words_that_drive_each_other_out_of_the_cache_change_no_id(words, librar
         assert ids_of(fresh, texts) == library(texts)
 
 
+def test_ids_beyond_sixteen_bits_are_cached_whole():
+    model = tokenizers.Tokenizer(tokenizers.models.WordLevel({"?": 0, "cat": 1, "Dog": 70_000}, unk_token="?"))
+    model.pre_tokenizer = tokenizers.pre_tokenizers.Whitespace()
+    tokenizer = Tokenizer("tokenizers", model.to_str().encode())
+    assert tokenizer.encodes_by_word()
+    assert [ids_of(tokenizer, [text])[0] for text in ("cat", "Dog dog", "Dog cat")] == [[1], [70_000, 0], [70_000, 1]]
+
+
 def test_only_the_vocabulary_decides_whether_words_are_encoded_alone(words):
     assert words.encodes_by_word()
     assert not any(Tokenizer.from_file(name).encodes_by_word() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
