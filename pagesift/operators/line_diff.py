@@ -62,7 +62,8 @@ def line_differences(states: DataFrame) -> DataFrame:
     lines = states.withColumns({side: split_lines(F.coalesce(side, F.lit(""))) for side in ("old", "new")})
     n_kept = (F.size("old") - F.size("unmatched.old")).cast("long")
     differences = {"n_kept": n_kept, "removed": listed("old"), "added": listed("new")}
-    return lines.withColumn("unmatched", unmatched("old", "new")).withColumns(differences).drop("old", "new", "unmatched")
+    compared = lines.withColumn("unmatched", unmatched("old", "new"))
+    return compared.withColumns(differences).drop("old", "new", "unmatched")
 
 
 def unmatched_places(old: Sequence[str], new: Sequence[str]) -> tuple[list[int], list[int]]:

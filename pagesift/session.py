@@ -57,7 +57,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     side = spark.newSession()
     inherited = side.conf.getAll
     for name, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(name) != value:
+        is_sparks = name.startswith("spark.") and not name.startswith("spark.pagesift.")
+        if inherited.get(name) != value and (not is_sparks or side.conf.isModifiable(name)):
             side.conf.set(name, str(value))
     return side
 

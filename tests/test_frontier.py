@@ -73,14 +73,16 @@ def frontier(contents: list[str | None]) -> list[tuple]:
 
 def test_references_resolve_as_in_the_rfc(spark):
     assert {text: resolved(text, RFC_BASE) for text in RFC_EXAMPLES} == RFC_EXAMPLES
-    chance, pieces = random.Random(0), [*"///..?#: é$\\\x85", "..", "../", "./", "a", "b", "http:", "http://", "HTTP://"]
+    chance = random.Random(0)
+    pieces = [*"///..?#: é$\\\x85", "..", "../", "./", "a", "b", "http:", "http://", "HTTP://"]
 
     def drawn() -> str:
         return "".join(chance.choices(pieces, k=chance.randint(0, 7)))
 
-    pairs = [(text, RFC_BASE) for text in RFC_EXAMPLES] + [(drawn(), chance.choice(WEB) + drawn()) for _ in range(20_000)]
-    rows = spark.createDataFrame(pairs, "reference string, base string")
-    assert_rows(rows.select("*", resolve(F.col("reference"), F.col("base"))), [(*pair, resolved(*pair)) for pair in pairs])
+    pairs = [(drawn(), chance.choice(WEB) + drawn()) for _ in range(20_000)]
+    pairs += [(text, RFC_BASE) for text in RFC_EXAMPLES]
+    found = spark.createDataFrame(pairs, "text string, base string").select("*", resolve(F.col("text"), F.col("base")))
+    assert_rows(found, [(*pair, resolved(*pair)) for pair in pairs])
 
 
 def test_the_query_lists_what_is_cited_but_not_crawled(spark, tables_dir):
@@ -90,7 +92,7 @@ def test_the_query_lists_what_is_cited_but_not_crawled(spark, tables_dir):
 
 def test_seeds_are_saved_with_those_of_matching_pages_first(spark, tmp_path):
     contents = [
-        '﻿http://a/x/#top\r\nhref="" href="y" href="./y#again" href="mailto:z" href="torn\nline"',
+        '\ufeffhttp://a/x/#top\r\nhref="" href="y" href="./y#again" href="mailto:z" href="torn\nline"',
         'http://a/x/\rhref="y" href="//b/"',
         'https://b/\ncat href="/z"',
         'no link\nhref="http://c/"',
