@@ -14,7 +14,10 @@ from pagesift.llm import word_cache
 from pagesift.llm.tokenizer import Tokenizer
 from tests.llm.corpora import prose
 
-FRAGMENTS = [*" \t\n\r\v\f\x1c\x85\xa0 ^^'s.,_<=[\\]-1aAjJÉéΣİß́̌가😀\0", "cat", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [
+    *" \t\n\r\v\f\x1c\x85\xa0\u2028^^'s.,_<=[\\]-1aAjJÉéΣİß\u0301\u030c\u0338\u1100\u1161😀\0",
+    *["cat", "<|endoftext|>", "<|ENDOFTEXT|>"],
+]
 
 
 @pytest.fixture(scope="module")
