@@ -39,6 +39,16 @@ def release_memory() -> None:
     _trim_pools()
 
 
+def release_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, upon which a JVM gives back the heap that earlier work left unused.
+
+    An executor shares its memory with its Python workers, but would never shrink its heap for their sake.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collecting = spark.range(cores, numPartitions=cores).selectExpr("java_method('java.lang.System', 'gc')")
+    collecting.write.format("noop").mode("append").save()
+
+
 def _trim_pools() -> None:
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
