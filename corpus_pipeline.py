@@ -12,6 +12,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagesift.llm.batches import release_heaps
 from pagesift.llm.decontamination import decontaminate
 from pagesift.llm.language_id import keep_languages, train_languages
 from pagesift.llm.queries import MAX_BIT_DISTANCE, SHINGLE_WORDS, packing_manifest, read_corpus_table
@@ -25,21 +26,25 @@ def language_id(
     spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
 ) -> DataFrame:
     """Keep the documents whose text is in one of ``languages``; by default, any that some document is labelled with."""
+    release_heaps(spark)
     return keep_languages(docs, train_languages(docs), languages)
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are likely to be toxic. Without toxic examples to learn from, all stay."""
+    release_heaps(spark)
     return drop_toxic(docs, train_on_labels(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of copies and near copies."""
+    release_heaps(spark)
     return drop_near_duplicates(docs, shingle_words=SHINGLE_WORDS, max_distance=MAX_BIT_DISTANCE)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, verbatim or edited."""
+    release_heaps(spark)
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -47,6 +52,7 @@ def best_fit_packing(
     spark: SparkSession, docs: DataFrame, sf_dir: str, sequences_folder: str | None = None
 ) -> DataFrame:
     """Tokenize the documents, and give each piece its sequence and offset. Store the ids if a folder is named."""
+    release_heaps(spark)
     return packing_manifest(docs, sequences_folder)
 
 
