@@ -72,11 +72,12 @@ def kept_edits() -> Column:
     return F.filter("edits", lambda edit: edit["edit"] != "Delete")
 
 
-def repair_report(repairs: DataFrame) -> DataFrame:
+def repair_report(repairs: DataFrame, *aggregates: Column) -> DataFrame:
     """``(conv_id, gaps, blank, duplicate, truncated, illegal, cost, audit)``: what was wrong, and what was done.
 
     ``gaps`` counts the numbers missing between the lowest and highest turn, and ``illegal`` the adjacent messages
     whose roles may not follow each other. Two characters per message meet in the conversation's row, but no text.
+    Any ``aggregates`` over a conversation's rows follow as further columns.
     """
     turns = F.array_distinct(F.array_compact(F.col("edits")["turn"]))
     summary = F.struct(
@@ -91,6 +92,7 @@ def repair_report(repairs: DataFrame) -> DataFrame:
         F.sum(F.size(turns)).alias("n_turns"),
         F.sum("cost").alias("cost"),
         *(F.sum(count).alias(fault) for count, fault in zip(faults, FAULTS)),
+        F.struct(*aggregates).alias("further"),
     )
     # A turn that several parts share is the first or last of each, and has been counted by each.
     outer, parts = F.flatten(F.col("parts")["outer_turns"]), F.col("parts")
@@ -102,6 +104,7 @@ def repair_report(repairs: DataFrame) -> DataFrame:
         F.regexp_count(F.concat_ws("", parts["roles"]), F.lit(_ILLEGAL_PAIR)).cast("long").alias("illegal"),
         "cost",
         F.concat_ws("", parts["audit"]).alias("audit"),
+        "further.*",
     )
 
 

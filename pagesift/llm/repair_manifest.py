@@ -22,20 +22,21 @@ def repair_manifest(conversations: DataFrame, expected: DataFrame | None = None,
     ``options`` go to ``repair_conversations``.
     """
     repairs = repair_conversations(conversations, **options)
-    report = repair_report(repairs)
-    manifest = _joined(report, transcript_digests(repairs), "inner")
+    lines = F.transform(kept_edits(), lambda kept: F.concat_ws(":", kept["role"], kept["text"]))
+    repairs = repairs.withColumn("transcript", F.concat_ws("\n", lines).cast("binary"))
+    at_once = F.get(F.collect_list(F.when(F.col("whole"), F.sha2("transcript", 256))), 0).alias("at_once")
+    both = _joined(repair_report(repairs, at_once), _streamed_digests(repairs.where("NOT whole")), "left")
+    manifest = both.withColumn("repaired_sha256", F.coalesce("at_once", "streamed")).drop("at_once", "streamed")
     if expected is None:
         return manifest
-    nothing = dict.fromkeys(report.columns[1:], 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
+    nothing = dict.fromkeys(manifest.columns[1:], 0) | {"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()}
     return _joined(manifest, expected.select("conv_id").distinct(), "full").fillna(nothing)
 
 
-def transcript_digests(repairs: DataFrame) -> DataFrame:
-    """``(conv_id, repaired_sha256)``. SHA-256 cannot be split, so a long conversation's parts stream through it."""
-    lines = F.transform(kept_edits(), lambda kept: F.concat_ws(":", kept["role"], kept["text"]))
-    parts = repairs.select("conv_id", "part", "whole", F.concat_ws("\n", lines).cast("binary").alias("transcript"))
-    at_once = parts.where("whole").select("conv_id", F.sha2("transcript", 256).alias("repaired_sha256"))
-    schema = to_arrow_schema(at_once.schema)
+def _streamed_digests(parts: DataFrame) -> DataFrame:
+    """``(conv_id, streamed)``. SHA-256 cannot be split, so a conversation's parts pass through it one by one."""
+    returns = parts.select("conv_id", F.lit("").alias("streamed")).schema
+    schema = to_arrow_schema(returns)
 
     def digest_of(rows: Iterator[dict]) -> str:
         digest = hashlib.sha256()
@@ -48,8 +49,8 @@ def transcript_digests(repairs: DataFrame) -> DataFrame:
         for some in batched(((conv_id, digest_of(rows)) for conv_id, rows in groups), _DIGESTS_PER_BATCH):
             yield pa.record_batch(list(zip(*some)), schema)
 
-    in_order = parts.where("NOT whole").repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return at_once.union(in_order.mapInArrow(stream, at_once.schema))
+    together = parts.select("conv_id", "part", "transcript").repartition("conv_id")
+    return together.sortWithinPartitions("conv_id", "part").mapInArrow(stream, returns)
 
 
 def _joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
