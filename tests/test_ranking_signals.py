@@ -141,14 +141,23 @@ def test_related_keywords_are_other_words_of_the_crawl_nearest_first(spark, samp
         assert all(term in crawl and term not in keyword.split() for term in rows.term)
 
 
-def test_similar_pages_have_true_cosines_near_the_best_possible(spark, tables_dir):
+def all_cosines(tables_dir: str) -> pd.DataFrame:
     pages = {row["path"]: row["content"] for row in table(tables_dir, "crawl_pages") if page_words(row["content"])}
     counts = pd.DataFrame([Counter(page_words(content)) for content in pages.values()]).fillna(0).to_numpy()
     vectors = counts * np.log(len(counts) / np.count_nonzero(counts, axis=0))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
     links, _ = pd.factorize(pd.Series([page_lines(content)[0] for content in pages.values()]))
-    cosines = pd.DataFrame(vectors @ vectors.T * (links[:, None] != links), list(pages), list(pages))
-    found = ranking.similar_pages(spark, tables_dir).toPandas()
+    return pd.DataFrame(vectors @ vectors.T * (links[:, None] != links), list(pages), list(pages))
+
+
+def test_at_full_quality_every_page_gets_its_true_nearest(spark, awkward_dir):
+    found = ranking.similar_pages(spark, awkward_dir, quality=1).toPandas().groupby("path").similarity.agg(sorted)
+    for path, cosines in all_cosines(awkward_dir).iterrows():
+        assert found.get(path, []) == pytest.approx(sorted(cosines[cosines > 0])[-5:])
+
+
+def test_similar_pages_have_true_cosines_near_the_best_possible(spark, tables_dir):
+    cosines, found = all_cosines(tables_dir), ranking.similar_pages(spark, tables_dir).toPandas()
     assert found.groupby("path").size().max() <= 5 and not found.duplicated(["path", "similar_path"]).any()
     assert list(found.similarity) == pytest.approx([cosines.at[pair] for pair in zip(found.path, found.similar_path)])
     assert found.similarity.min() > 0 and found.similarity.sum() >= 0.9 * np.sort(cosines)[:, -5:].sum()
