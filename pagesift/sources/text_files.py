@@ -321,7 +321,9 @@ def _with_split_facts(rows: DataFrame, facts: DataFrame, place: list[str]) -> Da
 
 
 def _kind() -> Column:
-    return F.when(F.lower("ending").isin(_CODEC_ENDINGS), F.col("ending")).otherwise(_PLAIN)
+    """A pattern ignores the case, since the first ``lower`` in each JVM spends seconds on Unicode case tables."""
+    ending = F.col("ending")
+    return F.when(ending.rlike(rf"(?i)\A(?:{'|'.join(_CODEC_ENDINGS)})\z"), ending).otherwise(_PLAIN)
 
 
 def _is_small(kinds: Iterable[_Kind]) -> Column:
