@@ -83,20 +83,25 @@ def words_near(lines: DataFrame, keyword: str) -> DataFrame:
 def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: int = 5) -> DataFrame:
     """``(phrase, n_words, n, n_pages)`` of the runs of two or more words of a line that occur often.
 
-    Phrases grow one word at a time, and only the occurrences of frequent ones go on to the next length.
-    Each length is counted without paths. Pages are counted only for the phrases that prove frequent.
+    The lines are computed and split once. Phrases then grow one word at a time, and only the occurrences of
+    frequent ones are stored for the next length. Each length is counted without paths. Pages are counted last,
+    in one aggregation over the phrases that proved frequent.
     """
-    split = lines.select("path", words("line").alias("words"))
+    if max_words < 2:
+        raise ValueError("a phrase has at least two words")
+    split = stored(lines.select("path", words("line").alias("words")), "line-words")
     starts = split.select("*", F.posexplode("words").alias("place", "phrase"))
     growing, found = starts.selectExpr("path", "phrase", f"slice(words, place + 2, {max_words - 1:d}) AS ahead"), []
     for n_words in range(2, max_words + 1):
         longer = "phrase || ' ' || ahead[0] AS phrase", f"slice(ahead, 2, {max_words:d}) AS ahead"
         grown = growing.where("size(ahead) > 0").selectExpr("path", *longer)
         frequent = checkpoint(grown.groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
-        growing = stored(vocabulary_join(grown, frequent, ["phrase"], "n"), "phrases")
-        pages = growing.groupBy("phrase", F.lit(n_words).alias("n_words"), "n")
-        found.append(pages.agg(F.count_distinct("path").alias("n_pages")))
-    return reduce(DataFrame.union, found)
+        growing = vocabulary_join(grown, frequent, ["phrase"], "n")
+        if n_words < max_words:
+            growing = stored(growing, "phrases")
+        found.append(growing.select("phrase", F.lit(n_words).alias("n_words"), "n", "path"))
+    phrases = reduce(DataFrame.union, found).groupBy("phrase", "n_words", "n")
+    return phrases.agg(F.count_distinct("path").alias("n_pages"))
 
 
 def daily_vocabulary(pages: DataFrame) -> DataFrame:
