@@ -84,3 +84,15 @@ def test_streams_in_a_row_give_all_their_lines(spark, make_tree, each_plan):
     streams = b"".join(bz2.compress("".join(f"{line}\n" for line in LINES[part::3]).encode(), 1) for part in range(3))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 40_000}):
         assert_rows(read_lines(spark, make_tree({"a.bz2": streams})).select("line"), [(line,) for line in LINES])
+
+
+def test_an_archive_that_default_settings_split_is_read_whole_or_not_at_all(spark, make_tree):
+    stream = bz2.compress("".join(f"{line}\n" for line in LINES).encode(), 1)
+    n_beside = SMALL_FILE_BYTES.default // len(stream) // 2 + 1
+    beside, damaged = stream * n_beside, flipped(stream, block_starts(stream)[1] + 20)
+    lines = read_lines(spark, make_tree({"a.bz2": beside + stream + beside}))
+    n_lines, n_splits = lines.selectExpr("count(*)", "count(DISTINCT pos.block)").first()
+    assert n_splits > 1
+    assert n_lines == (2 * n_beside + 1) * len(LINES)
+    with pytest.raises(OSError, match="a.bz2"):
+        read_lines(spark, make_tree({"a.bz2": beside + damaged + beside}, "damaged"))
