@@ -8,7 +8,9 @@ import bz2
 import re
 import sys
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import chain
 
 import pyarrow as pa
@@ -62,6 +64,20 @@ def blocks_of(pieces: DataFrame, codec: str, block_bytes: int, delimiter: bytes,
     return pieces.select("path", "size", "value").mapInArrow(cut, _BLOCK)
 
 
+def sound_archives(pieces: DataFrame, codec: str) -> DataFrame:
+    """The ``path`` of each archive that unpacks to its end. They come as for ``blocks_of``, without a delimiter."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
+        stored = _joined(chain([first], batches), piece_separator(b""), first["size"][0].as_py(), False)
+        with suppress(*DAMAGE):
+            deque(unpacked(stored, codec), maxlen=0)
+            yield first.select(["path"]).slice(0, 1)
+
+    return pieces.select("path", "size", "value").mapInArrow(verify, "path string")
+
+
 def unpacked(stored: Iterable[bytes], codec: str, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[bytes]:
     """What the stored bytes hold, a chunk at a time. An empty or damaged archive raises one of ``DAMAGE``."""
     source = (data[start : start + chunk_bytes] for data in stored for start in range(0, len(data), chunk_bytes))

@@ -6,83 +6,150 @@ end. A stream closes with a checksum of its blocks' checksums, though. So the ma
 the marks there were if, and only if, their checksums add up to the closing one.
 
 Marks lie at any bit. They are sought in the hexadecimal digits of the stored bytes, at four shifts within a digit.
+Checksums add up in any grouping, so each split adds up its own, and only a row per split meets the rest of its file.
 """
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from pagesift.sources.file_scans import FileScans
 
 # The 48 bits that open a block and those that close a stream. A 32-bit checksum follows either.
 _BLOCK_MARK, _END_MARK = 0x314159265359, 0x177245385090
 # A stream opens with "BZh", a digit and a mark.
-_OPENING = f"425A683[1-9](?:{_BLOCK_MARK:X}|{_END_MARK:X})"
+_HEADER = "425A683[1-9]"
+_OPENING = f"{_HEADER}(?:{_BLOCK_MARK:X}|{_END_MARK:X})"
 # Cuts compressed bytes into rows of 64 KiB on average. It can fall in a checksum, but never in a mark's digits.
 _SEPARATOR = b"\xfe\xff"
 # The digits of a mark, its checksum, padding and the next stream's opening.
 _CONTEXT_DIGITS = 42
+_GAP = _SEPARATOR.hex().upper()
+_FOLLOWING = f"ROWS BETWEEN 1 FOLLOWING AND {_CONTEXT_DIGITS // len(_GAP)} FOLLOWING"
 _SHIFTS = range(4)
+_CORES = [f"{mark >> shift:012X}"[1:] for mark in (_BLOCK_MARK, _END_MARK) for shift in _SHIFTS]
+# A split's entries in order: the stream that it enters, all those inside it, the one that it leaves, and cut marks.
+_ENTERED, _INSIDE, _LEFT, _CUT = range(4)
 
 
-def intact_archives(scans: FileScans) -> DataFrame:
-    """``(path, size, n_blocks)`` of the ``.bz2`` files that consist of whole streams, each with all of its blocks."""
-    in_order = Window.partitionBy("path").orderBy("block", "seq", "pos")
-    marks = _marks(scans.stored_in_parallel("bz2", _SEPARATOR)).withColumns(
-        {
-            "stream": F.count_if("closes").over(in_order) - F.col("closes").cast("int"),
-            "turn": (F.count_if(~F.col("closes")).over(in_order) % 32).cast("int"),
-        }
-    )
-    # Each block turns the running checksum left by one bit before its own is added.
-    turned_back = f"shiftright(checksum, turn) | (shiftleft(checksum, 32 - turn) & {2**32 - 1})"
-    streams = marks.groupBy("path", "size", "stream").agg(
-        F.expr(f"any(closes) AND bit_xor({turned_back}) = 0 AS intact"), F.expr("count_if(NOT closes) AS n_blocks")
-    )
-    files = streams.groupBy("path", "size").agg(F.expr("every(intact) AS intact"), F.expr("sum(n_blocks) AS n_blocks"))
-    return files.where("intact").drop("intact")
-
-
-def _marks(pieces: DataFrame) -> DataFrame:
-    """Each mark's ``checksum``, and whether it ``closes`` a stream. Only some digits of each piece are shuffled."""
-    found = pieces.select(
-        *("path", "size", "block", "seq"),
-        (F.octet_length("value") + len(_SEPARATOR)).alias("n_bytes"),
-        F.hex(F.substring("value", 1, _CONTEXT_DIGITS // 2)).alias("head"),
-        F.regexp_extract_all(F.hex("value"), F.lit(_candidate_pattern()), 1).alias("candidates"),
-    )
-    in_order, gap = Window.partitionBy("path").orderBy("block", "seq"), _SEPARATOR.hex().upper()
-    # Only the file's size tells whether a separator follows its last piece.
-    found = found.withColumn("gap", F.when(F.sum("n_bytes").over(in_order) <= F.col("size"), gap).otherwise(""))
-    next_pieces = F.collect_list(F.concat("head", "gap")).over(in_order.rowsBetween(1, _CONTEXT_DIGITS // len(gap)))
-    found = found.withColumns({"next": F.concat_ws("", "gap", next_pieces), "head": F.first("head").over(in_order)})
-    candidates = found.where(F.col("head").rlike(f"^{_OPENING}")).select("*", F.posexplode("candidates"))
-    candidates = candidates.withColumn("digits", F.left(F.concat("col", "next"), F.lit(_CONTEXT_DIGITS)))
-    numbers = candidates.withColumns({"high": _number(1, 12), "low": _number(13, 10)})
-    return numbers.select("path", "size", "block", "seq", "pos", F.inline(F.array(_reading()))).dropna()
+def check_archives(scans: FileScans) -> DataFrame:
+    """``(path, size, n_blocks, intact)`` of the ``.bz2`` files that open and close as archives do.
+
+    In an ``intact`` file, every stream has all of its blocks. Any other is damaged, or else its compressed bytes
+    happen to spell a mark, which then counts as a block. Only unpacking the file tells which.
+    """
+    in_file = "PARTITION BY path ORDER BY block"
+    query = f"""
+        WITH gapped AS (
+            -- Only the size of the file tells whether a separator follows its last split.
+            SELECT *, if(sum(n_bytes) OVER ({in_file}) <= size, '{_GAP}', '') AS gap FROM {{splits}}),
+        continued AS (
+            SELECT *, concat_ws('', gap, collect_list(head || gap) OVER ({in_file} {_FOLLOWING})) AS beyond,
+                   first(head) OVER ({in_file}) AS opening
+            FROM gapped),
+        candidates AS (
+            SELECT path, size, block, beyond, inline(entries) FROM continued WHERE opening RLIKE '^{_OPENING}'),
+        marks AS (
+            SELECT path, size, block, place, coalesce(mark, struct(closes, n_blocks, checksum)) AS mark
+            FROM ({_with_marks("candidates")})
+            WHERE coalesce(mark.closes, closes) IS NOT NULL)
+        SELECT path, size, sum(n_blocks) AS n_blocks, every(checksum = 0) AS intact
+        FROM ({_streams("marks", "PARTITION BY path ORDER BY block, place", "path, size")})
+        GROUP BY path, size
+        HAVING every(closes)"""
+    return scans.spark.sql(query, splits=split_summaries(scans))
+
+
+def split_summaries(scans: FileScans) -> DataFrame:
+    """``(path, size, block, head, n_bytes, entries)`` of each split. Only some digits of each piece are shuffled.
+
+    An entry holds the sums of a run of marks, or the digits ``found`` of one that needs the next split to be read.
+    """
+    in_split, split = "PARTITION BY path, block ORDER BY seq", "path, size, block, head, n_bytes"
+    whole = f"{in_split} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    query = f"""
+        WITH excerpts AS (
+            SELECT path, size, block, seq, octet_length(value) + {len(_SEPARATOR)} AS n_read,
+                   hex(substr(value, 1, {_CONTEXT_DIGITS // 2})) AS opening,
+                   regexp_extract_all(hex(value), :pattern, 1) AS finds
+            FROM {{pieces}}),
+        continued AS (
+            SELECT *, concat_ws('{_GAP}', '', collect_list(opening) OVER ({in_split} {_FOLLOWING})) AS beyond
+            FROM excerpts),
+        measured AS (
+            SELECT *, first(substr(opening || beyond, 1, {_CONTEXT_DIGITS})) OVER ({whole}) AS head,
+                   sum(n_read) OVER ({whole}) AS n_bytes
+            FROM continued),
+        candidates AS (SELECT *, posexplode_outer(finds) AS (pos, found) FROM measured),
+        marks AS (
+            SELECT {split}, seq, pos, if(length(digits) < {_CONTEXT_DIGITS}, digits, NULL) AS found,
+                   if(length(digits) < {_CONTEXT_DIGITS}, NULL, mark) AS mark
+            FROM ({_with_marks("candidates")})),
+        runs AS (
+            SELECT *, CASE WHEN found IS NOT NULL THEN {_CUT + _CONTEXT_DIGITS} - length(found)
+                           WHEN stream = 0 THEN {_ENTERED} WHEN closes THEN {_INSIDE} ELSE {_LEFT} END AS place
+            FROM ({_streams("marks", f"{in_split}, pos", f"{split}, found")})),
+        entries AS (
+            -- The streams inside a split stand together as one, whose checksum is off if that of any of them is.
+            SELECT {split}, place, found, any(closes) AS closes, sum(n_blocks) AS n_blocks, max(checksum) AS checksum
+            FROM runs
+            GROUP BY {split}, place, found)
+        SELECT {split}, collect_list(struct(place, found, closes, n_blocks, checksum)) AS entries
+        FROM entries
+        GROUP BY {split}"""
+    return scans.spark.sql(query, {"pattern": _candidate_pattern()}, pieces=scans.stored_in_parallel("bz2", _SEPARATOR))
+
+
+def _streams(marks: str, in_order: str, keys: str) -> str:
+    """Sum up each ``stream`` of a window, as one mark that stands for ``n_blocks``. A null mark adds nothing.
+
+    Each block turns the running checksum left by one bit before its own is added. The closing checksum is added
+    too, so that of a whole stream comes to zero.
+    """
+    turned_back = _turned_left("mark.checksum", "-turn")
+    return f"""
+        SELECT {keys}, stream, any(mark.closes) AS closes, sum(mark.n_blocks) AS n_blocks,
+               {_turned_left(f"bit_xor({turned_back})", "max(turn)")} AS checksum
+        FROM (
+            SELECT *, count_if(mark.closes) OVER ({in_order}) - int(mark.closes IS TRUE) AS stream,
+                   sum(mark.n_blocks) OVER ({in_order}) AS turn
+            FROM {marks})
+        GROUP BY {keys}, stream"""
+
+
+def _with_marks(candidates: str) -> str:
+    """Complete the digits ``found`` from those ``beyond`` them, and add the ``mark`` that these ``digits`` spell.
+
+    A mark is ``(closes, n_blocks, checksum)``, or null where the digits only resemble one, as any bytes may.
+    A block goes on with a flag and a 24-bit index below 2^20; an end with padding, then a stream or nothing.
+    A header without its mark spoils the end before it, or a repeated stream's end could pass for that one.
+    """
+    return f"""
+        -- Exploding keeps a later filter from being pushed down with a copy of all this arithmetic.
+        SELECT *, explode(array(CASE
+            WHEN bits = {_BLOCK_MARK} AND shiftright(low, 3 - shift) & 15 = 0
+                THEN struct(false AS closes, 1L AS n_blocks, stated AS checksum)
+            WHEN bits = {_END_MARK} AND rest RLIKE '^.?(?:{_OPENING}|$)'
+                THEN struct(true AS closes, 0L AS n_blocks, stated AS checksum)
+            WHEN bits = {_END_MARK} AND rest RLIKE '^.?{_HEADER}'
+                THEN struct(true AS closes, 0L AS n_blocks, stated ^ 1 AS checksum) END)) AS mark
+        FROM (
+            SELECT *, (shiftleft(high, shift) | shiftright(low, 40 - shift)) & {2**48 - 1} AS bits,
+                   shiftright(low, 8 - shift) & {2**32 - 1} AS stated, substr(digits, if(shift = 0, 21, 22)) AS rest
+            FROM (
+                SELECT *, {_number(1, 12)} AS high, {_number(13, 10)} AS low,
+                       (find_in_set(substr(digits, 2, 11), '{",".join(_CORES)}') - 1) % {len(_SHIFTS)} AS shift
+                FROM (SELECT *, substr(found || beyond, 1, {_CONTEXT_DIGITS}) AS digits FROM {candidates})))"""
 
 
 def _candidate_pattern() -> str:
     """Finds the eleven whole digits of a mark at any shift. Most places already fail on single digits."""
-    cores = [f"{mark >> shift:012X}"[1:] for mark in (_BLOCK_MARK, _END_MARK) for shift in _SHIFTS]
-    possible = "".join(f"[{''.join(sorted(set(digits)))}]" for digits in zip(*cores))
-    return f"(?=.{possible})(?=(.(?:{'|'.join(cores)}).{{0,{_CONTEXT_DIGITS - 12}}}))"
-
-
-def _number(first_digit: int, n_digits: int) -> Column:
-    return F.conv(F.rpad(F.substring("digits", first_digit, n_digits), n_digits, "0"), 16, 10).cast("long")
-
-
-def _reading() -> Column:
-    """``(closes, checksum)`` of a candidate; null if it only resembles a mark, as compressed bytes may by chance."""
-    cases = []
-    for shift in _SHIFTS:
-        # A block goes on with a flag and a 24-bit index below 2^20; an end with padding, then a stream or nothing.
-        goes_on = {
-            _BLOCK_MARK: f"shiftright(low, {3 - shift}) & 15 = 0",
-            _END_MARK: f"digits RLIKE '^.{{{20 + bool(shift)},{21 + bool(shift)}}}(?:{_OPENING}|$)'",
-        }
-        bits = f"(shiftleft(high, {shift}) | shiftright(low, {40 - shift})) & {2**48 - 1}"
-        checksum = f"shiftright(low, {8 - shift}) & {2**32 - 1} AS checksum"
-        for mark, plausible in goes_on.items():
-            cases.append(f"WHEN {bits} = {mark} AND {plausible} THEN struct({mark == _END_MARK} AS closes, {checksum})")
-    return F.expr(f"CASE {' '.join(cases)} END")
+    possible = "".join(f"[{''.join(sorted(set(digits)))}]" for digits in zip(*_CORES))
+    return f"(?=.{possible})(?=(.(?:{'|'.join(_CORES)}).{{0,{_CONTEXT_DIGITS - 12}}}))"
+
+
+def _number(first_digit: int, n_digits: int) -> str:
+    return f"bigint(conv(rpad(substr(digits, {first_digit}, {n_digits}), {n_digits}, '0'), 16, 10))"
+
+
+def _turned_left(checksum: str, turns: str) -> str:
+    bits = f"int(pmod({turns}, 32))"
+    return f"(shiftleft({checksum}, {bits}) & {2**32 - 1}) | shiftright({checksum}, 32 - {bits})"

@@ -22,8 +22,8 @@ from pagesift.functions.paths import CODECS, NO_CODEC, qualified_name
 from pagesift.functions.text import BOM, BOM_BYTES, decode, first_line, has_lines, split_records, strip_bom
 from pagesift.operators.joins import lookup_join
 from pagesift.session import BLOCK_BYTES, NAMES_PER_SCAN, SMALL_FILE_BYTES, shuffle_partitions
-from pagesift.sources.blocks import blocks_of, piece_separator
-from pagesift.sources.bzip2_check import intact_archives
+from pagesift.sources.blocks import blocks_of, piece_separator, sound_archives
+from pagesift.sources.bzip2_check import check_archives
 from pagesift.sources.file_scans import FileScans
 from pagesift.sources.filesystem import Location, escape_glob, input_root
 from pagesift.workspace import checkpoint
@@ -189,18 +189,36 @@ class TextFiles:
         small_bytes = SMALL_FILE_BYTES.of(self._spark)
         if ending not in _ARCHIVES:
             return small_bytes
-        sound, small_bytes = self._scans.whole_files(), small_bytes // _ARCHIVE_SHARE
-        if ending == "bz2":
-            # Its size does not bound what a bzip2 file holds, but a single block holds under 46 MB.
-            sound = intact_archives(self._scans)
-            one_block = F.expr(f"least(min(size - 1) FILTER (WHERE n_blocks > 1), {small_bytes})")
-            n_sound, small_bytes = sound.agg(F.count("*"), one_block).first()
+        small_bytes //= _ARCHIVE_SHARE
+        if ending != "bz2":
+            if n_sound < n_listed:
+                self._require_among(ending, self._scans.whole_files())
+            return small_bytes
+        # Its size does not bound what a bzip2 file holds, but a single block holds under 46 MB.
+        one_block = F.expr(f"least(min(size - 1) FILTER (WHERE n_blocks > 1), {small_bytes})")
+        checked = check_archives(self._scans)
+        n_sound, small_bytes = checked.agg(F.count_if("intact"), one_block).first()
         if n_sound < n_listed:
-            listed = self._scans.names().where(F.col("ending") == ending)
-            path = listed.join(sound.select("path"), "path", "left_anti").agg(F.min("path")).first()[0]
-            raise OSError(f"cannot read {path}: not a whole archive ({n_listed - n_sound} such .{ending} files)")
+            checked = checkpoint(checked)
+            self._require_among(ending, checked)
+            self._require_unpacking(checked.where("NOT intact"))
         return small_bytes
 
+    def _require_among(self, ending: str, found: DataFrame) -> None:
+        """Fail if any listed archive with the ending is not among those ``found``."""
+        lacking = self._scans.names().where(F.col("ending") == ending).join(found.select("path"), "path", "left_anti")
+        path, n_lacking = lacking.agg(F.min("path"), F.count("*")).first()
+        if n_lacking:
+            raise OSError(f"cannot read {path}: not a whole archive ({n_lacking} such .{ending} files)")
+
+    def _require_unpacking(self, doubted: DataFrame) -> None:
+        """Unpack the bzip2 files whose marks do not add up, since a few of those are sound all the same."""
+        paths = (path for (path,) in doubted.select("path").toLocalIterator())
+        for some in batched(paths, NAMES_PER_SCAN.of(self._spark)):
+            pieces = self._scans.stored_in_sequence(F.col("path").isin(*some), "bz2", piece_separator(b""))
+            if damaged := set(some) - {path for (path,) in sound_archives(pieces, CODECS[".bz2"]).collect()}:
+                raise OSError(f"cannot read {min(damaged)}: a block of the archive is damaged")
+
     def _whole(self, kinds: Sequence[_Kind]) -> DataFrame:
         archives = [kind for kind in kinds if kind.ending in _ARCHIVES]
         parts = [self._scans.whole_files().where(_is_small(set(kinds) - set(archives)))]

@@ -2,13 +2,14 @@
 
 import bz2
 import random
+from functools import cache
 from itertools import count
 
 import pytest
 
 from pagesift.cli import main
-from pagesift.session import SMALL_FILE_BYTES, overridden
-from pagesift.sources.bzip2_check import intact_archives
+from pagesift.session import NAMES_PER_SCAN, SMALL_FILE_BYTES, overridden
+from pagesift.sources.bzip2_check import check_archives, split_summaries
 from pagesift.sources.file_scans import FileScans
 from pagesift.sources.filesystem import Location
 from pagesift.sources.text_files import read_lines
@@ -17,6 +18,8 @@ from tests.comparison import assert_rows
 BLOCK_MARK = f"{0x314159265359:048b}"
 LINES = [random.Random(number).randbytes(12).hex() for number in range(12_000)]
 THREE_BLOCKS = bz2.compress("\n".join(LINES[:11_000]).encode(), 1)
+# A block's header has a bit for each character that it uses. For these, those bits spell another block's header.
+MARK_SPELLER = "\"#')/1347:=>ACFGIKLOPau"
 
 
 def block_starts(archive: bytes) -> list[int]:
@@ -31,7 +34,8 @@ def flipped(archive: bytes, bit: int) -> bytes:
 
 def intact(spark, folder: str):
     location = Location(spark, folder)
-    return intact_archives(FileScans(spark, [location.name], f"{location.uri}/")).select("path", "n_blocks")
+    checked = check_archives(FileScans(spark, [location.name], f"{location.uri}/"))
+    return checked.where("intact").select("path", "n_blocks")
 
 
 def repetitive(seed: int) -> bytes:
@@ -39,14 +43,19 @@ def repetitive(seed: int) -> bytes:
     return bz2.compress((f"{LINES[seed]}\n" * 14_000).encode(), 1)
 
 
+@cache
+def cut_in_its_checksum() -> bytes:
+    """A stream whose checksum holds the bytes at which the check cuts files into rows."""
+    return next(packed for number in count() if b"\xfe\xff" in (packed := bz2.compress(b"%d" % number, 1))[10:14])
+
+
 def test_whole_archives_pass_wherever_their_marks_lie(spark, make_tree):
-    with_separator = (packed for number in count() if b"\xfe\xff" in (packed := bz2.compress(b"%d" % number, 1))[10:14])
     files = {f"{seed}.bz2": repetitive(seed) for seed in range(20)}
     files |= {
         "empty.bz2": bz2.compress(b""),
         "streams.bz2": THREE_BLOCKS + bz2.compress(b"") + repetitive(1) + THREE_BLOCKS,
         "long.bz2": bz2.compress(b"cat dog\n" * 440_000, 1),
-        "cut in a checksum.bz2": next(with_separator) * 3,
+        "cut in a checksum.bz2": cut_in_its_checksum() * 3,
     }
     assert {start % 8 for packed in files.values() for start in block_starts(packed)} == set(range(8))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
@@ -96,3 +105,39 @@ def test_an_archive_that_default_settings_split_is_read_whole_or_not_at_all(spar
     assert n_lines == (2 * n_beside + 1) * len(LINES)
     with pytest.raises(OSError, match="a.bz2"):
         read_lines(spark, make_tree({"a.bz2": beside + damaged + beside}, "damaged"))
+
+
+def test_a_sound_archive_whose_bytes_spell_a_mark_is_read(spark, make_tree, each_plan):
+    misleading = bz2.compress(f"{MARK_SPELLER}\n".encode())
+    assert len(block_starts(misleading)) == 2
+    folder = make_tree({"a.bz2": misleading, "b.bz2": misleading + bz2.compress(b"cat")})
+    assert intact(spark, folder).isEmpty()
+    expected = [("a.bz2", MARK_SPELLER), ("b.bz2", MARK_SPELLER), ("b.bz2", "cat")]
+    with overridden(spark, {NAMES_PER_SCAN.name: 1}):
+        assert_rows(read_lines(spark, folder).select("path", "line"), expected)
+
+
+def test_a_false_mark_excuses_no_damage(spark, make_tree):
+    misleading = bz2.compress(f"{MARK_SPELLER}\n".encode())
+    damaged = misleading + flipped(THREE_BLOCKS, block_starts(THREE_BLOCKS)[1] + 20)
+    with pytest.raises(OSError, match="b.bz2"):
+        read_lines(spark, make_tree({"a.bz2": misleading, "b.bz2": damaged}))
+
+
+@pytest.mark.parametrize("split_bytes", [7, 60, 400])
+def test_the_verdict_does_not_depend_on_where_splits_end(spark, make_tree, split_bytes):
+    cut = cut_in_its_checksum()
+    streams = [cut, *[bz2.compress(b"cat")] * 3, cut, cut, bz2.compress(b""), repetitive(1), cut]
+    whole = b"".join(streams)
+    files = {f"{start}-{bit}.bz2": flipped(whole, start + bit) for start in block_starts(whole) for bit in (20, 79)}
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": 8}):
+        assert_rows(intact(spark, make_tree({**files, "whole.bz2": whole})), [("whole.bz2", len(block_starts(whole)))])
+
+
+def test_a_split_is_reduced_to_a_few_entries_however_many_streams_it_holds(spark, make_tree):
+    location = Location(spark, make_tree({"a.bz2": (bz2.compress(b"cat") * 9 + cut_in_its_checksum()) * 2000}))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 200_000, "spark.sql.files.minPartitionNum": 1}):
+        splits = split_summaries(FileScans(spark, [location.name], f"{location.uri}/"))
+        n_splits, most_entries = splits.selectExpr("count(*)", "max(size(entries))").first()
+    assert 1 < n_splits <= location.size() // 200_000 + 1
+    assert most_entries <= 5
