@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pagesift.operators.joins import lookup_join, unused_name
+from pagesift.operators.joins import lookup_join, quoted, unused_name
 from pagesift.operators.ordering import with_position
 from pagesift.workspace import checkpoint
 
@@ -24,6 +24,7 @@ from pagesift.workspace import checkpoint
 Weigh = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_COPIES = "(epochs + int(lot < threshold))"
 _LOT_BITS, _BITS_PER_LEVEL = 60, 12
 _SEARCHES_PER_TASK = 256
 
@@ -40,8 +41,16 @@ class Mix:
     def allotments(self, share: float = 1.0) -> DataFrame:
         """``(doc_id, source, size, source_size, target, copies)`` for each planned row. Reads no text again."""
         rows = lookup_join(self.measured, self._quotas_of(share).drop("source"), ["source_key"])
-        copies = F.expr("epochs + int(lot < threshold) AS copies")
-        return rows.select("doc_id", "source", "size", "source_size", "target", copies)
+        return rows.selectExpr("doc_id", "source", "size", "source_size", "target", f"{_COPIES} AS copies")
+
+    def report(self) -> DataFrame:
+        """``(share, source, source_size, target, taken, n_documents, n_rows)``: what each mix takes of each source.
+
+        ``taken`` and ``n_rows`` count repeats, and ``n_documents`` does not. Reads no text again.
+        """
+        rows = lookup_join(self.measured, self.quotas.drop("source"), ["source_key"])
+        sums = f"sum(size * {_COPIES}) taken", f"count_if({_COPIES} > 0) n_documents", f"sum({_COPIES}) n_rows"
+        return rows.groupBy("share", "source", "source_size", "target").agg(*map(F.expr, sums))
 
     def apply(self, documents: DataFrame, share: float = 1.0) -> DataFrame:
         """The mix itself: each row as often as it is taken, with its ``epoch`` from 0 in place of any column so named.
@@ -61,7 +70,13 @@ class Mix:
 
 
 def plan_mix(
-    documents: DataFrame, weigh: Weigh, *, shares: Sequence[float] = (1.0,), max_epochs: float = 3, seed: int = 0
+    documents: DataFrame,
+    weigh: Weigh,
+    *,
+    shares: Sequence[float] = (1.0,),
+    max_epochs: float = 3,
+    seed: int = 0,
+    size_column: str | None = None,
 ) -> Mix:
     """Plan a mix of ``(doc_id, text, source)`` for each budget, given as its share of all words, in one pass.
 
@@ -72,12 +87,14 @@ def plan_mix(
     A text's size is its number of words between ASCII white space, however long it is; null has none. A null source
     is a source, and one without words or weight gets nothing. Rows equal in id and text draw the same lot, so they
     count as one document of their summed size. An empty table gives an empty plan.
+
+    With a ``size_column``, such as the ``n_tokens`` of ``count_tokens``, budgets are in its units instead of words.
+    A null or negative size counts as 0.
     """
     shares = tuple(sorted(set(map(float, shares))))
     if not shares or shares[0] < 0 or max_epochs <= 0:
         raise ValueError("there must be a share, none may be negative, and max_epochs must be positive")
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("size")
-    measured = checkpoint(documents.select("doc_id", "source", _source_key(), size, _lot(seed)))
+    measured = checkpoint(documents.select("doc_id", "source", _source_key(), _size(size_column), _lot(seed)))
     sources = checkpoint(weigh(measured.groupBy("source_key", "source").agg(F.sum("size").alias("source_size"))))
     targets = _targets(sources, shares, max_epochs).withColumns(
         {"epochs": F.expr("int(coalesce(floor(try_divide(target, source_size)), 0))")}
@@ -169,5 +186,11 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("source_key")
 
 
+def _size(column: str | None) -> Column:
+    if column:
+        return F.greatest(F.col(quoted(column)).cast("long"), F.lit(0)).alias("size")
+    return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_WORD)).cast("long").alias("size")
+
+
 def _lot(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 64 - _LOT_BITS).alias("lot")
