@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pagesift.functions.paths import qualified_name
 from pagesift.session import moved_to, side_session
+from pagesift.sources.filesystem import Location
 
 _READER_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -79,6 +80,10 @@ class FileScans:
         pieces = self._stored(self._many_files_per_task, f"./\x01.{ending}", separator)
         return _numbered(pieces.where(F.col("ending") == ending))
 
+    @cached_property
+    def _listed(self) -> DataFrame:
+        return self._many_files_per_task.read.load(list(self.roots), "binaryFile", **_READER_OPTIONS)
+
     @cached_property
     def _binary(self) -> DataFrame:
         return self._scan(self._many_files_per_task, "binaryFile")
@@ -91,7 +96,7 @@ class FileScans:
 
     def _scan(self, session: SparkSession, source: str, **options: str) -> DataFrame:
         """A scan is cut into tasks by the settings of the session that made it, whichever session runs it."""
-        files = session.read.load(list(self.roots), source, **_READER_OPTIONS, **options)
+        files = _over_files_of(self._listed, session.read.load([], source, **_READER_OPTIONS, **options))
         metadata = F.col("_metadata")
         files = files.withColumns({"size": metadata["file_size"], "block": metadata["file_block_start"]})
         return moved_to(self.spark, self._visible(files, metadata["file_path"]))
@@ -116,14 +121,32 @@ class FileScans:
         return self._session({"spark.sql.files.openCostInBytes": split_bytes, **counts, **(settings or {})})
 
     def _session(self, settings: Mapping[str, int]) -> SparkSession:
-        """Executors list a wide tree, a few tasks per core. A local disk is listed faster without any task."""
+        """Executors list a wide tree, a few tasks per core. A local disk is listed faster without any task.
+
+        That holds for a mounted one too, where asking for the blocks' locations would start a process for each file.
+        """
         discovery = "spark.sql.sources.parallelPartitionDiscovery"
-        if all(root.startswith("file:") for root in self.roots):
-            listing = {f"{discovery}.threshold": _MAX_INT}
+        if self._is_on_local_disk:
+            listing = {f"{discovery}.threshold": _MAX_INT, "spark.sql.sources.ignoreDataLocality": "true"}
         else:
             listing = {f"{discovery}.parallelism": 2 * self.spark.sparkContext.defaultParallelism}
         return side_session(self.spark, {**listing, **settings})
 
+    @cached_property
+    def _is_on_local_disk(self) -> bool:
+        """Judged by the outermost names, since it decides only how fast the files are listed."""
+        outermost = {min(self.roots), max(self.roots)} if self.roots else ()
+        return all(Location(self.spark, root).behind_mounts().is_local for root in outermost)
+
+
+def _over_files_of(listed: DataFrame, reader: DataFrame) -> DataFrame:
+    """The source and options of ``reader`` on the files of ``listed``. Loading them again would list them again."""
+    files, how = (rows._jdf.queryExecution().analyzed().relation() for rows in (listed, reader))
+    session = reader.sparkSession
+    layout = how.partitionSchema(), how.dataSchema(), how.bucketSpec(), how.fileFormat(), how.options()
+    relation = how.copy(files.location(), *layout, session._jsparkSession)
+    return DataFrame(session._jsparkSession.baseRelationToDataFrame(relation), session)
+
 
 def _numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("seq", F.expr(_PLACE_IN_TASK))

@@ -8,6 +8,7 @@ import pytest
 
 from pagesift.cli import main
 from pagesift.jobs.search import linked_hits, search_directory
+from pagesift.sources.file_scans import FileScans
 from pagesift.streaming.files import LiveWordCount
 from tests.comparison import assert_rows, saved_lines
 
@@ -55,3 +56,17 @@ def test_an_overlap_is_seen_through_the_mount(spark, crawl, tmp_path, capsys):
         assert main(["count", source, output]) == 1
         assert "overlaps" in capsys.readouterr().err
     assert main(["count", f"{crawl}-missing", str(tmp_path / "out")]) == 1
+
+
+def test_a_mounted_disk_is_listed_without_block_locations(spark, crawl, monkeypatch):
+    sessions = []
+    monkeypatch.setattr(FileScans, "_scan", lambda scans, session, source: sessions.append(session))
+    FileScans(spark, [crawl]).whole_files()
+    assert [session.conf.get("spark.sql.sources.ignoreDataLocality") for session in sessions] == ["true"]
+
+
+def test_all_scans_of_an_input_share_one_listing(spark, crawl, make_tree):
+    scans = FileScans(spark, [crawl], f"{crawl}/")
+    scans.whole_files()
+    make_tree({"later.gz": gzip.compress(b"cat")})
+    assert_rows(scans.whole_archives().where("ending = 'gz'").select("path"), [("deep/b.gz",)])
