@@ -8,7 +8,9 @@ import pytest
 
 from pagesift.cli import main
 from pagesift.jobs.search import linked_hits, search_directory
+from pagesift.session import INDEXED_FILES, overridden
 from pagesift.sources.file_scans import FileScans
+from pagesift.sources.text_files import read_lines
 from pagesift.streaming.files import LiveWordCount
 from tests.comparison import assert_rows, saved_lines
 
@@ -70,3 +72,10 @@ def test_all_scans_of_an_input_share_one_listing(spark, crawl, make_tree):
     scans.whole_files()
     make_tree({"later.gz": gzip.compress(b"cat")})
     assert_rows(scans.whole_archives().where("ending = 'gz'").select("path"), [("deep/b.gz",)])
+
+
+def test_unfinished_copies_in_a_crowded_tree_keep_the_mounted_address(spark, crawl, make_tree):
+    make_tree({"deep/e._COPYING_": b"four"})
+    with overridden(spark, {INDEXED_FILES.name: 2}):
+        lines = read_lines(spark, crawl, full_paths=True)
+    assert_rows(lines.where("line = 'four'").select("path"), [(f"{crawl}/deep/e._COPYING_",)])
