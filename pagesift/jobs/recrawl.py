@@ -9,15 +9,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagesift.functions.text import page_postings
+from pagesift.functions.text import digest, page_postings
 from pagesift.operators.changes import CHANGE_ORDER, deciding_changes
 from pagesift.operators.frontier import uncrawled_addresses
+from pagesift.operators.joins import fits_broadcast, split_by_keys
 from pagesift.operators.line_diff import line_differences, successive_states
 from pagesift.operators.ordering import last_row
 from pagesift.operators.search import winners
 from pagesift.operators.words import tokenize_pages, word_counts
-from pagesift.sources.batch_table import BATCH_ID, BatchTable, net_counts
+from pagesift.sources.batch_table import BATCH_ID, BatchTable, SegmentedTable, net_counts
 from pagesift.sources.saved_text import write_lines
+from pagesift.sources.segments import in_segments
 from pagesift.sources.tables import write_parquet
 from pagesift.workspace import checkpoint, stored
 
@@ -116,35 +118,54 @@ class WordCountStore:
 
 
 class PostingStore:
-    """The current ``(word, path, n, line_nos)`` of a crawl, bucketed by word. A refresh stores only what differs."""
+    """The current ``(word, path, n, line_nos)`` of a crawl, in segments that are bucketed and sorted by word.
 
-    _KEY = ["word", "path"]
+    A refresh adds the postings of the pages whose text changed, and then notes their paths. That note withdraws all
+    earlier postings of a page at once, so none of them is computed or moved again.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "word string, path string, n bigint, line_nos array<bigint>"
-        self._table = BatchTable(spark, folder, schema, self._KEY, lookup=["word"], least_buckets=16)
+        self._table = SegmentedTable(spark, folder, schema, lookup=["word"], least_buckets=16, current=self._current)
+        self._renewed = BatchTable(spark, f"{folder}/renewed", "path string", ["path"])
 
     def load(self, pages: DataFrame) -> None:
-        self._table.load(self._postings_of(pages))
-        self._table.compact(fully=False)
+        if not self._table.is_started():
+            self._table.load(self._postings_of(pages))
 
     def refresh(self, batch_id: int, old_pages: DataFrame, new_pages: DataFrame) -> None:
-        """Index the pages that ``PageStore.effect_of`` gives. A posting that has gone is stored without a count."""
-        old = self._postings_of(old_pages).toDF(*self._KEY, "old_n", "old_line_nos")
-        both = self._postings_of(new_pages).join(old, self._KEY, "full")
-        changed = both.where("NOT (n <=> old_n AND line_nos <=> old_line_nos)")
-        self._table.commit(batch_id, changed.drop("old_n", "old_line_nos"))
+        """Index those of the pages that ``PageStore.effect_of`` gives whose text differs."""
+        old = old_pages.select("path", digest("content").alias("old"))
+        both = new_pages.select("path", "content").join(old, "path", "full")
+        changed = stored(both.where(~digest("content").eqNullSafe(F.col("old"))).drop("old"), "changed-pages")
+        self._table.commit(batch_id, self._postings_of(changed))
+        self._renewed.commit(batch_id, changed.select("path"))
 
     def postings(self) -> DataFrame:
-        return self._table.read().where("n IS NOT NULL").drop(BATCH_ID)
+        return self._current(self._table.read(through=self._finished())).drop(BATCH_ID)
 
     def look_up(self, word: str) -> DataFrame:
         """One word's postings, from its own bucket and the few batches since the last compaction."""
-        found = self._table.find(self._table.spark.range(1, numPartitions=1).select(F.lit(word).alias("word")))
-        return found.where("n IS NOT NULL").drop(BATCH_ID)
+        wanted = self._table.spark.range(1, numPartitions=1).select(F.lit(word).alias("word"))
+        return self._current(self._table.find(wanted, through=self._finished())).drop(BATCH_ID)
+
+    def _finished(self) -> int:
+        """A batch takes effect only once its paths are noted, so a stop never shows two versions of a page."""
+        return max(self._renewed.newest(), 0)
+
+    def _current(self, postings: DataFrame) -> DataFrame:
+        """Without the withdrawn postings. At most those of the renewed pages are shuffled."""
+        renewed = self._renewed.read().toDF("renewed_path", "renewed_in")
+        withdrawn = F.expr(f"path = renewed_path AND {BATCH_ID} < renewed_in")
+        if fits_broadcast(renewed):
+            return postings.join(F.broadcast(renewed), withdrawn, "left_anti")
+        doubted, untouched = split_by_keys(postings, renewed.selectExpr("renewed_path AS path"))
+        return untouched.union(doubted.join(renewed.hint("shuffle_hash"), withdrawn, "left_anti"))
 
-    def _postings_of(self, pages: DataFrame) -> DataFrame:
-        return pages.select("path", F.inline(page_postings("content"))).select(*self._KEY, "n", "line_nos")
+    @staticmethod
+    def _postings_of(pages: DataFrame) -> DataFrame:
+        segments = in_segments(pages.select("path", "content"), "path")
+        return segments.select("path", F.inline(page_postings("content"))).select("word", "path", "n", "line_nos")
 
 
 class SearchResultStore:

@@ -13,6 +13,7 @@ from pagesift.operators.joins import SaltedRows, fits_broadcast, prefilter, spli
 from pagesift.operators.ordering import last_row
 from pagesift.session import BUCKET_BYTES
 from pagesift.sources.filesystem import Location, escape_glob, is_complete
+from pagesift.sources.segments import write_segments
 from pagesift.sources.tables import write_parquet
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -73,6 +74,10 @@ class BatchTable:
     def is_started(self) -> bool:
         return any(self._parts(_BATCH))
 
+    def newest(self) -> int:
+        """The number of the last complete batch, or -1."""
+        return next((part.last for part in self._parts(_BATCH)), -1)
+
     def load(self, rows: DataFrame) -> None:
         """Store the table's first contents, as batch 0, unless it has been started."""
         if not self.is_started():
@@ -80,14 +85,13 @@ class BatchTable:
 
     def commit(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch. One that is already there is left alone; one that was cut short is written again."""
-        newest = next((part.last for part in self._parts(_BATCH)), -1)
+        newest = self.newest()
         if batch_id > newest:
-            write_parquet(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._batch_folder(batch_id))
+            self._write_batch(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long")), self._batch_folder(batch_id))
         elif not self.has(batch_id):
             raise ValueError(f"batch {batch_id} cannot follow batch {newest} of {self.folder}")
         loose = [part for part in self._live_parts() if part.first is None]
-        too_large = self.lookup and sum(map(self._bytes, loose)) > _GROWTH * BUCKET_BYTES.of(self.spark)
-        if len(loose) >= self.most_batches or too_large:
+        if len(loose) >= self.most_batches or self._slow_lookups(loose):
             self.compact(fully=False)
 
     def compact(self, *, fully: bool = True) -> None:
@@ -98,10 +102,7 @@ class BatchTable:
         while parts and (fully or parts[0].first is None or self._bytes(parts[0]) <= _GROWTH * max(size, bucket_bytes)):
             taken.append(parts.pop(0))
             size += self._bytes(taken[-1])
-        buckets = 2 ** max(size // bucket_bytes, self.least_buckets - 1).bit_length() if self.lookup else 1
-        folder = f"{self.folder}/{_COMPACTED}-{taken[0].last:08d}-{parts[0].last + 1 if parts else 0:08d}-{buckets}"
-        rows = self._merged(taken).withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
-        write_parquet(rows.sortWithinPartitions("bucket", *self.lookup), folder, ["bucket"])
+        folder = self._write_compacted(self._merged(taken), size, taken[0].last, parts[0].last + 1 if parts else 0)
         names = ", ".join(part.folder.rpartition("/")[2] for part in taken)
         _log.warning("%s supersedes %s, which can be removed after the next batch", folder, names)
 
@@ -136,6 +137,20 @@ class BatchTable:
             rows = SaltedRows.of(prefilter(rows, keys), keys.columns).join(keys, "left_semi")
         return self.merge(rows, self.key) if self.key and len(parts) > 1 else rows
 
+    def _write_batch(self, rows: DataFrame, folder: str) -> None:
+        write_parquet(rows, folder)
+
+    def _slow_lookups(self, loose: Sequence[_Part]) -> bool:
+        return bool(self.lookup) and sum(map(self._bytes, loose)) > _GROWTH * BUCKET_BYTES.of(self.spark)
+
+    def _write_compacted(self, rows: DataFrame, size: int, last: int, first: int) -> str:
+        filled = size // BUCKET_BYTES.of(self.spark)
+        buckets = 2 ** max(filled, self.least_buckets - 1).bit_length() if self.lookup else 1
+        folder = self._compacted_folder(last, first, buckets)
+        rows = rows.withColumn("bucket", self._bucket(buckets)).hint("rebalance", "bucket")
+        write_parquet(rows.sortWithinPartitions("bucket", *self.lookup), folder, ["bucket"])
+        return folder
+
     def _merged(self, parts: Sequence[_Part]) -> DataFrame:
         """Rows of the oldest part that no later one touches are not shuffled."""
         folders = [part.folder for part in parts]
@@ -182,3 +197,40 @@ class BatchTable:
 
     def _batch_folder(self, batch_id: int) -> str:
         return f"{self.folder}/{_BATCH}-{batch_id:08d}"
+
+    def _compacted_folder(self, last: int, first: int, buckets: int) -> str:
+        return f"{self.folder}/{_COMPACTED}-{last:08d}-{first:08d}-{buckets}"
+
+
+@dataclass(frozen=True)
+class SegmentedTable(BatchTable):
+    """A batch table without a key, for rows with a ``path`` that come in ``segments``. Each is sorted in place.
+
+    A lookup opens one bucket of each compacted segment, and Parquet skips the pages of other keys, in recent batches
+    too. So batches are compacted only once they are many, which leaves out the rows that ``current`` drops.
+    """
+
+    current: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def is_started(self) -> bool:
+        return bool(self._live_parts())
+
+    def load(self, rows: DataFrame) -> None:
+        """Store the table's first contents, as batch 0 and already compacted, unless it has been started."""
+        if not self.is_started():
+            self._write_buckets(rows.withColumn(BATCH_ID, F.lit(0).cast("long")), 0, 0)
+
+    def _write_batch(self, rows: DataFrame, folder: str) -> None:
+        write_segments(rows, folder, self.lookup)
+
+    def _slow_lookups(self, loose: Sequence[_Part]) -> bool:
+        return False
+
+    def _write_compacted(self, rows: DataFrame, size: int, last: int, first: int) -> str:
+        n_segments = 1 + _GROWTH * size // BUCKET_BYTES.of(self.spark)
+        return self._write_buckets(self.current(rows).repartition(n_segments, "path"), last, first)
+
+    def _write_buckets(self, rows: DataFrame, last: int, first: int) -> str:
+        folder = self._compacted_folder(last, first, self.least_buckets)
+        write_segments(rows.withColumn("bucket", self._bucket(self.least_buckets)), folder, self.lookup, ["bucket"])
+        return folder

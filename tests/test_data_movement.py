@@ -7,7 +7,9 @@ from contextlib import contextmanager
 
 import pytest
 
+from pagesift.jobs.recrawl import PostingStore
 from pagesift.operators.similar import nearest_pages
+from tests.comparison import assert_rows
 
 N_PAGES, N_LINES, N_WORDS = 200, 2, 60
 N_TOKENS = N_PAGES * N_LINES * N_WORDS
@@ -53,3 +55,27 @@ def test_finding_similar_pages_shuffles_no_pairs(spark, pages):
 def test_pages_that_share_no_telling_word_have_no_similar_ones(spark, contents):
     rows = [(str(number), content) for number, content in enumerate(contents)]
     assert nearest_pages(spark.createDataFrame(rows, "path string, content string")).isEmpty()
+
+
+def test_refreshing_an_index_shuffles_pages_and_no_postings(spark, pages, tmp_path):
+    index = PostingStore(spark, str(tmp_path))
+    with shuffled(spark) as moved:
+        index.load(pages)
+        index.refresh(1, pages, pages.selectExpr("path", "'cat\\n' || content AS content"))
+        assert sum(row.n for row in index.postings().collect()) == N_TOKENS + N_PAGES
+    assert 0 < moved["rows"] < 10 * N_PAGES
+
+
+def test_withdrawn_postings_stay_away_through_a_stop_and_a_compaction(spark, tmp_path, each_plan):
+    def texts(**contents):
+        return spark.createDataFrame(contents.items(), "path string, content string")
+
+    index, after = PostingStore(spark, str(tmp_path)), [("cat", "a", 1, [2]), ("cat", "c", 1, [1])]
+    index.load(texts(a="cat dog", b="cat", c="cat"))
+    index._table.commit(1, index._postings_of(texts(a="\ncat")))
+    assert_rows(index.look_up("cat"), [("cat", path, 1, [1]) for path in "abc"])
+    index.refresh(1, texts(a="cat dog", b="cat"), texts(a="\ncat"))
+    assert_rows(index.postings(), after)
+    index._table.compact()
+    assert_rows(index._table.read().drop("batch_id"), after)
+    assert_rows(index.look_up("cat"), after)
