@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_PER_PASS = 2**20
+_BYTES_AT_A_TIME = 2**17
 
 
 class KeywordAutomaton:
@@ -24,28 +25,47 @@ class KeywordAutomaton:
     """
 
     def __init__(self, keywords: pa.Table):
-        patterns = keywords["keyword"].unique()
-        self._keywords, self._scopes = keywords, keywords["scope"].unique()
-        pattern, scope = _numbered(keywords["keyword"], patterns), _numbered(keywords["scope"], self._scopes)
-        self._rows = pd.DataFrame({"row": range(len(keywords)), "pattern": pattern, "scope": scope})
+        patterns, scopes = keywords["keyword"].unique(), keywords["scope"].unique()
+        self._keywords, self._scopes = keywords, pd.Index(scopes.to_pylist(), dtype=object)
         self._sizes = pc.binary_length(patterns).to_numpy()
+        searches = self._search_of(_numbered(keywords["scope"], scopes), _numbered(keywords["keyword"], patterns))
+        self._rows = np.argsort(searches, kind="stable")
+        self._searches = searches[self._rows]
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for number, keyword in enumerate(patterns.to_pylist()):
             self._automaton.add_word(keyword.encode().decode("latin-1"), number)
         self._automaton.make_automaton()
 
     def match(self, lines: pa.ListArray, scopes: pa.ListArray) -> pa.ListArray:
-        """For each text, the rows of the keywords of its scopes that it contains, with their ``hits``."""
+        """For each text, the rows of the keywords of its scopes that it contains, with their ``hits``.
+
+        A text may hold very many keywords of other scopes. Only a few texts' worth of those exist at a time.
+        """
+        line_bytes = pc.binary_length(lines.flatten()).to_numpy() + 1
+        text_ends = np.cumsum(lines.value_lengths().fill_null(0).to_numpy())
+        shares = np.append(0, np.cumsum(line_bytes))[text_ends] // _BYTES_AT_A_TIME
+        cuts = pairwise([0, *(np.flatnonzero(np.diff(shares)) + 1), len(lines)])
+        return pa.concat_arrays([self._match_few(lines[start:end], scopes[start:end]) for start, end in cuts])
+
+    def _match_few(self, lines: pa.ListArray, scopes: pa.ListArray) -> pa.ListArray:
         line, pattern = divmod(pd.unique(np.concatenate([*self._occurrences(lines.flatten())])), len(self._sizes))
         hits = pd.DataFrame({"text": lines.value_parent_indices().take(line), "pattern": pattern})
         hits = hits.groupby(["text", "pattern"], as_index=False).size()
-        held = pd.DataFrame({"text": scopes.value_parent_indices(), "scope": _numbered(scopes.flatten(), self._scopes)})
-        found = hits.merge(held[held.scope >= 0]).merge(self._rows).sort_values("text", kind="stable")
-        rows = self._keywords.take(found.row.to_numpy()).append_column("hits", pa.array(found["size"], pa.int64()))
+        scope = self._scopes.get_indexer(scopes.flatten().to_numpy(zero_copy_only=False))
+        held = pd.DataFrame({"text": scopes.value_parent_indices(), "scope": scope})
+        met = hits.merge(held[held.scope >= 0]).sort_values("text", kind="stable")
+        searches = self._search_of(met.scope.to_numpy(), met.pattern.to_numpy())
+        first, last = (np.searchsorted(self._searches, searches, side) for side in ("left", "right"))
+        found = met.take(np.repeat(np.arange(len(met)), last - first))
+        places = np.repeat(last - np.cumsum(last - first), last - first) + np.arange(len(found))
+        rows = self._keywords.take(self._rows[places]).append_column("hits", pa.array(found["size"], pa.int64()))
         structs = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
         offsets = np.searchsorted(found.text, np.arange(len(lines) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, structs)
 
+    def _search_of(self, scope: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+        return scope.astype(np.int64) * len(self._sizes) + pattern
+
     def _occurrences(self, lines: pa.Array) -> Iterator[np.ndarray]:
         """Arrays of ``line * number of patterns + pattern``. The lines are searched end to end."""
         bounds = np.append(0, np.cumsum(pc.binary_length(lines).to_numpy(), dtype=np.int64))
