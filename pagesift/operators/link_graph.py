@@ -20,7 +20,8 @@ from pagesift.workspace import checkpoint
 
 _STEPS_PER_CHECKPOINT = 8
 _LEVELS_PER_PRUNING = 12
-_EDGES_PER_TASK = 10_000
+_EDGES_WORTH_A_TASK = 10_000
+_EDGES_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -116,10 +117,12 @@ def _iterating(edges: DataFrame) -> Iterator[SaltedRows]:
     """The edges, salted and pinned by source, in a session of their own that makes each step cheap.
 
     Every step has the same partitions, as many as the edges can fill, so adaptive execution has nothing to
-    decide. Without it several steps run as one job, and checkpoints keep their partitioning.
+    decide. Without it several steps run as one job, and checkpoints keep their partitioning. Each task of each
+    step reports to the driver, so there are more tasks than cores only once the tasks are full.
     """
-    spark = edges.sparkSession
-    partitions = min(shuffle_partitions(spark), 1 + edges.count() // _EDGES_PER_TASK)
+    spark, n_edges = edges.sparkSession, edges.count()
+    busy_cores = min(spark.sparkContext.defaultParallelism, 1 + n_edges // _EDGES_WORTH_A_TASK)
+    partitions = min(shuffle_partitions(spark), max(busy_cores, n_edges // _EDGES_PER_TASK))
     session = side_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions})
     with SaltedRows.of(moved_to(session, edges), ["source"]).pinned() as pinned:
         yield pinned
