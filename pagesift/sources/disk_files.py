@@ -60,6 +60,16 @@ def list_files(spark: SparkSession, roots: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def with_sizes(files: DataFrame) -> DataFrame:
+    """Add the ``size`` of the file at each ``name``. One that is missing fails the job."""
+
+    @F.arrow_udf("long")
+    def size(names: pa.Array) -> pa.Array:
+        return pa.array((os.path.getsize(name.removeprefix(DISK_SCHEME)) for name in names.to_pylist()), pa.int64())
+
+    return checkpoint(files.withColumn("size", size("name")))
+
+
 def sort_out(files: DataFrame, small_bytes: int, small_archive_bytes: int) -> DataFrame:
     """Deal the files out evenly, and add ``small``: whether a file's text fits in one row.
 

@@ -6,6 +6,7 @@ import zlib
 
 import pytest
 
+from pagesift.jobs.search import linked_hits, search_directory
 from pagesift.session import INDEXED_FILES, SMALL_FILE_BYTES, overridden
 from pagesift.sources.file_scans import FileScans
 from pagesift.sources.text_files import read_lines, read_pages
@@ -45,3 +46,9 @@ def test_a_damaged_file_in_a_crowded_tree_fails_the_read(spark, crawl, make_tree
     make_tree({f"cut{ending}": PACKERS[ending](SHORT)[:kept]})
     with pytest.raises(Exception, match=f"cut{ending}"):
         read_lines(spark, crawl).count()
+
+
+def test_many_full_paths_lead_to_their_links_without_an_index(spark, crawl, tmp_path):
+    search_directory(spark, crawl, str(tmp_path / "hits"), "cat", full_paths=True)
+    expected = [(f"file:{crawl}/{path}", text.count(b"cat"), records(text)[0]) for path, text in TEXTS.items()]
+    assert_rows(linked_hits(spark, str(tmp_path / "hits")).drop("position"), expected)
