@@ -47,7 +47,8 @@ class LiveWordCount(StreamJob):
         if started := Location(self.spark, ledger).exists():
             landed = checkpoint(landed.join(read_parquet(self.spark, _LEDGER, ledger), "path", "left_anti"))
         if not (started and landed.isEmpty()):
-            landed.coalesce(1).write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger, "append")
+            entries = landed.coalesce(1) if max_files_per_batch else landed.hint("rebalance")
+            entries.write.option("maxRecordsPerFile", max_files_per_batch or 0).parquet(ledger, "append")
         pace = {"maxFilesPerTrigger": 1} if max_files_per_batch else {}
         return self.spark.readStream.options(**pace).schema(_LEDGER).parquet(escape_glob(ledger))
 

@@ -10,6 +10,7 @@ from pagesift.jobs.search import linked_hits, search_directory
 from pagesift.session import INDEXED_FILES, SMALL_FILE_BYTES, overridden
 from pagesift.sources.file_scans import FileScans
 from pagesift.sources.text_files import read_lines, read_pages
+from pagesift.streaming.files import LiveWordCount
 from tests.brute_force import records
 from tests.comparison import assert_rows
 
@@ -52,3 +53,11 @@ def test_many_full_paths_lead_to_their_links_without_an_index(spark, crawl, tmp_
     search_directory(spark, crawl, str(tmp_path / "hits"), "cat", full_paths=True)
     expected = [(f"file:{crawl}/{path}", text.count(b"cat"), records(text)[0]) for path, text in TEXTS.items()]
     assert_rows(linked_hits(spark, str(tmp_path / "hits")).drop("position"), expected)
+
+
+def test_a_crowded_folder_is_watched_without_an_index(spark, crawl, make_tree, tmp_path):
+    for n_files in (5, 10):
+        landing = make_tree({f"{number}.gz": gzip.compress(b"cat dog cat") for number in range(n_files)}, "landing")
+        job = LiveWordCount(spark, str(tmp_path / "job"))
+        job.watch(landing)
+        assert_rows(job.results(), [("cat", 2 * n_files), ("dog", n_files)])
