@@ -10,10 +10,12 @@ from pagesift.operators.joins import lookup_join
 from pagesift.operators.matching import match_keywords
 from pagesift.session import shuffle_partitions
 from pagesift.sources.filesystem import replacing
+from pagesift.sources.segments import SEGMENT_BUCKETS, in_segments, write_segments
 from pagesift.sources.tables import read_parquet, write_parquet, write_table
 from pagesift.workspace import checkpoint
 
 _LAYOUT = ["buckets", "bucket"]
+_LINES_TOGETHER = 1024
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,15 @@ class LineIndex:
     def build(self, feed: DataFrame) -> "LineIndex":
         """Replace the index. Postings are flat rows, so no word or page is too large for it.
 
-        The few repeated lines stay in, which saves shuffling the text. A search counts distinct lines anyway.
+        The lines are dealt into segments, whose postings are sorted and stored without a shuffle. The few repeated
+        lines stay in, since a search counts distinct lines anyway.
         """
-        postings = feed.select(F.explode(F.array_distinct(words("line"))).alias("word"), "path", "line_no")
+        lines = in_segments(feed.select("path", "line_no", "line"), "path", F.expr(f"line_no DIV {_LINES_TOGETHER}"))
+        postings = lines.select(F.explode(F.array_distinct(words("line"))).alias("word"), "path", "line_no")
+        placed = postings.withColumn("bucket", _bucket_of(F.col("word"), F.lit(SEGMENT_BUCKETS)))
         with replacing(self.spark, self.folder) as target:
-            stored = _write_by_word(postings, f"{target}/postings")
+            write_segments(placed, f"{target}/postings/buckets={SEGMENT_BUCKETS}", ["word"], ["bucket"])
+            stored = _read_by_word(self.spark, f"{target}/postings", "word string")
             write_parquet(stored.select("word", "bucket").distinct(), f"{target}/vocabulary")
         return self
 
@@ -71,7 +77,10 @@ class LineIndex:
         buckets = carriers.agg(F.collect_set("bucket")).first()[0]
         postings = _read_by_word(self.spark, f"{self.folder}/postings", "word string, path string, line_no bigint")
         lines = lookup_join(postings.where(F.col("bucket").isin(buckets)), carriers.drop("bucket"), ["word"])
-        return lines.groupBy("keyword_id", "path").agg(F.count_distinct("line_no").alias("hits"))
+        # A bit for each line makes the lines distinct before the shuffle, with one row for 64 of them.
+        stretches = lines.groupBy("keyword_id", "path", F.shiftright("line_no", 6))
+        marked = stretches.agg(F.expr("bit_or(shiftleft(1L, int(line_no & 63))) AS lines"))
+        return marked.groupBy("keyword_id", "path").agg(F.zeroifnull(F.sum(F.bit_count("lines"))).alias("hits"))
 
 
 def _bucket_of(word: Column, buckets: Column) -> Column:

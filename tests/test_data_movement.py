@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import pytest
 
+from pagesift.jobs.index import LineIndex
 from pagesift.jobs.recrawl import PostingStore
 from pagesift.operators.similar import nearest_pages
 from tests.comparison import assert_rows
@@ -79,3 +80,13 @@ def test_withdrawn_postings_stay_away_through_a_stop_and_a_compaction(spark, tmp
     index._table.compact()
     assert_rows(index._table.read().drop("batch_id"), after)
     assert_rows(index.look_up("cat"), after)
+
+
+def test_indexing_a_feed_shuffles_lines_and_no_postings(spark, lines, tmp_path):
+    far_apart = [("long", line_no, "cat cats") for line_no in (1, 63, 64, 64, 65, 127, 2**40)]
+    feed = spark.createDataFrame(lines + far_apart, "path string, line_no bigint, line string")
+    with shuffled(spark) as moved:
+        index = LineIndex(spark, str(tmp_path / "index")).build(feed)
+    assert 0 < moved["rows"] < N_TOKENS / 4
+    keywords = spark.createDataFrame([(1, "cat")], "keyword_id bigint, keyword string")
+    assert_rows(index.search(keywords), [(1, "long", 6)])
