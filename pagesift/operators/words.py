@@ -3,18 +3,21 @@
 Counts are summed in each task before they are shuffled, so a common word costs one row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagesift.functions.text import page_words, words
 from pagesift.functions.times import utc_day
-from pagesift.operators.joins import vocabulary_join
+from pagesift.operators.joins import prefilter
 from pagesift.operators.ordering import top_rows
 from pagesift.operators.running import along_order, sum_before
-from pagesift.workspace import checkpoint, stored
+from pagesift.session import SEGMENT_BYTES
+from pagesift.workspace import checkpoint
 
 
 def tokenize(lines: DataFrame) -> DataFrame:
@@ -83,25 +86,48 @@ def words_near(lines: DataFrame, keyword: str) -> DataFrame:
 def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: int = 5) -> DataFrame:
     """``(phrase, n_words, n, n_pages)`` of the runs of two or more words of a line that occur often.
 
-    The lines are computed and split once. Phrases then grow one word at a time, and only the occurrences of
-    frequent ones are stored for the next length. Each length is counted without paths. Pages are counted last,
-    in one aggregation over the phrases that proved frequent.
+    The lines are computed once and gathered by page. So a task can count both a phrase's occurrences and its pages,
+    and only those counts are shuffled. Each length counts just the runs that open and close with a frequent phrase
+    of the length before.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
-    split = stored(lines.select("path", words("line").alias("words")), "line-words")
-    starts = split.select("*", F.posexplode("words").alias("place", "phrase"))
-    growing, found = starts.selectExpr("path", "phrase", f"slice(words, place + 2, {max_words - 1:d}) AS ahead"), []
-    for n_words in range(2, max_words + 1):
-        longer = "phrase || ' ' || ahead[0] AS phrase", f"slice(ahead, 2, {max_words:d}) AS ahead"
-        grown = growing.where("size(ahead) > 0").selectExpr("path", *longer)
-        frequent = checkpoint(grown.groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
-        growing = vocabulary_join(grown, frequent, ["phrase"], "n")
-        if n_words < max_words:
-            growing = stored(growing, "phrases")
-        found.append(growing.select("phrase", F.lit(n_words).alias("n_words"), "n", "path"))
-    phrases = reduce(DataFrame.union, found).groupBy("phrase", "n_words", "n")
-    return phrases.agg(F.count_distinct("path").alias("n_pages"))
+    found = []
+    with _gathered_by_page(lines.select("path", "line")) as parts:
+        for n_words in range(2, max_words + 1):
+            shorter = found[-1] if found else None
+            uses = (_runs(part, n_words, shorter).groupBy("path", "phrase").count() for part in parts)
+            counts = F.lit(n_words).alias("n_words"), F.sum("count").alias("n"), F.count("path").alias("n_pages")
+            phrases = reduce(DataFrame.union, uses).groupBy("phrase").agg(*counts)
+            found.append(checkpoint(phrases.where(F.col("n") >= min_count)))
+    return reduce(DataFrame.union, found)
+
+
+@contextmanager
+def _gathered_by_page(lines: DataFrame) -> Iterator[list[DataFrame]]:
+    """The lines partitioned by ``path``. Those of pages too large for one task come apart, and stay spread out."""
+    spark, task_bytes = lines.sparkSession, max(SEGMENT_BYTES.of(lines.sparkSession) // 2, 1)
+    with ExitStack() as cleanup:
+        cleanup.callback(lines.persist(StorageLevel.DISK_ONLY).unpersist)
+        sizes = lines.groupBy("path").agg(F.expr("sum(octet_length(concat_ws('', path, line))) AS size"))
+        total, huge = sizes.selectExpr("sum(size)", f"collect_list(path) FILTER (WHERE size > {task_bytes})").first()
+        is_huge = F.col("path").isin(huge).eqNullSafe(True)
+        n_tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // task_bytes)
+        ordinary = lines.where(~is_huge).repartition(n_tasks, "path").sortWithinPartitions("path")
+        cleanup.callback(ordinary.persist(StorageLevel.DISK_ONLY).unpersist)
+        # Spark relies on the partitioning of cached rows only once they are there.
+        ordinary.count()
+        yield [ordinary, lines.where(is_huge)] if huge else [ordinary]
+
+
+def _runs(lines: DataFrame, n_words: int, shorter: DataFrame | None) -> DataFrame:
+    """``(path, phrase)`` of each run of words, less most of those that the frequent ``shorter`` phrases rule out."""
+    split = lines.select("path", words("line").alias("words"))
+    starts = split.select("*", F.posexplode("words")).where(f"pos + {n_words:d} <= size(words)")
+    for start in () if shorter is None else (1, 2):
+        inner = F.expr(f"concat_ws(' ', slice(words, pos + {start}, {n_words - 1:d}))")
+        starts = prefilter(starts.withColumn("key", F.xxhash64(inner)), shorter.selectExpr("xxhash64(phrase) AS key"))
+    return starts.selectExpr("path", f"concat_ws(' ', slice(words, pos + 1, {n_words:d})) AS phrase")
 
 
 def daily_vocabulary(pages: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pagesift.jobs.index import LineIndex
 from pagesift.jobs.recrawl import PostingStore
 from pagesift.operators.similar import nearest_pages
+from pagesift.operators.words import frequent_word_sequences
 from tests.comparison import assert_rows
 
 N_PAGES, N_LINES, N_WORDS = 200, 2, 60
@@ -90,3 +91,12 @@ def test_indexing_a_feed_shuffles_lines_and_no_postings(spark, lines, tmp_path):
     assert 0 < moved["rows"] < N_TOKENS / 4
     keywords = spark.createDataFrame([(1, "cat")], "keyword_id bigint, keyword string")
     assert_rows(index.search(keywords), [(1, "long", 6)])
+
+
+def test_the_pages_of_a_phrase_are_counted_before_the_shuffle(spark):
+    n_pages, line = 1000 * spark.sparkContext.defaultParallelism, " ".join("abcdefghijk")
+    copies = spark.range(n_pages).selectExpr("string(id) AS path", f"'{line}' AS line")
+    with shuffled(spark) as moved:
+        found = frequent_word_sequences(copies, max_words=3).collect()
+    assert [(row.n, row.n_pages) for row in found] == [(n_pages, n_pages)] * 19
+    assert 0 < moved["rows"] < 3 * n_pages

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from pagesift.operators.words import frequent_word_sequences
+from pagesift.session import SEGMENT_BYTES, overridden
 from tests.comparison import assert_rows
 
 LINES = "path string, line string"
@@ -37,3 +38,10 @@ def test_no_lines_give_no_phrases(spark):
 def test_a_single_word_is_no_phrase(spark):
     with pytest.raises(ValueError, match="two words"):
         frequent_word_sequences(spark.createDataFrame([], LINES), max_words=1)
+
+
+def test_a_page_too_large_for_one_task_still_counts_once(spark):
+    lines = [("huge", "a b c")] * 50 + [("small", "a b"), ("other", "b c a b")]
+    with overridden(spark, {SEGMENT_BYTES.name: 100}):
+        found = frequent_word_sequences(spark.createDataFrame(lines, LINES), 2, 3)
+    assert_rows(found, count_every_run(lines, 2, 3))
