@@ -6,6 +6,7 @@ import zlib
 
 import pytest
 
+from pagesift.jobs.ingest import ingest_lines
 from pagesift.jobs.search import linked_hits, search_directory
 from pagesift.session import INDEXED_FILES, SMALL_FILE_BYTES, overridden
 from pagesift.sources.file_scans import FileScans
@@ -61,3 +62,8 @@ def test_a_crowded_folder_is_watched_without_an_index(spark, crawl, make_tree, t
         job = LiveWordCount(spark, str(tmp_path / "job"))
         job.watch(landing)
         assert_rows(job.results(), [("cat", 2 * n_files), ("dog", n_files)])
+
+
+def test_the_lines_of_a_crowded_tree_are_numbered(spark, crawl, tmp_path):
+    expected = [(path, *line) for path, text in TEXTS.items() for line in enumerate(records(text), start=1)]
+    assert_rows(ingest_lines(spark, crawl, str(tmp_path / "lines")), expected)
