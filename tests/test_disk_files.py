@@ -7,7 +7,7 @@ import zlib
 import pytest
 
 from pagesift.jobs.ingest import ingest_lines
-from pagesift.jobs.search import linked_hits, search_directory
+from pagesift.jobs.search import linked_hits, rank_hits, search_directory
 from pagesift.session import INDEXED_FILES, SMALL_FILE_BYTES, overridden
 from pagesift.sources.file_scans import FileScans
 from pagesift.sources.text_files import read_lines, read_pages
@@ -67,3 +67,12 @@ def test_a_crowded_folder_is_watched_without_an_index(spark, crawl, make_tree, t
 def test_the_lines_of_a_crowded_tree_are_numbered(spark, crawl, tmp_path):
     expected = [(path, *line) for path, text in TEXTS.items() for line in enumerate(records(text), start=1)]
     assert_rows(ingest_lines(spark, crawl, str(tmp_path / "lines")), expected)
+
+
+def test_ranking_many_saved_hits_opens_the_named_files_only(spark, crawl, make_tree):
+    saved = "".join(f"{path}:::///2\n" for path in sorted(TEXTS) if TEXTS[path] == SHORT).encode()
+    hits = make_tree({"sound": saved, "stale": saved + b"gone:::///1\n"}, "hits")
+    make_tree({"unnamed.gz": b"\x1f"})
+    assert_rows(rank_hits(spark, crawl, f"{hits}/sound", "cat").select("link", "score"), [("short", 2)])
+    with pytest.raises(Exception, match="gone"):
+        rank_hits(spark, crawl, f"{hits}/stale", "cat")
