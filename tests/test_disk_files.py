@@ -76,3 +76,8 @@ def test_ranking_many_saved_hits_opens_the_named_files_only(spark, crawl, make_t
     assert_rows(rank_hits(spark, crawl, f"{hits}/sound", "cat").select("link", "score"), [("short", 2)])
     with pytest.raises(Exception, match="gone"):
         rank_hits(spark, crawl, f"{hits}/stale", "cat")
+
+
+def test_a_line_limit_holds_in_a_crowded_tree(spark, crawl):
+    expected = [(path, line) for path, text in TEXTS.items() for line in records(text, max_line_bytes=10)]
+    assert_rows(read_lines(spark, crawl, max_line_bytes=10).drop("pos"), expected)
