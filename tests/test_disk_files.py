@@ -81,3 +81,8 @@ def test_ranking_many_saved_hits_opens_the_named_files_only(spark, crawl, make_t
 def test_a_line_limit_holds_in_a_crowded_tree(spark, crawl):
     expected = [(path, line) for path, text in TEXTS.items() for line in records(text, max_line_bytes=10)]
     assert_rows(read_lines(spark, crawl, max_line_bytes=10).drop("pos"), expected)
+
+
+def test_a_crowded_tree_is_searched_by_delimited_records(spark, crawl, tmp_path):
+    found = search_directory(spark, crawl, str(tmp_path / "hits"), "cat", delimiter="</p>")
+    assert_rows(found.select("link", "score", "n_records"), [("short", 2, 3), ("long", 200, 201)])
