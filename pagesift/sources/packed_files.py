@@ -1,11 +1,12 @@
 """A crawl directory packed into a table of ``(path, content)``, with each file's bytes in a row."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,23 +48,45 @@ def unpack_files(files: DataFrame, folder: str) -> str:
     """Restore the rows, byte for byte, as files under ``folder``, and return the folder.
 
     Executors write the files. Each takes its name only when it is whole, so a retried task or a stream
-    that watches the folder never meets half a file.
+    that watches the folder never meets half a file. A new folder on a disk is filled under a hidden name
+    and renamed once, which spares a rename for every file.
     """
     filesystem, root = Location(files.sparkSession, folder).for_arrow()
-    filesystem.create_dir(root)
+    is_staged = isinstance(filesystem, LocalFileSystem) and not os.path.lexists(root)
+    target = posixpath.join(posixpath.dirname(root), f".unfinished-{uuid.uuid4().hex}") if is_staged else root
+    filesystem.create_dir(target)
+
+    def replace(name: str, content: bytes) -> None:
+        unfinished = f"{posixpath.dirname(name)}/.{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(unfinished, compression=None) as output:
+            output.write(content)
+        filesystem.move(unfinished, name)
+
+    def create(name: str, content: bytes) -> None:
+        """A file that is there already may be half written, or still open in another attempt of the task."""
+        try:
+            with open(name, "xb", buffering=0) as output:
+                rest = memoryview(content)
+                while rest:
+                    rest = rest[output.write(rest) :]
+        except FileExistsError:
+            replace(name, content)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store = create if is_staged else replace
         for batch in batches:
+            made = {target}
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                parent = posixpath.dirname(f"{root}/{path}")
-                unfinished = f"{parent}/.{uuid.uuid4().hex}"
-                filesystem.create_dir(parent)
-                with filesystem.open_output_stream(unfinished, compression=None) as output:
-                    output.write(content.as_py())
-                filesystem.move(unfinished, f"{root}/{path}")
+                name = f"{target}/{path}"
+                if (parent := name.rpartition("/")[0]) not in made:
+                    filesystem.create_dir(parent)
+                    made.add(parent)
+                store(name, content.as_py())
             yield batch.select(["path"])
 
     stays_inside = F.assert_true(~F.col("path").rlike(_LEAVES_FOLDER), F.concat(F.lit("not a relative path: "), "path"))
     written = files.where(stays_inside.isNull()).select("path", "content").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
+    if is_staged:
+        filesystem.move(target, root)
     return folder
