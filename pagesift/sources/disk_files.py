@@ -5,10 +5,11 @@ Spark's file index costs the driver time and memory for every file. Here the lis
 """
 
 import os
+import re
 import sys
 from collections import deque
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 from itertools import batched, islice
 
 import pyarrow as pa
@@ -30,6 +31,7 @@ _SHARES_PER_TASK = 64
 _NAMES_PER_BATCH = 2**13
 _BYTES_PER_BATCH = 2**22
 _BYTES_PER_OPEN = 2**12
+_BYTES_PER_READ = 2**16
 _BYTES_PER_TASK = 2**26
 _ENTRY = pa.schema({"name": pa.string(), "size": pa.int64()})
 
@@ -86,20 +88,47 @@ def sort_out(files: DataFrame, small_bytes: int, small_archive_bytes: int) -> Da
     def is_small(names: pa.Array, sizes: pa.Array, codecs: pa.Array) -> pa.Array:
         return pa.array(map(fits, names.to_pylist(), sizes.to_pylist(), codecs.to_pylist()), pa.bool_())
 
-    work = files.agg(F.sum(F.least("size", F.lit(small_bytes)) + _BYTES_PER_OPEN)).first()[0] or 0
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    dealt = files.repartition(cores * (1 + work // (cores * _BYTES_PER_TASK)), "name")
-    return checkpoint(dealt.withColumn("small", is_small("name", "size", codec_of("name"))))
+    return checkpoint(_dealt_out(files, small_bytes).withColumn("small", is_small("name", "size", codec_of("name"))))
 
 
 def read_whole(files: DataFrame) -> DataFrame:
     """``(path, content)`` for the rows ``(name, path)``. Archives are unpacked, and a damaged one fails the job."""
+    return _read(files, lambda name, codec: b"".join(_chunks(name, codec)))
+
+
+def read_openings(files: DataFrame, small_bytes: int) -> DataFrame:
+    """As ``read_whole``, for rows with a ``size``, but each ``content`` stops after the file's first line end.
+
+    A plain file is read no further. An archive is still unpacked to its end, where its checksum shows any damage.
+    """
+
+    def opening(name: str, codec: str) -> bytes:
+        chunks, start = _chunks(name, codec), []
+        for chunk in chunks:
+            if line_end := re.search(rb"[\r\n]", chunk):
+                start.append(chunk[: line_end.end()])
+                break
+            start.append(chunk)
+        if codec != NO_CODEC:
+            deque(chunks, maxlen=0)
+        return b"".join(start)
+
+    return _read(_dealt_out(files, small_bytes), opening)
+
+
+def _dealt_out(files: DataFrame, small_bytes: int) -> DataFrame:
+    """Even shares for all cores, of bounded work. A task reads up to about ``small_bytes`` of each file."""
+    work = files.agg(F.sum(F.least("size", F.lit(small_bytes)) + _BYTES_PER_OPEN)).first()[0] or 0
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores * (1 + work // (cores * _BYTES_PER_TASK)), "name")
+
 
+def _read(files: DataFrame, content_of: Callable[[str, str], bytes]) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, n_bytes = [], 0
             for end, (name, codec) in enumerate(zip(batch["name"].to_pylist(), batch["codec"].to_pylist()), start=1):
-                contents.append(b"".join(_chunks(name, codec)))
+                contents.append(content_of(name, codec))
                 n_bytes += len(contents[-1])
                 if n_bytes >= _BYTES_PER_BATCH or end == len(batch):
                     yield pa.record_batch({"path": batch["path"][end - len(contents) : end], "content": contents})
@@ -147,6 +176,6 @@ def _entries(root: str) -> Iterator[tuple[str, int | None]]:
 def _chunks(name: str, codec: str) -> Iterator[bytes]:
     try:
         with open(name.removeprefix(DISK_SCHEME), "rb", buffering=0) as file:
-            yield from unpacked([file.read()], codec)
+            yield from unpacked(iter(partial(file.read, _BYTES_PER_READ), b""), codec)
     except DAMAGE as error:
         raise OSError(f"cannot read {name}: {error}") from None

@@ -10,7 +10,7 @@ from pagesift.jobs.ingest import ingest_lines
 from pagesift.jobs.search import linked_hits, rank_hits, search_directory
 from pagesift.session import INDEXED_FILES, SMALL_FILE_BYTES, overridden
 from pagesift.sources.file_scans import FileScans
-from pagesift.sources.text_files import read_lines, read_pages
+from pagesift.sources.text_files import TextFiles, read_lines, read_pages
 from pagesift.streaming.files import LiveWordCount
 from tests.brute_force import records
 from tests.comparison import assert_rows
@@ -78,6 +78,31 @@ def test_ranking_many_saved_hits_opens_the_named_files_only(spark, crawl, make_t
         rank_hits(spark, crawl, f"{hits}/stale", "cat")
 
 
+def test_links_of_many_files_are_found_without_loading_their_text(spark, crawl, make_tree, monkeypatch):
+    monkeypatch.setattr(TextFiles, "load", lambda *_: pytest.fail("whole files were loaded"))
+    odd = {"blank": b"\ncat", "one line": b"cat \xff", "wide": "é".encode() * 50_000 + b"\rcat"}
+    make_tree({path: BOM + text for path, text in odd.items()})
+    hits = make_tree({"saved": "".join(f"{path}:::///1\n" for path in TEXTS | odd).encode()}, "hits")
+    expected = [(path, records(text)[0]) for path, text in (TEXTS | odd).items()]
+    assert_rows(linked_hits(spark, f"{hits}/saved", crawl).select("path", "link"), expected)
+
+
+def test_links_of_large_archives_are_found_among_many_files(spark, crawl, make_tree):
+    paths = [path for path in TEXTS if TEXTS[path] == LONG]
+    hits = make_tree({"saved": "".join(f"{path}:::///1\n" for path in paths).encode()}, "hits")
+    with overridden(spark, {SMALL_FILE_BYTES.name: 10}):
+        found = linked_hits(spark, f"{hits}/saved", crawl)
+    assert_rows(found.select("path", "link"), [(path, "long") for path in paths])
+
+
+@pytest.mark.parametrize("unusable", ["cut.gz", "empty"])
+def test_a_file_that_is_empty_or_damaged_after_its_link_fails_the_ranking(spark, crawl, make_tree, unusable):
+    make_tree({"cut.gz": gzip.compress(LONG * 100)[:-5]})
+    hits = make_tree({"saved": "".join(f"{path}:::///1\n" for path in [*TEXTS, unusable]).encode()}, "hits")
+    with pytest.raises(Exception, match=f"crawl/{unusable}"):
+        rank_hits(spark, crawl, f"{hits}/saved", "cat")
+
+
 def test_a_line_limit_holds_in_a_crowded_tree(spark, crawl):
     expected = [(path, line) for path, text in TEXTS.items() for line in records(text, max_line_bytes=10)]
     assert_rows(read_lines(spark, crawl, max_line_bytes=10).drop("pos"), expected)
