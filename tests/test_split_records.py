@@ -36,3 +36,14 @@ def test_a_line_limit_does_not_recode_valid_text(spark, no_recoding):
 @pytest.mark.parametrize("max_bytes", [1, 3, 6])
 def test_a_line_limit_counts_the_stored_bytes_of_any_text(spark, max_bytes):
     assert_splits_like_python(spark, VALID + INVALID, None, max_bytes)
+
+
+@pytest.mark.parametrize("max_bytes", [None, 5])
+def test_a_delimiter_does_not_recode_valid_text(spark, no_recoding, max_bytes):
+    assert_splits_like_python(spark, VALID, "#", max_bytes)
+
+
+@pytest.mark.parametrize("max_bytes", [None, 5])
+@pytest.mark.parametrize("delimiter", ["##", "\r\n", "é", "😀", "\ufeff"], ids=ascii)
+def test_a_delimiter_cuts_the_stored_bytes_of_any_text(spark, delimiter, max_bytes):
+    assert_splits_like_python(spark, VALID + INVALID, delimiter, max_bytes)
