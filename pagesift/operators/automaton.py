stream_fresh_results: search a page only for its own folders' keywords

Symptom: Matching a page got slower as the request log grew, so CPU time rose with pages times keywords.
Evidence: One automaton found every folder's keywords in every page and then discarded the foreign ones. Ten times the rows took Python CPU from 0.7 to 10.3 s (power 1.18); shuffle was in proportion, 2.4 to 25.4 MB.
Fix: Group a batch's pages by folder and search each group with an automaton of that folder's keywords. Only the largest automaton is kept between folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 395 -> 274 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.76 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 1184 -> 821 s, shuffle 7.28 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 7.85 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 1 GB of input CPU 373 -> 270 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -19,66 +19,86 @@ _BYTES_AT_A_TIME = 2**17
 
 
 class KeywordAutomaton:
-    """Finds all keywords in one Aho-Corasick pass, whose cost does not depend on their number.
+    """Finds a scope's keywords in one Aho-Corasick pass over its texts, so those of other scopes cost a text nothing.
 
     It runs on UTF-8 bytes, read as Latin-1. A match of whole characters is the same as a match of bytes.
+    Only the automaton of the scope with most keywords is kept. The others are built in turn, as a batch needs them.
     """
 
     def __init__(self, keywords: pa.Table):
         patterns, scopes = keywords["keyword"].unique(), keywords["scope"].unique()
         self._keywords, self._scopes = keywords, pd.Index(scopes.to_pylist(), dtype=object)
         self._sizes = pc.binary_length(patterns).to_numpy()
+        self._longest = int(self._sizes.max(initial=0))
         searches = self._search_of(_numbered(keywords["scope"], scopes), _numbered(keywords["keyword"], patterns))
         self._rows = np.argsort(searches, kind="stable")
         self._searches = searches[self._rows]
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, keyword in enumerate(patterns.to_pylist()):
-            self._automaton.add_word(keyword.encode().decode("latin-1"), number)
-        self._automaton.make_automaton()
+        self._patterns = keywords["keyword"].take(self._rows)
+        self._scope_starts = np.searchsorted(self._searches, self._search_of(np.arange(len(scopes) + 1), 0))
+        self._fullest = np.diff(self._scope_starts).argmax() if len(scopes) else None
+        self._automata: dict[int, ahocorasick.Automaton] = {}
 
     def match(self, lines: pa.ListArray, scopes: pa.ListArray) -> pa.ListArray:
         """For each text, the rows of the keywords of its scopes that it contains, with their ``hits``.
 
-        A text may hold very many keywords of other scopes. Only a few texts' worth of those exist at a time.
+        A text is searched once for each of its scopes that has keywords, scope by scope and a few texts at a time.
         """
-        line_bytes = pc.binary_length(lines.flatten()).to_numpy() + 1
-        text_ends = np.cumsum(lines.value_lengths().fill_null(0).to_numpy())
-        shares = np.append(0, np.cumsum(line_bytes))[text_ends] // _BYTES_AT_A_TIME
-        cuts = pairwise([0, *(np.flatnonzero(np.diff(shares)) + 1), len(lines)])
-        return pa.concat_arrays([self._match_few(lines[start:end], scopes[start:end]) for start, end in cuts])
-
-    def _match_few(self, lines: pa.ListArray, scopes: pa.ListArray) -> pa.ListArray:
-        line, pattern = divmod(pd.unique(np.concatenate([*self._occurrences(lines.flatten())])), len(self._sizes))
-        hits = pd.DataFrame({"text": lines.value_parent_indices().take(line), "pattern": pattern})
-        hits = hits.groupby(["text", "pattern"], as_index=False).size()
         scope = self._scopes.get_indexer(scopes.flatten().to_numpy(zero_copy_only=False))
-        held = pd.DataFrame({"text": scopes.value_parent_indices(), "scope": scope})
-        met = hits.merge(held[held.scope >= 0]).sort_values("text", kind="stable")
-        searches = self._search_of(met.scope.to_numpy(), met.pattern.to_numpy())
+        text, scope = scopes.value_parent_indices().to_numpy()[scope >= 0], scope[scope >= 0]
+        by_scope = np.argsort(scope, kind="stable")
+        shares = np.cumsum(_text_bytes(lines)[text[by_scope]]) // _BYTES_AT_A_TIME
+        pieces = np.split(by_scope, np.flatnonzero(np.diff(shares)) + 1)
+        found = pa.concat_arrays([self._match_few(lines.take(text[few]), scope[few]) for few in pieces])
+        found = found.take(np.argsort(by_scope))
+        offsets = found.offsets.take(np.searchsorted(text, np.arange(len(lines) + 1)))
+        return pa.ListArray.from_arrays(offsets, found.values)
+
+    def _match_few(self, lines: pa.ListArray, scope: np.ndarray) -> pa.ListArray:
+        """As ``match``, for texts that each have one scope, given by its number."""
+        text_of_line, width = lines.value_parent_indices().to_numpy(), len(self._sizes)
+        occurrences = np.concatenate([*self._occurrences(lines.flatten(), scope[text_of_line])])
+        line, pattern = divmod(pd.unique(occurrences), width)
+        met, hits = np.unique(text_of_line[line] * width + pattern, return_counts=True)
+        text, pattern = divmod(met, width)
+        searches = self._search_of(scope[text], pattern)
         first, last = (np.searchsorted(self._searches, searches, side) for side in ("left", "right"))
-        found = met.take(np.repeat(np.arange(len(met)), last - first))
+        found = np.repeat(np.arange(len(met)), last - first)
         places = np.repeat(last - np.cumsum(last - first), last - first) + np.arange(len(found))
-        rows = self._keywords.take(self._rows[places]).append_column("hits", pa.array(found["size"], pa.int64()))
+        rows = self._keywords.take(self._rows[places]).append_column("hits", pa.array(hits[found], pa.int64()))
         structs = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
-        offsets = np.searchsorted(found.text, np.arange(len(lines) + 1)).astype(np.int32)
+        offsets = np.searchsorted(text[found], np.arange(len(lines) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, structs)
 
-    def _search_of(self, scope: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    def _search_of(self, scope: np.ndarray, pattern: np.ndarray | int) -> np.ndarray:
         return scope.astype(np.int64) * len(self._sizes) + pattern
 
-    def _occurrences(self, lines: pa.Array) -> Iterator[np.ndarray]:
-        """Arrays of ``line * number of patterns + pattern``. The lines are searched end to end."""
+    def _occurrences(self, lines: pa.Array, scope: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays of ``line * number of patterns + pattern``. Neighbouring lines of a scope are searched end to end."""
         bounds = np.append(0, np.cumsum(pc.binary_length(lines).to_numpy(), dtype=np.int64))
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(lines)], lines), pa.scalar("", lines.type))
         data = memoryview(joined[0].as_buffer())
-        for offset in range(0, len(data) if len(self._automaton) else 0, _BYTES_PER_PASS):
-            text = str(data[offset : offset + _BYTES_PER_PASS + int(self._sizes.max())], "latin-1")
-            last, pattern = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
-            end = offset + last + 1
-            line = np.searchsorted(bounds, end) - 1
-            yield pd.unique((line * len(self._sizes) + pattern)[end - self._sizes[pattern] >= bounds[line]])
+        for first, after in pairwise([*np.flatnonzero(np.diff(scope, prepend=-1)), len(lines)]):
+            automaton, stop = self._automaton_of(scope[first]), bounds[after]
+            for offset in range(bounds[first], stop if len(automaton) else 0, _BYTES_PER_PASS):
+                text = str(data[offset : min(offset + _BYTES_PER_PASS + self._longest, stop)], "latin-1")
+                last, pattern = np.fromiter(chain.from_iterable(automaton.iter(text)), np.int64).reshape(-1, 2).T
+                if len(last):
+                    end = offset + last + 1
+                    line = np.searchsorted(bounds, end) - 1
+                    yield pd.unique((line * len(self._sizes) + pattern)[end - self._sizes[pattern] >= bounds[line]])
         yield np.add.outer(np.arange(len(lines)) * len(self._sizes), np.flatnonzero(self._sizes == 0)).ravel()
 
+    def _automaton_of(self, scope: int) -> ahocorasick.Automaton:
+        if scope not in self._automata:
+            self._automata = {kept: built for kept, built in self._automata.items() if kept == self._fullest}
+            own = slice(*self._scope_starts[scope : scope + 2])
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+            for keyword, search in zip(self._patterns[own].to_pylist(), self._searches[own].tolist()):
+                automaton.add_word(keyword.encode().decode("latin-1"), search % len(self._sizes))
+            automaton.make_automaton()
+            self._automata[scope] = automaton
+        return self._automata[scope]
+
 
 def match_tiles(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Match rows ``(tile, keyword, lines, scopes)`` in which each tile's keywords come before its texts."""
@@ -96,6 +116,12 @@ def match_tiles(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]
                 yield automaton.match(lines[start:end], scopes[start:end])
 
 
+def _text_bytes(lines: pa.ListArray) -> np.ndarray:
+    """The size of each text, with a byte for the end of each line."""
+    line_ends = np.append(0, np.cumsum(pc.binary_length(lines.flatten()).to_numpy() + 1))
+    return np.diff(line_ends[np.cumsum(lines.value_lengths().fill_null(0).to_numpy())], prepend=0)
+
+
 def _numbered(values: pa.Array | pa.ChunkedArray, known: pa.Array) -> np.ndarray:
     """Each value's place among the known ones, or -1."""
     return pc.index_in(values, known).fill_null(-1).to_numpy()
