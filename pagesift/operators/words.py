@@ -86,9 +86,9 @@ def words_near(lines: DataFrame, keyword: str) -> DataFrame:
 def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: int = 5) -> DataFrame:
     """``(phrase, n_words, n, n_pages)`` of the runs of two or more words of a line that occur often.
 
-    The lines are computed once and gathered by page. So a task can count both a phrase's occurrences and its pages,
-    and only those counts are shuffled. Each length counts just the runs that open and close with a frequent phrase
-    of the length before.
+    The lines are computed, gathered by page and split into words once. So a task can count both a phrase's
+    occurrences and its pages, and only those counts are shuffled. Each length counts just the runs that open and
+    close with a frequent phrase of the length before.
     """
     if max_words < 2:
         raise ValueError("a phrase has at least two words")
@@ -105,7 +105,10 @@ def frequent_word_sequences(lines: DataFrame, min_count: int = 10, max_words: in
 
 @contextmanager
 def _gathered_by_page(lines: DataFrame) -> Iterator[list[DataFrame]]:
-    """The lines partitioned by ``path``. Those of pages too large for one task come apart, and stay spread out."""
+    """``(path, words)`` of each line, partitioned by ``path``.
+
+    The lines of pages too large for one task come apart, and stay spread out.
+    """
     spark, task_bytes = lines.sparkSession, max(SEGMENT_BYTES.of(lines.sparkSession) // 2, 1)
     with ExitStack() as cleanup:
         cleanup.callback(lines.persist(StorageLevel.DISK_ONLY).unpersist)
@@ -114,20 +117,27 @@ def _gathered_by_page(lines: DataFrame) -> Iterator[list[DataFrame]]:
         is_huge = F.col("path").isin(huge).eqNullSafe(True)
         n_tasks = max(spark.sparkContext.defaultParallelism, (total or 0) // task_bytes)
         ordinary = lines.where(~is_huge).repartition(n_tasks, "path").sortWithinPartitions("path")
-        cleanup.callback(ordinary.persist(StorageLevel.DISK_ONLY).unpersist)
-        # Spark relies on the partitioning of cached rows only once they are there.
-        ordinary.count()
-        yield [ordinary, lines.where(is_huge)] if huge else [ordinary]
+        parts = [ordinary, lines.where(is_huge)] if huge else [ordinary]
+        # Splitting comes after the shuffle, since an array of words is larger than its line.
+        parts = [part.select("path", words("line").alias("words")) for part in parts]
+        for part in parts:
+            cleanup.callback(part.persist(StorageLevel.DISK_ONLY).unpersist)
+            # Spark relies on the partitioning of cached rows only once they are there.
+            part.count()
+        lines.unpersist()
+        yield parts
 
 
 def _runs(lines: DataFrame, n_words: int, shorter: DataFrame | None) -> DataFrame:
-    """``(path, phrase)`` of each run of words, less most of those that the frequent ``shorter`` phrases rule out."""
-    split = lines.select("path", words("line").alias("words"))
-    starts = split.select("*", F.posexplode("words")).where(f"pos + {n_words:d} <= size(words)")
-    for start in () if shorter is None else (1, 2):
-        inner = F.expr(f"concat_ws(' ', slice(words, pos + {start}, {n_words - 1:d}))")
-        starts = prefilter(starts.withColumn("key", F.xxhash64(inner)), shorter.selectExpr("xxhash64(phrase) AS key"))
-    return starts.selectExpr("path", f"concat_ws(' ', slice(words, pos + 1, {n_words:d})) AS phrase")
+    """``(path, phrase)`` of each run of ``words``, less most of those that frequent ``shorter`` phrases rule out."""
+    starts = lines.select("*", F.posexplode("words")).where(f"pos + {n_words:d} <= size(words)")
+    run = [F.get("words", F.col("pos") + place) for place in range(n_words)]
+    if shorter is not None:
+        known = shorter.select(F.split("phrase", " ").alias("words"))
+        known = known.select(F.xxhash64(*(F.get("words", place) for place in range(n_words - 1))).alias("key"))
+        for inner in (run[:-1], run[1:]):
+            starts = prefilter(starts.withColumn("key", F.xxhash64(*inner)), known)
+    return starts.select("path", F.concat_ws(" ", *run).alias("phrase"))
 
 
 def daily_vocabulary(pages: DataFrame) -> DataFrame:

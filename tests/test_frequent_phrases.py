@@ -4,7 +4,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from pagesift.functions.text import words as split_words
 from pagesift.operators.words import frequent_word_sequences
 from pagesift.session import SEGMENT_BYTES, overridden
 from tests.comparison import assert_rows
@@ -45,3 +47,20 @@ def test_a_page_too_large_for_one_task_still_counts_once(spark):
     with overridden(spark, {SEGMENT_BYTES.name: 100}):
         found = frequent_word_sequences(spark.createDataFrame(lines, LINES), 2, 3)
     assert_rows(found, count_every_run(lines, 2, 3))
+
+
+@pytest.mark.parametrize("segment_bytes", [100, SEGMENT_BYTES.default])
+def test_each_line_is_split_once_for_all_lengths(spark, monkeypatch, segment_bytes):
+    lines, splits = [("huge", "a b c d e")] * 20 + [("small", "a b c d e f")], spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: splits.add(1) or line, useArrow=False)
+    monkeypatch.setattr("pagesift.operators.words.words", lambda line: split_words(counted(line)))
+    with overridden(spark, {SEGMENT_BYTES.name: segment_bytes}):
+        found = frequent_word_sequences(spark.createDataFrame(lines, LINES), 2)
+    assert_rows(found, count_every_run(lines, 2, 5))
+    assert splits.value == len(lines)
+
+
+def test_null_paths_count_as_no_page_and_repeated_lines_count_again(spark):
+    lines = [(None, "a\vb c d"), ("p", " a\vb\fc\td "), ("p", " a\vb\fc\td "), ("p", None), ("q", ""), ("q", "c")]
+    found = frequent_word_sequences(spark.createDataFrame(lines, LINES), 3, 4)
+    assert_rows(found, [("a\vb c", 2, 3, 1), ("c d", 2, 3, 1), ("a\vb c d", 3, 3, 1)])
