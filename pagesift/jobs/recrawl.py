@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pagesift.functions.text import digest, page_postings
 from pagesift.operators.changes import CHANGE_ORDER, deciding_changes
 from pagesift.operators.frontier import uncrawled_addresses
-from pagesift.operators.joins import fits_broadcast, split_by_keys
+from pagesift.operators.joins import fits_broadcast, measured, split_by_keys
 from pagesift.operators.line_diff import line_differences, successive_states
 from pagesift.operators.ordering import last_row
 from pagesift.operators.search import winners
@@ -61,8 +61,13 @@ class PageStore:
         )
         self._table = BatchTable(spark, folder, schema, ["path"], _newest_version, lookup=["path"])
 
-    def load(self, pages: DataFrame) -> None:
-        self._table.load(pages.select("path", "host", "fetched_at", "content"))
+    def load(self, pages: DataFrame) -> int | None:
+        """Store the snapshot and return the size of its paths and texts, or None if the store has been started."""
+        if self._table.is_started():
+            return None
+        snapshot, size = measured(pages.select("path", "host", "fetched_at", "content"), "path", "content")
+        self._table.load(snapshot)
+        return size()
 
     def merge(self, batch_id: int, changes: DataFrame) -> None:
         versions = changes.selectExpr("path", "host", "changed_at AS fetched_at", "content", "deleted", *CHANGE_ORDER)
@@ -129,16 +134,18 @@ class PostingStore:
         self._table = SegmentedTable(spark, folder, schema, lookup=["word"], least_buckets=16, current=self._current)
         self._renewed = BatchTable(spark, f"{folder}/renewed", "path string", ["path"])
 
-    def load(self, pages: DataFrame) -> None:
+    def load(self, pages: DataFrame, n_bytes: int | None = None) -> None:
+        """Index the snapshot. The ``n_bytes`` that ``PageStore.load`` returns for it save a pass over its text."""
         if not self._table.is_started():
-            self._table.load(self._postings_of(pages))
+            self._table.load(self._postings_of(pages, n_bytes))
 
     def refresh(self, batch_id: int, old_pages: DataFrame, new_pages: DataFrame) -> None:
         """Index those of the pages that ``PageStore.effect_of`` gives whose text differs."""
         old = old_pages.select("path", digest("content").alias("old"))
         both = new_pages.select("path", "content").join(old, "path", "full")
-        changed = stored(both.where(~digest("content").eqNullSafe(F.col("old"))).drop("old"), "changed-pages")
-        self._table.commit(batch_id, self._postings_of(changed))
+        differing, size = measured(both.where(~digest("content").eqNullSafe(F.col("old"))), "path", "content")
+        changed = stored(differing.drop("old"), "changed-pages")
+        self._table.commit(batch_id, self._postings_of(changed, size()))
         self._renewed.commit(batch_id, changed.select("path"))
 
     def postings(self) -> DataFrame:
@@ -163,8 +170,8 @@ class PostingStore:
         return untouched.union(doubted.join(renewed.hint("shuffle_hash"), withdrawn, "left_anti"))
 
     @staticmethod
-    def _postings_of(pages: DataFrame) -> DataFrame:
-        segments = in_segments(pages.select("path", "content"), "path")
+    def _postings_of(pages: DataFrame, n_bytes: int | None = None) -> DataFrame:
+        segments = in_segments(pages.select("path", "content"), "path", n_bytes=n_bytes)
         return segments.select("path", F.inline(page_postings("content"))).select("word", "path", "n", "line_nos")
 
 

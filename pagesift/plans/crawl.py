@@ -136,8 +136,8 @@ def refresh_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "crawl_pages", spread=True)
     changes, folder = read_table(spark, tables_dir, "crawl_changes"), scratch_folder(spark, "live-index")
     store, index = PageStore(spark, f"{folder}/pages"), PostingStore(spark, f"{folder}/postings")
-    store.load(pages)
-    index.load(pages)
+    n_bytes = store.load(pages)
+    index.load(pages, n_bytes)
     for batch_id, stretch in enumerate(arrival_stretches(changes), start=1):
         store.merge(batch_id, changes.where(stretch))
         index.refresh(batch_id, *store.effect_of(batch_id))

@@ -8,10 +8,13 @@ from contextlib import contextmanager
 import pytest
 
 from pagesift.jobs.index import LineIndex
-from pagesift.jobs.recrawl import PostingStore
+from pagesift.jobs.recrawl import PageStore, PostingStore
+from pagesift.operators.joins import size_in_bytes
 from pagesift.operators.similar import nearest_pages
 from pagesift.operators.words import frequent_word_sequences
-from tests.comparison import assert_rows
+from pagesift.plans.crawl import REFRESH_INVERTED_INDEX_SQL, refresh_inverted_index
+from pagesift.sources.tables import SCHEMAS
+from tests.comparison import assert_matches_sql, assert_rows
 
 N_PAGES, N_LINES, N_WORDS = 200, 2, 60
 N_TOKENS = N_PAGES * N_LINES * N_WORDS
@@ -68,6 +71,25 @@ def test_refreshing_an_index_shuffles_pages_and_no_postings(spark, pages, tmp_pa
     assert 0 < moved["rows"] < 10 * N_PAGES
 
 
+def test_refreshing_an_index_reads_no_text_just_to_measure_it(spark, awkward_dir, monkeypatch):
+    passes = []
+    monkeypatch.setattr("pagesift.sources.segments.size_in_bytes", lambda rows: passes.append(rows) or 0)
+    assert_matches_sql(refresh_inverted_index(spark, awkward_dir), awkward_dir, REFRESH_INVERTED_INDEX_SQL)
+    assert not passes
+
+
+@pytest.mark.parametrize("texts", [[], [("a", None), ("b", ""), ("c", "\xe9 cat"), ("c", "\xe9 cat")]], ids=len)
+def test_odd_pages_are_measured_as_they_are_stored(spark, tmp_path, texts):
+    snapshot = spark.createDataFrame([(path, "host", None, text) for path, text in texts], SCHEMAS["crawl_pages"])
+    store, index = PageStore(spark, str(tmp_path / "pages")), PostingStore(spark, str(tmp_path / "index"))
+    n_bytes = store.load(snapshot)
+    assert n_bytes == size_in_bytes(snapshot.select("path", "content"))
+    assert store.load(snapshot) is None
+    index.load(snapshot, n_bytes)
+    index.refresh(1, snapshot, snapshot)
+    assert_rows(index.postings(), [(word, path, 1, [1]) for path, text in texts for word in (text or "").split()])
+
+
 def test_withdrawn_postings_stay_away_through_a_stop_and_a_compaction(spark, tmp_path, each_plan):
     def texts(**contents):
         return spark.createDataFrame(contents.items(), "path string, content string")
